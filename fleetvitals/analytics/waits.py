@@ -20,11 +20,10 @@ _STORED_WAIT = {
     "average_wait_time": Value("@averageWaitTime", strict=False),
     "max_wait_time": Value("@maxWaitTime", strict=False),
 }
-_STORED_LISTS = {
-    f"{scheduling}_{order}": Repeated(f"{scheduling}/{order}/wait", _STORED_WAIT)
-    for scheduling in ("nonPreemptive", "preemptive")
-    for order in ("byCount", "byDuration")
-}
+_SCHEDULINGS = ("nonPreemptive", "preemptive")
+_ORDERS = ("byCount", "byDuration")
+_BY_ORDER = {order: Repeated(order, {"waits": Repeated("wait", _STORED_WAIT)}) for order in _ORDERS}
+_TOP_WAITS = {scheduling: Repeated(scheduling, _BY_ORDER) for scheduling in _SCHEDULINGS}
 
 # Sketches of 2**14 buckets have a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
@@ -77,13 +76,14 @@ def slow_io_files(snapshots: DataFrame) -> DataFrame:
 def stored_wait_groups(history: DataFrame) -> DataFrame:
     """Compare all four wait lists across the fleet, from the XML that history keeps."""
     stored = history.where("top_waits_list IS NOT NULL").select("sql_instance", "top_waits_list")
-    lists = ", ".join(f"'{name.replace('_', ' ')}', lists.{name}" for name in _STORED_LISTS)
     return (
-        with_root(stored, "top_waits_list", "topWaits", _STORED_LISTS)
-        .selectExpr("sql_instance", f"{xml.typed('root', _STORED_LISTS)} AS lists")
-        .selectExpr(
-            "sql_instance", f"stack({len(_STORED_LISTS)}, {lists}) AS (top_waits_group, waits)"
-        )
+        with_root(stored, "top_waits_list", "topWaits", _TOP_WAITS)
+        .selectExpr("sql_instance", f"{xml.typed('root', _TOP_WAITS)} AS top_waits")
+        .select("sql_instance", "top_waits.*")
+        .unpivot("sql_instance", list(_SCHEDULINGS), "scheduling", "groups")
+        .selectExpr("sql_instance", "scheduling", "inline(groups)")
+        .unpivot(["sql_instance", "scheduling"], list(_ORDERS), "order", "lists")
+        .selectExpr("sql_instance", "scheduling || ' ' || order AS top_waits_group", "inline(lists)")
         .selectExpr("sql_instance", "top_waits_group", "inline(waits)")
         .where("wait_type IS NOT NULL")
         .groupBy("top_waits_group", "wait_type")

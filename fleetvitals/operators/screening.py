@@ -44,6 +44,11 @@ class InputPolicy:
         if self.on_duplicate not in ("latest", "fail"):
             raise ValueError(f"on_duplicate must be 'latest' or 'fail', not {self.on_duplicate!r}")
 
+    @classmethod
+    def quarantining_in(cls, folder: str) -> "InputPolicy":
+        """Skip malformed events and keep them in ``folder/quarantine``."""
+        return cls(quarantine=f"{folder}/quarantine")
+
     def sound_events(self, parsed: DataFrame) -> DataFrame:
         """Deal with the malformed rows of a stored frame of parsed events; return the others."""
         malformed = parsed.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)

@@ -7,9 +7,26 @@ Where SQL can state what a job returns, ``<job>.sql`` in this package does so, f
 compare the two.
 """
 
-from importlib import resources
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
 
+from pyspark.sql import DataFrame
 
-def equivalent_sql(job: str) -> str:
-    """The DuckDB query over the input tables that returns the same rows as ``job``."""
-    return resources.files(__name__).joinpath(f"{job}.sql").read_text(encoding="utf-8")
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = (import_module(f"{__name__}.{info.name}") for info in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def equivalent_sql(job: str) -> str | None:
+    """The DuckDB query over the input tables that returns the same rows as ``job``, if any."""
+    file = resources.files(__name__).joinpath(f"{job}.sql")
+    return file.read_text(encoding="utf-8") if file.is_file() else None

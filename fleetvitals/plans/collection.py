@@ -38,7 +38,7 @@ def collect_incremental(
         history,
         retention_days=retention_days,
         now=now,
-        policy=InputPolicy(quarantine=f"{folder}/quarantine"),
+        policy=InputPolicy.quarantining_in(folder),
     )
     return history.read()
 
@@ -55,7 +55,7 @@ def collect_with_restarts(
     As a recovery drill, the first stops once its rows are staged, and is then started again.
     """
     folder = output_folder(spark, output_dir, "collect_with_restarts")
-    path, policy = f"{folder}/history", InputPolicy(quarantine=f"{folder}/quarantine")
+    path, policy = f"{folder}/history", InputPolicy.quarantining_in(folder)
     log = read_events(spark, data_dir)
     runs = [log.where(log.exported_at <= instant(time)) for time in times]
 
@@ -82,7 +82,7 @@ def backfill_history(
         _existing_history(spark, data_dir, folder),
         date_from,
         date_to,
-        policy=InputPolicy(quarantine=f"{folder}/quarantine"),
+        policy=InputPolicy.quarantining_in(folder),
     )
 
 

@@ -4,18 +4,8 @@ The dates are fixed, and not taken from the clock, so that a job called without
 the same result for the same tables. Scheduled runs pass their own.
 """
 
-from pyspark.sql import SparkSession
-
-from fleetvitals.operators.screening import InputPolicy
-from fleetvitals.storage.workspace import output_folder
-
 NOW = "2024-02-10 12:00"
 WINDOW_START = "2024-01-15"
 WINDOW_END = "2024-02-01"
 COLLECTION_TIMES = (WINDOW_START, WINDOW_END, NOW)
 TRAINING_CUTOFF = "2024-01-20"
-
-
-def quarantining(spark: SparkSession, output_dir: str | None, job: str) -> InputPolicy:
-    """The policy of skipping malformed events and keeping them in the job's ``quarantine``."""
-    return InputPolicy(quarantine=f"{output_folder(spark, output_dir, job)}/quarantine")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetvitals.functions.time import Instant
 from fleetvitals.operators import report, requests
 from fleetvitals.operators.feeds import AVAILABILITY_SESSION, HEALTH_SESSION
-from fleetvitals.plans.defaults import quarantining
+from fleetvitals.operators.screening import InputPolicy
 from fleetvitals.sources.catalogue import Catalogue
 from fleetvitals.sources.tables import read_events, read_table
 from fleetvitals.storage.tables import replace_table
@@ -20,7 +20,7 @@ def health_report(
     date_to: Instant | None = None,
 ) -> DataFrame:
     """All 58 columns, XML drill-downs included, for each server and snapshot, in order."""
-    policy = quarantining(spark, output_dir, "health_report")
+    policy = InputPolicy.quarantining_in(output_folder(spark, output_dir, "health_report"))
     return report.health_report(read_events(spark, data_dir), date_from, date_to, policy=policy)
 
 
@@ -32,7 +32,7 @@ def health_report_compact(
     date_to: Instant | None = None,
 ) -> DataFrame:
     """The report's 52 figures without the XML, for charts and fleet-wide scans."""
-    policy = quarantining(spark, output_dir, "health_report_compact")
+    policy = InputPolicy.quarantining_in(output_folder(spark, output_dir, "health_report_compact"))
     return report.health_report(
         read_events(spark, data_dir), date_from, date_to, include_xml=False, policy=policy
     )
@@ -43,7 +43,7 @@ def current_file_report(
 ) -> DataFrame:
     """The report on just the log file that each server is writing now."""
     catalogue = Catalogue.read(spark, data_dir)
-    policy = quarantining(spark, output_dir, "current_file_report")
+    policy = InputPolicy.quarantining_in(output_folder(spark, output_dir, "current_file_report"))
     return requests.current_file_report(
         read_events(spark, data_dir), catalogue.sessions, catalogue.targets, policy
     )
@@ -55,7 +55,7 @@ def retrospective_report(
     """A report for each request. Those that name a missing file go to ``rejected_requests``."""
     folder = output_folder(spark, output_dir, "retrospective_report")
     resolved = _resolve(spark, data_dir, folder, HEALTH_SESSION)
-    policy = quarantining(spark, folder, "retrospective_report")
+    policy = InputPolicy.quarantining_in(folder)
     return requests.retrospective_report(read_events(spark, data_dir), resolved, policy)
 
 

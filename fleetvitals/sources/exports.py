@@ -67,28 +67,36 @@ def _read_json_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     is_object = r"record._corrupt_record IS NULL AND endswith(rtrim(' \t', value), '}')"
     return (
         spark.read.text(paths)
-        .where(r"value RLIKE '\\S'")
         .selectExpr(_SOURCE_FILE, "value", f"{record} AS record")
         .selectExpr("source_file", "value", f"IF({is_object}, record, NULL) AS record")
-        .select(
-            "source_file",
-            "record.object_name",
-            parse_timestamp("record.event_ts").alias("event_ts"),
-            F.coalesce("record.event_data", "value").alias("event_data"),
-        )
+        .transform(_text_records)
     )
 
 
 def _read_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # Naming the line end keeps the parser from rewriting CRLF inside quoted fields.
-    reader = spark.read.schema(_TEXT_RECORD).options(
-        header=True, multiLine=True, escape='"', lineSep="\n"
+    # Naming the line end keeps the parser from rewriting CRLF inside quoted fields. Spark matches
+    # a declared schema by position, so each file's header is read as a row and applied here.
+    reader = spark.read.schema("a string, b string, c string")
+    rows = reader.options(multiLine=True, escape='"', lineSep="\n").csv(paths)
+    is_header = "sort_array(cells) <=> array('event_data', 'event_ts', 'object_name')"
+    header = f"min(IF({is_header}, cells, NULL)) OVER (PARTITION BY source_file)"
+    return (
+        rows.selectExpr(_SOURCE_FILE, r"array(a, b, rtrim('\r', c)) AS cells")
+        .selectExpr(
+            "*", "concat_ws(',', cells) AS value", f"map_from_arrays({header}, cells) AS record"
+        )
+        .where(f"NOT {is_header}")
+        .transform(_text_records)
     )
-    return reader.csv(paths).select(
-        F.expr(_SOURCE_FILE),
-        "object_name",
-        parse_timestamp("event_ts").alias("event_ts"),
-        F.expr(r"rtrim('\r', event_data) AS event_data"),
+
+
+def _text_records(rows: DataFrame) -> DataFrame:
+    """Unpack ``record``, or keep the text in ``value`` if it is no record. Blank lines go."""
+    return rows.where(r"value RLIKE '\\S'").select(
+        "source_file",
+        "record.object_name",
+        parse_timestamp("record.event_ts").alias("event_ts"),
+        F.coalesce("record.event_data", "value").alias("event_data"),
     )
 
 
