@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.time import MINUTE, floor_time, time_block
-from fleetvitals.operators.components import snapshots
+from fleetvitals.operators.components import COUNTERS_AND_BLOCKING, snapshots
 from fleetvitals.operators.feeds import AVAILABILITY_DDL, ERROR_FEEDS
 from fleetvitals.operators.fields import distinct_events
 from fleetvitals.operators.figures import complete_figures
@@ -65,9 +65,10 @@ def errors_with_server_state(raw_events: DataFrame, max_age_minutes: int = 15) -
     """
     max_age = f"INTERVAL {max_age_minutes} MINUTES"
     last_minute = f"least(event_time + {max_age}, next.event_time - INTERVAL 1 MINUTE)"
+    logged = complete_figures(snapshots(raw_events, *COUNTERS_AND_BLOCKING), *SERVER_STATE)
     states = (
         Series(INSTANCE, "event_time")
-        .with_next(complete_figures(snapshots(raw_events), *SERVER_STATE), "event_time")
+        .with_next(logged, "event_time")
         .selectExpr(
             "sql_instance AS state_instance",
             f"explode(sequence(event_time, {last_minute}, INTERVAL 1 MINUTE)) AS state_minute",

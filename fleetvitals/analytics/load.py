@@ -160,7 +160,7 @@ def scheduler_cpu_peaks(raw_events: DataFrame) -> DataFrame:
         )
     )
     ends = (
-        snapshots(raw_events, QUERY_PROCESSING, SYSTEM)
+        snapshots(raw_events, QUERY_PROCESSING.reading(), SYSTEM)
         .where(QUERY_PROCESSING.is_present)
         .selectExpr(
             "sql_instance", "event_time AS minute", "0L AS readings", "system.sql_cpu_utilization"

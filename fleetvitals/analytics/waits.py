@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from fleetvitals.analytics.summaries import PERCENTILE_ACCURACY
 from fleetvitals.functions import xml
-from fleetvitals.functions.text import statement_shape
+from fleetvitals.functions.text import let, statement_shape
 from fleetvitals.functions.time import utc_date
 from fleetvitals.functions.xml import Repeated, Value
 from fleetvitals.operators.details import pending_io_details
 from fleetvitals.operators.feeds import WAIT_FEEDS, WAIT_INFO
 from fleetvitals.operators.fields import distinct_events
-from fleetvitals.operators.parsing import with_root
+from fleetvitals.operators.parsing import with_struct_fields
 from fleetvitals.operators.waits import wait_details, wait_growth
 from fleetvitals.storage.workspace import materialize
 
@@ -76,10 +76,9 @@ def slow_io_files(snapshots: DataFrame) -> DataFrame:
 def stored_wait_groups(history: DataFrame) -> DataFrame:
     """Compare all four wait lists across the fleet, from the XML that history keeps."""
     stored = history.where("top_waits_list IS NOT NULL").select("sql_instance", "top_waits_list")
+    root = xml.parse("top_waits_list", "topWaits", _TOP_WAITS)
     return (
-        with_root(stored, "top_waits_list", "topWaits", _TOP_WAITS)
-        .selectExpr("sql_instance", f"{xml.typed('root', _TOP_WAITS)} AS top_waits")
-        .select("sql_instance", "top_waits.*")
+        with_struct_fields(stored, let("root", root, xml.typed("root", _TOP_WAITS)))
         .unpivot("sql_instance", list(_SCHEDULINGS), "scheduling", "groups")
         .selectExpr("sql_instance", "scheduling", "inline(groups)")
         .unpivot(["sql_instance", "scheduling"], list(_ORDERS), "order", "lists")

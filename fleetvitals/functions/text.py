@@ -13,8 +13,9 @@ _ASCII_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def quote(value: str) -> str:
-    """``value`` as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``value`` as a SQL string literal, in which Spark substitutes no ``${variable}``."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
 
 
 def number(value: float) -> str:
@@ -32,6 +33,11 @@ def struct(expressions: Mapping[str, str]) -> str:
     return f"struct({', '.join(aliased(expressions))})"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``. However often it is used, it runs once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def integer(text: str, kind: str = "bigint") -> str:
     """``text`` as an integer; null unless it is optionally signed digits that fit ``kind``."""
     digits = quote(r"\A[+-]?[0-9]+\z")

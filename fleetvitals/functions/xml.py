@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from fleetvitals.functions.text import integer, quote, struct
+from fleetvitals.functions.text import integer, let, quote, struct
 
 
 @dataclass(frozen=True)
@@ -43,27 +43,27 @@ _WRAPPER = "fleetvitals-document"
 _DECLARATION = r"\A\x{FEFF}?(?:<\?xml\s[^>]*\?>)?"
 _PROLOG = r"(?s)\A\x{FEFF}?(?>\s+|<\?.*?\?>|<!--.*?-->)*+"
 
+# A number with at most this many digits fits the type.
+_SAFE_DIGITS = {"int": 9, "bigint": 18}
+
 
 def parse(xml: str, root: str, layout: Layout) -> str:
-    """Parse ``xml`` for :func:`root_element`.
+    """The parsed root of ``xml``; null unless that is one well-formed element named ``root``.
 
     The parser stops at the end of the first element, so the text is wrapped in another element
     to bring whatever follows the root into view.
     """
     content = _struct_type(_tree(layout, {}))
     schema = f"`{root}` array<{content}>, xs_any string, _VALUE string, _corrupt_record string"
-    body = f"regexp_replace({xml}, {quote(_DECLARATION)}, '')"
+    has_prolog = quote(rf"{_PROLOG}<{root}[\s/>]")
+    body = f"""CASE WHEN startswith({xml}, '<{root} ') THEN {xml}
+                    WHEN {xml} RLIKE {has_prolog} THEN regexp_replace({xml}, {quote(_DECLARATION)}, '')
+               END"""
     wrapped = f"concat('<{_WRAPPER}>', {body}, '</{_WRAPPER}>')"
-    return f"from_xml({wrapped}, {quote(schema)}, map('ignoreSurroundingSpaces', 'false'))"
-
-
-def root_element(xml: str, parsed: str, root: str) -> str:
-    """The root of ``parsed``; null unless ``xml`` is one well-formed element named ``root``."""
-    starts_with_root = quote(rf"{_PROLOG}<{root}[\s/>]")
-    stray = f"coalesce({parsed}._corrupt_record, {parsed}.xs_any, {parsed}._VALUE)"
-    roots = f"{parsed}.`{root}`"
-    sound = f"{stray} IS NULL AND size({roots}) = 1 AND {xml} RLIKE {starts_with_root}"
-    return f"IF({sound}, get({roots}, 0), NULL)"
+    parsed = f"from_xml({wrapped}, {quote(schema)}, map('ignoreSurroundingSpaces', 'false'))"
+    stray = "coalesce(parsed._corrupt_record, parsed.xs_any, parsed._VALUE)"
+    is_sound = f"{stray} IS NULL AND size(parsed.`{root}`) = 1"
+    return let("parsed", parsed, f"IF({is_sound}, parsed.`{root}`[0], NULL)")
 
 
 def first(element: str, path: str) -> str:
@@ -84,7 +84,9 @@ def typed(element: str, layout: Layout) -> str:
     """A struct with the typed fields of ``layout``, read from a parsed element."""
     fields = {}
     for name, item in layout.items():
-        if isinstance(item, Repeated):
+        if isinstance(item, Repeated) and (kind := _list_type(item)):
+            fields[name] = f"try_cast({every(element, item.path)} AS {kind})"
+        elif isinstance(item, Repeated):
             each = f"each_{name}"
             fields[name] = (
                 f"transform({every(element, item.path)}, {each} -> {typed(each, item.layout)})"
@@ -100,16 +102,68 @@ def typed(element: str, layout: Layout) -> str:
 
 def has_bad_number(element: str, layout: Layout) -> str:
     """Whether a strict integer of ``layout`` is present in the element but cannot be read."""
-    faults = ["false"]
-    for name, item in layout.items():
+    faults = []
+    for name, item in strict_integers(layout).items():
         if isinstance(item, Repeated):
             each = f"each_{name}"
             test = f"{each} -> {has_bad_number(each, item.layout)}"
             faults.append(f"exists({every(element, item.path)}, {test}) IS TRUE")
-        elif item.kind != "string" and item.strict:
+        else:
             text = first(element, item.path)
             faults.append(f"{text} IS NOT NULL AND {integer(text, item.kind)} IS NULL")
-    return f"({' OR '.join(faults)})"
+    return f"({' OR '.join(faults) or 'false'})"
+
+
+def may_have_bad_number(xml: str, layout: Layout) -> str:
+    """A quick test on the text, false only if :func:`has_bad_number` is sure to be false too.
+
+    It looks for an attribute that ends like a strict integer, or in white space, and whose value is
+    not a number short enough to be certain to fit. Endings of one length are far cheaper for the
+    regex engine to look back at than whole names.
+    """
+    tests = [r"(?<=\s=)\s*[\"']"]
+    for kind, digits in _SAFE_DIGITS.items():
+        if names := _attribute_names(strict_integers(layout), kind):
+            endings = "|".join(sorted({name[-min(map(len, names)) :] for name in names}))
+            tests.append(rf'(?!"-?[0-9]{{1,{digits}}}+")(?<=(?:{endings})=)')
+    pattern = rf"""=(?!"[0-9]{{1,9}}+")(?:{"|".join(tests)})"""
+    return f"{xml} RLIKE {quote(pattern)}"
+
+
+def strict_integers(layout: Layout) -> Layout:
+    """``layout`` without the parts that cannot make a document faulty."""
+    kept = {}
+    for name, item in layout.items():
+        if isinstance(item, Repeated):
+            if inner := strict_integers(item.layout):
+                kept[name] = Repeated(item.path, inner)
+        elif item.kind != "string" and item.strict:
+            kept[name] = item
+    return kept
+
+
+def _list_type(items: Repeated) -> str | None:
+    """The type of a list that keeps its parsed shape, so that one cast converts it; else None."""
+    kinds = {}
+    for name, item in items.layout.items():
+        if "/" in item.path:
+            return None
+        if isinstance(item, Repeated):
+            kinds[name] = _list_type(item)
+        else:
+            kinds[name] = item.kind if item.strict and item.path.startswith("@") else None
+    fields = ", ".join(f"`{name}`: {kind}" for name, kind in kinds.items())
+    return f"array<struct<{fields}>>" if all(kinds.values()) else None
+
+
+def _attribute_names(layout: Layout, kind: str) -> set[str]:
+    names = set()
+    for item in layout.values():
+        if isinstance(item, Repeated):
+            names |= _attribute_names(item.layout, kind)
+        elif item.kind == kind:
+            names.add(item.path.rpartition("@")[2])
+    return names
 
 
 def _field(step: str) -> str:

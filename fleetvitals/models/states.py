@@ -79,11 +79,10 @@ class WorkloadModel:
         if not moments.scale.any():
             return cls(moments.mean, moments.scale, np.zeros((1, len(FEATURES))))
         scaled = ", ".join(_scaled(moments.mean, moments.scale).values())
-        point = array_to_vector(F.expr(f"array({scaled})")).alias("point")
+        point = array_to_vector(F.expr(f"array({scaled})")).alias("features")
         points = features.groupBy(*FEATURES).count().select(point, "count")
-        kmeans = KMeans(
-            k=clusters, seed=seed, maxIter=50, tol=1e-3, featuresCol="point", weightCol="count"
-        )
+        # The default solver fails when there are fewer distinct points than clusters.
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, weightCol="count", solver="row")
         centres = sorted(map(tuple, kmeans.fit(points).clusterCenters()))
         return cls(moments.mean, moments.scale, np.array(centres))
 

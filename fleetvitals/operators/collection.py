@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from fleetvitals import schemas
 from fleetvitals.functions.time import Instant, instant, round_event_time
 from fleetvitals.operators import report
-from fleetvitals.operators.components import IS_COMPLETE, QUERY_PROCESSING, snapshots
+from fleetvitals.operators.components import (
+    COUNTERS,
+    COUNTERS_AND_BLOCKING,
+    IS_COMPLETE,
+    QUERY_PROCESSING,
+    snapshots,
+)
 from fleetvitals.operators.feeds import SCHEDULER_MONITOR
 from fleetvitals.operators.figures import complete_figures
 from fleetvitals.operators.screening import LENIENT, InputPolicy
@@ -53,8 +59,7 @@ def collect_incremental(
     """
     cutoff = retention_cutoff(retention_days, now)
     history.publish()
-    history.stage(new_snapshots(raw_events, history.read(), date_to, include_xml, cutoff, policy))
-    history.publish()
+    history.append(new_snapshots(raw_events, history.read(), date_to, include_xml, cutoff, policy))
     history.purge(cutoff)
 
 
@@ -77,7 +82,7 @@ def new_snapshots(
         start = F.greatest(start, instant(cutoff))
     is_context = F.expr(
         f"""event_ts IS NULL OR feed = '{SCHEDULER_MONITOR.name}'
-            OR contains(event_data, '<{QUERY_PROCESSING.element}')"""
+            OR {QUERY_PROCESSING.may_be_in_event}"""
     )
     events = (
         report.report_events(raw_events, None, date_to, include_xml)
@@ -116,7 +121,8 @@ def collection_backlog(raw_events: DataFrame, stored: DataFrame) -> DataFrame:
     A snapshot is ``already_stored``, or ``waiting`` for the next collection, or ``missed``: behind
     the resume point, where only a backfill will load it.
     """
-    logged = snapshots(raw_events).where(IS_COMPLETE).selectExpr(*SNAPSHOT_KEY, "true AS logged")
+    complete = snapshots(raw_events, *COUNTERS).where(IS_COMPLETE)
+    logged = complete.selectExpr(*SNAPSHOT_KEY, "true AS logged")
     minutes = (
         logged.join(stored.selectExpr(*SNAPSHOT_KEY, "true AS stored"), list(SNAPSHOT_KEY), "full")
         .unionByName(raw_events.select("sql_instance").distinct(), allowMissingColumns=True)
@@ -143,7 +149,7 @@ def upsert_latest_status(raw_events: DataFrame, status: VersionedTable) -> None:
 
     ``change`` records what this merge did to the row: ``inserted``, ``updated`` or ``unchanged``.
     """
-    logged = complete_figures(snapshots(raw_events), *STATUS_FIGURES)
+    logged = complete_figures(snapshots(raw_events, *COUNTERS_AND_BLOCKING), *STATUS_FIGURES)
     merged = (
         _latest_per_server(status.read(), "old")
         .join(_latest_per_server(logged, "new"), "sql_instance", "full")

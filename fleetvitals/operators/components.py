@@ -5,17 +5,19 @@ the same minute are one snapshot. A frame of *snapshots* has one row per server
 struct column for each component, which is null where that component was not logged.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions import markup, xml
+from fleetvitals.functions.text import let, struct
 from fleetvitals.functions.time import round_event_time
 from fleetvitals.functions.xml import Repeated, Value
 from fleetvitals.operators.feeds import COMPONENT_RESULTS, select_feeds
-from fleetvitals.operators.parsing import evaluate_once, with_root
+from fleetvitals.operators.fields import ENVELOPE, data_value
+from fleetvitals.operators.parsing import with_struct_fields
 from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 
 
@@ -27,6 +29,7 @@ class Component:
     column: str
     bit: int
     layout: xml.Layout
+    skipped: Collection[str] = ()
 
     @property
     def source_column(self) -> str:
@@ -38,6 +41,25 @@ class Component:
         """SQL that is true for the snapshots that have this component."""
         return f"present & {self.bit} > 0"
 
+    @property
+    def may_be_in_event(self) -> str:
+        """SQL that rules out most events of other components without parsing them."""
+        return f"contains(event_data, '<{self.element}')"
+
+    @property
+    def wanted(self) -> xml.Layout:
+        """The part of the layout that is read."""
+        return {name: item for name, item in self.layout.items() if name not in self.skipped}
+
+    def reading(self, *lists: str) -> "Component":
+        """This component with its own attributes and, of its lists, only those named.
+
+        The parser skips an element several times faster than it converts one. The numbers in
+        skipped lists are checked all the same.
+        """
+        every = {name for name, item in self.layout.items() if isinstance(item, Repeated)}
+        return replace(self, skipped=every - set(lists))
+
 
 # The element and attribute names below are those that the servers write.
 IO_SUBSYSTEM = Component(
@@ -134,6 +156,13 @@ SYSTEM = Component(
 )
 COMPONENTS = (IO_SUBSYSTEM, QUERY_PROCESSING, RESOURCE, SYSTEM)
 
+# Narrower readings, for jobs that need few of the lists or none.
+COUNTERS = tuple(component.reading() for component in COMPONENTS)
+COUNTERS_AND_BLOCKING = tuple(component.reading("blocked_reports") for component in COMPONENTS)
+WAITS = QUERY_PROCESSING.reading("waits")
+CPU_REQUESTS = QUERY_PROCESSING.reading("cpu_requests")
+BLOCKED_REPORTS = QUERY_PROCESSING.reading("blocked_reports")
+
 ALL_PRESENT = sum(component.bit for component in COMPONENTS)
 IS_COMPLETE = f"present = {ALL_PRESENT}"
 
@@ -145,49 +174,34 @@ def parse_events(events: DataFrame, components: Sequence[Component] = COMPONENTS
     malformed one; ``component``, the element name if the event is one of ``components``; and one
     struct column for each of them, filled on its own events.
     """
-    in_value = {c.column: Repeated(c.element, c.layout) for c in components}
-    in_data = {"name": Value("@name", "string"), "values": Repeated("value", in_value)}
-    rows = with_root(events, "event_data", "event", {"data": Repeated("data", in_data)})
-
-    data = "get(filter(root.data, d -> d._name = 'data' AND d.value IS NOT NULL), 0)"
-    rows = rows.selectExpr(
-        "*",
-        f"{xml.first(data, 'value')} AS _value",
-        f"IF({COMPONENT_RESULTS.condition}, {markup.component_name('event_data')}, '') AS _name",
+    names = ", ".join(f"'{component.element}'" for component in components)
+    payloads = {c.column: f"IF(name = '{c.element}', {_payload(c)}, NULL)" for c in components}
+    reason = f"""CASE WHEN event_data IS NULL OR event_data = '' THEN 'no_data'
+                      WHEN root IS NULL AND {xml.parse("event_data", "event", ENVELOPE)} IS NULL
+                          THEN 'bad_xml'
+                      WHEN event_ts IS NULL THEN 'no_time'
+                      WHEN root IS NOT NULL AND {_has_bad_number(components)} THEN 'bad_number'
+                 END"""
+    result = struct({"reason": reason, "component": "nvl2(root, name, NULL)", **payloads})
+    result = let("root", f"IF(name IN ({names}), {_parse(components)}, NULL)", result)
+    name = f"IF({COMPONENT_RESULTS.condition}, {markup.component_name('event_data')}, '')"
+    return with_struct_fields(events, let("name", name, result)).withColumn(
+        "event_time", round_event_time()
     )
-    payloads, bad_numbers, names = [], ["false"], ["NULL"]
-    for component in components:
-        is_own = f"_name = '{component.element}'"
-        element = xml.first("_value", component.element)
-        payload = xml.typed(element, component.layout)
-        payloads.append(f"IF({is_own}, {payload}, NULL) AS {component.column}")
-        bad_numbers.append(f"{is_own} AND {xml.has_bad_number(element, component.layout)}")
-        names.append(f"'{component.element}'")
-    rows = rows.selectExpr(
-        "* EXCEPT (root, _value, _name)",
-        f"""CASE WHEN event_data IS NULL OR event_data = '' THEN 'no_data'
-                 WHEN root IS NULL THEN 'bad_xml'
-                 WHEN event_ts IS NULL THEN 'no_time'
-                 WHEN {" OR ".join(bad_numbers)} THEN 'bad_number'
-            END AS reason""",
-        f"IF(_name IN ({', '.join(names)}), _name, NULL) AS component",
-        *payloads,
-    )
-    rows = evaluate_once(rows, "reason", "component", *(c.column for c in components))
-    return rows.withColumn("event_time", round_event_time())
 
 
 def sound_components(events: DataFrame, components: Sequence[Component] = COMPONENTS) -> DataFrame:
     """The sound events of ``components``, parsed. Events of other components are not parsed."""
-    mentions = " OR ".join(f"contains(event_data, '<{c.element}')" for c in components)
-    parsed = parse_events(events.where(mentions), components)
+    if len(components) < len(COMPONENTS):
+        events = events.where(" OR ".join(c.may_be_in_event for c in components))
+    parsed = parse_events(events, components)
     return parsed.where("reason IS NULL AND component IS NOT NULL")
 
 
 def parse_components(raw_events: DataFrame) -> DataFrame:
     """The event that counts for each server, minute and component, and how many competed."""
     return (
-        sound_components(select_feeds(raw_events, [COMPONENT_RESULTS]))
+        sound_components(select_feeds(raw_events, [COMPONENT_RESULTS]), COUNTERS)
         .groupBy(*SNAPSHOT_KEY, "component")
         .agg(F.expr("max(struct(event_ts, event_data)) AS kept"), F.expr("count(*) AS candidates"))
         .select(*SNAPSHOT_KEY, "component", "kept.*", "candidates")
@@ -226,3 +240,29 @@ def snapshots(raw_events: DataFrame, *components: Component) -> DataFrame:
     """The snapshots of a log, with the given components or all four. Skips malformed events."""
     events = select_feeds(raw_events, [COMPONENT_RESULTS])
     return align_components(sound_components(events, components or COMPONENTS))
+
+
+def _event_layout(components: Sequence[Component]) -> xml.Layout:
+    in_value = {c.column: Repeated(c.element, c.wanted) for c in components}
+    return {"data": Repeated("data", {**ENVELOPE, "values": Repeated("value", in_value)})}
+
+
+def _parse(components: Sequence[Component]) -> str:
+    return xml.parse("event_data", "event", _event_layout(components))
+
+
+def _payload(component: Component) -> str:
+    element = xml.first(data_value("root", "data"), component.element)
+    return let("element", element, xml.typed("element", component.wanted))
+
+
+def _has_bad_number(components: Sequence[Component]) -> str:
+    """Few events look suspect, so only those are parsed again to check every number exactly."""
+    checked = [replace(c, layout=xml.strict_integers(c.layout), skipped=()) for c in components]
+    faults = " OR ".join(
+        f"name = '{c.element}' AND "
+        + let("element", xml.first("content", c.element), xml.has_bad_number("element", c.layout))
+        for c in checked
+    )
+    exact = let("content", data_value(_parse(checked), "data"), faults)
+    return f"{xml.may_have_bad_number('event_data', _event_layout(checked))} AND {exact}"

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetvitals.functions import xml
-from fleetvitals.functions.text import aliased, integer
+from fleetvitals.functions.text import integer, let, struct
 from fleetvitals.functions.xml import Repeated, Value
 from fleetvitals.operators.feeds import Feed, select_feeds
-from fleetvitals.operators.parsing import evaluate_once, with_root
+from fleetvitals.operators.parsing import with_struct_fields
 
 # Fields that hold a whole number. All others are text.
 INTEGER_FIELDS = frozenset(
@@ -26,8 +26,14 @@ INTEGER_FIELDS = frozenset(
     }
 )
 
-_ENVELOPE = {"name": Value("@name", "string")}
-_FIELDS = {"data": Repeated("data", {**_ENVELOPE, "text": Value("value", "string")})}
+ENVELOPE = {"name": Value("@name", "string")}
+_FIELDS = {"data": Repeated("data", {**ENVELOPE, "text": Value("value", "string")})}
+
+
+def data_value(root: str, name: str) -> str:
+    """SQL for the first ``data[@name=...]/value`` of the parsed event ``root``."""
+    data = f"get(filter({root}.data, d -> d._name = '{name}' AND d.value IS NOT NULL), 0)"
+    return xml.first(data, "value")
 
 
 def with_fields(events: DataFrame, *names: str) -> DataFrame:
@@ -36,10 +42,9 @@ def with_fields(events: DataFrame, *names: str) -> DataFrame:
     A field is the trimmed text of the event's first ``data[@name=...]/value``. It is null if that
     is absent or empty, or if it should be a number and is not.
     """
-    rows = with_root(events, "event_data", "event", _FIELDS if names else _ENVELOPE)
-    fields = {"_sound": "root IS NOT NULL", **{name: _field(name) for name in names}}
-    rows = rows.selectExpr("* EXCEPT (root)", *aliased(fields))
-    return evaluate_once(rows, *fields).where("_sound").drop("_sound")
+    root = xml.parse("event_data", "event", _FIELDS if names else ENVELOPE)
+    fields = struct({"_sound": "root IS NOT NULL", **{name: _field(name) for name in names}})
+    return with_struct_fields(events, let("root", root, fields)).where("_sound").drop("_sound")
 
 
 def sound_events(raw_events: DataFrame, feeds: Sequence[Feed], *names: str) -> DataFrame:
@@ -54,6 +59,5 @@ def distinct_events(raw_events: DataFrame, feeds: Sequence[Feed], *names: str) -
 
 
 def _field(name: str) -> str:
-    data = f"get(filter(root.data, d -> d._name = '{name}' AND d.value IS NOT NULL), 0)"
-    text = rf"btrim({xml.first(data, 'value')}, ' \t\r\n')"
-    return integer(text) if name in INTEGER_FIELDS else f"nullif({text}, '')"
+    text = rf"btrim({data_value('root', name)}, ' \t\r\n')"
+    return integer(text) if name in INTEGER_FIELDS else let("text", text, "IF(text = '', NULL, text)")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from fleetvitals.functions import markup
 from fleetvitals.functions.text import aliased
 from fleetvitals.operators.components import IO_SUBSYSTEM, QUERY_PROCESSING, Component
-from fleetvitals.operators.parsing import evaluate_once
+from fleetvitals.operators.parsing import stop_pushdown
 from fleetvitals.schemas import SNAPSHOT_KEY
 
 
@@ -28,7 +28,7 @@ BLOCKING_TASKS = Fragment(QUERY_PROCESSING, "blockingTasks", "blocked_process_re
 FRAGMENTS = (PENDING_IO, TOP_WAITS, CPU_REQUESTS, PENDING_TASKS, BLOCKING_TASKS)
 
 
-def with_fragments(snapshots: DataFrame, fragments: Sequence[Fragment] = FRAGMENTS) -> DataFrame:
+def attach_xml_details(snapshots: DataFrame, fragments: Sequence[Fragment] = FRAGMENTS) -> DataFrame:
     """Add each fragment's column, null where the element is absent. Scans each event once."""
     children = {
         f"{f.component.column}_children": markup.component_children(f.component.source_column)
@@ -44,15 +44,15 @@ def with_fragments(snapshots: DataFrame, fragments: Sequence[Fragment] = FRAGMEN
 
 def fragment_table(snapshots: DataFrame, fragment: Fragment) -> DataFrame:
     """One fragment for each snapshot that has its element, even if that is empty."""
-    rows = with_fragments(snapshots, [fragment]).select(*SNAPSHOT_KEY, fragment.column)
-    return evaluate_once(rows, fragment.column).where(f"{fragment.column} IS NOT NULL")
+    rows = attach_xml_details(snapshots, [fragment]).select(*SNAPSHOT_KEY, fragment.column)
+    return stop_pushdown(rows, fragment.column).where(f"{fragment.column} IS NOT NULL")
 
 
 def drilldown_fragments(snapshots: DataFrame) -> DataFrame:
     """All five fragments as rows, each with its number of child elements."""
     pairs = ", ".join(f"'{fragment.element}', {fragment.column}" for fragment in FRAGMENTS)
     return (
-        with_fragments(snapshots)
+        attach_xml_details(snapshots)
         .selectExpr(*SNAPSHOT_KEY, f"stack({len(FRAGMENTS)}, {pairs}) AS (element, fragment)")
         .where("fragment IS NOT NULL")
         .selectExpr("*", f"size({markup.children('fragment')}) AS children")

@@ -21,7 +21,7 @@ from fleetvitals.operators.feeds import (
 from fleetvitals.operators.screening import LENIENT, QUARANTINE_COLUMNS, InputPolicy
 from fleetvitals.schemas import EVENT_IDENTITY, SNAPSHOT_KEY
 from fleetvitals.storage import files
-from fleetvitals.storage.tables import DatedTable, replace_table, set_aside
+from fleetvitals.storage.tables import DatedTable, replace_table, set_aside, side_by_side
 from fleetvitals.storage.workspace import materialize
 
 FEED_COLUMNS = {
@@ -157,7 +157,8 @@ def stage_detail_tables(
     tables["scheduler_events"] = events.where(f"feed = '{SCHEDULER_MONITOR.name}'").select(
         *SNAPSHOT_KEY, "event_ts", "event_data"
     )
-    return {name: replace_table(rows, f"{folder}/{name}") for name, rows in tables.items()}
+    writes = (partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, side_by_side(raw_events.sparkSession, writes)))
 
 
 def describe_detail_tables(tables: dict[str, DataFrame]) -> DataFrame:

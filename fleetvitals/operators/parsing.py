@@ -1,24 +1,19 @@
-"""The step that every XML reader shares: parse a column, and do so only once per row."""
+"""Keeping costly expressions from being computed more than once for a row.
 
-from pyspark.sql import DataFrame
-
-from fleetvitals.functions import xml
+Catalyst pushes a filter down by copying the expressions of its columns into it, which would parse
+a document again for each mention. It cannot look through a generator, so these helpers use one
+that yields exactly one row.
+"""
 
+from pyspark.sql import DataFrame
 
-def with_root(rows: DataFrame, column: str, root: str, layout: xml.Layout) -> DataFrame:
-    """Add ``root``: the parsed root element of ``column``, or null if that is not well-formed."""
-    return rows.selectExpr("*", f"{xml.parse(column, root, layout)} AS _parsed").selectExpr(
-        "* EXCEPT (_parsed)", f"{xml.root_element(column, '_parsed', root)} AS root"
-    )
 
+def with_struct_fields(rows: DataFrame, struct: str) -> DataFrame:
+    """Add a column for each field of the SQL expression ``struct``, which runs once for each row."""
+    return rows.selectExpr("*", f"inline(array({struct}))")
 
-def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Keep later filters on ``columns`` from being pushed below the step that computes them.
 
-    Catalyst pushes a filter down by copying the column's expression into it, which here would
-    parse every document again for each mention. It cannot look through a generator, so the
-    columns are passed through one that yields exactly one row.
-    """
-    names = ", ".join(columns)
+def stop_pushdown(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep later filters on ``columns`` from moving into the steps that produce ``rows``."""
     others = [f"`{name}`" for name in rows.columns if name not in columns]
-    return rows.selectExpr(*others, f"inline(array(struct({names})))")
+    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")

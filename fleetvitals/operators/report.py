@@ -27,7 +27,7 @@ from fleetvitals.operators.feeds import (
     select_feeds,
 )
 from fleetvitals.operators.figures import summarize_components
-from fleetvitals.operators.fragments import with_fragments
+from fleetvitals.operators.fragments import attach_xml_details
 from fleetvitals.operators.screening import LENIENT, InputPolicy
 from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 from fleetvitals.storage.workspace import materialize
@@ -52,8 +52,7 @@ def health_report(
     events = screen_events(events, policy)
     if date_from:
         events = clip_first_interval(events.withColumn("date_from", instant(date_from)))
-    report = report_on_events(events, include_xml=include_xml, policy=policy)
-    return order_report(report) if ordered else report
+    return report_on_events(events, include_xml=include_xml, policy=policy, ordered=ordered)
 
 
 def report_events(
@@ -75,21 +74,26 @@ def clip_first_interval(events: DataFrame) -> DataFrame:
 
 
 def report_on_events(
-    events: DataFrame, *, include_xml: bool, policy: InputPolicy, by: Sequence[str] = INSTANCE
+    events: DataFrame,
+    *,
+    include_xml: bool,
+    policy: InputPolicy,
+    by: Sequence[str] = INSTANCE,
+    ordered: bool = False,
 ) -> DataFrame:
     """The report on screened events. Rows that differ in ``by`` never affect each other."""
     components = events.where("component IS NOT NULL")
     policy.check_duplicates(components, by)
-    with_waits = align_components(events.where(f"component = '{QUERY_PROCESSING.element}'"), by)
-    deltas = waits.wait_deltas(waits.wait_details(with_waits, by), by=by, numbered=False)
-    report = enrich_snapshots(align_components(components, by), deltas, by)
+    processing = align_components(events.where(f"component = '{QUERY_PROCESSING.element}'"), by)
+    deltas = waits.wait_deltas(waits.wait_details(processing, by), by=by, numbered=False)
+    rows = enrich_snapshots(align_components(components, by), deltas, by)
     if include_xml:
-        readings = events.where(f"feed = '{SCHEDULER_MONITOR.name}'").select(
-            *by, "event_time", "event_ts", "event_data"
-        )
-        ends = scheduler.interval_ends(with_waits, by)
-        report = attach_xml_details(report, scheduler.assign_scheduler_events(readings, ends, by), by)
-    return select_report(report, by)
+        readings = events.where(f"feed = '{SCHEDULER_MONITOR.name}'")
+        rows = attach_scheduler_events(rows, readings, scheduler.interval_ends(processing, by), by)
+    if ordered:
+        # A sort runs the stage before it twice, once to sample it, so fragments are cut afterwards.
+        rows = order_report(rows)
+    return select_report(attach_xml_details(rows) if include_xml else rows, by)
 
 
 def enrich_snapshots(
@@ -110,12 +114,13 @@ def enrich_snapshots(
     )
 
 
-def attach_xml_details(
-    enriched: DataFrame, assigned: DataFrame, by: Sequence[str] = INSTANCE
+def attach_scheduler_events(
+    rows: DataFrame, readings: DataFrame, ends: DataFrame, by: Sequence[str] = INSTANCE
 ) -> DataFrame:
-    """Add the five drill-down fragments and the scheduler events ``assigned`` to each snapshot."""
+    """Add to each snapshot, as one XML document, the scheduler ``readings`` of its interval."""
+    assigned = scheduler.assign_scheduler_events(readings, ends, by)
     documents = scheduler.scheduler_events_xml(assigned, by)
-    return with_fragments(enriched.join(documents.hint("merge"), [*by, "event_time"], "left"))
+    return rows.join(documents.hint("merge"), [*by, "event_time"], "left")
 
 
 def select_report(rows: DataFrame, by: Sequence[str] = INSTANCE) -> DataFrame:

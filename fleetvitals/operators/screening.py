@@ -63,10 +63,11 @@ class InputPolicy:
         return parsed.where("reason IS NULL").drop("reason")
 
     def check_duplicates(self, components: DataFrame, by: Sequence[str]) -> None:
-        """Fail, if asked to, when two of the events are the same component of the same minute."""
+        """Fail, if asked to, when two different events are the same component of the same minute."""
         if self.on_duplicate != "fail":
             return
-        counts = components.groupBy(*by, "event_time", "component").count()
+        key = (*by, "event_time", "component")
+        counts = components.select(*key, "event_ts", "event_data").distinct().groupBy(*key).count()
         if doubled := counts.where("count > 1").first():
             raise DuplicateComponentError(
                 f"{doubled.sql_instance} logged {doubled.component} {doubled['count']} times"

@@ -18,7 +18,11 @@ from fleetvitals.functions.time import DAY, time_block
 Mergeable = Literal["sum", "min", "max"]
 
 # How the value within a block combines with the one carried in from the blocks before it.
-_COMBINE = {"sum": "{} + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
+_COMBINE = {
+    "sum": "coalesce(_local + _carried, _local, _carried)",
+    "min": "least(_local, _carried)",
+    "max": "greatest(_local, _carried)",
+}
 
 
 @dataclass(frozen=True)
@@ -59,8 +63,7 @@ class Series:
         in_block = self._window("_block", backwards)
         in_lane = self._window("_lane", backwards)
         since_start = "ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        local = f"{function}({value}) OVER ({in_block} {since_start} CURRENT ROW)"
-        carried = f"first(_carry) OVER ({in_block} {since_start} CURRENT ROW)"
+        so_far = f"OVER ({in_block} {since_start} CURRENT ROW)"
         return (
             self._with_block(rows)
             .selectExpr(
@@ -70,11 +73,14 @@ class Series:
             )
             .selectExpr(
                 "* EXCEPT (_all, _lane)",
-                f"{function}(_all) OVER ({in_lane} {since_start} 1 PRECEDING) AS _carry",
+                f"{function}(_all) OVER ({in_lane} {since_start} 1 PRECEDING) AS _before",
             )
             .selectExpr(
-                "* EXCEPT (_carry)", f"{_COMBINE[function].format(local, carried)} AS {name}"
+                "* EXCEPT (_before)",
+                f"{function}({value}) {so_far} AS _local",
+                f"first(_before) {so_far} AS _carried",
             )
+            .selectExpr("* EXCEPT (_local, _carried)", f"{_COMBINE[function]} AS {name}")
         )
 
     def collapse_runs(

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.operators import components, details, figures, fragments, memory, scheduler, waits
-from fleetvitals.operators.components import IO_SUBSYSTEM, QUERY_PROCESSING, RESOURCE, SYSTEM
+from fleetvitals.operators.components import (
+    BLOCKED_REPORTS,
+    COUNTERS,
+    CPU_REQUESTS,
+    IO_SUBSYSTEM,
+    QUERY_PROCESSING,
+    RESOURCE,
+    SYSTEM,
+    WAITS,
+)
 from fleetvitals.schemas import SNAPSHOT_KEY
 from fleetvitals.sources.tables import read_events
 from fleetvitals.storage.workspace import materialize
@@ -16,17 +25,17 @@ def parse_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worker, CPU, resource and I/O counters for every logged minute."""
-    return figures.component_metrics(_snapshots(spark, data_dir))
+    return figures.component_metrics(_snapshots(spark, data_dir, *COUNTERS))
 
 
 def align_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four components' counters side by side, for the minutes that have all four."""
-    return figures.complete_figures(_snapshots(spark, data_dir), *figures.METRICS)
+    return figures.complete_figures(_snapshots(spark, data_dir, *COUNTERS), *figures.METRICS)
 
 
 def query_processing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worker threads and queued tasks."""
-    return figures.query_processing_metrics(_snapshots(spark, data_dir, QUERY_PROCESSING))
+    return figures.query_processing_metrics(_snapshots(spark, data_dir, QUERY_PROCESSING.reading()))
 
 
 def system_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +45,12 @@ def system_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resource_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-memory counters."""
-    return figures.resource_metrics(_snapshots(spark, data_dir, RESOURCE))
+    return figures.resource_metrics(_snapshots(spark, data_dir, RESOURCE.reading()))
 
 
 def io_subsystem_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latch timeouts and long I/Os."""
-    return figures.io_subsystem_metrics(_snapshots(spark, data_dir, IO_SUBSYSTEM))
+    return figures.io_subsystem_metrics(_snapshots(spark, data_dir, IO_SUBSYSTEM.reading()))
 
 
 def memory_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,22 +85,22 @@ def pending_io_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cpu_request_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CPU-intensive request."""
-    return details.cpu_request_details(_snapshots(spark, data_dir, QUERY_PROCESSING))
+    return details.cpu_request_details(_snapshots(spark, data_dir, CPU_REQUESTS))
 
 
 def cpu_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's number of CPU-intensive requests and their totals."""
-    return figures.cpu_request_summary(_snapshots(spark, data_dir, QUERY_PROCESSING))
+    return figures.cpu_request_summary(_snapshots(spark, data_dir, CPU_REQUESTS))
 
 
 def blocking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each blocked session with the session that blocked it."""
-    return details.blocking_pairs(_snapshots(spark, data_dir, QUERY_PROCESSING))
+    return details.blocking_pairs(_snapshots(spark, data_dir, BLOCKED_REPORTS))
 
 
 def blocking_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's number of blocked-process reports."""
-    return figures.blocking_summary(_snapshots(spark, data_dir, QUERY_PROCESSING))
+    return figures.blocking_summary(_snapshots(spark, data_dir, BLOCKED_REPORTS))
 
 
 def wait_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +108,11 @@ def wait_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return waits.wait_sequence(_waits(spark, data_dir))
 
 
+def wait_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each wait type made its first, second and later appearances on a server."""
+    return wait_details(spark, data_dir).select("sql_instance", "wait_type", "rn", "event_time")
+
+
 def wait_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each wait type's times rose since its previous appearance."""
     return waits.wait_deltas(_waits(spark, data_dir))
@@ -111,7 +125,7 @@ def wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's snapshots, numbered, with the period that each covers."""
-    return scheduler.snapshot_intervals(_snapshots(spark, data_dir, QUERY_PROCESSING))
+    return scheduler.snapshot_intervals(_snapshots(spark, data_dir, QUERY_PROCESSING.reading()))
 
 
 def scheduler_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +136,7 @@ def scheduler_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_scheduler_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheduler event under the snapshot whose interval holds it."""
     events = materialize(scheduler_events(spark, data_dir))
-    ends = scheduler.interval_ends(_snapshots(spark, data_dir, QUERY_PROCESSING))
+    ends = scheduler.interval_ends(_snapshots(spark, data_dir, QUERY_PROCESSING.reading()))
     assigned = scheduler.assign_scheduler_events(events, ends)
     return assigned.select(*SNAPSHOT_KEY, "scheduler_time", "event_ts", "event_data")
 
@@ -134,10 +148,17 @@ def scheduler_events_xml(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drilldown_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five XML drill-downs of every snapshot, as rows."""
-    snapshots = _snapshots(spark, data_dir, IO_SUBSYSTEM, QUERY_PROCESSING)
+    snapshots = _snapshots(spark, data_dir, IO_SUBSYSTEM.reading(), QUERY_PROCESSING.reading())
     return fragments.drilldown_fragments(snapshots)
 
 
+def attach_xml_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five XML drill-downs of each complete snapshot, as columns."""
+    complete = _snapshots(spark, data_dir, *COUNTERS).where(components.IS_COMPLETE)
+    columns = (fragment.column for fragment in fragments.FRAGMENTS)
+    return fragments.attach_xml_details(complete).select(*SNAPSHOT_KEY, *columns)
+
+
 def pending_io_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-pending I/O requests as XML."""
     return _fragment(spark, data_dir, fragments.PENDING_IO)
@@ -168,8 +189,9 @@ def _snapshots(spark: SparkSession, data_dir: str, *wanted: components.Component
 
 
 def _waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return waits.wait_details(_snapshots(spark, data_dir, QUERY_PROCESSING))
+    return waits.wait_details(_snapshots(spark, data_dir, WAITS))
 
 
 def _fragment(spark: SparkSession, data_dir: str, fragment: fragments.Fragment) -> DataFrame:
-    return fragments.fragment_table(_snapshots(spark, data_dir, fragment.component), fragment)
+    snapshots = _snapshots(spark, data_dir, fragment.component.reading())
+    return fragments.fragment_table(snapshots, fragment)

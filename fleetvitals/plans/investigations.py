@@ -12,18 +12,25 @@ from fleetvitals.analytics import (
     replicas,
     waits,
 )
-from fleetvitals.operators.components import IO_SUBSYSTEM, QUERY_PROCESSING, snapshots
+from fleetvitals.operators.components import (
+    BLOCKED_REPORTS,
+    COUNTERS,
+    CPU_REQUESTS,
+    IO_SUBSYSTEM,
+    WAITS,
+    snapshots,
+)
 from fleetvitals.sources.tables import read_events, read_history
 
 
 def incomplete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes that the report drops for lack of a component."""
-    return quality.incomplete_snapshots(snapshots(read_events(spark, data_dir)))
+    return quality.incomplete_snapshots(snapshots(read_events(spark, data_dir), *COUNTERS))
 
 
 def top_wait_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five wait types that added the most waiting on each server."""
-    return waits.top_wait_types(snapshots(read_events(spark, data_dir), QUERY_PROCESSING))
+    return waits.top_wait_types(snapshots(read_events(spark, data_dir), WAITS))
 
 
 def slow_io_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +40,7 @@ def slow_io_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_running_cpu_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPU-intensive requests that keep running from one snapshot to the next."""
-    log = read_events(spark, data_dir)
-    return load.long_running_cpu_requests(snapshots(log, QUERY_PROCESSING))
+    return load.long_running_cpu_requests(snapshots(read_events(spark, data_dir), CPU_REQUESTS))
 
 
 def scheduler_cpu_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +50,7 @@ def scheduler_cpu_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocking_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each blocked session's head blocker, and whether it is in a lock cycle."""
-    return blocking.blocking_chain_roots(snapshots(read_events(spark, data_dir), QUERY_PROCESSING))
+    return blocking.blocking_chain_roots(snapshots(read_events(spark, data_dir), BLOCKED_REPORTS))
 
 
 def long_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:

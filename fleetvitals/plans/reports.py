@@ -7,7 +7,7 @@ from fleetvitals.operators import report, requests
 from fleetvitals.operators.feeds import AVAILABILITY_SESSION, HEALTH_SESSION
 from fleetvitals.operators.screening import InputPolicy
 from fleetvitals.sources.catalogue import Catalogue
-from fleetvitals.sources.tables import read_events, read_table
+from fleetvitals.sources.tables import read_events, read_history, read_table
 from fleetvitals.storage.tables import replace_table
 from fleetvitals.storage.workspace import output_folder
 
@@ -38,6 +38,16 @@ def health_report_compact(
     )
 
 
+def enrich_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The compact report as input to further work: not sorted, and without a quarantine."""
+    return report.health_report(read_events(spark, data_dir), include_xml=False, ordered=False)
+
+
+def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history, laid out as a report by server and time."""
+    return report.order_report(read_history(spark, data_dir))
+
+
 def current_file_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

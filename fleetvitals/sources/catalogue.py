@@ -14,10 +14,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.functions.text import file_name, quote
+from fleetvitals.functions import xml
+from fleetvitals.functions.text import file_name, let, quote
 from fleetvitals.functions.xml import Repeated, Value
 from fleetvitals.operators.feeds import AVAILABILITY_SESSION, HEALTH_SESSION
-from fleetvitals.operators.parsing import evaluate_once, with_root
+from fleetvitals.operators.parsing import with_struct_fields
 from fleetvitals.sources.tables import read_table
 
 LOG_EXTENSION = ".xel"
@@ -54,13 +55,10 @@ def resolve_current_file(sessions: DataFrame, targets: DataFrame) -> DataFrame:
     targets = targets.where("target_name = 'event_file'").selectExpr(
         "sql_instance", "event_session_address AS address", "target_data"
     )
-    rows = sessions.join(targets, ["sql_instance", "address"])
-    rows = with_root(rows, "target_data", "EventFileTarget", _TARGET).selectExpr(
-        "sql_instance",
-        "name AS session_name",
-        "nullif(get(array_compact(root.File._name), 0), '') AS path",
-    )
-    return evaluate_once(rows, "path")
+    names = xml.parse("target_data", "EventFileTarget", _TARGET) + ".File._name"
+    path = let("path", f"get(array_compact({names}), 0)", "struct(IF(path = '', NULL, path) AS path)")
+    rows = with_struct_fields(sessions.join(targets, ["sql_instance", "address"]), path)
+    return rows.selectExpr("sql_instance", "name AS session_name", "path")
 
 
 def resolve_all_files(current: DataFrame, extension: str = LOG_EXTENSION) -> DataFrame:

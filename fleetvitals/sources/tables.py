@@ -38,5 +38,6 @@ def spread_small_scan(scan: DataFrame) -> DataFrame:
     paths = scan.inputFiles()
     if len(paths) >= cores:
         return scan
-    total_bytes = sum(files.size(spark, unquote(path)) for path in paths)
-    return scan.repartition(cores) if total_bytes < cores * _SMALLEST_SPLIT_BYTES else scan
+    if sum(files.size(spark, unquote(path)) for path in paths) >= cores * _SMALLEST_SPLIT_BYTES:
+        return scan
+    return scan.repartition(cores, "_metadata.row_index")

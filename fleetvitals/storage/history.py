@@ -1,14 +1,16 @@
 """The history table: report rows kept by day, unique for each server and minute."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals import schemas
+from fleetvitals.functions.text import quote
 from fleetvitals.functions.time import Instant, as_utc, instant
 from fleetvitals.storage import files
-from fleetvitals.storage.tables import DatedTable, replace_table
+from fleetvitals.storage.tables import DatedTable, replace_table, side_by_side
 from fleetvitals.storage.workspace import materialize
 
 # Where collection starts for a server that has no stored snapshot.
@@ -48,6 +50,15 @@ class HistoryTable:
         """The stored rows."""
         return self._table.read().drop("event_date")
 
+    def register(self, name: str) -> None:
+        """Offer the table in Spark's catalog as ``name``. Call it again to pick up new days."""
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schemas.ddl(schemas.REPORT)})
+                USING parquet PARTITIONED BY (event_date date) LOCATION {quote(self.path)}""",
+            {"name": name},
+        )
+        self.spark.catalog.recoverPartitions(name)
+
     def initialize(self, rows: DataFrame) -> "HistoryTable":
         """Fill the table with ``rows``, unless it has been written before."""
         self._table.initialize(rows)
@@ -63,10 +74,15 @@ class HistoryTable:
         self._table.append(new)
         return self._table.matching(new)
 
-    def stage(self, report: DataFrame) -> None:
+    def append(self, report: DataFrame) -> None:
+        """Add report rows that are known not to be stored, all of them or none."""
+        self._table.append(self.stage(report))
+        self._mark_published()
+
+    def stage(self, report: DataFrame) -> DataFrame:
         """Set report rows aside for :meth:`publish`; they then reach the table even after a crash."""
         self.publish()
-        replace_table(_all_columns(report), self._pending)
+        return replace_table(_all_columns(report), self._pending)
 
     def publish(self) -> None:
         """Add the staged rows whose key is not stored. Does nothing if none are waiting."""
@@ -91,10 +107,12 @@ class HistoryTable:
         if not days:
             return
         survivors = replace_table(stored.where(~expired).drop("event_date"), self._pending)
-        nothing = survivors.limit(0)
-        for day in sorted(days):
-            rows = survivors if day == cutoff.date() else nothing
+
+        def rewrite(day: date) -> None:
+            rows = survivors if day == cutoff.date() else survivors.limit(0)
             rows.write.mode("overwrite").parquet(f"{self.path}/event_date={day}")
+
+        side_by_side(self.spark, (partial(rewrite, day) for day in days))
         self._mark_published()
 
     def _mark_published(self) -> None:

@@ -1,9 +1,13 @@
 """Ways of writing a Parquet table that are safe to run again."""
 
-from collections.abc import Callable, Mapping, Sequence
+import posixpath
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +15,33 @@ from fleetvitals import schemas
 from fleetvitals.functions.time import utc_date
 from fleetvitals.storage import files
 
+Result = TypeVar("Result")
+
+_CONCURRENT_WRITES = 8
+
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the whole content of the table at ``path``, and return it as read back."""
+    """Make ``rows`` the whole content of the table at ``path``, and return it as read back.
+
+    A marker beside the table shows that it was made here. Any other folder is left alone, so a
+    mistyped path cannot wipe out someone's files.
+    """
+    spark = rows.sparkSession
+    parent, name = posixpath.split(path.rstrip("/"))
+    marker = posixpath.join(parent, f"_table_{name}")
+    if files.exists(spark, path) and not files.exists(spark, marker):
+        raise FileExistsError(f"{path} exists and is not a table that this library wrote")
+    files.touch(spark, marker)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+
+
+def side_by_side(spark: SparkSession, writes: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent writes as concurrent Spark jobs, so that small ones do not idle the cluster."""
+    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        return [write.result() for write in running]
 
 
 def set_aside(rows: DataFrame, path: str) -> None:

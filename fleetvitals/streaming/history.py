@@ -17,6 +17,7 @@ from fleetvitals.operators.feeds import (
     with_event_ts,
 )
 from fleetvitals.operators.figures import summarize_components
+from fleetvitals.operators.fragments import attach_xml_details
 from fleetvitals.operators.screening import QUARANTINE_COLUMNS
 from fleetvitals.schemas import SNAPSHOT_KEY
 from fleetvitals.storage.history import DEFAULT_RETENTION_DAYS, HistoryTable, retention_cutoff
@@ -105,7 +106,7 @@ class HistoryStream(StreamJob):
         ends = scheduler.interval_ends(minutes)
 
         rows = report.enrich_snapshots(minutes, waits.wait_deltas(samples, seed, numbered=False))
-        rows = report.attach_xml_details(rows, scheduler.assign_scheduler_events(readings, ends))
+        rows = attach_xml_details(report.attach_scheduler_events(rows, readings, ends))
         cutoff = retention_cutoff(self.retention_days, self.now)
         self.history.stage(rows.where(rows.event_time >= instant(cutoff)) if cutoff else rows)
         self.history.publish()

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetvitals.operators import waits
 from fleetvitals.operators.components import (
-    COMPONENTS,
-    QUERY_PROCESSING,
+    COUNTERS,
+    WAITS,
     Component,
     align_components,
     sound_components,
@@ -34,7 +34,7 @@ _WAIT_DELTA = {
 
 
 def closed_snapshots(
-    stream: DataFrame, lateness: timedelta, components: Sequence[Component] = COMPONENTS
+    stream: DataFrame, lateness: timedelta, components: Sequence[Component]
 ) -> DataFrame:
     """Each minute's snapshot, emitted once no row for it can still be on time.
 
@@ -50,7 +50,8 @@ class SnapshotStream(AppendingJob):
     feeds = (COMPONENT_RESULTS,)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return complete_figures(closed_snapshots(stream, self.lateness), *SNAPSHOT_METRICS)
+        closed = closed_snapshots(stream, self.lateness, COUNTERS)
+        return complete_figures(closed, *SNAPSHOT_METRICS)
 
 
 class WaitDeltaStream(StreamJob):
@@ -63,7 +64,7 @@ class WaitDeltaStream(StreamJob):
     feeds = (COMPONENT_RESULTS,)
 
     def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        closed = closed_snapshots(stream, self.lateness, [QUERY_PROCESSING])
+        closed = closed_snapshots(stream, self.lateness, [WAITS])
         yield self._to_batches(waits.wait_details(closed), "deltas", self._continue_series)
 
     def read(self) -> DataFrame:

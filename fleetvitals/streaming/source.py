@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetvitals import schemas
 from fleetvitals.functions.time import MINUTE, Instant, instant
 from fleetvitals.operators.feeds import Feed, in_feeds, select_feeds
-from fleetvitals.operators.parsing import evaluate_once
+from fleetvitals.operators.parsing import stop_pushdown
 
 DEFAULT_LATENESS = timedelta(minutes=60)
 
@@ -52,7 +52,7 @@ def with_export_clock(stream: DataFrame, lateness: timedelta) -> DataFrame:
     Later filters are kept from moving above the watermark, where they would hide heartbeats.
     """
     stream = stream.withWatermark("exported_at", f"{int(lateness.total_seconds()) + MINUTE} seconds")
-    return evaluate_once(stream, *(name for name in stream.columns if name != "exported_at"))
+    return stop_pushdown(stream, *(name for name in stream.columns if name != "exported_at"))
 
 
 def on_time_events(stream: DataFrame, feeds: Sequence[Feed], lateness: timedelta) -> DataFrame:
