@@ -8,6 +8,7 @@ from tests.brute_force.log import (
     candidates,
     grouped,
     kept,
+    pick,
     sound,
     without,
 )
@@ -149,6 +150,10 @@ def wait_details(fleet):
     return [row for rows in snapshots.wait_series(fleet.events).values() for row in rows]
 
 
+def wait_sequence(fleet):
+    return pick(wait_details(fleet), "sql_instance", "wait_type", "rn", "event_time")
+
+
 def wait_deltas(fleet):
     return snapshots.deltas(fleet.events)
 
@@ -195,6 +200,10 @@ def drilldown_fragments(fleet):
     ]
 
 
+def attach_xml_details(fleet):
+    return pick(snapshots.report(fleet.events), "sql_instance", "event_time", *FRAGMENTS)
+
+
 def pending_io_xml(fleet):
     return _fragment(fleet, "long_pending_requests")
 

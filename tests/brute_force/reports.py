@@ -114,6 +114,14 @@ def health_report_compact(fleet):
     return without(health_report(fleet), *XML_COLUMNS)
 
 
+def enrich_snapshots(fleet):
+    return health_report_compact(fleet)
+
+
+def order_report(fleet):
+    return fleet.history
+
+
 def current_file_report(fleet):
     files = {(*_session_of(r), _file_name(r["path"])) for r in resolve_current_file(fleet) if r["path"]}
     return report([e for e in fleet.events if (*_session_of(e.row), e.row["file_name"]) in files])
