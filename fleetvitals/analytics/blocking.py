@@ -1,4 +1,4 @@
-"""Blocking chains: from each blocked session to the session at the head of its queue."""
+"""Blocking: the session at the head of each queue, and the statements that stand in it."""
 
 import sys
 from collections import defaultdict, deque
@@ -9,19 +9,41 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.text import statement_shape, trimmed
 from fleetvitals.schemas import SNAPSHOT_KEY
 
 # The tasks get this module's code with them, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Neighbours = Mapping[int, set[int]]
+Chain = tuple[int, int | None, int | None, bool]
 
 _CHAINS = "array<struct<blocked_spid: bigint, head_spid: bigint, depth: int, in_cycle: boolean>>"
 _CHAIN = pa.struct(
-    {"blocked_spid": pa.int64(), "head_spid": pa.int64(), "depth": pa.int32(), "in_cycle": pa.bool_()}
+    {
+        "blocked_spid": pa.int64(),
+        "head_spid": pa.int64(),
+        "depth": pa.int32(),
+        "in_cycle": pa.bool_(),
+    }
 )
 
 
+def blocked_statement_shapes(snapshots: DataFrame) -> DataFrame:
+    """Blocked sessions across the fleet, grouped by their statement without its literals."""
+    return (
+        snapshots.selectExpr(*SNAPSHOT_KEY, "inline(query_processing.blocked_statements)")
+        .groupBy(F.expr(statement_shape(trimmed("statement"))).alias("shape"))
+        .agg(
+            F.count("*").alias("times_blocked"),
+            F.count_distinct("sql_instance").alias("instances"),
+            F.max("wait_time").alias("max_wait_time"),
+            F.max("event_time").alias("last_seen"),
+        )
+        .where("shape <> ''")
+    )
+
+
 def blocking_chain_roots(snapshots: DataFrame) -> DataFrame:
     """For each blocked session, its nearest head blocker, how far that is, and if it is in a cycle.
 
@@ -37,7 +59,7 @@ def blocking_chain_roots(snapshots: DataFrame) -> DataFrame:
     return blocked.select(*SNAPSHOT_KEY, F.inline(F.arrow_udf(_trace_events, _CHAINS)("links")))
 
 
-def trace_chains(links: Iterable[tuple[int, int]]) -> list[tuple[int, int | None, int | None, bool]]:
+def trace_chains(links: Iterable[tuple[int, int]]) -> list[Chain]:
     """(session, head, depth, in a cycle) for each blocked session of (blocked, blocking) links."""
     blockers, waiters = defaultdict(set), defaultdict(set)
     for blocked, blocking in links:

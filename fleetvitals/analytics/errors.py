@@ -1,9 +1,9 @@
-"""Reported errors in context: in bursts, beside the server's state, and around changes."""
+"""Reported errors in context: in bursts and outbreaks, beside server state, around changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.time import MINUTE, floor_time, time_block
+from fleetvitals.functions.time import HOUR, MINUTE, floor_time, time_block
 from fleetvitals.operators.components import COUNTERS_AND_BLOCKING, snapshots
 from fleetvitals.operators.feeds import AVAILABILITY_DDL, ERROR_FEEDS
 from fleetvitals.operators.fields import distinct_events
@@ -16,7 +16,7 @@ SERVER_STATE = ("sql_cpu_utilization", "pending_tasks", "interval_long_ios", "bl
 
 
 def error_bursts(raw_events: DataFrame, quiet_minutes: int = 5) -> DataFrame:
-    """Collapse each feed's errors into bursts, which end after more than ``quiet_minutes`` of calm.
+    """Collapse each feed's errors into bursts, which end after over ``quiet_minutes`` of calm.
 
     Errors in one slot of that length are always in the same burst. So they are counted by slot
     first and only the slots are put in order, however fierce the storm.
@@ -57,6 +57,26 @@ def error_bursts(raw_events: DataFrame, quiet_minutes: int = 5) -> DataFrame:
     )
 
 
+def error_outbreaks(raw_events: DataFrame, min_servers: int = 2) -> DataFrame:
+    """The runs of hours in each of which one error hit at least ``min_servers`` servers.
+
+    An error that many servers report at once has a shared cause: storage, network or a release.
+    """
+    hours = (
+        distinct_events(raw_events, ERROR_FEEDS, "error_number")
+        .where("error_number IS NOT NULL")
+        .groupBy("error_number", floor_time("event_ts", HOUR).alias("started_at"))
+        .agg(F.count("*").alias("errors"), F.count_distinct("sql_instance").alias("peak_instances"))
+        .where(F.col("peak_instances") >= min_servers)
+        .selectExpr("*", "started_at + INTERVAL 1 HOUR AS ended_at")
+    )
+    return Series(["error_number"], "started_at").collapse_runs(
+        hours,
+        continues="started_at = previous.ended_at",
+        merge={"ended_at": "max", "errors": "sum", "peak_instances": "max"},
+    )
+
+
 def errors_with_server_state(raw_events: DataFrame, max_age_minutes: int = 15) -> DataFrame:
     """Each error with its server's latest complete snapshot, if that is recent enough.
 
@@ -92,35 +112,25 @@ def errors_after_ddl(raw_events: DataFrame, minutes: int = 10) -> DataFrame:
     after a moment is the rest of its slot and the start of the next. Three probes for each change,
     at its time and one period to either side, read those parts off running totals in their slots.
     """
-    fields = ("ddl_phase", "group_id", "ddl_action", "severity")
-    is_change = f"feed = '{AVAILABILITY_DDL.name}'"
-    marks = (
-        distinct_events(raw_events, [AVAILABILITY_DDL, *ERROR_FEEDS], *fields)
-        .where(f"NOT {is_change} OR ddl_phase = 'commit'")
-        .selectExpr(
-            "sql_instance",
-            "event_ts",
-            f"IF({is_change}, struct(event_ts, group_id, ddl_action, event_data), NULL) AS change",
-            f"IF({is_change}, NULL, event_ts) AS error_ts",
-            f"IF({is_change}, NULL, severity) AS severity",
-            f"explode(IF({is_change}, array(-1, 0, 1), array(0))) AS side",
-        )
-        .selectExpr("*", f"event_ts + side * INTERVAL {minutes} MINUTES AS moment")
-        .withColumn("slot", time_block("moment", minutes * MINUTE))
+    marks = _errors_and_probes(raw_events, minutes)
+    slot = Window.partitionBy("sql_instance", "slot")
+    up_to_here, from_here = slot.orderBy("moment"), slot.orderBy(F.desc("moment"))
+    side, errors = F.col("side"), F.sum("errors")
+
+    def after(aggregate: Column) -> Column:
+        rest_of_slot = F.when(side == 0, aggregate.over(from_here))
+        return rest_of_slot.when(side == 1, aggregate.over(up_to_here))
+
+    before = F.when(side == -1, errors.over(from_here)).when(
+        side == 0, errors.over(slot) - errors.over(from_here)
     )
-    so_far = "OVER (PARTITION BY sql_instance, slot ORDER BY moment)"
-    from_here = "OVER (PARTITION BY sql_instance, slot ORDER BY moment DESC)"
-    whole_slot = "OVER (PARTITION BY sql_instance, slot)"
-    after = f"CASE side WHEN 0 THEN {{0}} {from_here} WHEN 1 THEN {{0}} {so_far} END"
-    probes = marks.selectExpr(
+    probes = marks.select(
         "sql_instance",
         "change",
-        f"""CASE side WHEN -1 THEN count(error_ts) {from_here}
-                      WHEN 0 THEN count(error_ts) {whole_slot} - count(error_ts) {from_here}
-            END AS errors_before""",
-        f"{after.format('count(error_ts)')} AS errors_after",
-        f"{after.format('min(error_ts)')} AS first_error_ts",
-        f"{after.format('max(severity)')} AS max_severity",
+        before.alias("errors_before"),
+        after(errors).alias("errors_after"),
+        after(F.min("error_ts")).alias("first_error_ts"),
+        after(F.max("severity")).alias("max_severity"),
     ).where("change IS NOT NULL")
     return (
         probes.groupBy("sql_instance", "change")
@@ -133,3 +143,26 @@ def errors_after_ddl(raw_events: DataFrame, minutes: int = 10) -> DataFrame:
         .selectExpr("sql_instance", "change.*", "* EXCEPT (sql_instance, change)")
         .drop("event_data")
     )
+
+
+def _errors_and_probes(raw_events: DataFrame, minutes: int) -> DataFrame:
+    """The errors, totalled for each moment, and a probe on each ``side`` of every change."""
+    fields = ("ddl_phase", "group_id", "ddl_action", "severity")
+    is_change = f"feed = '{AVAILABILITY_DDL.name}'"
+    return (
+        distinct_events(raw_events, [AVAILABILITY_DDL, *ERROR_FEEDS], *fields)
+        .where(f"NOT {is_change} OR ddl_phase = 'commit'")
+        .selectExpr(
+            "*",
+            f"IF({is_change}, struct(event_ts, group_id, ddl_action, event_data), NULL) AS change",
+            f"explode(IF({is_change}, array(-1, 0, 1), array(0))) AS side",
+        )
+        .selectExpr("*", f"event_ts + side * INTERVAL {minutes} MINUTES AS moment")
+        .groupBy("sql_instance", "moment", "change", "side")
+        .agg(
+            F.expr("count_if(change IS NULL) AS errors"),
+            F.expr("min(IF(change IS NULL, event_ts, NULL)) AS error_ts"),
+            F.expr("max(IF(change IS NULL, severity, NULL)) AS severity"),
+        )
+        .withColumn("slot", time_block("moment", minutes * MINUTE))
+    )

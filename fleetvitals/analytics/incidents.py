@@ -8,7 +8,7 @@ times, so a wait or an error that is always there does not rank high.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.analytics.blocking import blocking_chain_roots
@@ -20,6 +20,7 @@ from fleetvitals.operators.components import COMPONENTS, IS_COMPLETE, snapshots
 from fleetvitals.operators.details import pending_io_details
 from fleetvitals.operators.fields import distinct_events
 from fleetvitals.operators.figures import FIGURES
+from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.memory import MEMORY_FIGURES, with_memory_index
 from fleetvitals.operators.series import Series
 from fleetvitals.operators.waits import wait_details, wait_growth
@@ -68,12 +69,11 @@ def incident_root_causes(
         .groupBy("started_at", *_CAUSE)
         .agg(F.sum("amount").alias("observed"))
     )
-    rank = """row_number() OVER (PARTITION BY sql_instance, started_at
-                                 ORDER BY score DESC, cause_kind, cause)"""
+    likeliest_first = Window.partitionBy(*_INCIDENT).orderBy(F.desc("score"), "cause_kind", "cause")
     ranked = (
         _score(during, evidence)
-        .selectExpr("*", f"{rank} AS cause_rank")
-        .where(f"cause_rank <= {causes}")
+        .withColumn("cause_rank", F.row_number().over(likeliest_first))
+        .where(F.col("cause_rank") <= causes)
     )
     return incidents.join(ranked, _INCIDENT, "left").selectExpr(
         *incidents.columns,
@@ -86,8 +86,10 @@ def incident_root_causes(
     )
 
 
-def find_incidents(vitals: DataFrame, min_snapshots: int = 2, max_gap_minutes: int = 10) -> DataFrame:
-    """The runs of snapshots with symptoms, each at most ``max_gap_minutes`` after the one before."""
+def find_incidents(
+    vitals: DataFrame, min_snapshots: int = 2, max_gap_minutes: int = 10
+) -> DataFrame:
+    """The runs of snapshots with symptoms that are at most ``max_gap_minutes`` apart."""
     unwell = vitals.selectExpr(
         "sql_instance",
         "event_time AS started_at",
@@ -122,9 +124,11 @@ def _evidence(raw_events: DataFrame, logged: DataFrame, vitals: DataFrame) -> Da
     fields = ("error_number", "ddl_action", "ddl_phase", "group_id", "sync_state")
     events = distinct_events(raw_events, [feeds.ERRORS, *feeds.AVAILABILITY_FEEDS], *fields)
     is_error = f"feed IN {tuple(feed.name for feed in feeds.ERROR_FEEDS)}"
-    event_cause = f"""CASE WHEN {is_error} THEN concat_ws(' ', 'error', error_number)
+    event_cause = f"""CASE
+        WHEN {is_error} THEN concat_ws(' ', 'error', error_number)
         WHEN ddl_phase = 'commit' THEN concat_ws(' ', ddl_action, 'of group', group_id)
-        WHEN sync_state <> 'SYNCHRONIZED' THEN concat_ws(' ', sync_state, 'in group', group_id) END"""
+        WHEN sync_state <> 'SYNCHRONIZED' THEN concat_ws(' ', sync_state, 'in group', group_id)
+    END"""
     warnings = vitals.unpivot(list(SNAPSHOT_KEY), list(MEMORY_WARNINGS), "warning", "level")
     blocker = "coalesce('session ' || head_spid, 'lock cycle')"
     sources = (
@@ -142,7 +146,8 @@ def _evidence(raw_events: DataFrame, logged: DataFrame, vitals: DataFrame) -> Da
     )
     parts = (
         rows.selectExpr(
-            *SNAPSHOT_KEY, f"{kind} AS cause_kind", f"{cause} AS cause", f"bigint({amount}) AS amount"
+            *SNAPSHOT_KEY,
+            *aliased({"cause_kind": kind, "cause": cause, "amount": f"bigint({amount})"}),
         )
         for rows, kind, cause, amount in sources
     )
@@ -154,14 +159,13 @@ def _score(during: DataFrame, evidence: DataFrame) -> DataFrame:
     is_time = "cause_kind = 'snapshot'"
     totals = evidence.groupBy(*_CAUSE).agg(F.sum("amount").alias("overall"))
     typical = evidence.groupBy("sql_instance", "cause_kind").agg(F.avg("amount").alias("typical"))
-    compared = during.join(totals, _CAUSE)
+    compared = join_skewed(during, totals, _CAUSE)
     # The ratio of time in the incident to time outside it, both counted in snapshots.
     exposure = compared.where(is_time).selectExpr(
         *_INCIDENT, "observed / (overall - observed + 1) AS exposure"
     )
     return (
-        compared.where(f"NOT {is_time}")
-        .join(typical, ["sql_instance", "cause_kind"])
+        join_skewed(compared.where(f"NOT {is_time}"), typical, ["sql_instance", "cause_kind"])
         .join(exposure, _INCIDENT)
         .selectExpr("*", "(overall - observed + typical / 2) * exposure AS expected")
         .where("observed > expected")

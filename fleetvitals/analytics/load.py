@@ -2,13 +2,14 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.time import HOUR, round_event_time, utc_date, utc_hour
+from fleetvitals.functions.time import HOUR, MICROS, round_event_time, utc_date, utc_hour
 from fleetvitals.operators.components import QUERY_PROCESSING, SYSTEM, snapshots
 from fleetvitals.operators.feeds import SCHEDULER_MONITOR
 from fleetvitals.operators.fields import distinct_events
+from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.series import Series
 from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 
@@ -85,15 +86,19 @@ def weekly_load_change(history: DataFrame) -> DataFrame:
         F.avg("sql_cpu_utilization").alias("mean_sql_cpu"),
         F.avg("average_wait_time").alias("mean_wait_time"),
     )
-    week_before = """OVER (PARTITION BY sql_instance ORDER BY unix_date(week_start)
-                           RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"""
-    weeks = weeks.selectExpr(
-        "*",
-        f"try_divide(mean_sql_cpu, max(mean_sql_cpu) {week_before}) AS cpu_ratio",
-        f"try_divide(mean_wait_time, max(mean_wait_time) {week_before}) AS wait_ratio",
+    by_week = Window.partitionBy("sql_instance").orderBy(F.unix_date("week_start"))
+
+    def against_week_before(mean: str) -> Column:
+        return F.try_divide(mean, F.max(mean).over(by_week.rangeBetween(-7, -7)))
+
+    weeks = weeks.withColumns(
+        {
+            "cpu_ratio": against_week_before("mean_sql_cpu"),
+            "wait_ratio": against_week_before("mean_wait_time"),
+        }
     )
     fleet = rows.groupBy("week_start").agg(F.avg("sql_cpu_utilization").alias("fleet_mean_sql_cpu"))
-    return weeks.join(fleet, "week_start").select(*weeks.columns, "fleet_mean_sql_cpu")
+    return join_skewed(weeks, fleet, ["week_start"])
 
 
 def rolling_cpu_baseline(history: DataFrame, hours: int = 24, min_rows: int = 6) -> DataFrame:
@@ -102,14 +107,17 @@ def rolling_cpu_baseline(history: DataFrame, hours: int = 24, min_rows: int = 6)
     A sliding frame would add up all its rows again for every row. The baseline is instead the
     difference of two running totals, kept as decimals so that nothing is lost in subtracting them.
     """
-    value = "CAST(sql_cpu_utilization AS decimal(19, 0))"
-    up_to = "OVER ({window} RANGE BETWEEN UNBOUNDED PRECEDING AND"
-    too_old = hours * HOUR * 1_000_000 + 1
-    totals = {
-        name: f"""nvl(sum({term}) {up_to} 1 PRECEDING), 0)
-                  - nvl(sum({term}) {up_to} {too_old} PRECEDING), 0)"""
-        for name, term in {"n": "1", "total": value, "squares": f"{value} * {value}"}.items()
-    }
+    value = F.col("sql_cpu_utilization").cast("decimal(19, 0)")
+    terms = {"n": F.lit(1), "total": value, "squares": value * value}
+
+    def totals(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rangeBetween(Window.unboundedPreceding, -1)
+        too_old = window.rangeBetween(Window.unboundedPreceding, -hours * HOUR * MICROS - 1)
+        return {
+            name: F.zeroifnull(F.sum(term).over(earlier)) - F.zeroifnull(F.sum(term).over(too_old))
+            for name, term in terms.items()
+        }
+
     rows = history.where("sql_cpu_utilization IS NOT NULL").select(
         *SNAPSHOT_KEY, "sql_cpu_utilization"
     )
@@ -130,8 +138,10 @@ def rolling_cpu_baseline(history: DataFrame, hours: int = 24, min_rows: int = 6)
 
 
 def metric_correlations(history: DataFrame) -> DataFrame:
-    """For each server, the Pearson correlation of every two metrics over the rows that have both."""
-    pairs = [f"'{a}', '{b}', double({a}), double({b})" for a, b in combinations(CORRELATED_METRICS, 2)]
+    """Each server's Pearson correlation of every two metrics, over the rows that have both."""
+    pairs = [
+        f"'{a}', '{b}', double({a}), double({b})" for a, b in combinations(CORRELATED_METRICS, 2)
+    ]
     rows = history.selectExpr(
         "sql_instance", f"stack({len(pairs)}, {', '.join(pairs)}) AS (metric_a, metric_b, a, b)"
     ).selectExpr("* EXCEPT (a, b)", "nvl2(b, a, NULL) AS a", "nvl2(a, b, NULL) AS b")
@@ -222,3 +232,20 @@ def long_running_cpu_requests(snapshots: DataFrame, max_gap_minutes: int = 10) -
         },
     )
     return runs.where("snapshots >= 2").drop("follows")
+
+
+def queued_task_kinds(snapshots: DataFrame) -> DataFrame:
+    """The kinds of work that had to wait for a worker on each server, how often and how many."""
+    return (
+        snapshots.selectExpr(*SNAPSHOT_KEY, "inline(query_processing.entry_points)")
+        .where("entry_point IS NOT NULL AND tasks > 0")
+        .groupBy(*SNAPSHOT_KEY, "entry_point")
+        .agg(F.sum("tasks").alias("tasks"))
+        .groupBy("sql_instance", "entry_point")
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.avg("tasks").alias("mean_tasks"),
+            F.max("tasks").alias("peak_tasks"),
+            F.max("event_time").alias("last_seen"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""How complete and how timely the log and the history are."""
+"""How complete, timely and consistent the log and the history are."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from fleetvitals.functions.time import seconds_between, utc_date
 from fleetvitals.operators.components import ALL_PRESENT, COMPONENTS, IS_COMPLETE
 from fleetvitals.operators.feeds import with_event_ts
 from fleetvitals.operators.series import Series
-from fleetvitals.schemas import EVENT_IDENTITY, INSTANCE, SNAPSHOT_KEY
+from fleetvitals.schemas import COMPACT_REPORT, EVENT_IDENTITY, INSTANCE, SNAPSHOT_KEY
 from fleetvitals.sources.catalogue import list_rollover_files
 
 
@@ -22,13 +22,14 @@ def incomplete_snapshots(snapshots: DataFrame) -> DataFrame:
     partial = series.with_previous(partial, "event_time", "present")
     partial = series.with_next(partial, "event_time", "present")
     absent = ", ".join(f"IF({c.is_present}, NULL, '{c.element}')" for c in COMPONENTS)
-    completes = "{0}.event_time = event_time {1} INTERVAL 1 MINUTE AND {0}.present + present = {2}"
-    before = completes.format("previous", "-", ALL_PRESENT)
-    after = completes.format("next", "+", ALL_PRESENT)
+
+    def has_the_rest(neighbour: str, minutes: int) -> str:
+        return f"""{neighbour}.event_time = event_time + INTERVAL {minutes} MINUTES
+                   AND {neighbour}.present + present = {ALL_PRESENT}"""
+
+    is_split = f"({has_the_rest('previous', -1)} OR {has_the_rest('next', 1)}) IS TRUE"
     return partial.selectExpr(
-        *SNAPSHOT_KEY,
-        f"concat_ws(',', {absent}) AS missing",
-        f"({before} OR {after}) IS TRUE AS split_by_rounding",
+        *SNAPSHOT_KEY, f"concat_ws(',', {absent}) AS missing", f"{is_split} AS split_by_rounding"
     )
 
 
@@ -93,3 +94,23 @@ def history_gaps(history: DataFrame, longer_than_minutes: int = 10) -> DataFrame
     return gaps.where(minutes > longer_than_minutes).select(
         "sql_instance", "gap_start", "gap_end", F.floor(minutes).alias("gap_minutes"), "still_open"
     )
+
+
+def history_reconciliation(report: DataFrame, history: DataFrame) -> DataFrame:
+    """For each server, the figures in which stored snapshots differ from a new ``report``.
+
+    Stored rows never change, so an event that came late or was corrected shows up only here.
+    """
+    figures = [name for name in COMPACT_REPORT if name not in SNAPSHOT_KEY]
+    differing = ", ".join(f"IF(new.{name} <=> stored.{name}, NULL, '{name}')" for name in figures)
+    return (
+        report.alias("new")
+        .join(history.alias("stored").hint("merge"), list(SNAPSHOT_KEY))
+        .selectExpr(*SNAPSHOT_KEY, f"explode(array_compact(array({differing}))) AS figure")
+        .groupBy("sql_instance", "figure")
+        .agg(
+            F.count("*").alias("differing_snapshots"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
+    )

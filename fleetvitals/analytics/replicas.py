@@ -3,33 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.time import MINUTE, seconds_between
+from fleetvitals.functions.time import DAY, MINUTE, seconds_between, time_block, utc_date
 from fleetvitals.operators.feeds import AVAILABILITY_ERRORS, AVAILABILITY_FEEDS, REPLICA_SYNC_STATE
 from fleetvitals.operators.fields import distinct_events, sound_events
 from fleetvitals.operators.graph import connected_components
+from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.series import Series
 from fleetvitals.storage.workspace import materialize
 
+SYNCHRONIZED = "SYNCHRONIZED"
+
+_DATABASE = ("sql_instance", "group_id", "database_id")
+
 
 def replica_state_periods(raw_events: DataFrame) -> DataFrame:
     """How long each replicated database stayed in each state; its last period is still open.
 
     Of several events at the same instant, the one with the greatest text counts.
     """
-    database = ("sql_instance", "group_id", "database_id")
     states = (
         sound_events(raw_events, [REPLICA_SYNC_STATE], "group_id", "database_id", "sync_state")
         .dropna()
-        .groupBy(*database, F.col("event_ts").alias("valid_from"))
+        .groupBy(*_DATABASE, F.col("event_ts").alias("valid_from"))
         .agg(F.max_by("sync_state", "event_data").alias("sync_state"))
         .selectExpr("*", "1L AS events")
     )
-    series = Series(database, "valid_from", block_seconds=MINUTE)
+    series = Series(_DATABASE, "valid_from", block_seconds=MINUTE)
     periods = series.collapse_runs(
         states, "sync_state = previous.sync_state", {"sync_state": "min", "events": "sum"}
     )
     return series.with_next(periods, "valid_from").select(
-        *database,
+        *_DATABASE,
         "valid_from",
         F.col("next.valid_from").alias("valid_to"),
         "sync_state",
@@ -38,6 +42,28 @@ def replica_state_periods(raw_events: DataFrame) -> DataFrame:
     )
 
 
+def replica_sync_shares(periods: DataFrame) -> DataFrame:
+    """For each replicated database and day, the share of the time in which it was synchronized.
+
+    Only then could it have failed over without losing data. ``periods`` are cut at midnight; the
+    last one, whose end is not known yet, does not count.
+    """
+    days = F.sequence(time_block("valid_from", DAY), time_block("valid_to", DAY))
+    start = f"greatest(valid_from, timestamp_seconds(day * {DAY}))"
+    end = f"least(valid_to, timestamp_seconds((day + 1) * {DAY}))"
+    synchronized = F.when(F.col("sync_state") == SYNCHRONIZED, F.col("seconds")).otherwise(0)
+    return (
+        periods.withColumn("day", F.explode(days))
+        .withColumn("seconds", seconds_between(start, end))
+        .where("seconds > 0")
+        .groupBy(*_DATABASE, utc_date(start).alias("event_date"))
+        .agg(
+            F.sum("seconds").alias("known_seconds"),
+            (F.sum(synchronized) / F.sum("seconds")).alias("synchronized_share"),
+        )
+    )
+
+
 def replica_clusters(raw_events: DataFrame) -> DataFrame:
     """Group the servers that share replica groups, directly or through others.
 
@@ -52,7 +78,7 @@ def replica_clusters(raw_events: DataFrame) -> DataFrame:
     members = mentions.where("group_id IS NOT NULL")
     # Linking each member to its group's least member takes one link each, not one for every pair.
     leaders = members.groupBy("group_id").agg(F.min("sql_instance").alias("leader"))
-    links = members.join(leaders, "group_id")
+    links = join_skewed(members, leaders, ["group_id"])
     labels = connected_components(links.select("sql_instance", "leader"))
     servers = (
         links.unionByName(mentions.where("group_id IS NULL"), allowMissingColumns=True)
@@ -71,4 +97,4 @@ def replica_clusters(raw_events: DataFrame) -> DataFrame:
         F.sum("groups_led").alias("cluster_groups"),
         F.sum("errors").alias("cluster_errors"),
     )
-    return servers.join(clusters, "cluster_id").select("sql_instance", *clusters.columns)
+    return join_skewed(servers, clusters, ["cluster_id"]).select("sql_instance", *clusters.columns)

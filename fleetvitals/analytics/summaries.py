@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.time import utc_date
 from fleetvitals.operators.series import Series
-from fleetvitals.schemas import SNAPSHOT_KEY
+from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 
 TROUBLE_METRICS = (
     "sql_cpu_utilization",
@@ -48,11 +48,12 @@ PERCENTILE_ACCURACY = 2000
 
 def daily_health_rollup(history: DataFrame) -> DataFrame:
     """Health figures for each server and day, with totals by server, by day and for the fleet."""
+    levels = F.lit(["instance_day", "instance", "day", "fleet"])
     return (
         history.withColumn("event_date", utc_date("event_time"))
         .cube("sql_instance", "event_date")
         .agg(
-            F.expr("get(array('instance_day', 'instance', 'day', 'fleet'), int(grouping_id()))").alias("level"),
+            F.get(levels, F.grouping_id().cast("int")).alias("level"),
             F.count("*").alias("snapshots"),
             F.avg("sql_cpu_utilization").alias("mean_sql_cpu"),
             F.max("sql_cpu_utilization").alias("max_sql_cpu"),
@@ -88,20 +89,18 @@ def worst_snapshots(history: DataFrame, count: int = 3) -> DataFrame:
     Spark applies a rank limit before the shuffle as well, so each task sends at most ``count``
     rows for a server and metric.
     """
-    rank = """row_number() OVER (PARTITION BY sql_instance, metric
-                                 ORDER BY value DESC, event_time)"""
+    worst_first = Window.partitionBy(*INSTANCE, "metric").orderBy(F.desc("value"), "event_time")
     return (
         _as_rows(history, TROUBLE_METRICS)
         .where("value > 0")
-        .selectExpr(
-            "sql_instance", "metric", f"{rank} AS worst_rank", "event_time", "value AS metric_value"
-        )
-        .where(f"worst_rank <= {count}")
+        .withColumn("worst_rank", F.row_number().over(worst_first))
+        .where(F.col("worst_rank") <= count)
+        .selectExpr("sql_instance", "metric", "worst_rank", "event_time", "value AS metric_value")
     )
 
 
 def counter_increases(history: DataFrame) -> DataFrame:
-    """Daily increases of the running counters. A fall is a restart, after which they count from 0."""
+    """Daily increases of the running counters. A fall is a restart, so it is counted from 0."""
     values = _as_rows(history, RUNNING_COUNTERS).withColumnRenamed("metric", "counter")
     return (
         Series(("sql_instance", "counter"), "event_time")
@@ -116,6 +115,27 @@ def counter_increases(history: DataFrame) -> DataFrame:
     )
 
 
+def server_restarts(history: DataFrame, min_counters: int = 2) -> DataFrame:
+    """The pairs of snapshots between which a server restarted.
+
+    A restart sets all running counters back. One counter may also fall by wrapping around, so it
+    takes ``min_counters`` of them falling at once.
+    """
+    falls = " + ".join(f"IF({name} < previous.{name}, 1, 0)" for name in RUNNING_COUNTERS)
+    counters = history.select(*SNAPSHOT_KEY, *RUNNING_COUNTERS)
+    return (
+        Series(INSTANCE, "event_time")
+        .with_previous(counters, "event_time", *RUNNING_COUNTERS)
+        .selectExpr(
+            "sql_instance",
+            "previous.event_time AS last_seen",
+            "event_time AS seen_again",
+            f"{falls} AS counters_reset",
+        )
+        .where(F.col("counters_reset") >= min_counters)
+    )
+
+
 def fleet_metric_percentiles(history: DataFrame) -> DataFrame:
     """Approximate daily percentile bands of the main metrics over all servers."""
     bands = f"approx_percentile(value, array(0.05, 0.5, 0.95), {PERCENTILE_ACCURACY}) AS bands"

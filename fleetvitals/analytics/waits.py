@@ -1,6 +1,6 @@
 """What the servers wait for: wait types, slow files, and the statements behind long waits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.analytics.summaries import PERCENTILE_ACCURACY
@@ -11,8 +11,10 @@ from fleetvitals.functions.xml import Repeated, Value
 from fleetvitals.operators.details import pending_io_details
 from fleetvitals.operators.feeds import WAIT_FEEDS, WAIT_INFO
 from fleetvitals.operators.fields import distinct_events
+from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.parsing import with_struct_fields
 from fleetvitals.operators.waits import wait_details, wait_growth
+from fleetvitals.schemas import INSTANCE
 from fleetvitals.storage.workspace import materialize
 
 _STORED_WAIT = {
@@ -25,6 +27,19 @@ _ORDERS = ("byCount", "byDuration")
 _BY_ORDER = {order: Repeated(order, {"waits": Repeated("wait", _STORED_WAIT)}) for order in _ORDERS}
 _TOP_WAITS = {scheduling: Repeated(scheduling, _BY_ORDER) for scheduling in _SCHEDULINGS}
 
+# How the names of wait types begin, by what they wait for. All others are "other".
+WAIT_CATEGORIES = {
+    "cpu": ("SOS_SCHEDULER_YIELD", "THREADPOOL"),
+    "io": ("ASYNC_IO_COMPLETION", "BACKUPIO", "IO_COMPLETION", "PAGEIOLATCH_"),
+    "latch": ("LATCH_", "PAGELATCH_"),
+    "lock": ("LCK_",),
+    "log": ("LOGBUFFER", "WRITELOG"),
+    "memory": ("CMEMTHREAD", "RESOURCE_SEMAPHORE"),
+    "network": ("ASYNC_NETWORK_IO",),
+    "parallelism": ("CXCONSUMER", "CXPACKET"),
+    "replication": ("HADR_",),
+}
+
 # Sketches of 2**14 buckets have a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
 
@@ -41,9 +56,30 @@ def top_wait_types(snapshots: DataFrame, count: int = 5) -> DataFrame:
             F.max("max_wait_time").alias("max_wait_time"),
         )
     )
-    rank = "row_number() OVER (PARTITION BY sql_instance ORDER BY added_wait_time DESC, wait_type)"
-    ranked = totals.selectExpr("sql_instance", f"{rank} AS wait_rank", "* EXCEPT (sql_instance)")
-    return ranked.where(f"wait_rank <= {count}")
+    most_first = Window.partitionBy("sql_instance").orderBy(F.desc("added_wait_time"), "wait_type")
+    rank = F.row_number().over(most_first).alias("wait_rank")
+    ranked = totals.select("sql_instance", rank, *totals.drop("sql_instance").columns)
+    return ranked.where(F.col("wait_rank") <= count)
+
+
+def wait_category_profile(snapshots: DataFrame) -> DataFrame:
+    """What each server spent its waiting time on each day: locks, I/O, CPU, memory and so on."""
+    matches = (
+        F.when(F.col("wait_type").rlike(f"^({'|'.join(prefixes)})"), category)
+        for category, prefixes in WAIT_CATEGORIES.items()
+    )
+    category = F.coalesce(*matches, F.lit("other")).alias("category")
+    days_total = F.sum("added_wait_time").over(Window.partitionBy("sql_instance", "event_date"))
+    return (
+        wait_growth(wait_details(snapshots))
+        .where("added_wait_time > 0")
+        .groupBy("sql_instance", utc_date("event_time").alias("event_date"), category)
+        .agg(
+            F.sum("added_waits").alias("added_waits"),
+            F.sum("added_wait_time").alias("added_wait_time"),
+        )
+        .withColumn("time_share", F.col("added_wait_time") / days_total)
+    )
 
 
 def slow_io_files(snapshots: DataFrame) -> DataFrame:
@@ -68,7 +104,7 @@ def slow_io_files(snapshots: DataFrame) -> DataFrame:
         )
     )
     servers = files.groupBy("sql_instance").agg(F.sum("total_duration").alias("server_duration"))
-    return files.join(servers, "sql_instance").selectExpr(
+    return join_skewed(files, servers, INSTANCE).selectExpr(
         *files.columns, "try_divide(total_duration, server_duration) AS duration_share"
     )
 
@@ -82,7 +118,8 @@ def stored_wait_groups(history: DataFrame) -> DataFrame:
         .unpivot("sql_instance", list(_SCHEDULINGS), "scheduling", "groups")
         .selectExpr("sql_instance", "scheduling", "inline(groups)")
         .unpivot(["sql_instance", "scheduling"], list(_ORDERS), "order", "lists")
-        .selectExpr("sql_instance", "scheduling || ' ' || order AS top_waits_group", "inline(lists)")
+        .withColumn("top_waits_group", F.concat_ws(" ", "scheduling", "order"))
+        .selectExpr("sql_instance", "top_waits_group", "inline(lists)")
         .selectExpr("sql_instance", "top_waits_group", "inline(waits)")
         .where("wait_type IS NOT NULL")
         .groupBy("top_waits_group", "wait_type")
@@ -168,8 +205,9 @@ def distinct_waiting_statements(raw_events: DataFrame) -> DataFrame:
 def contended_resources(raw_events: DataFrame, min_percent: int = 10) -> DataFrame:
     """The resources behind at least ``min_percent`` of a server's long waits. Counts are exact.
 
-    Only ``100 / min_percent`` resources can have such a share, and the server's total outranks
-    them all. So a rank limit, which Spark applies before the shuffle, keeps everything needed.
+    Every wait is counted for its resource and, under a null resource, for its server. Only
+    ``100 / min_percent`` resources can have such a share, and the server's total outranks them
+    all. So a rank limit, which Spark applies before the shuffle, keeps everything needed.
     """
     counts = (
         distinct_events(raw_events, [WAIT_INFO], "wait_resource")
@@ -178,15 +216,12 @@ def contended_resources(raw_events: DataFrame, min_percent: int = 10) -> DataFra
         .groupBy("sql_instance", "wait_resource")
         .agg(F.count("*").alias("estimated_waits"))
     )
-    by_count = "OVER (PARTITION BY sql_instance ORDER BY estimated_waits DESC, wait_resource)"
+    most_first = Window.partitionBy(*INSTANCE).orderBy(F.desc("estimated_waits"), "wait_resource")
     return (
-        counts.selectExpr("*", f"row_number() {by_count} AS place")
-        .where(f"place <= {100 // min_percent + 1}")
-        .selectExpr(
-            "sql_instance",
-            "wait_resource",
-            f"first(estimated_waits) {by_count} AS instance_waits",
-            "estimated_waits",
-        )
-        .where(f"wait_resource IS NOT NULL AND 100 * estimated_waits >= {min_percent} * instance_waits")
+        counts.withColumn("place", F.row_number().over(most_first))
+        .where(F.col("place") <= 100 // min_percent + 1)
+        .withColumn("instance_waits", F.first("estimated_waits").over(most_first))
+        .where("wait_resource IS NOT NULL")
+        .where(100 * F.col("estimated_waits") >= min_percent * F.col("instance_waits"))
+        .select("sql_instance", "wait_resource", "instance_waits", "estimated_waits")
     )

@@ -80,11 +80,9 @@ def _run_check(args: argparse.Namespace) -> None:
 
 
 def _run_stream(args: argparse.Namespace) -> None:
-    spark = _session(args)
-    job = STREAMS[args.stream](spark, args.folder)
+    job = STREAMS[args.stream](_session(args), args.folder)
     if args.every:
-        job.start(args.inbox, args.every)
-        spark.streams.awaitAnyTermination()
+        job.start(args.inbox, args.every).awaitTermination()
     else:
         job.catch_up(args.inbox)
 

@@ -10,11 +10,22 @@ from fleetvitals.functions.text import quote
 # How often an element may be nested in elements of its own name. Other nesting is unlimited.
 _SELF_NESTING = 3
 
+# Text, CDATA, a comment or a processing instruction; and any number of those between two tags.
 _NOT_A_TAG = r"[^<]+|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
 _GAP = rf"(?>{_NOT_A_TAG})*+"
+# From after an element's name to the end of its start tag, whose attributes may hold a ">".
 _REST_OF_TAG = r"""(?=[\s/>])(?>[^>"']+|"[^"]*"|'[^']*')*+>"""
+# True just after a start tag that does not close itself.
 _HAS_CONTENT = r"(?<!/>)"
-_NAMED_DATA = r"""(?=(?>\s+(?!name[\s=])[^"'>]+(?:"[^"]*"|'[^']*'))*+\s+name\s*=\s*.data["'])"""
+# From after an element's name, over its other attributes, to the quote of its "name" attribute.
+_UP_TO_NAME = r"""(?>\s+(?!name[\s=])[^"'>]+(?:"[^"]*"|'[^']*'))*+\s+name\s*=\s*"""
+_NAMED_DATA = rf"""(?={_UP_TO_NAME}.data["'])"""
+
+
+def event_name(event: str) -> str:
+    """The ``name`` attribute in the event's start tag; empty if there is none."""
+    pattern = rf"""\A<event{_UP_TO_NAME}(["'])(.*?)\1"""
+    return f"regexp_extract({event}, {quote(pattern)}, 2)"
 
 
 def component_name(event: str) -> str:

@@ -34,8 +34,11 @@ def struct(expressions: Mapping[str, str]) -> str:
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body``, in which ``name`` stands for ``value``. However often it is used, it runs once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """``body``, in which ``name`` stands for ``value``. However often it is used, it runs once.
+
+    SQL has no local variables, but folding an empty array hands its start value to a function.
+    """
+    return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
 
 
 def integer(text: str, kind: str = "bigint") -> str:
@@ -44,6 +47,11 @@ def integer(text: str, kind: str = "bigint") -> str:
     return f"try_cast(regexp_extract({text}, {digits}, 0) AS {kind})"
 
 
+def trimmed(text: str) -> str:
+    """``text`` without the spaces, tabs and line breaks around it."""
+    return rf"btrim({text}, ' \t\r\n')"
+
+
 def file_name(path: str) -> str:
     """What follows the last slash or backslash of ``path``."""
     return rf"substring_index(substring_index({path}, '/', -1), '\\', -1)"

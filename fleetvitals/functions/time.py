@@ -13,9 +13,11 @@ from fleetvitals.functions.text import quote
 
 Instant = datetime | str
 
+# Periods in seconds, and the microseconds in a second.
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+MICROS = 1_000_000
 
 # The default report window. A time outside it is a broken clock and counts as no time at all.
 EARLIEST = datetime(1900, 1, 1, tzinfo=UTC)

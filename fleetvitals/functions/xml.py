@@ -19,7 +19,7 @@ from fleetvitals.functions.text import integer, let, quote, struct
 
 @dataclass(frozen=True)
 class Value:
-    """An attribute (``a/b/@name``) or an element's text (``a/b``), below the first of each step.
+    """An attribute (``a/@name``) or an element's own text (``a/text()``), below the first ``a``.
 
     A ``strict`` integer that cannot be read makes the document faulty; any other is just null.
     """
@@ -39,6 +39,7 @@ class Repeated:
 
 Layout = Mapping[str, Value | Repeated]
 
+_TEXT = "text()"
 _WRAPPER = "fleetvitals-document"
 _DECLARATION = r"\A\x{FEFF}?(?:<\?xml\s[^>]*\?>)?"
 _PROLOG = r"(?s)\A\x{FEFF}?(?>\s+|<\?.*?\?>|<!--.*?-->)*+"
@@ -56,8 +57,9 @@ def parse(xml: str, root: str, layout: Layout) -> str:
     content = _struct_type(_tree(layout, {}))
     schema = f"`{root}` array<{content}>, xs_any string, _VALUE string, _corrupt_record string"
     has_prolog = quote(rf"{_PROLOG}<{root}[\s/>]")
+    undeclared = f"regexp_replace({xml}, {quote(_DECLARATION)}, '')"
     body = f"""CASE WHEN startswith({xml}, '<{root} ') THEN {xml}
-                    WHEN {xml} RLIKE {has_prolog} THEN regexp_replace({xml}, {quote(_DECLARATION)}, '')
+                    WHEN {xml} RLIKE {has_prolog} THEN {undeclared}
                END"""
     wrapped = f"concat('<{_WRAPPER}>', {body}, '</{_WRAPPER}>')"
     parsed = f"from_xml({wrapped}, {quote(schema)}, map('ignoreSurroundingSpaces', 'false'))"
@@ -67,10 +69,13 @@ def parse(xml: str, root: str, layout: Layout) -> str:
 
 
 def first(element: str, path: str) -> str:
-    """The parsed attribute or element at ``path``, taking the first match at every step."""
+    """The parsed attribute, text or element at ``path``, taking the first match at every step."""
     for step in filter(None, path.split("/")):
         field = f"{element}.`{_field(step)}`"
-        element = field if step.startswith("@") else f"get({field}, 0)"
+        if step == _TEXT:
+            element = f"array_join({field}, '')"
+        else:
+            element = field if step.startswith("@") else f"get({field}, 0)"
     return element
 
 
@@ -167,7 +172,7 @@ def _attribute_names(layout: Layout, kind: str) -> set[str]:
 
 
 def _field(step: str) -> str:
-    return step.replace("@", "_")
+    return "_VALUE" if step == _TEXT else step.replace("@", "_")
 
 
 def _tree(layout: Layout, tree: dict) -> dict:
@@ -180,7 +185,7 @@ def _tree(layout: Layout, tree: dict) -> dict:
         if isinstance(item, Repeated):
             _tree(item.layout, node.setdefault(last, {}))
         else:
-            node[last] = "string" if last.startswith("@") else "array<string>"
+            node[last] = "array<string>" if last == _TEXT else "string"
     return tree
 
 

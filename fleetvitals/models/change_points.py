@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.series import Series
 from fleetvitals.storage.workspace import materialize
 
@@ -42,13 +43,14 @@ def load_change_points(
         values = segment["cpu"].to_pylist()
         bounds = list(steady_periods(values, penalty, min_length))
         starts, stops = np.array(bounds).T
+        means = [sum(values[start:stop]) / (stop - start) for start, stop in bounds]
         return pa.table(
             {
                 "sql_instance": segment["sql_instance"].take(starts),
                 "started_at": times.take(starts),
                 "ended_at": times.take(stops - 1),
                 "snapshots": stops - starts,
-                "mean_sql_cpu": [sum(values[start:stop]) / (stop - start) for start, stop in bounds],
+                "mean_sql_cpu": means,
             }
         )
 
@@ -91,7 +93,8 @@ def steady_periods(
 
     def best_cut(start: int, stop: int) -> int | None:
         n, k = stop - start, np.arange(min_length, stop - start - min_length + 1)
-        left, total = rough_sums[start + k] - rough_sums[start], rough_sums[stop] - rough_sums[start]
+        left = rough_sums[start + k] - rough_sums[start]
+        total = rough_sums[stop] - rough_sums[start]
         gains = (left * n - total * k) ** 2 / n / k / (n - k)
         # Floating point only draws up a shortlist; ties and the penalty are decided exactly.
         shortlist = start + k[gains >= gains.max(initial=penalty) * (1 - 1e-9)]
@@ -122,7 +125,7 @@ def _with_best_cut(rows: DataFrame, long: DataFrame, penalty: int, min_length: i
     ``n`` times the gain is compared as an exact whole part and a fraction, so that ties are ties.
     """
     series = Series(_SEGMENT, "event_time")
-    rows = series.with_running(rows.join(long, _SEGMENT), "k", "sum", "1")
+    rows = series.with_running(join_skewed(rows, long, _SEGMENT), "k", "sum", "1")
     rows = series.with_running(rows, "left_sum", "sum", "cpu")
     cuts = (
         rows.where(f"k BETWEEN {min_length} AND n - {min_length}")

@@ -14,11 +14,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import aliased, number
-from fleetvitals.functions.time import HOUR, MINUTE, Instant, instant
+from fleetvitals.functions.time import HOUR, MICROS, MINUTE, Instant, instant
 from fleetvitals.operators.series import Series
 from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 from fleetvitals.storage.tables import replace_table
@@ -121,14 +121,18 @@ def forecast_cpu(history: DataFrame, cutoff: Instant) -> Trial:
 
     The metrics are the root mean squared error and that of repeating the current value.
     """
-    pulls = {
-        name: f"""avg(sql_cpu_utilization) OVER ({{window}} RANGE {seconds * 1_000_000} PRECEDING)
-                  - sql_cpu_utilization"""
-        for name, seconds in FORECAST_PERIODS.items()
-    }
-    rows = _SERIES.with_trailing(history.select(*SNAPSHOT_KEY, "sql_cpu_utilization"), pulls)
+    cpu = F.col("sql_cpu_utilization")
+
+    def pulls(window: WindowSpec) -> dict[str, Column]:
+        return {
+            name: F.avg(cpu).over(window.rangeBetween(-seconds * MICROS, Window.currentRow)) - cpu
+            for name, seconds in FORECAST_PERIODS.items()
+        }
+
+    rows = _SERIES.with_trailing(history.select(*SNAPSHOT_KEY, cpu), pulls)
     training, held_out = _split(rows, "sql_cpu_utilization", cutoff)
-    training = training.selectExpr(*pulls, "double(target - sql_cpu_utilization) AS label").dropna()
+    step = (F.col("target") - cpu).cast("double")
+    training = training.select(*FORECAST_PERIODS, step.alias("label")).dropna()
     if training.selectExpr("min(label) < max(label)").first()[0]:
         model = _fit(LinearRegression(regParam=_RIDGE, solver="normal"), training)
     else:
@@ -165,4 +169,5 @@ def _fit(estimator: LinearRegression | LogisticRegression, training: DataFrame)
     fitted = estimator.fit(
         VectorAssembler(inputCols=features, outputCol="features").transform(training)
     )
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))

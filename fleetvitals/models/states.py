@@ -82,7 +82,9 @@ class WorkloadModel:
         point = array_to_vector(F.expr(f"array({scaled})")).alias("features")
         points = features.groupBy(*FEATURES).count().select(point, "count")
         # The default solver fails when there are fewer distinct points than clusters.
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, weightCol="count", solver="row")
+        kmeans = KMeans(
+            k=clusters, seed=seed, maxIter=50, tol=1e-3, weightCol="count", solver="row"
+        )
         centres = sorted(map(tuple, kmeans.fit(points).clusterCenters()))
         return cls(moments.mean, moments.scale, np.array(centres))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.text import replace_all
 from fleetvitals.operators.feeds import ERROR_FEEDS
 from fleetvitals.operators.fields import distinct_events
+from fleetvitals.operators.joins import join_skewed
 from fleetvitals.storage.workspace import materialize
 
 WILDCARD = "<*>"
@@ -45,8 +46,9 @@ def error_message_templates(raw_events: DataFrame, min_variants: int = 3) -> Dat
     templates = patterns.groupBy("template_id").agg(
         F.sum("errors").alias("template_errors"), F.min("first_seen").alias("template_first_seen")
     )
-    lookup = patterns.select("pattern_id", "template_id", "template").join(templates, "template_id")
-    return errors.join(lookup, "pattern_id").selectExpr(
+    lookup = patterns.select("pattern_id", "template_id", "template")
+    lookup = join_skewed(lookup, templates, ["template_id"])
+    return join_skewed(errors, lookup, ["pattern_id"]).selectExpr(
         "* EXCEPT (pattern_id, pattern)", "event_ts = template_first_seen AS is_first_of_kind"
     )
 
@@ -59,7 +61,7 @@ def learn_templates(patterns: DataFrame, min_variants: int) -> DataFrame:
     slot = ["length", "place", "word"]
     fixed = f"transform(words, w -> IF(w.support * {min_variants} > usual, w.word, ''))"
     signed = (
-        words.join(words.groupBy(*slot).agg(F.count("*").alias("support")), slot)
+        join_skewed(words, words.groupBy(*slot).agg(F.count("*").alias("support")), slot)
         .groupBy("pattern_id")
         .agg(
             F.expr("sort_array(collect_list(struct(place, word, support))) AS words"),
@@ -75,6 +77,6 @@ def learn_templates(patterns: DataFrame, min_variants: int) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(place, word))).word AS words"))
         .selectExpr("signature", "array_join(words, ' ') AS template")
     )
-    return signed.join(templates, "signature").selectExpr(
+    return join_skewed(signed, templates, ["signature"]).selectExpr(
         "pattern_id", "xxhash64(template) AS template_id", "template"
     )

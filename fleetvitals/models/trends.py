@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.time import DAY
+from fleetvitals.functions.time import DAY, MICROS
 
 
 def memory_trend(history: DataFrame, min_samples: int = 12, min_hours: int = 24) -> DataFrame:
@@ -11,7 +11,7 @@ def memory_trend(history: DataFrame, min_samples: int = 12, min_hours: int = 24)
 
     The regression aggregates keep centred moments, so byte counts in the billions lose nothing.
     """
-    day = f"unix_micros(event_time) / {DAY * 1_000_000}"
+    day = f"unix_micros(event_time) / {DAY * MICROS}"
     points = history.where("available_physical_memory IS NOT NULL").selectExpr(
         "sql_instance", "event_time", f"{day} AS day", "available_physical_memory AS free"
     )

@@ -15,10 +15,12 @@ from fleetvitals.operators.components import (
     QUERY_PROCESSING,
     snapshots,
 )
+from fleetvitals.operators.condensed import CondensedLog
 from fleetvitals.operators.feeds import SCHEDULER_MONITOR
 from fleetvitals.operators.figures import complete_figures
+from fleetvitals.operators.joins import join_lookup, join_skewed
 from fleetvitals.operators.screening import LENIENT, InputPolicy
-from fleetvitals.schemas import SNAPSHOT_KEY
+from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 from fleetvitals.storage.history import (
     DEFAULT_RETENTION_DAYS,
     FIRST_COLLECTION,
@@ -27,7 +29,6 @@ from fleetvitals.storage.history import (
     retention_cutoff,
 )
 from fleetvitals.storage.versioned import VersionedTable
-from fleetvitals.storage.workspace import materialize
 
 STATUS_FIGURES = (
     "sql_cpu_utilization",
@@ -37,8 +38,9 @@ STATUS_FIGURES = (
     "interval_long_ios",
     "blocking_tasks_list",
 )
-STATUS = {name: schemas.REPORT[name] for name in (*SNAPSHOT_KEY, *STATUS_FIGURES)} | {
-    "change": "string"
+STATUS = {
+    **{name: schemas.REPORT[name] for name in (*SNAPSHOT_KEY, *STATUS_FIGURES)},
+    "change": "string",
 }
 
 
@@ -74,9 +76,8 @@ def new_snapshots(
     """The report rows from each server's resume point on, less those that expire at ``cutoff``.
 
     Behind that point only the events that later rows build on are parsed: wait lists and scheduler
-    events. The resume points are stored first, so that Spark broadcasts them only if they fit.
+    events.
     """
-    resume = materialize(resume_points(stored))
     start = F.coalesce("date_from", instant(FIRST_COLLECTION))
     if cutoff:
         start = F.greatest(start, instant(cutoff))
@@ -84,19 +85,15 @@ def new_snapshots(
         f"""event_ts IS NULL OR feed = '{SCHEDULER_MONITOR.name}'
             OR {QUERY_PROCESSING.may_be_in_event}"""
     )
+    events = report.report_events(raw_events, None, date_to, include_xml)
     events = (
-        report.report_events(raw_events, None, date_to, include_xml)
-        .join(resume, "sql_instance", "left")
+        join_lookup(events, resume_points(stored), INSTANCE, "left")
         .where((round_event_time() >= start) | is_context)
         .withColumn("date_from", start)
     )
-    rows = report.report_on_events(
-        report.screen_events(events, policy),
-        include_xml=include_xml,
-        policy=policy,
-        by=("sql_instance", "date_from"),
-    )
-    return rows.where("event_time >= date_from").drop("date_from")
+    by = ("sql_instance", "date_from")
+    log = CondensedLog.store(report.parse_for_report(events), policy, by, include_xml)
+    return report.assemble_report(log).where("event_time >= date_from").drop("date_from")
 
 
 def backfill_history(
@@ -123,11 +120,12 @@ def collection_backlog(raw_events: DataFrame, stored: DataFrame) -> DataFrame:
     """
     complete = snapshots(raw_events, *COUNTERS).where(IS_COMPLETE)
     logged = complete.selectExpr(*SNAPSHOT_KEY, "true AS logged")
-    minutes = (
-        logged.join(stored.selectExpr(*SNAPSHOT_KEY, "true AS stored"), list(SNAPSHOT_KEY), "full")
-        .unionByName(raw_events.select("sql_instance").distinct(), allowMissingColumns=True)
-        .join(resume_points(stored), "sql_instance", "left")
-        .withColumn("date_from", F.coalesce("date_from", instant(FIRST_COLLECTION)))
+    in_history = stored.selectExpr(*SNAPSHOT_KEY, "true AS stored")
+    minutes = logged.join(in_history, list(SNAPSHOT_KEY), "full").unionByName(
+        raw_events.select("sql_instance").distinct(), allowMissingColumns=True
+    )
+    minutes = join_skewed(minutes, resume_points(stored), INSTANCE, "left").withColumn(
+        "date_from", F.coalesce("date_from", instant(FIRST_COLLECTION))
     )
     return minutes.groupBy("sql_instance", "date_from").agg(
         F.expr("count(stored) AS stored_rows"),

@@ -23,7 +23,10 @@ from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 
 @dataclass(frozen=True)
 class Component:
-    """One kind of diagnostic event: its XML element, its column and its bit in ``present``."""
+    """One kind of diagnostic event: its XML element, its column and its bit in ``present``.
+
+    ``layout`` says where its values are. The lists named in ``skipped`` are not read.
+    """
 
     element: str
     column: str
@@ -121,7 +124,19 @@ QUERY_PROCESSING = Component(
                 "lock_mode": Value("blocked-process/process/@lockMode", "string"),
             },
         ),
+        "blocked_statements": Repeated(
+            "blockingTasks/blocked-process-report",
+            {
+                "statement": Value("blocked-process/process/inputbuf/text()", "string"),
+                "wait_time": Value("blocked-process/process/@waittime", strict=False),
+            },
+        ),
+        "entry_points": Repeated(
+            "pendingTasks/entryPoint",
+            {"entry_point": Value("@name", "string"), "tasks": Value("@count", strict=False)},
+        ),
     },
+    skipped={"blocked_statements", "entry_points"},
 )
 RESOURCE = Component(
     "resource",
@@ -162,6 +177,8 @@ COUNTERS_AND_BLOCKING = tuple(component.reading("blocked_reports") for component
 WAITS = QUERY_PROCESSING.reading("waits")
 CPU_REQUESTS = QUERY_PROCESSING.reading("cpu_requests")
 BLOCKED_REPORTS = QUERY_PROCESSING.reading("blocked_reports")
+BLOCKED_STATEMENTS = QUERY_PROCESSING.reading("blocked_statements")
+ENTRY_POINTS = QUERY_PROCESSING.reading("entry_points")
 
 ALL_PRESENT = sum(component.bit for component in COMPONENTS)
 IS_COMPLETE = f"present = {ALL_PRESENT}"
@@ -202,8 +219,11 @@ def parse_components(raw_events: DataFrame) -> DataFrame:
     """The event that counts for each server, minute and component, and how many competed."""
     return (
         sound_components(select_feeds(raw_events, [COMPONENT_RESULTS]), COUNTERS)
-        .groupBy(*SNAPSHOT_KEY, "component")
-        .agg(F.expr("max(struct(event_ts, event_data)) AS kept"), F.expr("count(*) AS candidates"))
+        .groupBy("event_time", "sql_instance", "component")
+        .agg(
+            F.max(F.struct("event_ts", "event_data")).alias("kept"),
+            F.count("*").alias("candidates"),
+        )
         .select(*SNAPSHOT_KEY, "component", "kept.*", "candidates")
     )
 
@@ -225,8 +245,9 @@ def align_components(
     ]
     bits = " ".join(f"WHEN '{c.element}' THEN {c.bit}" for c in components)
     present = f"bit_or(CASE component {bits} ELSE 0 END) AS present"
+    # This aggregation sorts, and a leading time tells rows apart sooner than a server's name.
     return (
-        events.groupBy(*by, "event_time")
+        events.groupBy("event_time", *by)
         .agg(*map(F.expr, (present, *kept, *also)))
         .selectExpr(
             f"* EXCEPT ({', '.join(c.column for c in components)})",

@@ -51,6 +51,10 @@ REPLICA_SYNC_STATE = Feed(
 AVAILABILITY_DDL = Feed("availability_ddl", AVAILABILITY_SESSION, "alwayson_ddl_executed")
 AVAILABILITY_ERRORS = Feed("availability_errors", AVAILABILITY_SESSION, "error_reported")
 
+# Two more events of the health session, which are read only on request.
+CONNECTIVITY = Feed("connectivity", HEALTH_SESSION, "connectivity_ring_buffer_recorded")
+SECURITY_ERRORS = Feed("security_errors", HEALTH_SESSION, "security_error_ring_buffer_recorded")
+
 WAIT_FEEDS = (WAIT_INFO, WAIT_INFO_EXTERNAL)
 ERROR_FEEDS = (ERRORS, AVAILABILITY_ERRORS)
 REPORT_FEEDS = (COMPONENT_RESULTS, SCHEDULER_MONITOR)
@@ -58,8 +62,13 @@ AVAILABILITY_FEEDS = (REPLICA_SYNC_STATE, AVAILABILITY_DDL, AVAILABILITY_ERRORS)
 ALL_FEEDS = (*REPORT_FEEDS, *WAIT_FEEDS, MEMORY_BROKER, ERRORS, *AVAILABILITY_FEEDS)
 
 
-def with_event_ts(raw_events: DataFrame) -> DataFrame:
-    """Fill ``event_ts`` from the XML where the export left it out; null where there is no time."""
+def with_event_ts(raw_events: DataFrame, *, keep_given: bool = False) -> DataFrame:
+    """Fill ``event_ts`` from the XML where the export left it out; null where there is no time.
+
+    With ``keep_given``, the exported value stays as ``given_ts``, for rows that are set aside.
+    """
+    if keep_given:
+        raw_events = raw_events.withColumn("given_ts", F.col("event_ts"))
     return raw_events.withColumn("event_ts", resolve_event_ts())
 
 
@@ -85,7 +94,7 @@ def select_feeds(
     """The rows of ``feeds`` in a time window, labelled with ``feed`` and with ``event_ts`` filled.
 
     The window applies to the unrounded time and includes both ends. Rows without a time belong to
-    no window; ``keep_untimed`` lets them through so that they can be quarantined.
+    no window; ``keep_untimed`` lets them through, and adds ``given_ts``, for a quarantine.
     """
     start, end = as_utc(date_from or EARLIEST), as_utc(date_to or LATEST)
     rows = raw_events.where(in_feeds(feeds))
@@ -97,7 +106,7 @@ def select_feeds(
         if "event_date" in rows.columns:
             day = F.col("event_date")
             rows = rows.where(day.isNull() | day.between(earliest.date(), end.date()))
-    rows = with_feed(with_event_ts(rows), feeds)
+    rows = with_feed(with_event_ts(rows, keep_given=keep_untimed), feeds)
 
     time = F.col("event_ts")
     if date_from or date_to:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetvitals.functions import xml
-from fleetvitals.functions.text import integer, let, struct
+from fleetvitals.functions.text import integer, let, struct, trimmed
 from fleetvitals.functions.xml import Repeated, Value
 from fleetvitals.operators.feeds import Feed, select_feeds
 from fleetvitals.operators.parsing import with_struct_fields
@@ -17,7 +17,9 @@ INTEGER_FIELDS = frozenset(
         "database_id",
         "duration",
         "error_number",
+        "login_time_ms",
         "new_target",
+        "os_error",
         "process_utilization",
         "session_id",
         "severity",
@@ -27,7 +29,7 @@ INTEGER_FIELDS = frozenset(
 )
 
 ENVELOPE = {"name": Value("@name", "string")}
-_FIELDS = {"data": Repeated("data", {**ENVELOPE, "text": Value("value", "string")})}
+_FIELDS = {"data": Repeated("data", {**ENVELOPE, "text": Value("value/text()", "string")})}
 
 
 def data_value(root: str, name: str) -> str:
@@ -59,5 +61,7 @@ def distinct_events(raw_events: DataFrame, feeds: Sequence[Feed], *names: str) -
 
 
 def _field(name: str) -> str:
-    text = rf"btrim({data_value('root', name)}, ' \t\r\n')"
-    return integer(text) if name in INTEGER_FIELDS else let("text", text, "IF(text = '', NULL, text)")
+    text = trimmed(xml.first(data_value("root", name), "text()"))
+    if name in INTEGER_FIELDS:
+        return integer(text)
+    return let("text", text, "IF(text = '', NULL, text)")

@@ -28,7 +28,9 @@ BLOCKING_TASKS = Fragment(QUERY_PROCESSING, "blockingTasks", "blocked_process_re
 FRAGMENTS = (PENDING_IO, TOP_WAITS, CPU_REQUESTS, PENDING_TASKS, BLOCKING_TASKS)
 
 
-def attach_xml_details(snapshots: DataFrame, fragments: Sequence[Fragment] = FRAGMENTS) -> DataFrame:
+def attach_xml_details(
+    snapshots: DataFrame, fragments: Sequence[Fragment] = FRAGMENTS
+) -> DataFrame:
     """Add each fragment's column, null where the element is absent. Scans each event once."""
     children = {
         f"{f.component.column}_children": markup.component_children(f.component.source_column)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.operators.joins import join_skewed
 from fleetvitals.storage.workspace import materialize
 
 
@@ -30,22 +31,24 @@ def _downhill(links: DataFrame) -> DataFrame:
     )
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("node").agg(F.min("other").alias("lowest")), "node")
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("other").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour, if that is below it."""
-    lowest = links.groupBy("node").agg(F.min("other").alias("lowest")).toDF("other", "lowest")
-    return links.join(lowest, "other", "left").selectExpr("node", "nvl(lowest, other) AS other")
+    lowest = _least_neighbours(links).withColumnRenamed("node", "other")
+    moved = join_skewed(links, lowest, ["other"], "left")
+    return moved.select("node", F.coalesce("lowest", "other").alias("other"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all its lesser neighbours to the least of them."""
-    moved = _with_least_neighbour(links).selectExpr(
-        "IF(other = lowest, node, other) AS node", "lowest AS other"
+    return (
+        join_skewed(links, _least_neighbours(links), ["node"])
+        .selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
+        .distinct()
     )
-    return moved.distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

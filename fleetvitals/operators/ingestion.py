@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 from fleetvitals import schemas
 from fleetvitals.functions.time import Instant, round_event_time, utc_date
 from fleetvitals.operators import details, figures, fragments, memory, waits
-from fleetvitals.operators.components import align_components, parse_events
-from fleetvitals.operators.feeds import (
-    ALL_FEEDS,
-    REPORT_FEEDS,
-    SCHEDULER_MONITOR,
-    Feed,
-    select_feeds,
-    with_event_ts,
-)
-from fleetvitals.operators.screening import LENIENT, QUARANTINE_COLUMNS, InputPolicy
+from fleetvitals.operators.components import COUNTERS, parse_events
+from fleetvitals.operators.condensed import CondensedLog, each_copy
+from fleetvitals.operators.feeds import ALL_FEEDS, Feed, select_feeds, with_event_ts
+from fleetvitals.operators.report import report_events
+from fleetvitals.operators.screening import LENIENT, QUARANTINE, InputPolicy, as_exported
 from fleetvitals.schemas import EVENT_IDENTITY, SNAPSHOT_KEY
 from fleetvitals.storage import files
 from fleetvitals.storage.tables import DatedTable, replace_table, set_aside, side_by_side
@@ -55,13 +50,14 @@ def land_event_log(raw_events: DataFrame, folder: str) -> DataFrame:
     An event keeps the file and arrival of its first export, and ``copies`` counts its exports.
     Rows without a time or without data go to ``folder/quarantine``. Returns the stored log.
     """
-    rows = with_event_ts(raw_events).selectExpr(
+    rows = with_event_ts(raw_events, keep_given=True).selectExpr(
         "*",
         """CASE WHEN event_data IS NULL OR event_data = '' THEN 'no_data'
                 WHEN event_ts IS NULL THEN 'no_time'
            END AS reason""",
     )
-    replace_table(rows.where("reason IS NOT NULL"), f"{folder}/quarantine")
+    left_out = rows.where("reason IS NOT NULL").select(*as_exported(schemas.RAW_EVENTS), "reason")
+    replace_table(left_out, f"{folder}/quarantine")
     landed = (
         rows.where("reason IS NULL")
         .groupBy(*EVENT_IDENTITY)
@@ -114,14 +110,14 @@ def quarantine_malformed_events(
     One pass writes both, as ``verdict=clean`` and ``verdict=quarantine`` in ``folder/events``.
     With ``strict``, a malformed event raises ``MalformedEventError`` and nothing is written.
     """
-    rows = parse_events(with_event_ts(raw_events.withColumn("given_ts", F.col("event_ts"))))
-    rows = rows.withColumn("event_ts", F.col("given_ts")).select(*schemas.RAW_EVENTS, "reason")
+    rows = parse_events(with_event_ts(raw_events, keep_given=True), COUNTERS)
+    rows = rows.select(*as_exported(schemas.RAW_EVENTS), "reason")
     if strict:
         rows = materialize(rows)
-        InputPolicy(on_malformed="fail").sound_events(rows)
+        InputPolicy(on_malformed="fail").handle_malformed(rows.where("reason IS NOT NULL"))
     rows = rows.selectExpr("*", "IF(reason IS NULL, 'clean', 'quarantine') AS verdict")
     stored = replace_table(rows, f"{folder}/events", ["verdict"])
-    return stored.where("verdict = 'quarantine'").select(*QUARANTINE_COLUMNS)
+    return stored.where("verdict = 'quarantine'").select(*QUARANTINE)
 
 
 def stage_event_feeds(
@@ -131,7 +127,7 @@ def stage_event_feeds(
     date_to: Instant | None = None,
     feeds: Sequence[Feed] = ALL_FEEDS,
 ) -> DataFrame:
-    """Replace the feeds stored in ``folder`` with those of a window, in one scan; return them all."""
+    """Replace the feeds stored in ``folder`` with a window's, in one scan; return them all."""
     rows = select_feeds(raw_events, feeds, date_from, date_to).select("feed", *FEED_COLUMNS)
     stored = replace_table(rows, f"{folder}/feeds", ["feed"])
     for feed in feeds:
@@ -148,15 +144,10 @@ def stage_detail_tables(
     raw_events: DataFrame, folder: str, policy: InputPolicy = LENIENT
 ) -> dict[str, DataFrame]:
     """Replace the sixteen detail tables in ``folder``, from one parse; return them by name."""
-    events = parse_events(select_feeds(raw_events, REPORT_FEEDS, keep_untimed=True))
-    events = policy.sound_events(materialize(events))
-    components = events.where("component IS NOT NULL")
-    policy.check_duplicates(components, schemas.INSTANCE)
-    snapshots = materialize(align_components(components))
+    log = CondensedLog.store(parse_events(report_events(raw_events)), policy)
+    snapshots = log.snapshots()
     tables = {name: derive(snapshots) for name, derive in SNAPSHOT_DETAIL_TABLES.items()}
-    tables["scheduler_events"] = events.where(f"feed = '{SCHEDULER_MONITOR.name}'").select(
-        *SNAPSHOT_KEY, "event_ts", "event_data"
-    )
+    tables["scheduler_events"] = each_copy(log.scheduler_events())
     writes = (partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items())
     return dict(zip(tables, side_by_side(raw_events.sparkSession, writes)))
 

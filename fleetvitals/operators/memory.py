@@ -14,8 +14,8 @@ MEMORY_REPORTS = (PROCESS_REPORT, MANAGER_REPORT)
 
 # Each counter's value, given the columns that with_memory_index adds.
 MEMORY_FIGURES = {
-    name: f"get(memory_values, int(array_position(memory_labels, '{name.replace('_', ' ')}')) - 1)"
-    for name in MEMORY_COUNTERS
+    name: f"get(memory_values, int(array_position(memory_counters, {number}L)) - 1)"
+    for number, name in enumerate(MEMORY_COUNTERS, start=1)
 }
 
 
@@ -38,22 +38,22 @@ def memory_manager_entries(snapshots: DataFrame) -> DataFrame:
 
 def memory_pivot(snapshots: DataFrame) -> DataFrame:
     """The listed counters as columns, for each snapshot that has any memory entry."""
-    return (
-        with_memory_index(snapshots.where(f"size({_reports(MEMORY_REPORTS)}) > 0"))
-        .selectExpr(*SNAPSHOT_KEY, *aliased(MEMORY_FIGURES))
-    )
+    rows = with_memory_index(snapshots.where(f"size({_reports(MEMORY_REPORTS)}) > 0"))
+    return rows.selectExpr(*SNAPSHOT_KEY, *aliased(MEMORY_FIGURES))
 
 
 def with_memory_index(rows: DataFrame) -> DataFrame:
-    """Add the lower-cased labels and the values of both reports as two parallel arrays.
+    """Add two parallel arrays: each entry's number among the listed counters, and its value.
 
-    The greatest values come first, so the first match of a repeated label is its maximum. All
+    The greatest values come first, so the first match of a repeated counter is its maximum. All
     entries of an event are in one row, which is why pivoting them needs no shuffle.
     """
+    labels = ", ".join(quote(name.replace("_", " ")) for name in MEMORY_COUNTERS)
+    counter = f"array_position(array({labels}), lower(e.description))"
     entries = f"flatten({_reports(MEMORY_REPORTS)}.entries)"
-    pairs = f"transform({entries}, e -> struct(e.value AS value, lower(e.description) AS label))"
+    pairs = f"transform({entries}, e -> struct(e.value AS value, {counter} AS counter))"
     return rows.selectExpr("*", f"sort_array({pairs}, false) AS _pairs").selectExpr(
-        "* EXCEPT (_pairs)", "_pairs.label AS memory_labels", "_pairs.value AS memory_values"
+        "* EXCEPT (_pairs)", "_pairs.counter AS memory_counters", "_pairs.value AS memory_values"
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 
 def with_struct_fields(rows: DataFrame, struct: str) -> DataFrame:
-    """Add a column for each field of the SQL expression ``struct``, which runs once for each row."""
+    """Add a column for each field of the SQL expression ``struct``, which runs once a row."""
     return rows.selectExpr("*", f"inline(array({struct}))")
 
 

@@ -1,36 +1,23 @@
 """The health report: one row for each server and complete snapshot.
 
 Parsing XML is by far the largest cost, so it happens once, where the log is read, and the result
-is stored. Three branches then read the columns they need from it: the snapshots themselves, the
-wait series and the scheduler intervals. All three end partitioned by server and minute, so joining
-them needs no further shuffle.
+is condensed and stored. Three branches then read the columns they need from it: the snapshots
+themselves, the wait series and the scheduler intervals. All three end partitioned by server and
+minute, where they are joined.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetvitals import schemas
 from fleetvitals.functions.time import Instant, instant, round_event_time, utc_hour
 from fleetvitals.operators import scheduler, waits
-from fleetvitals.operators.components import (
-    COMPONENTS,
-    IS_COMPLETE,
-    QUERY_PROCESSING,
-    align_components,
-    parse_events,
-)
-from fleetvitals.operators.feeds import (
-    COMPONENT_RESULTS,
-    REPORT_FEEDS,
-    SCHEDULER_MONITOR,
-    select_feeds,
-)
+from fleetvitals.operators.components import COMPONENTS, IS_COMPLETE, parse_events
+from fleetvitals.operators.condensed import CondensedLog
+from fleetvitals.operators.feeds import COMPONENT_RESULTS, REPORT_FEEDS, select_feeds
 from fleetvitals.operators.figures import summarize_components
 from fleetvitals.operators.fragments import attach_xml_details
 from fleetvitals.operators.screening import LENIENT, InputPolicy
-from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
-from fleetvitals.storage.workspace import materialize
 
 
 def health_report(
@@ -48,87 +35,84 @@ def health_report(
     the window. There are 58 columns, or 52 without the XML drill-downs. The log is parsed, and
     ``policy`` applied, during the call; the rest of the plan is lazy.
     """
-    events = report_events(raw_events, date_from, date_to, include_xml)
-    events = screen_events(events, policy)
+    events = parse_for_report(report_events(raw_events, date_from, date_to, include_xml))
     if date_from:
         events = clip_first_interval(events.withColumn("date_from", instant(date_from)))
-    return report_on_events(events, include_xml=include_xml, policy=policy, ordered=ordered)
+    log = CondensedLog.store(events, policy, include_xml=include_xml)
+    return assemble_report(log, ordered=ordered)
 
 
 def report_events(
-    raw_events: DataFrame, date_from: Instant | None, date_to: Instant | None, include_xml: bool
+    raw_events: DataFrame,
+    date_from: Instant | None = None,
+    date_to: Instant | None = None,
+    include_xml: bool = True,
 ) -> DataFrame:
     """The log rows that a report on the window needs, and those that have no time."""
     feeds = REPORT_FEEDS if include_xml else [COMPONENT_RESULTS]
     return select_feeds(raw_events, feeds, date_from, date_to, keep_untimed=True)
 
 
-def screen_events(events: DataFrame, policy: InputPolicy) -> DataFrame:
-    """Parse and store ``events``, apply ``policy`` to the malformed ones, and return the rest."""
-    return policy.sound_events(materialize(summarize_components(parse_events(events))))
+def parse_for_report(events: DataFrame) -> DataFrame:
+    """Parse ``events`` and shrink each component to what the report takes from it."""
+    return summarize_components(parse_events(events))
 
 
-def clip_first_interval(events: DataFrame) -> DataFrame:
-    """Drop the scheduler events before the first interval, which starts at ``date_from``'s minute."""
-    return events.where(round_event_time("date_from") <= events.event_time)
+def clip_first_interval(parsed: DataFrame) -> DataFrame:
+    """Drop the sound events before the first interval, which starts at ``date_from``'s minute."""
+    in_an_interval = F.col("event_time") >= round_event_time("date_from")
+    return parsed.where(F.col("reason").isNotNull() | in_an_interval)
 
 
-def report_on_events(
-    events: DataFrame,
+def assemble_report(
+    log: CondensedLog,
     *,
-    include_xml: bool,
-    policy: InputPolicy,
-    by: Sequence[str] = INSTANCE,
     ordered: bool = False,
+    earlier_waits: DataFrame | None = None,
+    earlier_readings: DataFrame | None = None,
 ) -> DataFrame:
-    """The report on screened events. Rows that differ in ``by`` never affect each other."""
-    components = events.where("component IS NOT NULL")
-    policy.check_duplicates(components, by)
-    processing = align_components(events.where(f"component = '{QUERY_PROCESSING.element}'"), by)
-    deltas = waits.wait_deltas(waits.wait_details(processing, by), by=by, numbered=False)
-    rows = enrich_snapshots(align_components(components, by), deltas, by)
-    if include_xml:
-        readings = events.where(f"feed = '{SCHEDULER_MONITOR.name}'")
-        rows = attach_scheduler_events(rows, readings, scheduler.interval_ends(processing, by), by)
+    """The report on a condensed log, headed by the log's ``by`` columns.
+
+    To continue from earlier data, give its :func:`waits.last_samples` as ``earlier_waits`` and its
+    :func:`scheduler.unassigned_events` as ``earlier_readings``.
+    """
+    rows = _with_wait_figures(log.snapshots().where(IS_COMPLETE), log, earlier_waits)
+    if log.include_xml:
+        rows = _with_scheduler_events(rows, log, earlier_readings)
     if ordered:
-        # A sort runs the stage before it twice, once to sample it, so fragments are cut afterwards.
         rows = order_report(rows)
-    return select_report(attach_xml_details(rows) if include_xml else rows, by)
-
-
-def enrich_snapshots(
-    snapshots: DataFrame, deltas: DataFrame, by: Sequence[str] = INSTANCE
-) -> DataFrame:
-    """Spread the complete, summarized snapshots into columns and add their wait figures."""
-    key = [*by, "event_time"]
-    return (
-        snapshots.where(IS_COMPLETE)
-        .join(waits.wait_summary(deltas, by).hint("merge"), key, "left")
-        .selectExpr(
-            *key,
-            *(f"{component.column}.*" for component in COMPONENTS),
-            *(component.source_column for component in COMPONENTS),
-            *(f"coalesce({name}, 0) AS {name}" for name in waits.WAIT_SUMMARY),
-        )
-        .withColumn("event_hour", utc_hour("event_time"))
+    if log.include_xml:
+        # A sort runs the stage before it twice, once to sample it, so fragments are cut after it.
+        rows = attach_xml_details(rows)
+    rows = rows.select(
+        "*",
+        *(f"{component.column}.*" for component in COMPONENTS),
+        utc_hour("event_time").alias("event_hour"),
     )
+    columns = schemas.REPORT if log.include_xml else schemas.COMPACT_REPORT
+    return rows.selectExpr(*log.by, *(name for name in columns if name not in log.by))
 
 
-def attach_scheduler_events(
-    rows: DataFrame, readings: DataFrame, ends: DataFrame, by: Sequence[str] = INSTANCE
-) -> DataFrame:
-    """Add to each snapshot, as one XML document, the scheduler ``readings`` of its interval."""
-    assigned = scheduler.assign_scheduler_events(readings, ends, by)
-    documents = scheduler.scheduler_events_xml(assigned, by)
-    return rows.join(documents.hint("merge"), [*by, "event_time"], "left")
+def order_report(report: DataFrame) -> DataFrame:
+    """Sort report rows by server and time."""
+    return report.orderBy(*schemas.SNAPSHOT_KEY)
 
 
-def select_report(rows: DataFrame, by: Sequence[str] = INSTANCE) -> DataFrame:
-    """``by`` and then the report columns that ``rows`` has, in the report's order."""
-    available = set(rows.columns) - set(by)
-    return rows.selectExpr(*by, *(name for name in schemas.REPORT if name in available))
+def _with_wait_figures(rows: DataFrame, log: CondensedLog, earlier: DataFrame | None) -> DataFrame:
+    samples = waits.wait_details(log.snapshots(), log.by)
+    deltas = waits.wait_deltas(samples, earlier, by=log.by, numbered=False)
+    figures = waits.wait_summary(deltas, log.by)
+    rows = rows.join(figures.hint("merge"), [*log.by, "event_time"], "left")
+    return rows.fillna(0, list(waits.WAIT_SUMMARY))
 
 
-def order_report(report: DataFrame) -> DataFrame:
-    """Sort report rows by server and time."""
-    return report.orderBy(*SNAPSHOT_KEY)
+def _with_scheduler_events(
+    rows: DataFrame, log: CondensedLog, earlier: DataFrame | None
+) -> DataFrame:
+    events = log.scheduler_events()
+    if earlier is not None:
+        events = events.unionByName(earlier)
+    ends = scheduler.interval_ends(log.snapshots(), log.by)
+    assigned = scheduler.assign_scheduler_events(events, ends, log.by)
+    documents = scheduler.scheduler_events_xml(assigned, log.by)
+    return rows.join(documents.hint("merge"), [*log.by, "event_time"], "left")

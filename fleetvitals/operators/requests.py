@@ -2,6 +2,9 @@
 
 A request names a server, a file selector for each session, a time window and whether it wants
 XML. Requests never affect each other, but an event that several of them need is parsed once.
+
+Events meet their requests by file and day. That spreads a file that many requests want over many
+tasks, and an event is never compared with a request for some other day.
 """
 
 from collections.abc import Sequence
@@ -12,13 +15,14 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.text import file_name
 from fleetvitals.functions.time import EARLIEST, LATEST, instant, utc_date
 from fleetvitals.operators import report
+from fleetvitals.operators.condensed import CondensedLog
 from fleetvitals.operators.feeds import (
     AVAILABILITY_FEEDS,
     HEALTH_SESSION,
-    REPORT_FEEDS,
     SCHEDULER_MONITOR,
     select_feeds,
 )
+from fleetvitals.operators.joins import join_lookup, join_skewed
 from fleetvitals.operators.screening import LENIENT, InputPolicy
 from fleetvitals.schemas import XML_COLUMNS
 from fleetvitals.sources.catalogue import (
@@ -30,31 +34,31 @@ from fleetvitals.sources.catalogue import (
 from fleetvitals.storage.workspace import materialize
 
 _FILE = ["sql_instance", "session_name", "file_name"]
-_WINDOW_OPENS = f"date_from - INTERVAL {SCHEDULER_MONITOR.lead.seconds} SECONDS"
+_FILE_DAY = [*_FILE, "event_date"]
+_REQUEST = ["request_id", "date_from", "date_to", "include_xml"]
+
+_IS_READING = f"feed = '{SCHEDULER_MONITOR.name}'"
+_LEAD_START = f"date_from - INTERVAL {SCHEDULER_MONITOR.lead.seconds} SECONDS"
 
 
 def current_file_report(
     raw_events: DataFrame, sessions: DataFrame, targets: DataFrame, policy: InputPolicy = LENIENT
 ) -> DataFrame:
     """The health report on the file that each server's health session is writing now."""
-    current = resolve_current_file(sessions.where(sessions["name"] == HEALTH_SESSION), targets)
-    current = materialize(current.selectExpr("*", f"{file_name('path')} AS file_name"))
+    current = resolve_current_file(sessions.where(F.col("name") == HEALTH_SESSION), targets)
+    current = current.withColumn("file_name", F.expr(file_name("path")))
     return report.health_report(events_in_files(raw_events, current), policy=policy)
 
 
 def resolve_requests(
     requests: DataFrame, catalogue: Catalogue, sessions: Sequence[str] = SESSIONS
 ) -> DataFrame:
-    """Fill in the requests' defaults, resolve their selectors, and store the result.
-
-    Stored, its size is known: Spark broadcasts it to the event scan while it is small, and falls
-    back to a shuffled join that splits hot files when it is not.
-    """
+    """Fill in the requests' defaults, resolve their selectors, and store the result."""
     requests = requests.withColumns(
         {
             "date_from": F.coalesce("date_from", instant(EARLIEST)),
             "date_to": F.coalesce("date_to", instant(LATEST)),
-            "include_xml": F.expr("coalesce(include_xml, true)"),
+            "include_xml": F.coalesce("include_xml", F.lit(True)),
         }
     )
     return materialize(resolve_request_files(requests, catalogue, sessions))
@@ -69,66 +73,64 @@ def rejected_requests(resolved: DataFrame) -> DataFrame:
 
 def events_in_files(events: DataFrame, picked: DataFrame) -> DataFrame:
     """The log rows that came from any of the ``picked`` files."""
-    return events.join(picked.select(*_FILE), _FILE, "left_semi")
+    return join_lookup(events, picked.select(*_FILE), _FILE, "left_semi")
 
 
 def retrospective_report(
     raw_events: DataFrame, resolved: DataFrame, policy: InputPolicy = LENIENT
 ) -> DataFrame:
-    """The health report of each resolved request. The XML columns are null where none is wanted."""
+    """The health report of each resolved request; its XML columns are null if it wants none."""
     picked = _picked_files(resolved)
-    wanted = picked.groupBy(*_FILE).agg(
-        F.expr(f"min({_WINDOW_OPENS}) AS wanted_from"),
-        F.expr("max(date_to) AS wanted_to"),
-        F.expr("bool_or(include_xml) AS wanted_xml"),
+    events = _wanted_by_any(_with_day(report.report_events(raw_events)), picked)
+    # A malformed event matches no request, so it passes the outer join once, to be set aside.
+    is_needed = F.expr(
+        f"""reason IS NULL AND event_ts <= date_to
+            AND IF({_IS_READING}, include_xml, event_ts >= date_from)"""
     )
-    events = (
-        select_feeds(raw_events, REPORT_FEEDS, keep_untimed=True)
-        .join(wanted, _FILE)
-        .where(
-            f"""(event_ts BETWEEN wanted_from AND wanted_to) IS NOT FALSE
-                AND (wanted_xml OR feed <> '{SCHEDULER_MONITOR.name}')"""
-        )
-        .drop("wanted_from", "wanted_to", "wanted_xml")
+    requests = _requests_by_day(events, picked)
+    parsed = join_lookup(report.parse_for_report(events), requests, _FILE_DAY, "left", is_needed)
+    log = CondensedLog.store(
+        report.clip_first_interval(parsed), policy, by=("request_id", "sql_instance", "include_xml")
     )
-    events = _for_each_request(report.screen_events(events, policy), picked).where(
-        f"IF(feed = '{SCHEDULER_MONITOR.name}', include_xml, event_ts >= date_from)"
-    )
-    rows = report.report_on_events(
-        report.clip_first_interval(events),
-        include_xml=True,
-        policy=policy,
-        by=("request_id", "sql_instance", "include_xml"),
-    )
-    only_if_wanted = {name: F.expr(f"IF(include_xml, {name}, NULL)") for name in XML_COLUMNS}
-    return rows.withColumns(only_if_wanted).drop("include_xml")
+    only_if_wanted = {name: F.when(F.col("include_xml"), F.col(name)) for name in XML_COLUMNS}
+    return report.assemble_report(log).withColumns(only_if_wanted).drop("include_xml")
 
 
 def availability_feeds(raw_events: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The replica, DDL and error events in each resolved request's availability files and window."""
-    events = select_feeds(raw_events, AVAILABILITY_FEEDS)
-    return (
-        _for_each_request(events, _picked_files(resolved))
-        .where("event_ts >= date_from")
-        .select("request_id", "sql_instance", "feed", "event_ts", "event_data")
+    """The replica, DDL and error events in each resolved request's files and window."""
+    events = _with_day(select_feeds(raw_events, AVAILABILITY_FEEDS))
+    requests = _requests_by_day(events, _picked_files(resolved))
+    in_window = F.expr("event_ts BETWEEN date_from AND date_to")
+    return join_lookup(events, requests, _FILE_DAY, where=in_window).select(
+        "request_id", "sql_instance", "feed", "event_ts", "event_data"
     )
 
 
+def _with_day(events: DataFrame) -> DataFrame:
+    return events.withColumn("event_date", utc_date("event_ts"))
+
+
 def _picked_files(resolved: DataFrame) -> DataFrame:
     picked = resolved.where("status = 'ok' AND date_from <= date_to")
-    return picked.select("request_id", *_FILE, "date_from", "date_to", "include_xml").distinct()
-
+    return picked.select(*_FILE, *_REQUEST).distinct()
 
-def _for_each_request(events: DataFrame, picked: DataFrame) -> DataFrame:
-    """Pair events with the requests that picked their file and whose window, with its lead, fits.
 
-    The day is part of the join key. That spreads a file that many requests want over many tasks,
-    and an event is never compared with a request for some other day.
-    """
-    events = events.withColumn("event_date", utc_date("event_ts"))
-    request_days = picked.join(events.select(*_FILE, "event_date").distinct(), _FILE).where(
-        F.col("event_date").between(utc_date(_WINDOW_OPENS), utc_date("date_to"))
+def _wanted_by_any(events: DataFrame, picked: DataFrame) -> DataFrame:
+    """The events of picked files, within the span of all requests for the file or without time."""
+    spans = picked.groupBy(*_FILE).agg(
+        F.min(F.expr(_LEAD_START)).alias("wanted_from"),
+        F.max("date_to").alias("wanted_to"),
+        F.bool_or("include_xml").alias("wanted_xml"),
     )
-    return events.join(request_days, [*_FILE, "event_date"]).where(
-        f"event_ts BETWEEN {_WINDOW_OPENS} AND date_to"
+    return (
+        join_lookup(events, spans, _FILE)
+        .where("(event_ts BETWEEN wanted_from AND wanted_to) IS NOT FALSE")
+        .where(f"wanted_xml OR NOT {_IS_READING}")
+        .select(*events.columns)
     )
+
+
+def _requests_by_day(events: DataFrame, picked: DataFrame) -> DataFrame:
+    """Each request under every day of its window on which one of its files has events."""
+    in_window = F.col("event_date").between(utc_date(_LEAD_START), utc_date("date_to"))
+    return join_skewed(picked, events.select(*_FILE_DAY).distinct(), _FILE, where=in_window)

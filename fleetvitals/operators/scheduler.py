@@ -13,9 +13,19 @@ from fleetvitals.functions.time import EARLIEST, Instant, instant, round_event_t
 from fleetvitals.operators.components import QUERY_PROCESSING
 from fleetvitals.operators.feeds import SCHEDULER_MONITOR
 from fleetvitals.operators.fields import sound_events
+from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.series import Series
 from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 
+# A distinct scheduler event under its own minute, and how often it was exported.
+COUNTED_EVENT = {
+    "sql_instance": "string",
+    "event_time": "timestamp",
+    "event_ts": "timestamp",
+    "event_data": "string",
+    "copies": "bigint",
+}
+
 
 def scheduler_events(raw_events: DataFrame) -> DataFrame:
     """Every sound scheduler row, whole, with its minute as ``event_time``. Repeats stay."""
@@ -33,16 +43,11 @@ def snapshot_intervals(snapshots: DataFrame, date_from: Instant | None = None) -
     """Number each server's intervals and find their starts; the first starts at ``date_from``."""
     series = Series(INSTANCE, "event_time")
     numbered = series.with_row_number(interval_ends(snapshots), "rn")
+    start = F.coalesce("previous.event_time", round_event_time("date_from"))
     return (
         series.with_previous(numbered, "event_time")
         .withColumn("date_from", instant(date_from or EARLIEST))
-        .select(
-            *SNAPSHOT_KEY,
-            "rn",
-            F.coalesce("previous.event_time", round_event_time("date_from")).alias(
-                "prev_event_time"
-            ),
-        )
+        .select(*SNAPSHOT_KEY, "rn", start.alias("prev_event_time"))
     )
 
 
@@ -57,35 +62,37 @@ def assign_scheduler_events(
     """
     events = events.withColumnRenamed("event_time", "scheduler_time")
     key = [*by, "scheduler_time"]
+    # An end stands on the timeline at the last minute of its interval.
+    ends = ends.withColumn("scheduler_time", F.expr("event_time - INTERVAL 1 MINUTE"))
     timeline = (
-        events.selectExpr(*key, "true AS is_event")
-        .distinct()
-        .unionByName(ends.selectExpr(*by, "event_time AS scheduler_time", "false AS is_event"))
+        ends.unionByName(events.select(*key), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.min("event_time").alias("interval_end"))
     )
-    next_end = Series(by, "scheduler_time", ties=("is_event",)).with_running(
-        timeline, "event_time", "min", "IF(is_event, NULL, scheduler_time)", backwards=True
+    owners = Series(by, "scheduler_time").with_running(
+        timeline, "event_time", "min", "interval_end", backwards=True
     )
-    owners = next_end.where("is_event AND event_time IS NOT NULL").select(*key, "event_time")
+    owners = owners.where("event_time IS NOT NULL").select(*key, "event_time")
     return events.join(owners.hint("merge"), key)
 
 
 def unassigned_events(events: DataFrame, ends: DataFrame) -> DataFrame:
     """The events whose interval has not ended yet."""
     latest = ends.groupBy(*INSTANCE).agg(F.max("event_time").alias("latest_end"))
-    rows = events.join(latest, list(INSTANCE), "left")
+    rows = join_skewed(events, latest, INSTANCE, "left")
     return rows.where("(event_time < latest_end) IS NOT TRUE").drop("latest_end")
 
 
 def scheduler_events_xml(assigned: DataFrame, by: Sequence[str] = INSTANCE) -> DataFrame:
-    """Wrap the events of each interval, in order of time and text, into one XML document."""
-    wrapped = "transform(sort_array(events), e -> '<event_data>' || e.event_data || '</event_data>')"
+    """Wrap the events of each interval, in order of time and text, into one XML document.
+
+    ``assigned`` has each distinct event once, with its ``copies``, all of which are written out.
+    """
+    wrapped = "repeat('<event_data>' || e.event_data || '</event_data>', int(e.copies))"
+    content = f"array_join(transform(sort_array(events), e -> {wrapped}), '')"
+    document = f"'<scheduler_monitor_events>' || {content} || '</scheduler_monitor_events>'"
     return (
         assigned.groupBy(*by, "event_time")
-        .agg(F.expr("collect_list(struct(event_ts, event_data)) AS events"))
-        .selectExpr(
-            *by,
-            "event_time",
-            f"""'<scheduler_monitor_events>' || array_join({wrapped}, '')
-                || '</scheduler_monitor_events>' AS scheduler_monitor_events""",
-        )
+        .agg(F.collect_list(F.struct("event_ts", "event_data", "copies")).alias("events"))
+        .selectExpr(*by, "event_time", f"{document} AS scheduler_monitor_events")
     )

@@ -1,22 +1,28 @@
 """What happens to input that cannot be used as it is."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetvitals.storage.tables import set_aside
+from fleetvitals.storage.workspace import materialize
 
-QUARANTINE_COLUMNS = (
-    "sql_instance",
-    "session_name",
-    "file_name",
-    "object_name",
-    "event_ts",
-    "event_data",
-    "reason",
-)
+OnMalformed = Literal["skip", "fail"]
+OnDuplicate = Literal["latest", "fail"]
+
+# The columns of a quarantine table.
+QUARANTINE = {
+    "sql_instance": "string",
+    "session_name": "string",
+    "file_name": "string",
+    "object_name": "string",
+    "event_ts": "timestamp",
+    "event_data": "string",
+    "reason": "string",
+}
 
 
 class MalformedEventError(ValueError):
@@ -35,8 +41,8 @@ class InputPolicy:
     """
 
     quarantine: str | None = None
-    on_malformed: Literal["skip", "fail"] = "skip"
-    on_duplicate: Literal["latest", "fail"] = "latest"
+    on_malformed: OnMalformed = "skip"
+    on_duplicate: OnDuplicate = "latest"
 
     def __post_init__(self) -> None:
         if self.on_malformed not in ("skip", "fail"):
@@ -45,34 +51,45 @@ class InputPolicy:
             raise ValueError(f"on_duplicate must be 'latest' or 'fail', not {self.on_duplicate!r}")
 
     @classmethod
-    def quarantining_in(cls, folder: str) -> "InputPolicy":
-        """Skip malformed events and keep them in ``folder/quarantine``."""
-        return cls(quarantine=f"{folder}/quarantine")
-
-    def sound_events(self, parsed: DataFrame) -> DataFrame:
-        """Deal with the malformed rows of a stored frame of parsed events; return the others."""
-        malformed = parsed.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+    def quarantining_in(
+        cls, folder: str, on_malformed: OnMalformed = "skip", on_duplicate: OnDuplicate = "latest"
+    ) -> "InputPolicy":
+        """A policy that keeps the events it skips in ``folder/quarantine``."""
+        return cls(f"{folder}/quarantine", on_malformed, on_duplicate)
+
+    def handle_malformed(self, malformed: DataFrame) -> None:
+        """Fail if there are ``malformed`` rows, or else quarantine them, as the policy says."""
         if self.on_malformed == "fail":
-            if event := malformed.drop("event_data").first():
+            if event := malformed.drop("event_ts", "event_data").first():
                 raise MalformedEventError(
                     f"{event.reason}: {event.object_name} event of {event.sql_instance}"
                     f" in {event.file_name}"
                 )
         elif self.quarantine:
             set_aside(malformed, self.quarantine)
-        return parsed.where("reason IS NULL").drop("reason")
 
-    def check_duplicates(self, components: DataFrame, by: Sequence[str]) -> None:
-        """Fail, if asked to, when two different events are the same component of the same minute."""
+    def check_duplicates(self, parsed: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Fail, if asked to, on two different events for one component and minute.
+
+        Returns ``parsed``, stored if it had to be read, so that it is not parsed a second time.
+        """
         if self.on_duplicate != "fail":
-            return
+            return parsed
+        parsed = materialize(parsed)
         key = (*by, "event_time", "component")
-        counts = components.select(*key, "event_ts", "event_data").distinct().groupBy(*key).count()
+        events = parsed.where("reason IS NULL AND component IS NOT NULL")
+        counts = events.select(*key, "event_ts", "event_data").distinct().groupBy(*key).count()
         if doubled := counts.where("count > 1").first():
             raise DuplicateComponentError(
                 f"{doubled.sql_instance} logged {doubled.component} {doubled['count']} times"
                 f" at {doubled.event_time.astimezone().isoformat()}"
             )
+        return parsed
 
 
 LENIENT = InputPolicy()
+
+
+def as_exported(names: Iterable[str]) -> list[Column]:
+    """The named columns of a log row, with the ``event_ts`` that it came with."""
+    return [F.col("given_ts" if name == "event_ts" else name).alias(name) for name in names]

@@ -1,16 +1,17 @@
-"""Ordered operations on time series that may be too long for one task.
+"""Ordered operations on series that may be too long for one task.
 
 A window partitioned by server alone would send all rows of the busiest server to one task. Here a
-series is cut into blocks of time and each block is worked on by itself. Only the rows at the edges
-of the blocks, at most two each, then meet in one partition to carry values across the cuts. The
-results equal those of the plain window, and the input is read once.
+series is cut into blocks, and an operation takes two windows. The first works within each block.
+For the second, every row gets a *lane*: inner rows stay in the lane of their block, and the rows
+at the edges of all blocks, at most two each, share one lane. There they carry values across the
+cuts. The results equal those of the plain window, and the input is read once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.time import DAY, time_block
@@ -19,27 +20,29 @@ Mergeable = Literal["sum", "min", "max"]
 
 # How the value within a block combines with the one carried in from the blocks before it.
 _COMBINE = {
-    "sum": "coalesce(_local + _carried, _local, _carried)",
-    "min": "least(_local, _carried)",
-    "max": "greatest(_local, _carried)",
+    "sum": lambda local, carried: F.coalesce(local + carried, local, carried),
+    "min": F.least,
+    "max": F.greatest,
 }
 
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that agree in ``keys``, ordered by ``time`` and then by ``ties``.
+    """Rows that agree in ``keys``, ordered by the column ``order`` and then by ``ties``.
 
-    The order must be total. Choose ``block_seconds`` so that one block of the busiest series fits
-    a task: a day for rows that come at most once a minute, a minute for single events.
+    The order must be total. If it is by time, choose ``block_seconds`` so that one block of the
+    busiest series fits a task: a day for rows that come at most once a minute, a minute for single
+    events. For any other order give ``block``, a SQL expression that never falls as it rises.
 
     Results carry the helper column ``_block``, so that a following operation on the same series
     can reuse their partitioning.
     """
 
     keys: Sequence[str]
-    time: str
+    order: str
     ties: Sequence[str] = ()
     block_seconds: int = DAY
+    block: str | None = None
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``: a struct of ``columns`` from the row before, null on the first row."""
@@ -49,118 +52,113 @@ class Series:
         """Add ``next``: a struct of ``columns`` from the row after, null on the last row."""
         return self._with_neighbour(rows, "next", columns, backwards=True)
 
-    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
+    def with_row_number(self, rows: DataFrame, name: str, backwards: bool = False) -> DataFrame:
         """Add the column ``name``, which numbers the rows of each series from 1."""
-        return self.with_running(rows, name, "sum", "1").withColumn(name, F.expr(f"int({name})"))
+        counted = self.with_running(rows, name, "sum", "1", backwards)
+        return counted.withColumn(name, F.col(name).cast("int"))
 
     def with_running(
         self, rows: DataFrame, name: str, function: Mergeable, value: str, backwards: bool = False
     ) -> DataFrame:
-        """Add ``name``: ``function`` of ``value`` over each row and all rows before it.
+        """Add ``name``: ``function`` of the SQL ``value`` over each row and all rows before it.
 
-        With ``backwards``, over each row and all rows after it.
+        With ``backwards``, over each row and all rows after it. The first row of each block takes
+        the block's total to the shared lane and brings back that of all earlier blocks.
         """
+        aggregate = F.expr(f"{function}({value})")
         in_block = self._window("_block", backwards)
-        in_lane = self._window("_lane", backwards)
-        since_start = "ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        so_far = f"OVER ({in_block} {since_start} CURRENT ROW)"
+        whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        earlier = self._window("_lane", backwards).rowsBetween(Window.unboundedPreceding, -1)
+        is_first = F.row_number().over(in_block) == 1
         return (
             self._with_block(rows)
-            .selectExpr(
-                "*",
-                f"{function}({value}) OVER ({in_block} {since_start} UNBOUNDED FOLLOWING) AS _all",
-                f"IF(row_number() OVER ({in_block}) = 1, NULL, _block) AS _lane",
-            )
-            .selectExpr(
-                "* EXCEPT (_all, _lane)",
-                f"{function}(_all) OVER ({in_lane} {since_start} 1 PRECEDING) AS _before",
+            .withColumns({"_total": aggregate.over(whole_block), "_lane": _lane(is_first)})
+            .withColumn("_earlier", F.expr(f"{function}(_total)").over(earlier))
+            .withColumns(
+                {"_local": aggregate.over(so_far), "_carried": F.first("_earlier").over(so_far)}
             )
-            .selectExpr(
-                "* EXCEPT (_before)",
-                f"{function}({value}) {so_far} AS _local",
-                f"first(_before) {so_far} AS _carried",
-            )
-            .selectExpr("* EXCEPT (_local, _carried)", f"{_COMBINE[function]} AS {name}")
+            .withColumn(name, _COMBINE[function](F.col("_local"), F.col("_carried")))
+            .drop("_total", "_lane", "_earlier", "_local", "_carried")
+        )
+
+    def with_trailing(
+        self, rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]]
+    ) -> DataFrame:
+        """Add window columns that look back no further than one block of time.
+
+        ``columns`` makes them from a window that is ordered by time in microseconds. Every row is
+        also lent to the following block, so that no frame is cut short.
+        """
+        window = Window.partitionBy(*self.keys, "_lane").orderBy("_micros")
+        lanes = F.explode(F.array("_block", F.col("_block") + 1))
+        return (
+            self._with_block(rows)
+            .withColumns({"_micros": F.unix_micros(self.order), "_lane": lanes})
+            .withColumns(columns(window))
+            .where("_lane = _block")
+            .drop("_lane", "_micros")
         )
 
     def collapse_runs(
         self, rows: DataFrame, continues: str, merge: Mapping[str, Mergeable]
     ) -> DataFrame:
-        """Merge each run of neighbouring rows into one row, whose ``time`` is the earliest.
+        """Merge each run of neighbouring rows into one row, whose ``order`` is the least.
 
-        ``continues`` says whether a row extends the run of the row before it, whose columns are in
-        the struct ``previous``. It is also asked of partly merged runs, so it has to compare the
-        start of a row with the end of ``previous``. ``merge`` gives each other column's aggregate.
+        The SQL ``continues`` says whether a row extends the run of the row before it, whose columns
+        are in the struct ``previous``. It is also asked of partly merged runs, so it has to compare
+        the start of a row with the end of ``previous``. ``merge`` gives each column's aggregate.
         """
-        merge = {self.time: "min", **merge}
+        merge = {self.order: "min", **merge}
         in_block = self._window("_block")
-        at_edge = f"lag(1) OVER ({in_block}) IS NULL OR lead(1) OVER ({in_block}) IS NULL"
-        rows = self._with_block(rows).selectExpr("*", f"{at_edge} AS _edge")
+        at_edge = F.lag("_block").over(in_block).isNull() | F.lead("_block").over(in_block).isNull()
+        rows = self._with_block(rows).withColumn("_edge", at_edge)
         pieces = self._merge_runs(rows, "_block", continues, {**merge, "_edge": "max"})
-        pieces = pieces.selectExpr("*", "IF(_edge, NULL, _block) AS _lane")
+        pieces = pieces.withColumn("_lane", _lane(F.col("_edge")))
         across_blocks = f"previous._block <> _block AND ({continues})"
         return self._merge_runs(pieces, "_lane", across_blocks, merge).drop("_lane")
 
-    def with_trailing(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Add window expressions that look back no further than one block.
-
-        In each expression, ``{window}`` stands for the partitioning and an ordering by time in
-        microseconds. Every row is also lent to the following block, so that no frame is cut short.
-        """
-        window = f"PARTITION BY {', '.join(self.keys)}, _lane ORDER BY _micros"
-        return (
-            self._with_block(rows)
-            .selectExpr(
-                "*",
-                f"unix_micros({self.time}) AS _micros",
-                "explode(array(_block, _block + 1)) AS _lane",
-            )
-            .selectExpr("*", *(f"{e.format(window=window)} AS {n}" for n, e in columns.items()))
-            .where("_lane = _block")
-            .drop("_lane", "_micros")
-        )
-
     def _with_neighbour(
         self, rows: DataFrame, name: str, columns: Sequence[str], backwards: bool
     ) -> DataFrame:
-        neighbour = f"lag(struct({', '.join(columns)}))"
+        neighbour = F.lag(F.struct(*columns))
         in_block = self._window("_block", backwards)
         in_lane = self._window("_lane", backwards)
+        is_last = F.lead("_block").over(in_block).isNull()
         return (
             self._with_block(rows)
-            .selectExpr(
-                "*",
-                f"{neighbour} OVER ({in_block}) AS _near",
-                f"lead(1) OVER ({in_block}) IS NULL AS _last",
-            )
-            .selectExpr("* EXCEPT (_last)", "IF(_near IS NULL OR _last, NULL, _block) AS _lane")
-            .selectExpr(
-                "* EXCEPT (_near, _lane)",
-                f"coalesce(_near, {neighbour} OVER ({in_lane})) AS {name}",
-            )
+            .withColumns({"_near": neighbour.over(in_block), "_last": is_last})
+            .withColumn("_lane", _lane(F.isnull("_near") | F.col("_last")))
+            .withColumn(name, F.coalesce("_near", neighbour.over(in_lane)))
+            .drop("_near", "_last", "_lane")
         )
 
     def _merge_runs(
         self, rows: DataFrame, lane: str, continues: str, merge: Mapping[str, Mergeable]
     ) -> DataFrame:
         window = self._window(lane)
-        starts = f"count_if(({continues}) IS NOT TRUE)"
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
-            rows.selectExpr("*", f"lag(struct(*)) OVER ({window}) AS previous")
-            .selectExpr("*", f"{starts} OVER ({window} ROWS UNBOUNDED PRECEDING) AS _run")
+            rows.withColumn("previous", F.lag(F.struct(*rows.columns)).over(window))
+            .withColumn("_run", F.expr(f"count_if(({continues}) IS NOT TRUE)").over(so_far))
             .groupBy(*self.keys, lane, "_run")
             .agg(*(F.expr(f"{function}({name}) AS {name}") for name, function in merge.items()))
             .drop("_run")
         )
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
-        cut = {"time": self.time, "seconds": self.block_seconds}
+        cut = {"order": self.order, "by": self.block or self.block_seconds}
         if "_block" in rows.columns and rows.schema["_block"].metadata == cut:
             return rows
-        block = time_block(self.time, self.block_seconds).alias("_block", metadata=cut)
-        return rows.drop("_block").select("*", block)
+        block = F.expr(self.block) if self.block else time_block(self.order, self.block_seconds)
+        return rows.drop("_block").select("*", block.alias("_block", metadata=cut))
+
+    def _window(self, lane: str, backwards: bool = False) -> WindowSpec:
+        direction = F.desc if backwards else F.asc
+        order = [direction(column) for column in (self.order, *self.ties)]
+        return Window.partitionBy(*self.keys, lane).orderBy(*order)
+
 
-    def _window(self, lane: str, backwards: bool = False) -> str:
-        direction = " DESC" if backwards else ""
-        order = ", ".join(column + direction for column in (self.time, *self.ties))
-        return f"PARTITION BY {', '.join((*self.keys, lane))} ORDER BY {order}"
+def _lane(at_edge: Column) -> Column:
+    """The row's own block, or null, which is the shared lane."""
+    return F.when(~at_edge, F.col("_block"))

@@ -97,7 +97,7 @@ def wait_summary(deltas: DataFrame, by: Sequence[str] = INSTANCE) -> DataFrame:
 
 
 def last_samples(waits: DataFrame, seed: DataFrame | None = None) -> DataFrame:
-    """The latest appearance of each wait type in ``seed`` and ``waits``, and how many there were."""
+    """Each wait type's latest appearance in ``seed`` and ``waits``, and how many it has had."""
     latest = f"max(struct(event_time, list_position, {', '.join(_LEVELS)})) AS latest"
     return (
         _samples(waits, seed, INSTANCE)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetvitals.analytics.summaries import retention_audit
 from fleetvitals.functions.time import Instant, instant
 from fleetvitals.operators import collection
-from fleetvitals.operators.screening import InputPolicy
+from fleetvitals.operators.screening import InputPolicy, OnMalformed
 from fleetvitals.plans.defaults import COLLECTION_TIMES, NOW, WINDOW_END, WINDOW_START
 from fleetvitals.sources.tables import read_events, read_history
 from fleetvitals.storage.history import DEFAULT_RETENTION_DAYS, HistoryTable, retention_cutoff
@@ -29,6 +29,7 @@ def collect_incremental(
     output_dir: str | None = None,
     now: Instant = NOW,
     retention_days: int | None = DEFAULT_RETENTION_DAYS,
+    on_malformed: OnMalformed = "skip",
 ) -> DataFrame:
     """Resume each server after its last stored snapshot, purge expired rows, return the history."""
     folder = output_folder(spark, output_dir, "collect_incremental")
@@ -38,7 +39,7 @@ def collect_incremental(
         history,
         retention_days=retention_days,
         now=now,
-        policy=InputPolicy.quarantining_in(folder),
+        policy=InputPolicy.quarantining_in(folder, on_malformed),
     )
     return history.read()
 
@@ -74,6 +75,7 @@ def backfill_history(
     output_dir: str | None = None,
     date_from: Instant | None = WINDOW_START,
     date_to: Instant | None = WINDOW_END,
+    on_malformed: OnMalformed = "skip",
 ) -> DataFrame:
     """Fill the holes that history has in a time window, and return the rows added."""
     folder = output_folder(spark, output_dir, "backfill_history")
@@ -82,7 +84,7 @@ def backfill_history(
         _existing_history(spark, data_dir, folder),
         date_from,
         date_to,
-        policy=InputPolicy.quarantining_in(folder),
+        policy=InputPolicy.quarantining_in(folder, on_malformed),
     )
 
 
@@ -101,14 +103,16 @@ def apply_retention(
     retention_days: int | None = DEFAULT_RETENTION_DAYS,
 ) -> DataFrame:
     """Delete expired snapshots, and count each server's rows by day before and after."""
-    history = _existing_history(spark, data_dir, output_folder(spark, output_dir, "apply_retention"))
+    folder = output_folder(spark, output_dir, "apply_retention")
+    history = _existing_history(spark, data_dir, folder)
     history.purge(retention_cutoff(retention_days, now))
     return retention_audit(read_history(spark, data_dir), history.read())
 
 
 def resume_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each server's next collection starts, and how many snapshots wait or were missed."""
-    return collection.collection_backlog(read_events(spark, data_dir), read_history(spark, data_dir))
+    log, history = read_events(spark, data_dir), read_history(spark, data_dir)
+    return collection.collection_backlog(log, history)
 
 
 def upsert_latest_status(

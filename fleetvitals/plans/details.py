@@ -1,6 +1,7 @@
 """The tables behind the report, each on its own. They include the incomplete snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetvitals.operators import components, details, figures, fragments, memory, scheduler, waits
 from fleetvitals.operators.components import (
@@ -135,15 +136,15 @@ def scheduler_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_scheduler_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheduler event under the snapshot whose interval holds it."""
-    events = materialize(scheduler_events(spark, data_dir))
-    ends = scheduler.interval_ends(_snapshots(spark, data_dir, QUERY_PROCESSING.reading()))
-    assigned = scheduler.assign_scheduler_events(events, ends)
+    assigned = _assign(spark, data_dir, scheduler_events(spark, data_dir))
     return assigned.select(*SNAPSHOT_KEY, "scheduler_time", "event_ts", "event_data")
 
 
 def scheduler_events_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduler events of each snapshot's interval as one XML document."""
-    return scheduler.scheduler_events_xml(assign_scheduler_events(spark, data_dir))
+    events = scheduler_events(spark, data_dir)
+    counted = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    return scheduler.scheduler_events_xml(_assign(spark, data_dir, counted))
 
 
 def drilldown_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +193,11 @@ def _waits(spark: SparkSession, data_dir: str) -> DataFrame:
     return waits.wait_details(_snapshots(spark, data_dir, WAITS))
 
 
+def _assign(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame:
+    ends = scheduler.interval_ends(_snapshots(spark, data_dir, QUERY_PROCESSING.reading()))
+    return scheduler.assign_scheduler_events(materialize(events), ends)
+
+
 def _fragment(spark: SparkSession, data_dir: str, fragment: fragments.Fragment) -> DataFrame:
     snapshots = _snapshots(spark, data_dir, fragment.component.reading())
     return fragments.fragment_table(snapshots, fragment)

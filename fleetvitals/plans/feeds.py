@@ -8,8 +8,7 @@ from fleetvitals.functions import time
 from fleetvitals.operators import feeds
 from fleetvitals.sources.tables import read_table
 
-# Events of the health session that have no feed of their own.
-RING_BUFFER_EVENTS = ("connectivity_ring_buffer_recorded", "security_error_ring_buffer_recorded")
+RING_BUFFER_EVENTS = (feeds.CONNECTIVITY.object_name, feeds.SECURITY_ERRORS.object_name)
 
 _ROW = ("sql_instance", "session_name", "object_name", "event_ts")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetvitals.analytics import (
     blocking,
     brokers,
+    connections,
     errors,
     incidents,
     load,
@@ -14,12 +15,15 @@ from fleetvitals.analytics import (
 )
 from fleetvitals.operators.components import (
     BLOCKED_REPORTS,
+    BLOCKED_STATEMENTS,
     COUNTERS,
     CPU_REQUESTS,
+    ENTRY_POINTS,
     IO_SUBSYSTEM,
     WAITS,
     snapshots,
 )
+from fleetvitals.operators.report import health_report
 from fleetvitals.sources.tables import read_events, read_history
 
 
@@ -28,11 +32,22 @@ def incomplete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.incomplete_snapshots(snapshots(read_events(spark, data_dir), *COUNTERS))
 
 
+def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures in which each server's stored history disagrees with its log."""
+    report = health_report(read_events(spark, data_dir), include_xml=False, ordered=False)
+    return quality.history_reconciliation(report, read_history(spark, data_dir))
+
+
 def top_wait_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five wait types that added the most waiting on each server."""
     return waits.top_wait_types(snapshots(read_events(spark, data_dir), WAITS))
 
 
+def wait_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's daily waiting time, divided among locks, I/O, CPU, memory and so on."""
+    return waits.wait_category_profile(snapshots(read_events(spark, data_dir), WAITS))
+
+
 def slow_io_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database files behind each server's long-pending I/O."""
     return waits.slow_io_files(snapshots(read_events(spark, data_dir), IO_SUBSYSTEM))
@@ -43,6 +58,11 @@ def long_running_cpu_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.long_running_cpu_requests(snapshots(read_events(spark, data_dir), CPU_REQUESTS))
 
 
+def queued_task_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of work that had to wait for a worker on each server."""
+    return load.queued_task_kinds(snapshots(read_events(spark, data_dir), ENTRY_POINTS))
+
+
 def scheduler_cpu_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU spikes between snapshots that the snapshots' own figures hide."""
     return load.scheduler_cpu_peaks(read_events(spark, data_dir))
@@ -53,6 +73,12 @@ def blocking_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocking.blocking_chain_roots(snapshots(read_events(spark, data_dir), BLOCKED_REPORTS))
 
 
+def blocked_statement_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements, without their literals, that are blocked most often across the fleet."""
+    logged = snapshots(read_events(spark, data_dir), BLOCKED_STATEMENTS)
+    return blocking.blocked_statement_shapes(logged)
+
+
 def long_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of long waits by server and wait type."""
     return waits.long_wait_summary(read_events(spark, data_dir))
@@ -83,6 +109,16 @@ def error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.error_bursts(read_events(spark, data_dir))
 
 
+def error_outbreaks(spark: SparkSession, data_dir: str, min_servers: int = 2) -> DataFrame:
+    """The hours in which several servers reported the same error."""
+    return errors.error_outbreaks(read_events(spark, data_dir), min_servers)
+
+
+def connection_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client hosts whose connections failed each day, and on how many servers."""
+    return connections.connection_failures(read_events(spark, data_dir))
+
+
 def errors_with_server_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each error with the state that its server last reported."""
     return errors.errors_with_server_state(read_events(spark, data_dir))
@@ -103,6 +139,11 @@ def replica_state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicas.replica_state_periods(read_events(spark, data_dir))
 
 
+def replica_sync_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day in which a replicated database was synchronized."""
+    return replicas.replica_sync_shares(replica_state_periods(spark, data_dir))
+
+
 def replica_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of servers that shared replica groups tie together."""
     return replicas.replica_clusters(read_events(spark, data_dir))

@@ -1,11 +1,15 @@
-"""The health report, on the whole log, on current files and on request."""
+"""The health report, on the whole log, on current files and on request.
+
+Malformed events go to ``output_dir/quarantine``. Set ``on_malformed`` to ``"fail"`` to stop at one
+instead, and ``on_duplicate`` to ``"fail"`` to stop at a component logged twice in a minute.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.functions.time import Instant
 from fleetvitals.operators import report, requests
 from fleetvitals.operators.feeds import AVAILABILITY_SESSION, HEALTH_SESSION
-from fleetvitals.operators.screening import InputPolicy
+from fleetvitals.operators.screening import InputPolicy, OnDuplicate, OnMalformed
 from fleetvitals.sources.catalogue import Catalogue
 from fleetvitals.sources.tables import read_events, read_history, read_table
 from fleetvitals.storage.tables import replace_table
@@ -18,9 +22,12 @@ def health_report(
     output_dir: str | None = None,
     date_from: Instant | None = None,
     date_to: Instant | None = None,
+    on_malformed: OnMalformed = "skip",
+    on_duplicate: OnDuplicate = "latest",
 ) -> DataFrame:
     """All 58 columns, XML drill-downs included, for each server and snapshot, in order."""
-    policy = InputPolicy.quarantining_in(output_folder(spark, output_dir, "health_report"))
+    folder = output_folder(spark, output_dir, "health_report")
+    policy = InputPolicy.quarantining_in(folder, on_malformed, on_duplicate)
     return report.health_report(read_events(spark, data_dir), date_from, date_to, policy=policy)
 
 
@@ -30,9 +37,12 @@ def health_report_compact(
     output_dir: str | None = None,
     date_from: Instant | None = None,
     date_to: Instant | None = None,
+    on_malformed: OnMalformed = "skip",
+    on_duplicate: OnDuplicate = "latest",
 ) -> DataFrame:
     """The report's 52 figures without the XML, for charts and fleet-wide scans."""
-    policy = InputPolicy.quarantining_in(output_folder(spark, output_dir, "health_report_compact"))
+    folder = output_folder(spark, output_dir, "health_report_compact")
+    policy = InputPolicy.quarantining_in(folder, on_malformed, on_duplicate)
     return report.health_report(
         read_events(spark, data_dir), date_from, date_to, include_xml=False, policy=policy
     )
@@ -49,23 +59,30 @@ def order_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_file_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    on_malformed: OnMalformed = "skip",
 ) -> DataFrame:
     """The report on just the log file that each server is writing now."""
+    folder = output_folder(spark, output_dir, "current_file_report")
     catalogue = Catalogue.read(spark, data_dir)
-    policy = InputPolicy.quarantining_in(output_folder(spark, output_dir, "current_file_report"))
+    policy = InputPolicy.quarantining_in(folder, on_malformed)
     return requests.current_file_report(
         read_events(spark, data_dir), catalogue.sessions, catalogue.targets, policy
     )
 
 
 def retrospective_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    on_malformed: OnMalformed = "skip",
 ) -> DataFrame:
     """A report for each request. Those that name a missing file go to ``rejected_requests``."""
     folder = output_folder(spark, output_dir, "retrospective_report")
     resolved = _resolve(spark, data_dir, folder, HEALTH_SESSION)
-    policy = InputPolicy.quarantining_in(folder)
+    policy = InputPolicy.quarantining_in(folder, on_malformed)
     return requests.retrospective_report(read_events(spark, data_dir), resolved, policy)
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.functions.time import Instant
 from fleetvitals.plans.defaults import NOW
-from fleetvitals.sources.tables import read_events
+from fleetvitals.sources.tables import read_table
 from fleetvitals.storage.workspace import output_folder
 from fleetvitals.streaming.alerts import CpuAlertStream
 from fleetvitals.streaming.errors import ErrorRateStream, WaitsBeforeErrorsStream
 from fleetvitals.streaming.history import HistoryStream
+from fleetvitals.streaming.job import StreamJob
 from fleetvitals.streaming.replay import replay
 from fleetvitals.streaming.routing import FeedStream, describe_feeds
 from fleetvitals.streaming.snapshots import SnapshotStream, WaitDeltaStream
@@ -19,7 +20,7 @@ def stream_to_history(
 ) -> DataFrame:
     """The history that continuous collection builds from the rows that were on time."""
     job = HistoryStream(spark, output_folder(spark, output_dir, "stream_to_history"), now=now)
-    return replay(read_events(spark, data_dir), job)
+    return _replay(data_dir, job)
 
 
 def stream_snapshots(
@@ -27,7 +28,7 @@ def stream_snapshots(
 ) -> DataFrame:
     """The counters of each complete snapshot, emitted once."""
     job = SnapshotStream(spark, output_folder(spark, output_dir, "stream_snapshots"))
-    return replay(read_events(spark, data_dir), job)
+    return _replay(data_dir, job)
 
 
 def stream_wait_deltas(
@@ -35,7 +36,7 @@ def stream_wait_deltas(
 ) -> DataFrame:
     """Wait-time increases, continued from batch to batch."""
     job = WaitDeltaStream(spark, output_folder(spark, output_dir, "stream_wait_deltas"))
-    return replay(read_events(spark, data_dir), job)
+    return _replay(data_dir, job)
 
 
 def stream_event_feeds(
@@ -43,7 +44,7 @@ def stream_event_feeds(
 ) -> DataFrame:
     """Deliver each event to its feed once, and count what each feed then holds."""
     job = FeedStream(spark, output_folder(spark, output_dir, "stream_event_feeds"))
-    return describe_feeds(replay(read_events(spark, data_dir), job))
+    return describe_feeds(_replay(data_dir, job))
 
 
 def stream_error_rates(
@@ -51,7 +52,7 @@ def stream_error_rates(
 ) -> DataFrame:
     """Each server's errors in sliding ten-minute windows."""
     job = ErrorRateStream(spark, output_folder(spark, output_dir, "stream_error_rates"))
-    return replay(read_events(spark, data_dir), job)
+    return _replay(data_dir, job)
 
 
 def stream_cpu_alerts(
@@ -59,12 +60,16 @@ def stream_cpu_alerts(
 ) -> DataFrame:
     """High-CPU alerts, closed and still open."""
     job = CpuAlertStream(spark, output_folder(spark, output_dir, "stream_cpu_alerts"))
-    return replay(read_events(spark, data_dir), job)
+    return _replay(data_dir, job)
 
 
 def stream_waits_before_errors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each error with the long waits of its session just before."""
-    job = WaitsBeforeErrorsStream(spark, output_folder(spark, output_dir, "stream_waits_before_errors"))
-    return replay(read_events(spark, data_dir), job)
+    folder = output_folder(spark, output_dir, "stream_waits_before_errors")
+    return _replay(data_dir, WaitsBeforeErrorsStream(spark, folder))
+
+
+def _replay(data_dir: str, job: StreamJob) -> DataFrame:
+    return replay(read_table(job.spark, data_dir, "raw_events"), job)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.analytics import load, quality, summaries, waits
-from fleetvitals.sources.tables import read_history, spread_small_scan
+from fleetvitals.sources.tables import read_history, read_on_all_cores
 from fleetvitals.storage.tables import replace_table
 from fleetvitals.storage.workspace import output_folder
 
@@ -57,6 +57,11 @@ def counter_increases(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.counter_increases(read_history(spark, data_dir))
 
 
+def server_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each server restarted, told from its running counters falling together."""
+    return summaries.server_restarts(read_history(spark, data_dir))
+
+
 def fleet_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily percentile bands of the main figures over the fleet."""
     return summaries.fleet_metric_percentiles(read_history(spark, data_dir))
@@ -69,4 +74,4 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_wait_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four wait lists across the fleet, from the XML that history keeps."""
-    return waits.stored_wait_groups(spread_small_scan(read_history(spark, data_dir)))
+    return waits.stored_wait_groups(read_on_all_cores(spark, data_dir, "snapshot_history"))

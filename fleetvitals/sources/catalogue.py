@@ -18,7 +18,9 @@ from fleetvitals.functions import xml
 from fleetvitals.functions.text import file_name, let, quote
 from fleetvitals.functions.xml import Repeated, Value
 from fleetvitals.operators.feeds import AVAILABILITY_SESSION, HEALTH_SESSION
+from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.parsing import with_struct_fields
+from fleetvitals.operators.series import Series
 from fleetvitals.sources.tables import read_table
 
 LOG_EXTENSION = ".xel"
@@ -32,6 +34,12 @@ SESSIONS = tuple(SELECTOR_COLUMNS)
 
 _SESSION_KEY = ("sql_instance", "session_name")
 _TARGET = {"files": Repeated("File", {"name": Value("@name", "string")})}
+_IS_NAMED_AFTER_SESSION = "startswith(lower(file_name), lower(session_name))"
+
+# A file's name goes on with "_0_" and its creation time, whose first six digits last about a day.
+_BY_NAME = Series(
+    _SESSION_KEY, "sort_name", ties=("path",), block="left(sort_name, length(session_name) + 9)"
+)
 
 
 @dataclass(frozen=True)
@@ -50,13 +58,14 @@ class Catalogue:
 
 
 def resolve_current_file(sessions: DataFrame, targets: DataFrame) -> DataFrame:
-    """The path that each health and availability session is writing to; null if it is unreadable."""
+    """The path that each health and availability session is writing to; null if unreadable."""
     sessions = sessions.where(sessions["name"].isin(*SESSIONS))
     targets = targets.where("target_name = 'event_file'").selectExpr(
         "sql_instance", "event_session_address AS address", "target_data"
     )
     names = xml.parse("target_data", "EventFileTarget", _TARGET) + ".File._name"
-    path = let("path", f"get(array_compact({names}), 0)", "struct(IF(path = '', NULL, path) AS path)")
+    first_name = f"get(array_compact({names}), 0)"
+    path = let("path", first_name, "struct(IF(path = '', NULL, path) AS path)")
     rows = with_struct_fields(sessions.join(targets, ["sql_instance", "address"]), path)
     return rows.selectExpr("sql_instance", "name AS session_name", "path")
 
@@ -78,13 +87,10 @@ def list_rollover_files(log_files: DataFrame) -> DataFrame:
 
     Names are ranked as text, so ``_9`` is newer than ``_10``.
     """
-    return log_files.where(
-        "depth <= 2 AND startswith(lower(file_name), lower(session_name))"
-    ).selectExpr(
-        "*",
-        """row_number() OVER (PARTITION BY sql_instance, session_name
-                              ORDER BY lower(file_name) DESC, path DESC) AS file_rank""",
-    )
+    entries = log_files.where(f"depth <= 2 AND {_IS_NAMED_AFTER_SESSION}")
+    entries = entries.selectExpr("*", "lower(file_name) AS sort_name")
+    ranked = _BY_NAME.with_row_number(entries, "file_rank", backwards=True)
+    return ranked.select(*log_files.columns, "file_rank")
 
 
 def select_nth_file(log_files: DataFrame, n: int) -> DataFrame:
@@ -131,7 +137,7 @@ def resolve_request_files(
         )
     )
     key = [*_SESSION_KEY, "selector_kind", "selector_key"]
-    return selectors.join(_selectable_files(catalogue), key, "left").selectExpr(
+    return join_skewed(selectors, _selectable_files(catalogue), key, "left").selectExpr(
         "* EXCEPT (selector_key)",
         """CASE WHEN path IS NOT NULL THEN 'ok'
                 WHEN selector_kind = 'path' THEN 'missing'
@@ -149,8 +155,7 @@ def _selectable_files(catalogue: Catalogue) -> DataFrame:
     )
     listed = catalogue.log_files.where("is_file")
     in_folder = listed.where(
-        f"""depth = 1 AND startswith(lower(file_name), lower(session_name))
-                      AND endswith(lower(file_name), '{LOG_EXTENSION}')"""
+        f"depth = 1 AND {_IS_NAMED_AFTER_SESSION} AND endswith(lower(file_name), '{LOG_EXTENSION}')"
     )
     ways = (
         ("current", "''", current),

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetvitals.functions import markup
 from fleetvitals.functions.text import quote
 from fleetvitals.functions.time import parse_timestamp
 from fleetvitals.operators.feeds import with_event_ts
@@ -15,10 +16,12 @@ Paths = str | Sequence[str]
 
 _TEXT_RECORD = "object_name string, event_ts string, event_data string"
 _SOURCE_FILE = "_metadata.file_path AS source_file"
+_STRICT_JSON = "'allowSingleQuotes', 'false'"
+_EVENT_OR_ITS_START = r"<event (?>[^<]+|<(?!/event>))*+(?:</event>)?"
 
 
 def scan_event_log(spark: SparkSession, paths: Paths, file_format: str) -> DataFrame:
-    """Read the records of export files, given as paths, folders or globs. A missing one is an error.
+    """Read the records of export files at paths, folders or globs. A missing one is an error.
 
     Each row has ``source_file``, ``object_name``, ``event_data`` and ``event_ts``, which is taken
     from the XML if the record has none. Damaged records do not stop the load: they have a
@@ -102,14 +105,13 @@ def _text_records(rows: DataFrame) -> DataFrame:
 
 def _read_xml(spark: SparkSession, paths: list[str]) -> DataFrame:
     # The XML source would hand back parsed values, but the log keeps each event's exact text.
-    stretch = quote(r"(?s)<event .*?(?:</event>|\z)")
-    name = quote(r"""\A<event(?>\s+(?!name[\s=])[^"'>]+(?:"[^"]*"|'[^']*'))*+\s+name\s*=\s*(["'])(.*?)\1""")
+    events = f"regexp_extract_all(value, {quote(_EVENT_OR_ITS_START)}, 0)"
     return (
         spark.read.text(paths, wholetext=True)
-        .selectExpr(_SOURCE_FILE, f"explode(regexp_extract_all(value, {stretch}, 0)) AS event_data")
+        .selectExpr(_SOURCE_FILE, f"explode({events}) AS event_data")
         .selectExpr(
             "source_file",
-            f"regexp_extract(event_data, {name}, 2) AS object_name",
+            f"{markup.event_name('event_data')} AS object_name",
             "timestamp(NULL) AS event_ts",
             "event_data",
         )
@@ -121,6 +123,5 @@ def _read_parquet(spark: SparkSession, paths: list[str]) -> DataFrame:
     return reader.parquet(*paths).selectExpr(_SOURCE_FILE, "object_name", "event_ts", "event_data")
 
 
-_STRICT_JSON = "'allowSingleQuotes', 'false'"
 _TEXT_READERS = {"jsonl": _read_json_lines, "csv": _read_csv, "xml": _read_xml}
 _READERS = {**_TEXT_READERS, "parquet": _read_parquet}

@@ -1,6 +1,6 @@
 """The input tables, each stored as ``<name>.parquet`` in one data folder."""
 
-from urllib.parse import unquote
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     schema = schemas.ddl(schemas.TABLES[name])
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(_path(data_dir, name))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,20 +24,22 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the event log for a job that parses its XML."""
-    return spread_small_scan(read_table(spark, data_dir, "raw_events"))
+    return read_on_all_cores(spark, data_dir, "raw_events")
 
 
-def spread_small_scan(scan: DataFrame) -> DataFrame:
-    """Deal a table out to all cores if its files are too small to give each core a split.
+def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table, and deal it out if its files are too small to give each core a split.
 
     XML compresses so well that a few megabytes on disk are seconds of parsing. A larger table is
     returned as it is and is parsed where it is read, without a shuffle.
     """
-    spark = scan.sparkSession
+    rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    paths = scan.inputFiles()
-    if len(paths) >= cores:
-        return scan
-    if sum(files.size(spark, unquote(path)) for path in paths) >= cores * _SMALLEST_SPLIT_BYTES:
-        return scan
-    return scan.repartition(cores, "_metadata.row_index")
+    sizes = list(islice(files.sizes(spark, _path(data_dir, name)), cores))
+    if len(sizes) == cores or sum(sizes) >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, "_metadata.row_index")
+
+
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop store."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -9,10 +11,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    store, location = _open(spark, path)
-    return store.getFileStatus(location).getLen()
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the glob ``pattern``."""
+    store, location = _open(spark, pattern)
+    return bool(store.globStatus(location))
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -21,6 +23,14 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in store.globStatus(location) or ()]
 
 
+def sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The length in bytes of each file at or below ``path``, listed only as far as it is read."""
+    store, location = _open(spark, path)
+    listing = store.listFiles(location, True)
+    while listing.hasNext():
+        yield listing.next().getLen()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
     store, location = _open(spark, path)

@@ -1,5 +1,6 @@
 """The history table: report rows kept by day, unique for each server and minute."""
 
+from collections.abc import Mapping
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -10,13 +11,15 @@ from fleetvitals import schemas
 from fleetvitals.functions.text import quote
 from fleetvitals.functions.time import Instant, as_utc, instant
 from fleetvitals.storage import files
-from fleetvitals.storage.tables import DatedTable, replace_table, side_by_side
+from fleetvitals.storage.tables import DatedTable, claim_table, no_rows, replace_part, side_by_side
 from fleetvitals.storage.workspace import materialize
 
 # Where collection starts for a server that has no stored snapshot.
 FIRST_COLLECTION = datetime(2000, 1, 1, tzinfo=UTC)
 DEFAULT_RETENTION_DAYS = 30
 
+_PENDING = "_pending/rows"
+
 
 def retention_cutoff(days: int | None, now: Instant | None = None) -> datetime | None:
     """The time before which rows have expired; None, keeping everything, unless ``days`` > 0."""
@@ -44,7 +47,7 @@ class HistoryTable:
         self.spark = spark
         self.path = path
         self._table = DatedTable(spark, path, schemas.REPORT, schemas.SNAPSHOT_KEY, "event_time")
-        self._pending = f"{path}/_pending/rows"
+        self._pending = f"{path}/{_PENDING}"
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -61,6 +64,7 @@ class HistoryTable:
 
     def initialize(self, rows: DataFrame) -> "HistoryTable":
         """Fill the table with ``rows``, unless it has been written before."""
+        claim_table(self.spark, self.path)
         self._table.initialize(rows)
         return self
 
@@ -80,16 +84,17 @@ class HistoryTable:
         self._mark_published()
 
     def stage(self, report: DataFrame) -> DataFrame:
-        """Set report rows aside for :meth:`publish`; they then reach the table even after a crash."""
+        """Set report rows aside for :meth:`publish`; from then on a crash cannot lose them."""
         self.publish()
-        return replace_table(_all_columns(report), self._pending)
+        replace_part(_all_columns(report), self.path, _PENDING)
+        return self._staged()
 
     def publish(self) -> None:
         """Add the staged rows whose key is not stored. Does nothing if none are waiting."""
+        claim_table(self.spark, self.path)
         staged = files.exists(self.spark, f"{self._pending}/_SUCCESS")
         if staged and not files.exists(self.spark, f"{self._pending}/_PUBLISHED"):
-            rows = self.spark.read.schema(schemas.ddl(schemas.REPORT)).parquet(self._pending)
-            self._table.append(self._table.missing(rows))
+            self._table.append(self._table.missing(self._staged()))
             self._mark_published()
 
     def purge(self, cutoff: datetime | None) -> None:
@@ -101,20 +106,32 @@ class HistoryTable:
         if cutoff is None:
             return
         self.publish()
-        stored = self._table.read().where(F.col("event_date") <= cutoff.date())
+        stored = self._table.read_days([day for day in self._days() if day <= cutoff.date()])
         expired = F.col("event_time") < instant(cutoff)
         days = stored.where(expired).agg(F.collect_set("event_date")).first()[0]
         if not days:
             return
-        survivors = replace_table(stored.where(~expired).drop("event_date"), self._pending)
-
-        def rewrite(day: date) -> None:
-            rows = survivors if day == cutoff.date() else survivors.limit(0)
-            rows.write.mode("overwrite").parquet(f"{self.path}/event_date={day}")
-
-        side_by_side(self.spark, (partial(rewrite, day) for day in days))
+        left = dict.fromkeys(days, no_rows(self.spark, schemas.REPORT))
+        if cutoff.date() in left:
+            left[cutoff.date()] = self.stage(stored.where(~expired))
+        self._rewrite(left)
+
+    def _days(self) -> list[date]:
+        folders = files.names_in(self.spark, self.path, "event_date=????-??-??")
+        return [date.fromisoformat(name.removeprefix("event_date=")) for name in folders]
+
+    def _rewrite(self, days: Mapping[date, DataFrame]) -> None:
+        """Overwrite whole days. Any rows that they keep must have been staged."""
+        writes = (
+            partial(replace_part, rows, self.path, f"event_date={day}")
+            for day, rows in days.items()
+        )
+        side_by_side(self.spark, writes)
         self._mark_published()
 
+    def _staged(self) -> DataFrame:
+        return self.spark.read.schema(schemas.ddl(schemas.REPORT)).parquet(self._pending)
+
     def _mark_published(self) -> None:
         files.touch(self.spark, f"{self._pending}/_PUBLISHED")
 

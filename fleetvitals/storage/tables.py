@@ -1,4 +1,9 @@
-"""Ways of writing a Parquet table that are safe to run again."""
+"""Ways of writing a Parquet table that are safe to run again.
+
+:func:`replace_table` and :func:`replace_part` are the only places where stored rows are written
+over. Both refuse a folder unless a marker shows that this library created it, so a mistyped path
+cannot wipe out someone's files.
+"""
 
 import posixpath
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -18,30 +23,28 @@ from fleetvitals.storage import files
 Result = TypeVar("Result")
 
 _CONCURRENT_WRITES = 8
+_MARKER = "_fleetvitals"
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the whole content of the table at ``path``, and return it as read back.
-
-    A marker beside the table shows that it was made here. Any other folder is left alone, so a
-    mistyped path cannot wipe out someone's files.
-    """
+    """Make ``rows`` the whole content of the table at ``path``, and return it as read back."""
     spark = rows.sparkSession
     parent, name = posixpath.split(path.rstrip("/"))
-    marker = posixpath.join(parent, f"_table_{name}")
-    if files.exists(spark, path) and not files.exists(spark, marker):
-        raise FileExistsError(f"{path} exists and is not a table that this library wrote")
-    files.touch(spark, marker)
+    _claim(spark, path, marker=posixpath.join(parent, f"{_MARKER}_{name}"))
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
-def side_by_side(spark: SparkSession, writes: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent writes as concurrent Spark jobs, so that small ones do not idle the cluster."""
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-        return [write.result() for write in running]
+def replace_part(rows: DataFrame, table: str, part: str) -> None:
+    """Make ``rows`` the whole content of the subfolder ``part`` of the table at ``table``."""
+    claim_table(rows.sparkSession, table)
+    rows.write.mode("overwrite").parquet(f"{table}/{part}")
+
+
+def claim_table(spark: SparkSession, table: str) -> None:
+    """Mark a new or empty folder as a table whose parts may be replaced. Refuses other folders."""
+    _claim(spark, table, marker=f"{table}/{_MARKER}")
 
 
 def set_aside(rows: DataFrame, path: str) -> None:
@@ -52,9 +55,22 @@ def set_aside(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def side_by_side(spark: SparkSession, writes: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent writes as concurrent Spark jobs, so that small ones leave no cores idle."""
+    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        return [write.result() for write in running]
+
+
 @dataclass(frozen=True)
 class BatchTable:
-    """A stream's output, with a folder for each batch, so that repeating a batch doubles nothing."""
+    """A stream's output. Each batch has its own folder, so repeating a batch doubles nothing."""
 
     spark: SparkSession
     path: str
@@ -67,8 +83,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the output of one batch."""
-        rows = rows.selectExpr(*self.columns)
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        replace_part(rows.selectExpr(*self.columns), self.path, f"batch={batch_id}")
 
 
 @dataclass(frozen=True)
@@ -90,16 +105,24 @@ class DatedTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless a write to it has finished before."""
-        if not files.exists(self.spark, self.path):
-            self.append(rows)
-        elif not files.exists(self.spark, f"{self.path}/_SUCCESS"):
-            self.append(rows.select(*self.columns).exceptAll(self.read().select(*self.columns)))
+        if files.exists(self.spark, f"{self.path}/_SUCCESS"):
+            return
+        if files.matches_any(self.spark, self._folders_of("*")):
+            rows = rows.select(*self.columns).exceptAll(self.read().select(*self.columns))
+        self.append(rows)
 
     def read(self) -> DataFrame:
         """All rows, with ``event_date``. The table is created, empty, if it is absent."""
         files.make_folder(self.spark, self.path)
-        schema = schemas.ddl({**self.columns, "event_date": "date"})
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.spark.read.schema(schemas.ddl(self._stored_columns)).parquet(self.path)
+
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """The rows of some days. The files of other days are not even listed."""
+        folders = self._folders_of("{" + ",".join(map(str, days)) + "}")
+        if not days or not files.matches_any(self.spark, folders):
+            return no_rows(self.spark, self._stored_columns)
+        reader = self.spark.read.schema(schemas.ddl(self._stored_columns))
+        return reader.option("basePath", self.path).parquet(folders)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as they are, in files of even size that are sorted by server and time."""
@@ -117,24 +140,36 @@ class DatedTable:
         """Those of ``rows`` whose key is not stored. ``rows`` is read twice."""
         stored = self._days_of(rows)
         keys = (self.complete(stored) if self.complete else stored).select(*self.key)
-        return rows.join(keys.hint("merge"), list(self.key), "left_anti")
+        # Copies of a key on this side of an anti-join could not be split over tasks.
+        return rows.join(keys.distinct().hint("merge"), list(self.key), "left_anti")
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``. ``rows`` is read twice."""
         keys = rows.select(*self.key).hint("merge")
         return self._days_of(rows).join(keys, list(self.key), "left_semi").selectExpr(*self.columns)
 
+    @property
+    def _stored_columns(self) -> Mapping[str, str]:
+        return {**self.columns, "event_date": "date"}
+
+    def _folders_of(self, days: str) -> str:
+        above = "".join(f"{name}=*/" for name in self.above_date)
+        return f"{self.path}/{above}event_date={days}"
+
     def _days_of(self, rows: DataFrame) -> DataFrame:
         """The partitions that ``rows`` fall in. There is one value to collect for each day."""
-        days = rows.agg(F.collect_set(utc_date(self.time))).first()[0]
-        return self.read().where(_on_days(days))
+        return self.read_days(rows.agg(F.collect_set(utc_date(self.time))).first()[0])
 
     def _with_date(self, rows: DataFrame) -> DataFrame:
         if not self.complete:
             return rows.selectExpr(*self.columns).withColumn("event_date", utc_date(self.time))
-        rows = self.complete(rows.selectExpr("*", f"struct({', '.join(self.columns)}) AS _given"))
+        rows = self.complete(rows.withColumn("_given", F.struct(*self.columns)))
         return rows.select("_given.*", utc_date(self.time).alias("event_date"))
 
 
-def _on_days(days: Sequence[date]) -> str:
-    return f"event_date IN ({', '.join(f'DATE {str(day)!r}' for day in days)})" if days else "false"
+def _claim(spark: SparkSession, folder: str, marker: str) -> None:
+    if files.exists(spark, marker):
+        return
+    if files.exists(spark, folder) and next(files.sizes(spark, folder), None) is not None:
+        raise FileExistsError(f"{folder} exists and is not a table that this library wrote")
+    files.touch(spark, marker)

@@ -1,4 +1,4 @@
-"""A small table that is replaced as a whole, without a moment in which it is lost."""
+"""A table that is replaced as a whole, without a moment in which it is lost."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals import schemas
 from fleetvitals.storage import files
+from fleetvitals.storage.tables import no_rows, replace_part
 
 _SLOTS = ("a", "b")
 _MARKER = "_VERSION_"
@@ -25,30 +26,29 @@ class VersionedTable:
 
     def version(self) -> int | None:
         """The latest complete version, or None if there is none."""
-        return max(self._folders(), default=None)
+        return max(self._slots(), default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest below ``before``; no rows if there is none."""
-        if folder := self._latest_folder(before):
-            return self.spark.read.schema(schemas.ddl(self.columns)).parquet(folder)
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+        if slot := self._latest_slot(before):
+            return self.spark.read.schema(schemas.ddl(self.columns)).parquet(f"{self.path}/{slot}")
+        return no_rows(self.spark, self.columns)
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as ``version``."""
-        in_use = self._latest_folder(before=version)
-        folder = next(f"{self.path}/{slot}" for slot in _SLOTS if f"{self.path}/{slot}" != in_use)
-        rows.selectExpr(*self.columns).write.mode("overwrite").parquet(folder)
-        files.touch(self.spark, f"{folder}/{_MARKER}{version}")
+        in_use = self._latest_slot(before=version)
+        slot = next(slot for slot in _SLOTS if slot != in_use)
+        replace_part(rows.selectExpr(*self.columns), self.path, slot)
+        files.touch(self.spark, f"{self.path}/{slot}/{_MARKER}{version}")
 
-    def _latest_folder(self, before: int | None) -> str | None:
-        folders = self._folders()
-        earlier = [version for version in folders if before is None or version < before]
-        return folders[max(earlier)] if earlier else None
+    def _latest_slot(self, before: int | None) -> str | None:
+        slots = self._slots()
+        earlier = [version for version in slots if before is None or version < before]
+        return slots[max(earlier)] if earlier else None
 
-    def _folders(self) -> dict[int, str]:
+    def _slots(self) -> dict[int, str]:
         return {
-            int(marker.removeprefix(_MARKER)): f"{self.path}/{slot}"
+            int(marker.removeprefix(_MARKER)): slot
             for slot in _SLOTS
             for marker in files.names_in(self.spark, f"{self.path}/{slot}", f"{_MARKER}*")
         }

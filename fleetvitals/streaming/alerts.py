@@ -1,10 +1,7 @@
 """High-CPU alerts that open at one level and close at a lower one, so that they do not flap."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fleetvitals.functions.time import HOUR
 from fleetvitals.operators.feeds import SCHEDULER_MONITOR
@@ -13,7 +10,7 @@ from fleetvitals.operators.series import Series
 from fleetvitals.schemas import INSTANCE
 from fleetvitals.storage.tables import BatchTable
 from fleetvitals.storage.versioned import VersionedTable
-from fleetvitals.streaming.job import StreamJob
+from fleetvitals.streaming.job import TableJob
 from fleetvitals.streaming.source import expiring_by, on_time_events
 
 OPENS_AT = 80
@@ -34,13 +31,14 @@ def advance_alerts(open_alerts: DataFrame, readings: DataFrame) -> DataFrame:
     A server is alerting if its last reading outside the two levels was a high one. An open alert
     enters the series as one high reading that stands for all it has had so far.
     """
+    is_high = f"CASE WHEN cpu >= {OPENS_AT} THEN true WHEN cpu < {CLOSES_BELOW} THEN false END"
     steps = open_alerts.selectExpr("* EXCEPT (closed_at)", "true AS is_high").unionByName(
         readings.selectExpr(
             "sql_instance",
             "event_ts AS opened_at",
             "1L AS readings",
             "cpu AS peak_cpu",
-            f"CASE WHEN cpu >= {OPENS_AT} THEN true WHEN cpu < {CLOSES_BELOW} THEN false END AS is_high",
+            f"{is_high} AS is_high",
         )
     )
     series = Series(INSTANCE, "opened_at", block_seconds=HOUR)
@@ -60,21 +58,25 @@ def advance_alerts(open_alerts: DataFrame, readings: DataFrame) -> DataFrame:
     return runs.where("readings > 0")
 
 
-class CpuAlertStream(StreamJob):
+class CpuAlertStream(TableJob):
     """A table of each server's alerts, from the scheduler's readings in order of time."""
 
     feeds = (SCHEDULER_MONITOR,)
 
-    def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        events = with_fields(
-            on_time_events(stream, self.feeds, self.lateness), "process_utilization"
-        ).where("process_utilization IS NOT NULL")
-        readings = (
-            expiring_by(events, "event_ts")
+    def transform(self, stream: DataFrame) -> DataFrame:
+        events = expiring_by(on_time_events(stream, self.feeds, self.lateness), "event_ts")
+        return (
+            with_fields(events, "process_utilization")
+            .where("process_utilization IS NOT NULL")
             .groupBy("sql_instance", "event_ts")
             .agg(F.max("process_utilization").alias("cpu"))
         )
-        yield self._to_batches(readings, "alerts", self._advance)
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        latest = self._latest()
+        open_alerts = latest.read(before=batch_id).where("closed_at IS NULL")
+        latest.write(advance_alerts(open_alerts, rows), batch_id)
+        self._closed().write(latest.read().where("closed_at IS NOT NULL"), batch_id)
 
     def read(self) -> DataFrame:
         closed = self._closed().read()
@@ -87,9 +89,3 @@ class CpuAlertStream(StreamJob):
     def _latest(self) -> VersionedTable:
         """The alerts that the last batch left open or closed."""
         return VersionedTable(self.spark, f"{self.folder}/latest", ALERT)
-
-    def _advance(self, readings: DataFrame, batch_id: int) -> None:
-        latest = self._latest()
-        open_alerts = latest.read(before=batch_id).where("closed_at IS NULL")
-        latest.write(advance_alerts(open_alerts, readings), batch_id)
-        self._closed().write(latest.read().where("closed_at IS NOT NULL"), batch_id)

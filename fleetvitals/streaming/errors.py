@@ -81,6 +81,8 @@ class WaitsBeforeErrorsStream(AppendingJob):
         )
         follows = F.expr(
             f"""sql_instance = wait_instance AND session_id = wait_session AND slot = wait_slot
-                AND error_ts >= wait_ts AND error_ts <= wait_ts + INTERVAL {MATCH_SECONDS} SECONDS"""
+                AND error_ts >= wait_ts
+                AND error_ts <= wait_ts + INTERVAL {MATCH_SECONDS} SECONDS"""
         )
-        return errors.join(waits, follows).drop("slot", "wait_instance", "wait_session", "wait_slot")
+        pairs = errors.join(waits, follows)
+        return pairs.drop("slot", "wait_instance", "wait_session", "wait_slot")

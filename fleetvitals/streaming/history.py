@@ -1,51 +1,30 @@
 """Continuous collection: the live feed becomes full report rows in a history table."""
 
-from collections.abc import Iterator
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fleetvitals.functions.time import Instant, instant
 from fleetvitals.operators import report, scheduler, waits
-from fleetvitals.operators.components import align_components, parse_events
-from fleetvitals.operators.feeds import (
-    REPORT_FEEDS,
-    SCHEDULER_MONITOR,
-    in_feeds,
-    with_event_ts,
-)
-from fleetvitals.operators.figures import summarize_components
-from fleetvitals.operators.fragments import attach_xml_details
-from fleetvitals.operators.screening import QUARANTINE_COLUMNS
-from fleetvitals.schemas import SNAPSHOT_KEY
+from fleetvitals.operators.condensed import CondensedLog, condense
+from fleetvitals.operators.feeds import REPORT_FEEDS
+from fleetvitals.operators.screening import QUARANTINE
 from fleetvitals.storage.history import DEFAULT_RETENTION_DAYS, HistoryTable, retention_cutoff
+from fleetvitals.storage.tables import BatchTable, side_by_side
 from fleetvitals.storage.versioned import VersionedTable
-from fleetvitals.streaming.job import StreamJob
-from fleetvitals.streaming.source import (
-    DEFAULT_LATENESS,
-    IS_HEARTBEAT,
-    expiring_by,
-    is_late,
-    with_export_clock,
-)
+from fleetvitals.streaming.job import TableJob
+from fleetvitals.streaming.source import DEFAULT_LATENESS, expiring_by, is_late, with_export_clock
 
-_SCHEDULER_EVENT = {
-    "sql_instance": "string",
-    "event_time": "timestamp",
-    "event_ts": "timestamp",
-    "event_data": "string",
-}
 
+class HistoryStream(TableJob):
+    """Keeps ``folder/history`` equal to the report on all on-time rows, less what has expired.
 
-class HistoryStream(StreamJob):
-    """Keeps ``folder/history`` equal to the report on all rows that were on time, less the expired.
-
-    One query parses each row once and files it as accepted or rejected. A second gathers the
-    accepted rows by minute and, as minutes close, runs the report's own operators on them. Two
-    tables carry what later minutes need: each wait type's last sample, and the scheduler events
-    whose interval has not ended yet.
+    The stream parses each row once and holds it until its minute closes. Each batch of closed
+    minutes then goes through the same operators as the batch report. Two tables carry what later
+    minutes need: each wait type's last sample, and the scheduler events whose interval has not
+    ended yet. Late and malformed rows are kept in ``folder/quarantine``.
     """
 
     feeds = REPORT_FEEDS
@@ -62,55 +41,44 @@ class HistoryStream(StreamJob):
         self.retention_days = retention_days
         self.now = now
         self.history = HistoryTable(spark, f"{folder}/history")
+        self._quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINE)
         self._last_waits = VersionedTable(spark, f"{folder}/last_waits", waits.LAST_SAMPLE)
-        self._unassigned = VersionedTable(spark, f"{folder}/unassigned", _SCHEDULER_EVENT)
-
-    def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        screened = self._screen(stream)
-        yield self._to_files(screened, "events").partitionBy("verdict")
-        stored = self.spark.readStream.schema(screened.schema).parquet(f"{self.folder}/events")
-        minutes = self._close_minutes(stored.where("verdict = 'accepted'"))
-        yield self._to_batches(minutes, "history", self._collect)
+        self._unassigned = VersionedTable(spark, f"{folder}/unassigned", scheduler.COUNTED_EVENT)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        events = report.report_events(with_export_clock(stream, self.feeds, self.lateness))
+        reason = F.when(is_late(self.lateness), "late").otherwise(F.col("reason"))
+        # A rejected row's own minute is unknown or already closed, so it goes by its export.
+        minute = F.when(F.isnull("reason"), F.col("event_time")).otherwise(F.col("exported_at"))
+        parsed = report.parse_for_report(events).withColumn("reason", reason)
+        return condense(expiring_by(parsed.withColumn("event_time", minute), "event_time"))
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        log = CondensedLog(rows)
+        last_waits = self._last_waits.read(before=batch_id)
+        unassigned = self._unassigned.read(before=batch_id)
+        new = report.assemble_report(log, earlier_waits=last_waits, earlier_readings=unassigned)
+        last_waits = waits.last_samples(waits.wait_details(log.snapshots()), last_waits)
+        unassigned = scheduler.unassigned_events(
+            log.scheduler_events().unionByName(unassigned), scheduler.interval_ends(log.snapshots())
+        )
+        writes = (
+            partial(self._collect, new),
+            partial(self._last_waits.write, last_waits, batch_id),
+            partial(self._unassigned.write, unassigned, batch_id),
+            partial(self._quarantine.write, log.rejected(), batch_id),
+        )
+        side_by_side(self.spark, writes)
 
     def read(self) -> DataFrame:
         return self.history.read()
 
     def rejected(self) -> DataFrame:
         """The late and malformed rows, each with its ``reason``."""
-        events = self.spark.read.parquet(f"{self.folder}/events")
-        return events.where("verdict = 'rejected'").select(*QUARANTINE_COLUMNS, "exported_at")
-
-    def _screen(self, stream: DataFrame) -> DataFrame:
-        rows = with_event_ts(stream.where(f"{in_feeds(self.feeds)} OR {IS_HEARTBEAT}"))
-        return (
-            summarize_components(parse_events(rows))
-            .withColumn("reason", F.expr(f"IF({is_late(self.lateness)}, 'late', reason)"))
-            .selectExpr(
-                "*", f"IF(reason IS NULL OR {IS_HEARTBEAT}, 'accepted', 'rejected') AS verdict"
-            )
-        )
-
-    def _close_minutes(self, accepted: DataFrame) -> DataFrame:
-        is_reading = SCHEDULER_MONITOR.condition
-        events = with_export_clock(accepted, self.lateness)
-        events = events.where(f"component IS NOT NULL OR {is_reading}")
-        readings = f"collect_list(IF({is_reading}, struct(event_ts, event_data), NULL)) AS readings"
-        return align_components(expiring_by(events, "event_time"), also=[readings])
+        return self._quarantine.read()
 
-    def _collect(self, minutes: DataFrame, batch_id: int) -> None:
-        seed = self._last_waits.read(before=batch_id)
-        samples = waits.wait_details(minutes)
-        readings = minutes.selectExpr(*SNAPSHOT_KEY, "inline(readings)").unionByName(
-            self._unassigned.read(before=batch_id)
-        )
-        ends = scheduler.interval_ends(minutes)
-
-        rows = report.enrich_snapshots(minutes, waits.wait_deltas(samples, seed, numbered=False))
-        rows = attach_xml_details(report.attach_scheduler_events(rows, readings, ends))
+    def _collect(self, rows: DataFrame) -> None:
         cutoff = retention_cutoff(self.retention_days, self.now)
         self.history.stage(rows.where(rows.event_time >= instant(cutoff)) if cutoff else rows)
         self.history.publish()
         self.history.purge(cutoff)
-
-        self._last_waits.write(waits.last_samples(samples, seed), batch_id)
-        self._unassigned.write(scheduler.unassigned_events(readings, ends), batch_id)

@@ -1,13 +1,14 @@
 """What all streaming jobs share: a folder for results and checkpoints, and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetvitals.operators.feeds import Feed
+from fleetvitals.storage.tables import replace_part
 from fleetvitals.streaming.source import DEFAULT_LATENESS, read_event_stream
 
 
@@ -22,62 +23,60 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.lateness = lateness
+        self.checkpoint = f"{folder}/_checkpoint"
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        """The job's queries, each after those whose output it reads."""
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job, from log rows to rows that are final when emitted."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The results so far."""
 
-    def start(self, inbox: str, every: str = "1 minute") -> list[StreamingQuery]:
-        """Follow ``inbox`` until the returned queries are stopped."""
-        writers = self.writers(read_event_stream(self.spark, inbox))
-        return [writer.trigger(processingTime=every).start() for writer in writers]
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's query, ready to start, on log rows from any streaming source."""
+        writer = self.transform(stream).writeStream
+        return self._with_sink(writer.option("checkpointLocation", self.checkpoint))
 
-    def catch_up(self, inbox: str) -> list[StreamingQuery]:
-        """Process what is in ``inbox`` now, then stop. Returns the finished queries."""
-        queries = []
-        for writer in self.writers(read_event_stream(self.spark, inbox)):
-            queries.append(writer.trigger(availableNow=True).start())
-            queries[-1].awaitTermination()
-        return queries
+    def start(self, inbox: str, every: str = "1 minute") -> StreamingQuery:
+        """Follow the folder ``inbox`` until the returned query is stopped."""
+        writer = self.writer(read_event_stream(self.spark, inbox))
+        return writer.trigger(processingTime=every).start()
 
-    def _to_files(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        """Append ``rows``, exactly once, to the Parquet table ``name`` in the job's folder."""
-        return self._writer(rows, name).format("parquet").option("path", f"{self.folder}/{name}")
+    def catch_up(self, inbox: str) -> StreamingQuery:
+        """Process what is in the folder ``inbox`` now, then stop. Returns the finished query."""
+        query = self.writer(read_event_stream(self.spark, inbox)).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
 
-    def _to_batches(
-        self, rows: DataFrame, name: str, process: Callable[[DataFrame, int], None]
-    ) -> DataStreamWriter:
-        """Call ``process`` with each batch that has rows, stored so that it can be read often.
+    @abstractmethod
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """``writer``, told where its rows go."""
 
-        After a failure the last batch comes again, so ``process`` must be safe to repeat.
-        """
-        path = f"{self.folder}/_batches/{name}"
 
-        def store_and_process(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(path)
-            stored = self.spark.read.schema(batch.schema.toDDL()).parquet(path)
-            if not stored.isEmpty():
-                process(stored, batch_id)
+class AppendingJob(StreamJob):
+    """A job whose stream is its result, appended exactly once to ``folder/results``."""
 
-        return self._writer(rows, name).foreachBatch(store_and_process)
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/results")
 
-    def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        return rows.writeStream.option("checkpointLocation", f"{self.folder}/_checkpoints/{name}")
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", f"{self.folder}/results")
 
 
-class AppendingJob(StreamJob):
-    """A job that is one streaming transformation whose rows are final when they are emitted."""
+class TableJob(StreamJob):
+    """A job that merges each batch of its stream into tables, with batch operators."""
 
     @abstractmethod
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The stream of results, which can also be given to any other sink."""
-
-    def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        yield self._to_files(self.transform(stream), "results")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/results")
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch that has rows. After a failure it comes again, and must double nothing."""
+
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self._process)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        # Every read of the batch itself would run the stream's stateful steps again.
+        replace_part(batch, f"{self.folder}/_working", "batch")
+        rows = self.spark.read.schema(batch.schema.toDDL()).parquet(f"{self.folder}/_working/batch")
+        if not rows.isEmpty():
+            self.store(rows, batch_id)

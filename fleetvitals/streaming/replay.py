@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetvitals.functions.time import LATEST
 from fleetvitals.operators.feeds import in_feeds
@@ -25,7 +26,7 @@ def replay(raw_events: DataFrame, job: StreamJob, min_deliveries: int = 2) -> Da
     delivery ends with a heartbeat past every possible time, which closes the stream for good.
     """
     spark = raw_events.sparkSession
-    if files.exists(spark, f"{job.folder}/_checkpoints"):
+    if files.exists(spark, job.checkpoint):
         raise FileExistsError(f"a stream has already run in {job.folder}; replay into a new folder")
     cores = spark.sparkContext.defaultParallelism
     scratch = scratch_folder(spark)
@@ -33,7 +34,7 @@ def replay(raw_events: DataFrame, job: StreamJob, min_deliveries: int = 2) -> Da
 
     rows = raw_events.where(in_feeds(job.feeds))
     count = max(min_deliveries, math.ceil(rows.count() / (cores * ROWS_PER_CORE)))
-    _with_delivery(rows, count).write.partitionBy("delivery").parquet(waiting)
+    _in_deliveries(rows, count, cores).write.partitionBy("delivery").parquet(waiting)
 
     files.make_folder(spark, inbox)
     with _state_partitions(spark, cores):
@@ -46,12 +47,13 @@ def replay(raw_events: DataFrame, job: StreamJob, min_deliveries: int = 2) -> Da
     return job.read()
 
 
-def _with_delivery(rows: DataFrame, count: int) -> DataFrame:
-    """Number ``count`` stretches of export time that hold about equally many rows."""
-    rows = rows.selectExpr("*", "unix_millis(exported_at) AS _exported")
-    bounds = rows.approxQuantile("_exported", [i / count for i in range(1, count)], 0.1 / count)
-    passed = f"filter(array({', '.join(f'{int(b)}L' for b in bounds)}), b -> b < _exported)"
-    return rows.selectExpr("* EXCEPT (_exported)", f"size({passed}) AS delivery")
+def _in_deliveries(rows: DataFrame, count: int, files_each: int) -> DataFrame:
+    """Cut the rows, in order of export, into ``count`` deliveries of equally large files."""
+    return (
+        rows.withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(count * files_each, "exported_at", "_row")
+        .select(*rows.columns, F.floor(F.spark_partition_id() / files_each).alias("delivery"))
+    )
 
 
 @contextmanager

@@ -1,20 +1,17 @@
 """The live feed, routed into the nine stored event feeds."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fleetvitals.operators.feeds import ALL_FEEDS, select_feeds
 from fleetvitals.operators.ingestion import FEED_COLUMNS
 from fleetvitals.storage.tables import DatedTable
-from fleetvitals.streaming.job import StreamJob
+from fleetvitals.streaming.job import TableJob
 
 _EVENT = ("feed", "sql_instance", "event_ts", "event_data")
 
 
-class FeedStream(StreamJob):
+class FeedStream(TableJob):
     """Every event that has a time and data, delivered to its feed once, however late it comes.
 
     A copy may be resent days later, so no watermark could bound a state of seen events. Instead
@@ -24,9 +21,13 @@ class FeedStream(StreamJob):
 
     feeds = ALL_FEEDS
 
-    def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        events = select_feeds(stream).where("event_data <> ''").select("feed", *FEED_COLUMNS)
-        yield self._to_batches(events, "feeds", self._deliver)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return select_feeds(stream).where("event_data <> ''").select("feed", *FEED_COLUMNS)
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        table = self._table()
+        events = rows.groupBy(*_EVENT).agg(F.min("file_name").alias("file_name"))
+        table.append(table.missing(events))
 
     def read(self) -> DataFrame:
         return self._table().read()
@@ -35,10 +36,6 @@ class FeedStream(StreamJob):
         columns = {"feed": "string", **FEED_COLUMNS}
         return DatedTable(self.spark, f"{self.folder}/feeds", columns, _EVENT, "event_ts", ["feed"])
 
-    def _deliver(self, rows: DataFrame, batch_id: int) -> None:
-        table = self._table()
-        table.append(table.missing(rows.groupBy(*_EVENT).agg(F.min("file_name").alias("file_name"))))
-
 
 def describe_feeds(events: DataFrame) -> DataFrame:
     """How many events each feed holds for each server, and the period they span."""

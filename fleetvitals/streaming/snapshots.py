@@ -1,10 +1,10 @@
 """Snapshots and wait deltas from the live feed."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from fleetvitals.operators import waits
 from fleetvitals.operators.components import (
@@ -16,9 +16,9 @@ from fleetvitals.operators.components import (
 )
 from fleetvitals.operators.feeds import COMPONENT_RESULTS
 from fleetvitals.operators.figures import SNAPSHOT_METRICS, complete_figures
-from fleetvitals.storage.tables import BatchTable
+from fleetvitals.storage.tables import BatchTable, side_by_side
 from fleetvitals.storage.versioned import VersionedTable
-from fleetvitals.streaming.job import AppendingJob, StreamJob
+from fleetvitals.streaming.job import AppendingJob, TableJob
 from fleetvitals.streaming.source import expiring_by, on_time_events
 
 _WAIT_DELTA = {
@@ -54,7 +54,7 @@ class SnapshotStream(AppendingJob):
         return complete_figures(closed, *SNAPSHOT_METRICS)
 
 
-class WaitDeltaStream(StreamJob):
+class WaitDeltaStream(TableJob):
     """The change of each wait type since its previous appearance, however long ago that was.
 
     Minutes close in order of time, so each batch continues the series from a table of last
@@ -63,18 +63,20 @@ class WaitDeltaStream(StreamJob):
 
     feeds = (COMPONENT_RESULTS,)
 
-    def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        closed = closed_snapshots(stream, self.lateness, [WAITS])
-        yield self._to_batches(waits.wait_details(closed), "deltas", self._continue_series)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return waits.wait_details(closed_snapshots(stream, self.lateness, [WAITS]))
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        last_samples = VersionedTable(self.spark, f"{self.folder}/last_waits", waits.LAST_SAMPLE)
+        seed = last_samples.read(before=batch_id)
+        writes = (
+            partial(self._deltas().write, waits.wait_deltas(rows, seed), batch_id),
+            partial(last_samples.write, waits.last_samples(rows, seed), batch_id),
+        )
+        side_by_side(self.spark, writes)
 
     def read(self) -> DataFrame:
         return self._deltas().read()
 
     def _deltas(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/deltas", _WAIT_DELTA)
-
-    def _continue_series(self, samples: DataFrame, batch_id: int) -> None:
-        last_samples = VersionedTable(self.spark, f"{self.folder}/last_waits", waits.LAST_SAMPLE)
-        seed = last_samples.read(before=batch_id)
-        self._deltas().write(waits.wait_deltas(samples, seed), batch_id)
-        last_samples.write(waits.last_samples(samples, seed), batch_id)

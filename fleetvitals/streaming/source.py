@@ -9,7 +9,7 @@ ahead would push it forward and cost every other server its events.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals import schemas
@@ -20,7 +20,6 @@ from fleetvitals.operators.parsing import stop_pushdown
 DEFAULT_LATENESS = timedelta(minutes=60)
 
 _HEARTBEAT = "fleetvitals_heartbeat"
-IS_HEARTBEAT = f"object_name = '{_HEARTBEAT}'"
 
 
 def read_event_stream(spark: SparkSession, inbox: str) -> DataFrame:
@@ -35,30 +34,32 @@ def send_heartbeat(spark: SparkSession, folder: str, exported_at: Instant) -> No
     Results wait for later rows to show that they are final. When the feed falls silent, or ends,
     a heartbeat in a folder of the inbox releases them. It never appears in a result.
     """
-    row = dict.fromkeys(schemas.RAW_EVENTS, F.lit(None))
-    row |= {"object_name": F.lit(_HEARTBEAT), "exported_at": instant(exported_at)}
-    columns = (row[name].cast(kind).alias(name) for name, kind in schemas.RAW_EVENTS.items())
-    spark.range(1, numPartitions=1).select(*columns).write.mode("append").parquet(folder)
+    heartbeat = spark.range(1, numPartitions=1).select(
+        F.lit(_HEARTBEAT).alias("object_name"), instant(exported_at).alias("exported_at")
+    )
+    heartbeat.write.mode("append").parquet(folder)
 
 
-def is_late(lateness: timedelta) -> str:
-    """SQL that is true for rows exported more than ``lateness`` after their time."""
-    return f"exported_at > event_ts + INTERVAL {lateness.total_seconds()} SECONDS"
+def is_late(lateness: timedelta) -> Column:
+    """Whether a row was exported more than ``lateness`` after its time."""
+    return F.expr(f"exported_at > event_ts + INTERVAL {lateness.total_seconds()} SECONDS")
 
 
-def with_export_clock(stream: DataFrame, lateness: timedelta) -> DataFrame:
-    """Let the watermark trail the latest export by ``lateness``, and a minute for rounding.
+def with_export_clock(stream: DataFrame, feeds: Sequence[Feed], lateness: timedelta) -> DataFrame:
+    """The rows of ``feeds`` and the heartbeats, with a watermark that follows their exports.
 
-    Later filters are kept from moving above the watermark, where they would hide heartbeats.
+    It trails the latest export by ``lateness``, and a minute for rounding. Later filters are kept
+    from moving ahead of the watermark, where they would hide the heartbeats from it.
     """
-    stream = stream.withWatermark("exported_at", f"{int(lateness.total_seconds()) + MINUTE} seconds")
-    return stop_pushdown(stream, *(name for name in stream.columns if name != "exported_at"))
+    delay = f"{int(lateness.total_seconds()) + MINUTE} seconds"
+    rows = stream.where(f"{in_feeds(feeds)} OR object_name = '{_HEARTBEAT}'")
+    others = [name for name in rows.columns if name != "exported_at"]
+    return stop_pushdown(rows.withWatermark("exported_at", delay), *others)
 
 
 def on_time_events(stream: DataFrame, feeds: Sequence[Feed], lateness: timedelta) -> DataFrame:
     """The rows of ``feeds`` that have a time and are not late, under the export clock."""
-    clocked = with_export_clock(stream.where(f"{in_feeds(feeds)} OR {IS_HEARTBEAT}"), lateness)
-    return select_feeds(clocked, feeds).where(f"NOT {is_late(lateness)}")
+    return select_feeds(with_export_clock(stream, feeds, lateness), feeds).where(~is_late(lateness))
 
 
 def expiring_by(events: DataFrame, time: str) -> DataFrame:

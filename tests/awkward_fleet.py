@@ -79,7 +79,8 @@ class _Maker(random.Random):
             time = start + timedelta(minutes=5 * step)
             for row in [*self.snapshot(time), *self.flat_events(server, time)]:
                 name = name if self.random() < 0.99 else self.any(1, 9, 10)
-                yield row | {"sql_instance": server, "file_name": f"{row['session_name']}_0_{name}.xel"}
+                file_name = f"{row['session_name']}_0_{name}.xel"
+                yield row | {"sql_instance": server, "file_name": file_name}
 
     def snapshot(self, time):
         time += timedelta(seconds=self.any(0, 0, 0, 10, -10, 29.998, 29.999, -30.001, 60))
@@ -124,7 +125,8 @@ class _Maker(random.Random):
     def top_waits(self):
         def wait():
             times = self.attributes("waits averageWaitTime maxWaitTime")
-            return element("wait", waitType=self.any(*"AaBCDEF", "X&Y", "", None), **times)
+            name = self.any(*"AaB", "LCK_M_X", "LCK_M_S", "X_LCK_", "WRITELOG", "X&Y", "", None)
+            return element("wait", waitType=name, **times)
 
         def group():
             lists = (element(tag, *self.some(wait, 4)) for tag in ("byCount", "byDuration") * 2)
@@ -153,15 +155,24 @@ class _Maker(random.Random):
             sides = (process(tag) for tag in ("blocked-process", "blocking-process"))
             return element("blocked-process-report", *(s for s in sides if self.random() < 0.9))
 
+        def entry_point():
+            return element("entryPoint", name=self.any("Run", "Login", None), count=self.number())
+
+        queues = (
+            "<pendingTasks />",
+            '<pendingTasks n="a/>b"><pendingTasks/><b/></pendingTasks\n>',
+            element("pendingTasks", *self.some(entry_point, 3)),
+        )
         children = [
             self.top_waits(),
             element("cpuIntensiveRequests", *self.some(request, 5)),
-            self.any("<pendingTasks />", '<pendingTasks n="a/>b"><pendingTasks/><b/></pendingTasks\n>'),
+            self.choice(queues),
             element("blockingTasks", *self.some(report, 7)),
             "<!-- <topWaits/> --><topWaitsOld/><other><blockingTasks><x/></blockingTasks></other>",
         ]
         names = "maxWorkers workersCreated workersIdle pendingTasks"
-        return element("queryProcessing", *self.sample(children, self.any(0, 4, 5, 5, 5)), **self.attributes(names))
+        chosen = self.sample(children, self.any(0, 4, 5, 5, 5))
+        return element("queryProcessing", *chosen, **self.attributes(names))
 
     def flat_events(self, server, time):
         place = SERVERS.index(server)
@@ -203,7 +214,11 @@ class _Maker(random.Random):
                 "ddl_phase": ("begin", "commit", "commit", "Commit"),
                 "statement": ("one", "two"),
             },
-            feeds.Feed("", feeds.HEALTH_SESSION, "connectivity_ring_buffer_recorded"): {"a": (1,)},
+            feeds.CONNECTIVITY: {
+                "remote_host": ("app.example", "App.example", None),
+                "os_error": (0, 0, 7054, -1, "?", None),
+                "login_time_ms": (3, 900, None),
+            },
         }
         for feed, options in choices.items():
             for _ in range(self.any(0, 1, 1, 3)):
@@ -213,6 +228,7 @@ class _Maker(random.Random):
 
     def damaged(self, row):
         text, time = row["event_data"], row["event_ts"]
+        second_component = '<system pageFaults="x"/>' if "state" in text else ""
         harmless = (
             text.replace("><", ">\r\n  <").replace("<value>\r\n  <!", "<value><!"),
             text.replace('name="data"', "type='x'\nname = 'data'"),
@@ -220,7 +236,7 @@ class _Maker(random.Random):
             text.replace("</value>", "</value><value>2</value>"),
             text.replace("<data ", '<data name="data"/><data ', 1),
             text.replace("<value><", "<value><unknown/><", 1),
-            text.replace("></value>", '><system pageFaults="x"/></value>') if "state" in text else text,
+            text.replace("></value>", f">{second_component}</value>"),
             f'<?xml version="1.0"?>\n<!-- note -->{text}\n<!-- end -->',
         )
         broken = (
@@ -235,15 +251,17 @@ class _Maker(random.Random):
             text.replace(" name=", ' name="" name=', 1),
         )
         bad_time = self.any("2024-02-30T00:00:00.000Z", "1899-12-31T23:59:59.999Z", "2024-01-15")
+        far_times = ("2099-12-31 00:00", "2099-12-31 00:01", "1969-12-31 23:59:29")
+        lags = (3600, 3600.001, -90_000, 900_000)
         changes = (
             ({}, 70),
             ({"event_ts": None}, 8),
             ({"event_data": self.choice(harmless)}, 8),
             ({"event_data": self.choice(broken)}, 2),
             ({"event_ts": None, "event_data": text.replace(stamp(time), bad_time)}, 1),
-            ({"event_ts": at(self.any("2099-12-31 00:00", "2099-12-31 00:01", "1969-12-31 23:59:29"))}, 1),
+            ({"event_ts": at(self.choice(far_times))}, 1),
             ({"session_name": self.any("System_Health", *SESSIONS)}, 1),
-            ({"exported_at": time + timedelta(seconds=self.any(3600, 3600.001, -90_000, 900_000))}, 6),
+            ({"exported_at": time + timedelta(seconds=self.choice(lags))}, 6),
         )
         return row | self.choices(*zip(*changes))[0]
 
@@ -264,11 +282,15 @@ class _Maker(random.Random):
     def stored_figures(self, server, level):
         numbers = (name for name, kind in schemas.REPORT.items() if kind.endswith("int"))
         figures = {name: self.any(0, 0, 0, 0, 1, 2, 7, -1, None) for name in numbers}
-        figures["sql_cpu_utilization"] = self.any(level, level, level - 5, level + 9, level + 2, None)
+        figures["sql_cpu_utilization"] = self.any(
+            level, level, level - 5, level + 9, level + 2, None
+        )
         figures["available_physical_memory"] = self.any(2**40, 2**40 + 4096, 2**39, None)
         if server == "retired":
             figures |= {"sql_cpu_utilization": 80, "available_physical_memory": 2**40 + 1}
-        figures["top_waits_list"] = self.any(self.top_waits(), self.top_waits()[:-1], "<other/>", None)
+        figures["top_waits_list"] = self.any(
+            self.top_waits(), self.top_waits()[:-1], "<other/>", None
+        )
         return {name: value for name, value in figures.items() if value is not None}
 
     def export(self, number, log):
@@ -314,7 +336,11 @@ class _Maker(random.Random):
         for place, server in enumerate(SERVERS):
             for number, name in enumerate((*SESSIONS, "other")):
                 if (place, number) not in ((4, 0), (5, 1)):
-                    yield {"sql_instance": server, "name": name, "address": bytes([(number + place) % 3])}
+                    yield {
+                        "sql_instance": server,
+                        "name": name,
+                        "address": bytes([(number + place) % 3]),
+                    }
 
     def targets(self):
         for place, server in enumerate((*SERVERS, "gone")):
@@ -329,7 +355,8 @@ class _Maker(random.Random):
                 files = "<File/>", element("File", name=paths[place % 5]), '<File name="second"/>'
                 xml = element("EventFileTarget", *files)
                 data = xml if place < 5 else self.any(None, xml[:-3], "<EventFileTarget/>")
-                row = {"sql_instance": server, "event_session_address": bytes([(number + place) % 3])}
+                address = bytes([(number + place) % 3])
+                row = {"sql_instance": server, "event_session_address": address}
                 yield row | {"target_name": "event_file", "target_data": data}
                 yield row | {"target_name": "ring_buffer", "target_data": xml}
 
@@ -356,7 +383,9 @@ class _Maker(random.Random):
             return self.any(None, "CURRENT", "*", "*", "*", "1", "2", "3", path, path, odd)
 
         def bound(stretches):
-            offset = timedelta(minutes=self.any(10, 30), seconds=self.any(0, -30.001, 10, 29.999, 50))
+            offset = timedelta(
+                minutes=self.any(10, 30), seconds=self.any(0, -30.001, 10, 29.999, 50)
+            )
             return self.any(None, at(self.choice(stretches)) + offset)
 
         return {

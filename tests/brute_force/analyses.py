@@ -2,13 +2,16 @@
 
 import re
 from collections import Counter
+from datetime import timedelta
 from fractions import Fraction
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 
+from fleetvitals.analytics.waits import WAIT_CATEGORIES
 from tests.brute_force import details, snapshots
 from tests.brute_force.log import (
+    BLOCKED,
     INTEGERS,
     MINUTE,
     Element,
@@ -47,7 +50,8 @@ def incomplete_snapshots(fleet):
         | {
             "missing": ",".join(sorted(missing)),
             "split_by_rounding": any(
-                set(minutes.get((server, minute + step), ())) == missing for step in (MINUTE, -MINUTE)
+                set(minutes.get((server, minute + step), ())) == missing
+                for step in (MINUTE, -MINUTE)
             ),
         }
         for (server, minute), parts in minutes.items()
@@ -55,6 +59,27 @@ def incomplete_snapshots(fleet):
     ]
 
 
+def history_reconciliation(fleet):
+    stored = {key_of(row): row for row in fleet.history}
+    differences = [
+        (row["sql_instance"], name, row["event_time"])
+        for row in snapshots.report(fleet.events)
+        if key_of(row) in stored
+        for name, value in row.items()
+        if name not in snapshots.XML_COLUMNS and value != stored[key_of(row)][name]
+    ]
+    return [
+        {
+            "sql_instance": server,
+            "figure": name,
+            "differing_snapshots": len(found),
+            "first_time": min(found)[2],
+            "last_time": max(found)[2],
+        }
+        for (server, name), found in grouped(differences, lambda found: found[:2]).items()
+    ]
+
+
 def top_wait_types(fleet):
     totals = []
     for (server, wait_type), rows in snapshots.wait_series(fleet.events).items():
@@ -78,6 +103,27 @@ def top_wait_types(fleet):
     ]
 
 
+def wait_category_profile(fleet):
+    steps = []
+    for (server, wait_type), rows in snapshots.wait_series(fleet.events).items():
+        named = (c for c, starts in WAIT_CATEGORIES.items() if (wait_type or "").startswith(starts))
+        category = next(named, "other")
+        for before, row in pairwise(rows if wait_type is not None else []):
+            added = snapshots.rise(before, row, "waits")
+            if (time := added * (row["average_wait_time"] or 0)) > 0:
+                steps.append((server, row["event_time"].date(), category, added, time))
+    return [
+        dict(zip(("sql_instance", "event_date", "category"), key))
+        | {
+            "added_waits": sum(step[3] for step in own),
+            "added_wait_time": sum(step[4] for step in own),
+            "time_share": sum(step[4] for step in own) / sum(step[4] for step in day),
+        }
+        for day in grouped(steps, lambda step: step[:2]).values()
+        for key, own in grouped(day, lambda step: step[:3]).items()
+    ]
+
+
 def slow_io_files(fleet):
     requests = [row for row in details.pending_io_details(fleet) if row["file_path"] is not None]
     found = []
@@ -126,6 +172,25 @@ def long_running_cpu_requests(fleet):
     ]
 
 
+def queued_task_kinds(fleet):
+    queued = Counter()
+    for event in kept(fleet.events, "queryProcessing"):
+        for entry in event.component.all("pendingTasks/entryPoint*"):
+            if entry.get("name") is not None and (entry.number("count") or 0) > 0:
+                queued[event.instance, entry.get("name"), event.minute] += entry.number("count")
+    return [
+        {
+            "sql_instance": server,
+            "entry_point": name,
+            "snapshots": len(keys),
+            "mean_tasks": mean(map(queued.get, keys)),
+            "peak_tasks": max(map(queued.get, keys)),
+            "last_seen": max(keys)[2],
+        }
+        for (server, name), keys in grouped(queued, lambda key: key[:2]).items()
+    ]
+
+
 def scheduler_cpu_peaks(fleet):
     minutes, found = snapshots.minutes(fleet.events), []
     for key, (_, _, events) in snapshots.intervals(fleet.events).items():
@@ -146,7 +211,9 @@ def scheduler_cpu_peaks(fleet):
 
 def follow_links(links):
     """(session, head, depth, in a cycle) for each blocked session, by a search from each."""
-    blockers = {s: {b for _, b in group} for s, group in grouped(links, lambda link: link[0]).items()}
+    blockers = {
+        s: {b for _, b in group} for s, group in grouped(links, lambda link: link[0]).items()
+    }
     for session in sorted(blockers):
         heads, reached, level, depth = [], set(), blockers[session], 1
         while level:
@@ -229,6 +296,25 @@ def waiting_statement_shapes(fleet):
     ]
 
 
+def blocked_statement_shapes(fleet):
+    blocked = [
+        (_shape(statement), event, process.number("waittime"))
+        for event in kept(fleet.events, "queryProcessing")
+        for process in event.component.all(f"{BLOCKED}/blocked-process/process")
+        if (statement := process.first("inputbuf").text.strip(" \t\r\n"))
+    ]
+    return [
+        {
+            "shape": shape,
+            "times_blocked": len(found),
+            "instances": len({event.instance for _, event, _ in found}),
+            "max_wait_time": greatest(wait_time for _, _, wait_time in found),
+            "last_seen": max(event.minute for _, event, _ in found),
+        }
+        for shape, found in grouped(blocked, lambda found: found[0]).items()
+    ]
+
+
 def contended_resources(fleet):
     waits = [event for event in once(fleet.events, "wait_info") if event.text("wait_resource")]
     return [
@@ -264,6 +350,43 @@ def error_bursts(fleet):
     return found
 
 
+def error_outbreaks(fleet):
+    errors, found = sorted(once(fleet.events, *ERROR_FEEDS), key=lambda e: e.time), []
+    for number, events in grouped(errors, lambda e: e.number("error_number")).items():
+        hours = grouped(events, lambda e: e.time.replace(minute=0, second=0, microsecond=0))
+        servers = {hour: len({e.instance for e in own}) for hour, own in hours.items()}
+        wide = [hour for hour in hours if servers[hour] >= 2 and number is not None]
+        found += [
+            {
+                "error_number": number,
+                "started_at": run[0],
+                "ended_at": run[-1] + 60 * MINUTE,
+                "errors": sum(len(hours[hour]) for hour in run),
+                "peak_instances": max(map(servers.get, run)),
+            }
+            for run in _runs(wide, lambda a, b: b - a == 60 * MINUTE)
+        ]
+    return found
+
+
+def connection_failures(fleet):
+    source = ("system_health", "connectivity_ring_buffer_recorded")
+    sound = {e.identity: e for e in fleet.events if e.identity[1:3] == source and not e.reason}
+    groups = grouped(sound.values(), lambda e: (e.time.date(), e.text("remote_host")))
+    return [
+        {
+            "event_date": day,
+            "remote_host": host,
+            "connections": len(events),
+            "failures": len(failed),
+            "failing_instances": len({e.instance for e in failed}),
+            "max_login_time_ms": greatest(e.number("login_time_ms") for e in events),
+        }
+        for (day, host), events in groups.items()
+        if host and (failed := [e for e in events if e.number("os_error")])
+    ]
+
+
 def errors_with_server_state(fleet):
     states, found = grouped(snapshots.report(fleet.events), lambda row: row["sql_instance"]), []
     for e in once(fleet.events, *ERROR_FEEDS):
@@ -343,6 +466,25 @@ def replica_state_periods(fleet):
     return [row for row in found if row["group_id"] and row["database_id"] is not None]
 
 
+def replica_sync_shares(fleet):
+    names = ("sql_instance", "group_id", "database_id")
+    overall, synchronized = Counter(), Counter()
+    for period in replica_state_periods(fleet):
+        start = period["valid_from"]
+        while period["valid_to"] and start < period["valid_to"]:
+            midnight = start.replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1)
+            end, key = min(midnight, period["valid_to"]), (*map(period.get, names), start.date())
+            overall[key] += (end - start).total_seconds()
+            if period["sync_state"] == "SYNCHRONIZED":
+                synchronized[key] += (end - start).total_seconds()
+            start = end
+    return [
+        dict(zip((*names, "event_date"), key))
+        | {"known_seconds": seconds, "synchronized_share": synchronized[key] / seconds}
+        for key, seconds in overall.items()
+    ]
+
+
 def replica_clusters(fleet):
     events = once(fleet.events, "replica_sync_state", "availability_ddl")
     clusters = []

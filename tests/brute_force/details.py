@@ -26,7 +26,9 @@ def _fragment(fleet, column):
 
 
 def _entries(fleet, name):
-    return without([row for row in memory_entries(fleet) if row["report_name"] == name], "report_name")
+    return without(
+        [row for row in memory_entries(fleet) if row["report_name"] == name], "report_name"
+    )
 
 
 def parse_components(fleet):
@@ -51,7 +53,9 @@ def component_metrics(fleet):
 
 
 def align_components(fleet):
-    return without([row for row in component_metrics(fleet) if row["components"] == 4], "components")
+    return without(
+        [row for row in component_metrics(fleet) if row["components"] == 4], "components"
+    )
 
 
 def query_processing_metrics(fleet):

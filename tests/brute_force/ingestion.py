@@ -48,7 +48,9 @@ def _records(file_format, content):
 
 
 def _exported_events(fleet):
-    for export in sorted(fleet.table("export_files"), key=lambda f: (f["exported_at"], f["export_id"])):
+    for export in sorted(
+        fleet.table("export_files"), key=lambda f: (f["exported_at"], f["export_id"])
+    ):
         for record in _records(export.pop("file_format"), export.pop("content") or ""):
             name, data = record.get("object_name"), record.get("event_data") or ""
             if name and data.startswith("<event ") and data.endswith("</event>"):

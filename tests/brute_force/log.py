@@ -147,7 +147,8 @@ def parse_xml(text, root):
     def end(name):
         element, begin = stack.pop()
         opening = tag.match(data, begin)
-        closing = opening if opening[0].endswith(b"/>") else tag.match(data, parser.CurrentByteIndex)
+        is_empty = opening[0].endswith(b"/>")
+        closing = opening if is_empty else tag.match(data, parser.CurrentByteIndex)
         element.source = data[begin : closing.end()].decode()
         stack[-1][0].children.append(element)
 
@@ -168,13 +169,14 @@ class Event:
         self.row = row
         self.instance = row["sql_instance"]
         self.data = row["event_data"]
-        self.feed = FEEDS.get((row["session_name"], row["object_name"]))
+        source = (row["session_name"], row["object_name"])
+        self.feed = FEEDS.get(source)
         self.xml_time = read_time((self.data or "").partition('timestamp="')[2][:24])
         time = row["event_ts"] or self.xml_time
         self.time = time if time and EARLIEST <= time <= LATEST else None
         self.minute = self.time and minute_of(self.time)
         self.key = {"sql_instance": self.instance, "event_time": self.minute}
-        self.identity = (self.instance, row["session_name"], row["object_name"], self.time, self.data)
+        self.identity = (self.instance, *source, self.time, self.data)
 
     @cached_property
     def root(self):
@@ -205,7 +207,9 @@ class Event:
             return "no_time"
         for path, names in INTEGERS[self.component.tag].items() if self.component else ():
             for element in self.component.all(path):
-                if any(n in element.attributes and element.number(n) is None for n in names.split()):
+                if any(
+                    n in element.attributes and element.number(n) is None for n in names.split()
+                ):
                     return "bad_number"
         return None
 

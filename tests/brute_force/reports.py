@@ -61,7 +61,11 @@ def _picks(fleet, session):
         selector, where = request[SELECTORS[session]], (request["sql_instance"], session)
         listed = listings.get(where, [])
         entries = sorted(
-            (f for f in listed if f["depth"] <= 2 and f["file_name"].lower().startswith(session.lower())),
+            (
+                f
+                for f in listed
+                if f["depth"] <= 2 and f["file_name"].lower().startswith(session.lower())
+            ),
             key=lambda f: (f["file_name"].lower(), f["path"]),
             reverse=True,
         )
@@ -123,7 +127,9 @@ def order_report(fleet):
 
 
 def current_file_report(fleet):
-    files = {(*_session_of(r), _file_name(r["path"])) for r in resolve_current_file(fleet) if r["path"]}
+    files = {
+        (*_session_of(r), _file_name(r["path"])) for r in resolve_current_file(fleet) if r["path"]
+    }
     return report([e for e in fleet.events if (*_session_of(e.row), e.row["file_name"]) in files])
 
 

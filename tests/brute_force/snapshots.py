@@ -102,7 +102,9 @@ def blocking_count(element):
 
 def cpu_totals(element):
     requests = element.all(REQUESTS)
-    share, time = (total(r.number(n) for r in requests) or 0 for n in ("cpuUtilization", "cpuTimeMs"))
+    share, time = (
+        total(r.number(n) for r in requests) or 0 for n in ("cpuUtilization", "cpuTimeMs")
+    )
     return {
         "intensive_queries_count": len(requests),
         "intensive_queries_total_cpu_utilisation": share,
@@ -120,7 +122,11 @@ def io_totals(element):
 
 def entries_of(resource):
     return [
-        {"report_name": r.get("name"), "description": e.get("description"), "value": e.number("value")}
+        {
+            "report_name": r.get("name"),
+            "description": e.get("description"),
+            "value": e.number("value"),
+        }
         for r in resource.all("memoryReport*")
         if r.get("name") in ("Process/System Counts", "Memory Manager")
         for e in r.all("entry*")

@@ -61,7 +61,9 @@ def stream_cpu_alerts(fleet):
 
 
 def stream_waits_before_errors(fleet):
-    waits = grouped(once(fleet.on_time, *WAIT_FEEDS), lambda e: (e.instance, e.number("session_id")))
+    waits = grouped(
+        once(fleet.on_time, *WAIT_FEEDS), lambda e: (e.instance, e.number("session_id"))
+    )
     return [
         {
             "sql_instance": error.instance,

@@ -16,7 +16,9 @@ def column(frame, name):
 
 def assert_same_rows(actual, expected):
     """Both hold the same rows equally often. Floats may differ in their last digits."""
-    actual, expected = (rows if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected))
+    actual, expected = (
+        rows if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected)
+    )
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
         assert got.keys() == wanted.keys()
         different = {n: (got[n], wanted[n]) for n in got if not _same(got[n], wanted[n])}

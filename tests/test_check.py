@@ -15,14 +15,13 @@ FILES = {f"system_health_0_{hour}.xel": hour for hour in (8, 9, 10)}
 
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
-    target = element("EventFileTarget", element("File", name="/log/system_health_0_10.xel"))
+    xml = element("EventFileTarget", element("File", name="/log/system_health_0_10.xel"))
+    target = {"event_session_address": b"1", "target_name": "event_file", "target_data": xml}
     return write_tables(
         tmp_path_factory.mktemp("three files"),
         raw_events=[r for name, h in FILES.items() for r in snapshot(f"{h:02}:00", file_name=name)],
         trace_sessions=[SESSION | {"name": "system_health", "address": b"1"}],
-        session_targets=[
-            SESSION | {"event_session_address": b"1", "target_name": "event_file", "target_data": target}
-        ],
+        session_targets=[SESSION | target],
         log_files=[
             SESSION | {"path": f"/log/{name}", "file_name": name, "depth": 1, "is_file": True}
             for name in FILES
@@ -65,7 +64,9 @@ def test_one_file_can_be_looked_up_by_its_path(spark, data):
 
 def test_storing_takes_a_window_or_resumes_and_then_purges(spark, data, tmp_path):
     options = {"health_files": "*", "history": HistoryTable(spark, str(tmp_path))}
-    stored = check(spark, data, date_from=at("09:00"), date_to=at("09:00"), now=at("12:00"), **options)
+    stored = check(
+        spark, data, date_from=at("09:00"), date_to=at("09:00"), now=at("12:00"), **options
+    )
     assert column(stored.report, "event_hour") == [9]
     stored = check(spark, data, retention_days=1, now=at("2024-01-21 09:01"), **options)
     assert column(stored.report, "event_hour") == [10]

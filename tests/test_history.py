@@ -88,7 +88,9 @@ def test_a_purge_removes_expired_rows_from_every_file_and_leaves_later_days_alon
 
 def test_a_purge_that_dies_with_the_cutoff_day_emptied_loses_no_row(filled, monkeypatch):
     def empty_the_day_then_crash(spark, writes):
-        filled.read().limit(0).write.mode("overwrite").parquet(f"{filled.path}/event_date=2024-01-19")
+        filled.read().limit(0).write.mode("overwrite").parquet(
+            f"{filled.path}/event_date=2024-01-19"
+        )
         raise Crash
 
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -105,7 +107,9 @@ def test_retention_is_off_unless_the_days_are_positive(days):
 
 
 def test_a_backfill_fills_holes_once_and_stored_rows_win(spark, log, history):
-    history.initialize(table(spark, "snapshot_history", [history_row(DAYS[2], sql_cpu_utilization=1)]))
+    history.initialize(
+        table(spark, "snapshot_history", [history_row(DAYS[2], sql_cpu_utilization=1)])
+    )
     added = backfill_history(log, history, at(DAYS[1]), NOW, include_xml=False)
     assert sorted(column(added, "event_time")) == [at(DAYS[1]), at(DAYS[3])]
     assert backfill_history(log, history, at(DAYS[1]), NOW, include_xml=False).count() == 0
@@ -127,3 +131,12 @@ def test_merging_the_status_again_changes_no_figure(spark, log, tmp_path):
     collection.upsert_latest_status(log.where(log.event_ts < at(DAYS[3])), status)
     assert (first["event_time"], first["change"]) == (at(DAYS[3]), "inserted")
     assert rows_of(status.read()) == [first | {"change": "unchanged"}]
+
+
+def test_a_folder_of_other_files_is_never_purged(spark, tmp_path):
+    rows = table(spark, "snapshot_history", [history_row(DAYS[0])])
+    rows.write.parquet(f"{tmp_path}/event_date=2024-01-18")
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError):
+        HistoryTable(spark, str(tmp_path)).purge(NOW)
+    assert set(tmp_path.rglob("*")) == before

@@ -57,15 +57,21 @@ def test_damaged_records_are_quarantined_with_their_export(spark, tmp_path):
         export(1, "restarted\n\n" + json_line(ERRORS[0] | {"object_name": ""})),
         export(2, ERRORS[0]["event_data"] + ERRORS[0]["event_data"][:-1], "xml"),
     ]
-    good = jobs.scan_event_log(spark, write_tables(tmp_path, export_files=exports), f"{tmp_path}/out")
+    good = jobs.scan_event_log(
+        spark, write_tables(tmp_path, export_files=exports), f"{tmp_path}/out"
+    )
     assert column(good, "export_id") == [2]
     bad = spark.read.parquet(f"{tmp_path}/out/quarantine").select("export_id", "reason").collect()
     assert sorted(bad) == [(1, "no_name"), (1, "not_an_event"), (2, "cut_short")]
 
 
 def test_merging_again_adds_nothing_and_leaves_existing_rows_as_they_are(spark, tmp_path):
-    held = [ERRORS[0] | {"event_ts": None}] * 2 + [ERRORS[0] | {"event_ts": None, "event_data": None}]
-    exports = [export(1, "".join(map(json_line, ERRORS))), export(2, ERRORS[1]["event_data"], "xml")]
+    unstamped = ERRORS[0] | {"event_ts": None}
+    held = [unstamped, unstamped, unstamped | {"event_data": None}]
+    exports = [
+        export(1, "".join(map(json_line, ERRORS))),
+        export(2, ERRORS[1]["event_data"], "xml"),
+    ]
     data, out = write_tables(tmp_path, raw_events=held, export_files=exports), f"{tmp_path}/out"
     added = [ERRORS[1] | {"file_name": "1.xel", "exported_at": ERRORS[0]["exported_at"]}]
     assert_same_rows(jobs.merge_exports_into_log(spark, data, out), added)
@@ -87,7 +93,8 @@ def test_each_row_is_either_clean_or_quarantined_unless_strict(spark, tmp_path):
     with pytest.raises(MalformedEventError):
         ingestion.quarantine_malformed_events(log, str(tmp_path), strict=True)
     assert not list(tmp_path.iterdir())
-    assert column(ingestion.quarantine_malformed_events(log, str(tmp_path)), "reason") == ["bad_xml"]
+    quarantine = ingestion.quarantine_malformed_events(log, str(tmp_path))
+    assert column(quarantine, "reason") == ["bad_xml"]
     clean = spark.read.parquet(f"{tmp_path}/events/verdict=clean")
     assert rows_of(clean.drop("reason")) == rows[:1]
 

@@ -47,7 +47,9 @@ def area_under_curve(scores, labels):
 def test_every_held_out_row_gets_its_label_and_a_probability(spark, fleet):
     rows = rows_of(models.predict_worker_starvation(spark, fleet.folder))
     queued = successors(fleet, "pending_tasks").items()
-    assert {key_of(r): r["label"] for r in rows} == {k: None if n is None else n > 0 for k, n in queued}
+    assert {key_of(r): r["label"] for r in rows} == {
+        k: None if n is None else n > 0 for k, n in queued
+    }
     assert all(0 <= row["probability"] <= 1 for row in rows)
 
 
@@ -82,7 +84,9 @@ def test_cpu_is_forecast_better_than_by_repeating_it(spark, large_sample, tmp_pa
     assert_same_rows(spark.read.parquet(f"{tmp_path}/metrics"), [reported])
 
 
-@pytest.mark.parametrize("learn", [next_snapshot.forecast_cpu, next_snapshot.predict_worker_starvation])
+@pytest.mark.parametrize(
+    "learn", [next_snapshot.forecast_cpu, next_snapshot.predict_worker_starvation]
+)
 def test_later_rows_change_neither_the_model_nor_earlier_predictions(spark, tmp_path, learn):
     draw = random.Random(0).randrange
     rows = [
@@ -90,11 +94,14 @@ def test_later_rows_change_neither_the_model_nor_earlier_predictions(spark, tmp_
         for step in range(-60, 20)
     ]
     whole, shorter, untested = (
-        learn(table(spark, "snapshot_history", part), CUTOFF) for part in (rows, rows[:70], rows[:60])
+        learn(table(spark, "snapshot_history", part), CUTOFF)
+        for part in (rows, rows[:70], rows[:60])
     )
     assert whole.model.weights == pytest.approx(untested.model.weights)
     earlier = whole.predictions.where(whole.predictions.event_time < every_five_minutes(10))
-    assert_same_rows(earlier.drop("label", "next_cpu"), shorter.predictions.drop("label", "next_cpu"))
+    assert_same_rows(
+        earlier.drop("label", "next_cpu"), shorter.predictions.drop("label", "next_cpu")
+    )
     whole.save(str(tmp_path))
     assert next_snapshot.LinearModel.load(spark, f"{tmp_path}/model") == whole.model
 
@@ -117,10 +124,14 @@ def test_workload_clusters_are_tight_and_can_be_reloaded(spark, large_sample, tm
 
 
 @pytest.mark.parametrize(
-    ("levels", "clusters", "rank"), [([], 0, 0), ([3], 1, 0), ([3] * 7, 1, 0), ([0, 9, 9, -4], 2, 1)]
+    ("levels", "clusters", "rank"),
+    [([], 0, 0), ([3], 1, 0), ([3] * 7, 1, 0), ([0, 9, 9, -4], 2, 1)],
 )
 def test_degenerate_histories(spark, levels, clusters, rank):
-    rows = [history_row(every_five_minutes(i), **dict.fromkeys(FEATURES, n)) for i, n in enumerate(levels)]
+    rows = [
+        history_row(every_five_minutes(i), **dict.fromkeys(FEATURES, n))
+        for i, n in enumerate(levels)
+    ]
     history = table(spark, "snapshot_history", rows)
     assert len(set(column(WorkloadModel.fit(history).assign(history), "cluster"))) == clusters
     scores = column(snapshot_anomaly_scores(history), "score")
@@ -170,7 +181,10 @@ def test_templates_recover_the_formats_that_made_the_messages(spark):
         for _ in range(40)
     }
     expected["The journal was found to be torn"] = "The journal was found to be torn"
-    log = [log_row(feeds.ERRORS, every_five_minutes(n), fields(message=m)) for n, m in enumerate(expected)]
+    log = [
+        log_row(feeds.ERRORS, every_five_minutes(n), fields(message=m))
+        for n, m in enumerate(expected)
+    ]
     rows = rows_of(error_message_templates(table(spark, "raw_events", log * 2)).orderBy("event_ts"))
     assert [(row["message"], row["template"]) for row in rows] == list(expected.items())
     assert sum(row["is_first_of_kind"] for row in rows) == 5
@@ -189,7 +203,10 @@ def test_an_incident_is_blamed_on_what_was_unusual_and_not_on_what_is_always_the
     stalled, unlogged = range(20, 24), range(100, 102)
     history, log = [], []
     for step in (*range(40), *unlogged):
-        figures = {"interval_long_ios": 5 * (step in stalled), "pending_tasks": int(step in unlogged)}
+        figures = {
+            "interval_long_ios": 5 * (step in stalled),
+            "pending_tasks": int(step in unlogged),
+        }
         history.append(history_row(every_five_minutes(step), **figures))
     for step in range(40):
         files = {"always.mdf": 90_000, "failing.mdf": 30_000 * (step in stalled)}
@@ -197,7 +214,9 @@ def test_an_incident_is_blamed_on_what_was_unusual_and_not_on_what_is_always_the
         xml = element("ioSubsystem", element("longestPendingRequests", *pending))
         log.append(component(every_five_minutes(step), xml))
         log.append(log_row(feeds.ERRORS, every_five_minutes(step), fields(error_number=1)))
-    causes = incident_root_causes(table(spark, "raw_events", log), table(spark, "snapshot_history", history))
+    causes = incident_root_causes(
+        table(spark, "raw_events", log), table(spark, "snapshot_history", history)
+    )
     likeliest = causes.where("cause_rank = 1").orderBy("started_at")
     assert likeliest.select("snapshots", "symptoms", "cause_kind", "cause").collect() == [
         (4, "slow_io", "slow_file", "failing.mdf"),

@@ -40,7 +40,9 @@ def operators(plan, name):
         "wait_deltas",
     ],
 )
-def test_the_log_is_filtered_in_the_scan_and_parsed_once_in_the_jvm(spark, small_sample, capsys, job):
+def test_the_log_is_filtered_in_the_scan_and_parsed_once_in_the_jvm(
+    spark, small_sample, capsys, job
+):
     plan = plan_of(JOBS[job](spark, small_sample.folder), capsys)
     [scan] = operators(plan, "Scan parquet")
     assert "EqualTo(object_name," in scan and "exported_at" not in scan
@@ -48,11 +50,11 @@ def test_the_log_is_filtered_in_the_scan_and_parsed_once_in_the_jvm(spark, small
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_the_report_joins_its_branches_without_a_shuffle_or_broadcast(spark, small_sample, capsys):
+def test_the_report_shuffles_each_branch_by_minute_just_once(spark, small_sample, capsys):
     plan = plan_of(JOBS["health_report"](spark, small_sample.folder), capsys)
     by_minute = r"hashpartitioning\(sql_instance#\d+, event_time#\d+, \d+\)"
-    aggregations = ("snapshots", "wait lists", "wait figures", "interval ends", "scheduler XML")
-    assert len(re.findall(by_minute, plan)) == len(aggregations)
+    branches = ("snapshots", "wait figures", "scheduler XML")
+    assert len(re.findall(by_minute, plan)) == len(branches)
     assert not re.search("Broadcast|Python|Cartesian|SinglePartition|from_xml", plan)
     assert not re.search(r"hashpartitioning\(sql_instance#\d+, (wait_type#\d+, )?\d+\)", plan)
 
@@ -63,7 +65,9 @@ def test_rank_limits_apply_before_the_shuffle(spark, small_sample, capsys, job):
     assert any("Partial" in limit for limit in limits)
 
 
-@pytest.mark.parametrize("job", ["counter_increases", "cpu_pressure_episodes", "rolling_cpu_baseline"])
+@pytest.mark.parametrize(
+    "job", ["counter_increases", "cpu_pressure_episodes", "rolling_cpu_baseline"]
+)
 def test_history_jobs_do_not_read_the_xml(spark, small_sample, capsys, job):
     [scan] = operators(plan_of(JOBS[job](spark, small_sample.folder), capsys), "Scan parquet")
     assert "top_waits_list" not in scan
@@ -87,7 +91,9 @@ def test_one_long_series_is_spread_over_all_tasks(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = session.range(50_000).selectExpr("'hot' AS key", "timestamp_seconds(id * 300) AS time")
     result = Series(["key"], "time").with_previous(rows, "time")
-    sizes = [row[1] for row in result.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()]
+    sizes = [
+        row[1] for row in result.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()
+    ]
     assert sum(sizes) == 49_999 and max(sizes) < 0.35 * sum(sizes)
 
 

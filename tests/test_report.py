@@ -3,11 +3,17 @@
 import pytest
 
 from fleetvitals import DuplicateComponentError, InputPolicy, MalformedEventError, health_report
+from fleetvitals.operators.condensed import each_copy
 from fleetvitals.schemas import COMPACT_REPORT, REPORT
 from tests.builders import at, component, reading, snapshot, table, wait_list
 from tests.compare import column, rows_of
 
-WAIT_FIGURES = ("average_wait_time", "average_wait_time_delta", "max_wait_time", "max_wait_time_delta")
+WAIT_FIGURES = (
+    "average_wait_time",
+    "average_wait_time_delta",
+    "max_wait_time",
+    "max_wait_time_delta",
+)
 READINGS = {t: reading(t) for t in ("09:58:00", "09:59:45", "10:04:29", "10:04:31", "10:11:00")}
 
 # Made up and damaged on purpose: a bad number, cut XML and no time.
@@ -33,7 +39,11 @@ def outline(report):
         (
             f"{row['event_time']:%H:%M}",
             *map(row.get, WAIT_FIGURES),
-            [t for t, r in READINGS.items() if r["event_data"] in (row["scheduler_monitor_events"] or "")],
+            [
+                t
+                for t, r in READINGS.items()
+                if r["event_data"] in (row["scheduler_monitor_events"] or "")
+            ],
         )
         for row in rows_of(report)
     ]
@@ -101,3 +111,17 @@ def test_it_fails_on_a_doubled_component_if_asked_but_not_on_a_resent_one(spark)
 def test_an_unknown_policy_is_rejected():
     with pytest.raises(ValueError, match="on_malformed"):
         InputPolicy(on_malformed="ignore")
+
+
+def test_a_quarantined_event_keeps_the_time_it_was_exported_with(spark, tmp_path):
+    rows = [reading("10:00", event_ts=at("2150-01-01")), MALFORMED[0] | {"event_ts": None}]
+    policy = InputPolicy.quarantining_in(str(tmp_path))
+    health_report(table(spark, "raw_events", rows), policy=policy)
+    kept = spark.read.parquet(policy.quarantine).orderBy("reason")
+    assert column(kept, "event_ts") == [None, at("2150-01-01")]
+
+
+def test_copies_are_listed_one_by_one_however_they_are_counted_off(spark):
+    counted = spark.range(1, 8).selectExpr("id", "id AS copies")
+    expected = [n for n in range(1, 8) for _ in range(n)]
+    assert sorted(column(each_copy(counted, batch=3), "id")) == expected

@@ -6,6 +6,7 @@ from itertools import groupby
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetvitals.operators.series import Series
 from tests.builders import at
@@ -60,7 +61,9 @@ def test_running_aggregates(points, series):
 def test_runs(points, series):
     unique = points.groupBy("key", "time").min("value").toDF("key", "time", "value")
     runs = Series(["key"], "time", block_seconds=series.block_seconds).collapse_runs(
-        unique.selectExpr("*", "1 AS size"), "value <=> previous.value", {"value": "min", "size": "sum"}
+        unique.selectExpr("*", "1 AS size"),
+        "value <=> previous.value",
+        {"value": "min", "size": "sum"},
     )
     ordered = rows_of(unique.orderBy("key", "time"))
     groups = (list(run) for _, run in groupby(ordered, lambda row: (row["key"], row["value"])))
@@ -68,8 +71,11 @@ def test_runs(points, series):
 
 
 def test_trailing_frames(points, series):
-    frame = f"RANGE {series.block_seconds * 1_000_000} PRECEDING"
-    actual = series.with_trailing(points, {"recent": f"sum(value) OVER ({{window}} {frame})"})
+    reach = series.block_seconds * 1_000_000
+    actual = series.with_trailing(
+        points, lambda window: {"recent": F.sum("value").over(window.rangeBetween(-reach, 0))}
+    )
+    frame = f"RANGE {reach} PRECEDING"
     plain = f"sum(value) OVER (PARTITION BY key ORDER BY unix_micros(time) {frame}) AS recent"
     assert_same_rows(actual.drop("_block"), points.selectExpr("*", plain))
 
@@ -79,3 +85,11 @@ def test_blocks_of_another_series_are_not_reused(points):
     flipped = numbered.selectExpr("*", "timestamp_seconds(-n) AS reversed")
     rows = rows_of(Series(["key"], "reversed", block_seconds=60).with_previous(flipped, "n"))
     assert all(row["previous"] in (None, {"n": row["n"] + 1}) for row in rows)
+
+
+def test_text_is_numbered_in_blocks_of_its_first_letters(points):
+    names = points.selectExpr("key", "tie", "string(unix_seconds(time)) AS name")
+    series = Series(["key"], "name", ["tie"], block="left(name, 2)")
+    plain = "row_number() OVER (PARTITION BY key ORDER BY name DESC, tie DESC) AS n"
+    actual = series.with_row_number(names, "n", backwards=True)
+    assert_same_rows(actual.drop("_block"), names.selectExpr("*", plain))

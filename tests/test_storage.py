@@ -34,7 +34,9 @@ def test_only_a_table_that_the_library_wrote_is_replaced(spark, tmp_path):
 def test_a_version_can_be_computed_again_from_the_one_before(spark, tmp_path):
     versions = VersionedTable(spark, str(tmp_path), NUMBERS)
     for version in (0, 3, 3, 4, 9, 9):
-        versions.write(versions.read(before=version).union(spark.range(version, version + 1)), version)
+        versions.write(
+            versions.read(before=version).union(spark.range(version, version + 1)), version
+        )
     assert versions.version() == 9
     assert sorted(column(versions.read(), "id")) == [0, 3, 4, 9]
 

@@ -32,7 +32,7 @@ def deliver(spark, tmp_path):
             pq.write_table(arrow_table("raw_events", rows), inbox / f"{uuid.uuid4()}.parquet")
         if heartbeat:
             send_heartbeat(spark, f"{inbox}/heartbeats", at(heartbeat))
-        progress = job.catch_up(str(inbox))[-1].lastProgress
+        progress = job.catch_up(str(inbox)).lastProgress
         return sum(operator.numRowsTotal for operator in progress.stateOperators)
 
     return run
@@ -67,7 +67,9 @@ def test_an_alert_stays_open_across_runs_until_a_low_reading(spark, tmp_path, de
     alert = {"sql_instance": "alpha", "opened_at": at("10:01"), "closed_at": None}
     assert rows_of(job.read()) == [alert | {"readings": 2, "peak_cpu": 80}]
     deliver(job, [reading("15:01", 59), reading("15:00", 95), reading("15:02", 70)], "15:30")
-    assert rows_of(job.read()) == [alert | {"closed_at": at("15:01"), "readings": 3, "peak_cpu": 95}]
+    assert rows_of(job.read()) == [
+        alert | {"closed_at": at("15:01"), "readings": 3, "peak_cpu": 95}
+    ]
 
 
 def test_an_event_resent_weeks_later_reaches_its_feed_once(spark, tmp_path, deliver):

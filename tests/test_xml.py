@@ -12,9 +12,13 @@ from tests.brute_force.log import Event
 from tests.builders import component, log_row, table
 from tests.compare import column, rows_of
 
-GAPS = st.sampled_from(["", " ", "\r\n", "a &amp; b > c", "<!-- <a> -->", "<![CDATA[</a><b>]]>", "<?a <b?>"])
+GAPS = st.sampled_from(
+    ["", " ", "\r\n", "a &amp; b > c", "<!-- <a> -->", "<![CDATA[</a><b>]]>", "<?a <b?>"]
+)
 TAGS = st.sampled_from(["a", "ab", "a-b", "value", "data", "system", "é"])
-ATTRIBUTES = st.sampled_from(["", " ", ' name="data"', " x='\"/>' name = 'data'", ' x="name=\'data\'>"'])
+ATTRIBUTES = st.sampled_from(
+    ["", " ", ' name="data"', " x='\"/>' name = 'data'", ' x="name=\'data\'>"']
+)
 
 
 def _elements(depth):
@@ -27,7 +31,8 @@ def _content(depth):
 
 
 EVENTS = st.builds(
-    '<event a="1">{}<data name="data">{}<value>{}</value></data>{}</event>'.format, *[_content(3)] * 4
+    '<event a="1">{}<data name="data">{}<value>{}</value></data>{}</event>'.format,
+    *[_content(3)] * 4,
 )
 
 
@@ -105,6 +110,8 @@ def test_a_field_is_the_first_value_decoded_and_trimmed(spark):
         '<data name="message"><value>\n a &lt; <![CDATA[b & c]]>\t</value></data>': "a < b & c",
         '<data name="message"/><data name="message"><value>1</value><value>2</value></data>': "1",
         '<data name="message"><value> </value></data>': None,
+        '<data name="message"><value><markup/></value></data>': None,
+        '<data name="message"><value>a <b/>c<!-- d --> e</value></data>': "a c e",
         '<data name="Message"><value>x</value></data>': None,
         '<action name="message"><value>x</value></action>': None,
     }
