@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.time import MINUTE
 from fleetvitals.operators.feeds import MEMORY_BROKER
 from fleetvitals.operators.fields import distinct_events
 from fleetvitals.operators.series import Series
@@ -18,7 +17,7 @@ def memory_broker_summary(raw_events: DataFrame) -> DataFrame:
         .selectExpr("*", "(notification IN ('GROW', 'SHRINK')) IS TRUE AS resizes")
     )
     series = Series(
-        ("sql_instance", "broker", "resizes"), "event_ts", ("event_data",), block_seconds=MINUTE
+        ("sql_instance", "broker", "resizes"), "event_ts", ("event_data",), block_seconds=None
     )
     last_target = "max(nvl2(new_target, struct(event_ts, event_data, new_target), NULL)).new_target"
     return (

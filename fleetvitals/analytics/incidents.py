@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.analytics.blocking import blocking_chain_roots
 from fleetvitals.analytics.summaries import MEMORY_WARNINGS, UNDER_MEMORY_PRESSURE
-from fleetvitals.functions.text import aliased
+from fleetvitals.functions.text import aliased, struct
 from fleetvitals.functions.time import round_event_time
 from fleetvitals.operators import feeds
 from fleetvitals.operators.components import COMPONENTS, IS_COMPLETE, snapshots
@@ -21,7 +21,8 @@ from fleetvitals.operators.details import pending_io_details
 from fleetvitals.operators.fields import distinct_events
 from fleetvitals.operators.figures import FIGURES
 from fleetvitals.operators.joins import join_skewed
-from fleetvitals.operators.memory import MEMORY_FIGURES, with_memory_index
+from fleetvitals.operators.memory import MEMORY_FIGURES, with_counters
+from fleetvitals.operators.parsing import with_struct_fields
 from fleetvitals.operators.series import Series
 from fleetvitals.operators.waits import wait_details, wait_growth
 from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
@@ -112,8 +113,8 @@ def _vitals(logged: DataFrame, history: DataFrame) -> DataFrame:
     """The figures that show symptoms, from history and from the snapshots not yet stored."""
     figures = {name: (FIGURES | MEMORY_FIGURES)[name] for name in _VITALS}
     unstored = (
-        with_memory_index(logged.where(IS_COMPLETE))
-        .selectExpr(*SNAPSHOT_KEY, *aliased(figures))
+        with_struct_fields(logged.where(IS_COMPLETE), with_counters(struct(figures)))
+        .select(*SNAPSHOT_KEY, *_VITALS)
         .join(history, list(SNAPSHOT_KEY), "left_anti")
     )
     return history.select(*SNAPSHOT_KEY, *_VITALS).unionByName(unstored)

@@ -10,7 +10,7 @@ from fleetvitals.operators.components import QUERY_PROCESSING, SYSTEM, snapshots
 from fleetvitals.operators.feeds import SCHEDULER_MONITOR
 from fleetvitals.operators.fields import distinct_events
 from fleetvitals.operators.joins import join_skewed
-from fleetvitals.operators.series import Series
+from fleetvitals.operators.series import Series, sum_between
 from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 
 CORRELATED_METRICS = (
@@ -102,21 +102,13 @@ def weekly_load_change(history: DataFrame) -> DataFrame:
 
 
 def rolling_cpu_baseline(history: DataFrame, hours: int = 24, min_rows: int = 6) -> DataFrame:
-    """Score each snapshot's CPU against the same server's preceding ``hours``.
-
-    A sliding frame would add up all its rows again for every row. The baseline is instead the
-    difference of two running totals, kept as decimals so that nothing is lost in subtracting them.
-    """
+    """Score each snapshot's CPU against the same server's preceding ``hours``."""
     value = F.col("sql_cpu_utilization").cast("decimal(19, 0)")
     terms = {"n": F.lit(1), "total": value, "squares": value * value}
+    start = -hours * HOUR * MICROS
 
     def totals(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rangeBetween(Window.unboundedPreceding, -1)
-        too_old = window.rangeBetween(Window.unboundedPreceding, -hours * HOUR * MICROS - 1)
-        return {
-            name: F.zeroifnull(F.sum(term).over(earlier)) - F.zeroifnull(F.sum(term).over(too_old))
-            for name, term in terms.items()
-        }
+        return {name: sum_between(term, window, start, -1) for name, term in terms.items()}
 
     rows = history.where("sql_cpu_utilization IS NOT NULL").select(
         *SNAPSHOT_KEY, "sql_cpu_utilization"

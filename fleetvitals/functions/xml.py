@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from fleetvitals.functions.text import integer, let, quote, struct
+from fleetvitals.functions.text import integer, let, quote, struct, trimmed
 
 
 @dataclass(frozen=True)
@@ -52,13 +52,14 @@ def parse(xml: str, root: str, layout: Layout) -> str:
     """The parsed root of ``xml``; null unless that is one well-formed element named ``root``.
 
     The parser stops at the end of the first element, so the text is wrapped in another element
-    to bring whatever follows the root into view.
+    to bring whatever follows the root into view. Text that is plainly cut short is not parsed.
     """
     content = _struct_type(_tree(layout, {}))
     schema = f"`{root}` array<{content}>, xs_any string, _VALUE string, _corrupt_record string"
     has_prolog = quote(rf"{_PROLOG}<{root}[\s/>]")
     undeclared = f"regexp_replace({xml}, {quote(_DECLARATION)}, '')"
-    body = f"""CASE WHEN startswith({xml}, '<{root} ') THEN {xml}
+    body = f"""CASE WHEN startswith({xml}, '<{root} ') AND endswith({xml}, '>') THEN {xml}
+                    WHEN NOT endswith({trimmed(xml)}, '>') THEN NULL
                     WHEN {xml} RLIKE {has_prolog} THEN {undeclared}
                END"""
     wrapped = f"concat('<{_WRAPPER}>', {body}, '</{_WRAPPER}>')"

@@ -14,12 +14,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import aliased, number
 from fleetvitals.functions.time import HOUR, MICROS, MINUTE, Instant, instant
-from fleetvitals.operators.series import Series
+from fleetvitals.operators.series import Series, sum_between
 from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 from fleetvitals.storage.tables import replace_table
 from fleetvitals.storage.workspace import materialize
@@ -123,11 +123,12 @@ def forecast_cpu(history: DataFrame, cutoff: Instant) -> Trial:
     """
     cpu = F.col("sql_cpu_utilization")
 
+    def mean(window: WindowSpec, seconds: int) -> Column:
+        count = sum_between(cpu.isNotNull().cast("int"), window, -seconds * MICROS, 0)
+        return F.try_divide(sum_between(cpu, window, -seconds * MICROS, 0), count)
+
     def pulls(window: WindowSpec) -> dict[str, Column]:
-        return {
-            name: F.avg(cpu).over(window.rangeBetween(-seconds * MICROS, Window.currentRow)) - cpu
-            for name, seconds in FORECAST_PERIODS.items()
-        }
+        return {name: mean(window, seconds) - cpu for name, seconds in FORECAST_PERIODS.items()}
 
     rows = _SERIES.with_trailing(history.select(*SNAPSHOT_KEY, cpu), pulls)
     training, held_out = _split(rows, "sql_cpu_utilization", cutoff)

@@ -7,6 +7,7 @@ before its first shuffle; the functions at the end offer each group as a table o
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import aliased, struct
 from fleetvitals.operators.components import (
@@ -17,7 +18,7 @@ from fleetvitals.operators.components import (
     SYSTEM,
     Component,
 )
-from fleetvitals.operators.memory import MEMORY_FIGURES, with_memory_index
+from fleetvitals.operators.memory import MEMORY_FIGURES, with_counters
 from fleetvitals.schemas import SNAPSHOT_KEY
 
 
@@ -63,27 +64,27 @@ FIGURES = {**METRICS, **BLOCKING_SUMMARY, **CPU_REQUEST_SUMMARY, **PENDING_IO_SU
 # In the report, page_faults is the memory counter and not the system attribute of that name.
 SNAPSHOT_METRICS = tuple(name for name in METRICS if name != "page_faults")
 
+# What the report takes from each component.
 _REPORT_FIGURES = {
-    SYSTEM.column: {name: sql for name, sql in SYSTEM_METRICS.items() if name in SNAPSHOT_METRICS},
-    RESOURCE.column: {**RESOURCE_METRICS, **MEMORY_FIGURES},
-    IO_SUBSYSTEM.column: {**IO_METRICS, **PENDING_IO_SUMMARY},
-    QUERY_PROCESSING.column: {
-        **WORKER_METRICS,
-        **CPU_REQUEST_SUMMARY,
-        **BLOCKING_SUMMARY,
-        **_attributes(QUERY_PROCESSING, "waits"),
-    },
+    SYSTEM.column: struct({n: sql for n, sql in SYSTEM_METRICS.items() if n in SNAPSHOT_METRICS}),
+    RESOURCE.column: with_counters(struct(RESOURCE_METRICS | MEMORY_FIGURES)),
+    IO_SUBSYSTEM.column: struct(IO_METRICS | PENDING_IO_SUMMARY),
+    QUERY_PROCESSING.column: struct(
+        WORKER_METRICS
+        | CPU_REQUEST_SUMMARY
+        | BLOCKING_SUMMARY
+        | _attributes(QUERY_PROCESSING, "waits")
+    ),
 }
 
 
 def summarize_components(events: DataFrame) -> DataFrame:
     """Shrink each component's struct to its report columns, and the wait list for the deltas."""
     summaries = {
-        column: f"IF({column} IS NULL, NULL, {struct(figures)})"
+        column: F.expr(f"IF({column} IS NULL, NULL, {figures})")
         for column, figures in _REPORT_FIGURES.items()
     }
-    others = [name for name in events.columns if name not in summaries]
-    return with_memory_index(events).selectExpr(*others, *aliased(summaries))
+    return events.withColumns(summaries)
 
 
 def complete_figures(snapshots: DataFrame, *names: str) -> DataFrame:

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetvitals.functions.text import aliased, quote
+from fleetvitals.functions.text import let, quote, struct
+from fleetvitals.operators.parsing import with_struct_fields
 from fleetvitals.schemas import MEMORY_COUNTERS, SNAPSHOT_KEY
 
 # The names under which a server lists its two memory reports.
@@ -12,9 +13,9 @@ PROCESS_REPORT = "Process/System Counts"
 MANAGER_REPORT = "Memory Manager"
 MEMORY_REPORTS = (PROCESS_REPORT, MANAGER_REPORT)
 
-# Each counter's value, given the columns that with_memory_index adds.
+# Each counter's value, as SQL for use inside with_counters.
 MEMORY_FIGURES = {
-    name: f"get(memory_values, int(array_position(memory_counters, {number}L)) - 1)"
+    name: f"get(counters, int(array_position(numbers, {number}L)) - 1).value"
     for number, name in enumerate(MEMORY_COUNTERS, start=1)
 }
 
@@ -38,23 +39,24 @@ def memory_manager_entries(snapshots: DataFrame) -> DataFrame:
 
 def memory_pivot(snapshots: DataFrame) -> DataFrame:
     """The listed counters as columns, for each snapshot that has any memory entry."""
-    rows = with_memory_index(snapshots.where(f"size({_reports(MEMORY_REPORTS)}) > 0"))
-    return rows.selectExpr(*SNAPSHOT_KEY, *aliased(MEMORY_FIGURES))
+    rows = snapshots.where(f"size({_reports(MEMORY_REPORTS)}) > 0")
+    rows = with_struct_fields(rows, with_counters(struct(MEMORY_FIGURES)))
+    return rows.selectExpr(*SNAPSHOT_KEY, *MEMORY_FIGURES)
 
 
-def with_memory_index(rows: DataFrame) -> DataFrame:
-    """Add two parallel arrays: each entry's number among the listed counters, and its value.
+def with_counters(expression: str) -> str:
+    """SQL for ``expression``, which may use any of the ``MEMORY_FIGURES``.
 
-    The greatest values come first, so the first match of a repeated counter is its maximum. All
-    entries of an event are in one row, which is why pivoting them needs no shuffle.
+    Each entry gets the number of its label among the listed counters. The greatest values come
+    first, so the first match of a repeated counter is its maximum. All entries of an event are in
+    one row, which is why pivoting them needs no shuffle.
     """
     labels = ", ".join(quote(name.replace("_", " ")) for name in MEMORY_COUNTERS)
-    counter = f"array_position(array({labels}), lower(e.description))"
+    number = f"array_position(array({labels}), lower(e.description))"
     entries = f"flatten({_reports(MEMORY_REPORTS)}.entries)"
-    pairs = f"transform({entries}, e -> struct(e.value AS value, {counter} AS counter))"
-    return rows.selectExpr("*", f"sort_array({pairs}, false) AS _pairs").selectExpr(
-        "* EXCEPT (_pairs)", "_pairs.counter AS memory_counters", "_pairs.value AS memory_values"
-    )
+    counters = f"transform({entries}, e -> struct(e.value AS value, {number} AS number))"
+    indexed = let("numbers", "counters.number", expression)
+    return let("counters", f"sort_array({counters}, false)", indexed)
 
 
 def _reports(names: Sequence[str]) -> str:

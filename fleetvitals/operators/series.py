@@ -30,9 +30,9 @@ _COMBINE = {
 class Series:
     """Rows that agree in ``keys``, ordered by the column ``order`` and then by ``ties``.
 
-    The order must be total. If it is by time, choose ``block_seconds`` so that one block of the
-    busiest series fits a task: a day for rows that come at most once a minute, a minute for single
-    events. For any other order give ``block``, a SQL expression that never falls as it rises.
+    The order must be total. A block lasts ``block_seconds``, which suits rows of which a series
+    has only so many in that time, such as one a minute. Where there is no such bound, or the order
+    is not by time, give None: equal blocks are then found by sampling, for one more shuffle.
 
     Results carry the helper column ``_block``, so that a following operation on the same series
     can reuse their partitioning.
@@ -41,8 +41,7 @@ class Series:
     keys: Sequence[str]
     order: str
     ties: Sequence[str] = ()
-    block_seconds: int = DAY
-    block: str | None = None
+    block_seconds: int | None = DAY
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``: a struct of ``columns`` from the row before, null on the first row."""
@@ -147,10 +146,13 @@ class Series:
         )
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
-        cut = {"order": self.order, "by": self.block or self.block_seconds}
+        if self.block_seconds is None:
+            ranges = rows.repartitionByRange(*self.keys, self.order, *self.ties)
+            return ranges.withColumn("_block", F.spark_partition_id())
+        cut = {"time": self.order, "seconds": self.block_seconds}
         if "_block" in rows.columns and rows.schema["_block"].metadata == cut:
             return rows
-        block = F.expr(self.block) if self.block else time_block(self.order, self.block_seconds)
+        block = time_block(self.order, self.block_seconds)
         return rows.drop("_block").select("*", block.alias("_block", metadata=cut))
 
     def _window(self, lane: str, backwards: bool = False) -> WindowSpec:
@@ -159,6 +161,17 @@ class Series:
         return Window.partitionBy(*self.keys, lane).orderBy(*order)
 
 
+def sum_between(term: Column, window: WindowSpec, start: int, end: int) -> Column:
+    """The sum of ``term`` over ``window.rangeBetween(start, end)``, or 0 if there is nothing.
+
+    A sliding frame would add up all its rows again for every row, so this is the difference of two
+    running totals instead. Give it whole numbers or decimals, which subtract exactly.
+    """
+    through_end = F.sum(term).over(window.rangeBetween(Window.unboundedPreceding, end))
+    before_start = F.sum(term).over(window.rangeBetween(Window.unboundedPreceding, start - 1))
+    return F.zeroifnull(through_end) - F.zeroifnull(before_start)
+
+
 def _lane(at_edge: Column) -> Column:
     """The row's own block, or null, which is the shared lane."""
     return F.when(~at_edge, F.col("_block"))

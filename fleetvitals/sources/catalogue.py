@@ -35,11 +35,7 @@ SESSIONS = tuple(SELECTOR_COLUMNS)
 _SESSION_KEY = ("sql_instance", "session_name")
 _TARGET = {"files": Repeated("File", {"name": Value("@name", "string")})}
 _IS_NAMED_AFTER_SESSION = "startswith(lower(file_name), lower(session_name))"
-
-# A file's name goes on with "_0_" and its creation time, whose first six digits last about a day.
-_BY_NAME = Series(
-    _SESSION_KEY, "sort_name", ties=("path",), block="left(sort_name, length(session_name) + 9)"
-)
+_BY_NAME = Series(_SESSION_KEY, "sort_name", ties=("path",), block_seconds=None)
 
 
 @dataclass(frozen=True)

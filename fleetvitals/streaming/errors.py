@@ -21,12 +21,12 @@ def distinct_live_events(
 ) -> DataFrame:
     """The sound, on-time events of ``feeds``, once each, with the named fields.
 
-    An event is remembered only for as long as a copy of it could still be on time.
+    An event is held for as long as a copy of it could still be on time, and is then passed on.
+    Unlike ``dropDuplicates``, an aggregation merges a stream's copies before they are shuffled.
     """
     events = expiring_by(on_time_events(stream, feeds, lateness), "event_ts")
-    return with_fields(
-        events.select("sql_instance", "feed", "event_ts", "event_data").distinct(), *names
-    )
+    counted = events.groupBy("sql_instance", "feed", "event_ts", "event_data").count()
+    return with_fields(counted, *names)
 
 
 class ErrorRateStream(AppendingJob):

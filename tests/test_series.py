@@ -87,9 +87,18 @@ def test_blocks_of_another_series_are_not_reused(points):
     assert all(row["previous"] in (None, {"n": row["n"] + 1}) for row in rows)
 
 
-def test_text_is_numbered_in_blocks_of_its_first_letters(points):
-    names = points.selectExpr("key", "tie", "string(unix_seconds(time)) AS name")
-    series = Series(["key"], "name", ["tie"], block="left(name, 2)")
-    plain = "row_number() OVER (PARTITION BY key ORDER BY name DESC, tie DESC) AS n"
-    actual = series.with_row_number(names, "n", backwards=True)
-    assert_same_rows(actual.drop("_block"), names.selectExpr("*", plain))
+def test_sampled_blocks_work_for_any_order(spark, points):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 9)
+    names = points.selectExpr("key", "tie", "string(value) AS name").toArrow()
+    names = session.createDataFrame(names)
+    series = Series(["key"], "name", ["tie"], block_seconds=None)
+    actual = series.with_previous(series.with_row_number(names, "n", backwards=True), "tie")
+    expected = names.selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY key ORDER BY name DESC, tie DESC) AS n",
+        "lag(struct(tie)) OVER (PARTITION BY key ORDER BY name, tie) AS previous",
+    )
+    assert actual.where("key = 'a' AND name = '1'").select("_block").distinct().count() > 1
+    assert_same_rows(actual.drop("_block"), expected)
