@@ -10,6 +10,7 @@ from fleetvitals.operators.screening import (
 )
 from fleetvitals.session import build_session
 from fleetvitals.sources.catalogue import Catalogue
+from fleetvitals.sources.exports import scan_server_exports
 from fleetvitals.sources.tables import read_events, read_history
 from fleetvitals.storage.history import HistoryTable
 
@@ -27,4 +28,5 @@ __all__ = [
     "health_report",
     "read_events",
     "read_history",
+    "scan_server_exports",
 ]

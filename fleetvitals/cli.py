@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.check import health_check
 from fleetvitals.functions.time import as_utc
+from fleetvitals.operators.feeds import HEALTH_SESSION
+from fleetvitals.operators.ingestion import event_log_table, merge_exports
 from fleetvitals.operators.screening import InputPolicy
 from fleetvitals.plans import all_jobs
 from fleetvitals.session import build_session
 from fleetvitals.sources.catalogue import Catalogue
-from fleetvitals.sources.tables import read_events
+from fleetvitals.sources.exports import scan_server_exports
+from fleetvitals.sources.tables import read_events, table_path
 from fleetvitals.storage.history import DEFAULT_RETENTION_DAYS, HistoryTable
 from fleetvitals.streaming.alerts import CpuAlertStream
 from fleetvitals.streaming.errors import ErrorRateStream, WaitsBeforeErrorsStream
@@ -53,6 +56,14 @@ def _list_jobs(args: argparse.Namespace) -> None:
             print(f"{'':30}options: {', '.join(options)}")
 
 
+def _load_exports(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    records = scan_server_exports(spark, args.paths, args.format, args.server, args.session)
+    log = event_log_table(spark, table_path(args.data, "raw_events"))
+    added = merge_exports(records, log, quarantine=table_path(args.data, "rejected_records"))
+    print(f"added {added.count()} events to {log.path}")
+
+
 def _run_job(args: argparse.Namespace) -> None:
     job, options = all_jobs().get(args.job), dict(args.set)
     if job is None:
@@ -122,6 +133,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list_jobs)
 
+    load = commands.add_parser("load", parents=[cluster], help="add export files to the event log")
+    load.set_defaults(command=_load_exports)
+    load.add_argument("paths", nargs="+", help="export files, folders or globs")
+    load.add_argument("--format", required=True, help="jsonl, csv, xml or parquet")
+    load.add_argument("--server", required=True, help="the server that the files come from")
+    load.add_argument("--session", default=HEALTH_SESSION, help="their trace session")
+    load.add_argument("--data", required=True, help="folder with the input tables")
+
     run = commands.add_parser("run", parents=[batch], help="run a ready-made job")
     run.set_defaults(command=_run_job)
     run.add_argument("job")

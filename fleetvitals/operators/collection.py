@@ -18,7 +18,7 @@ from fleetvitals.operators.components import (
 from fleetvitals.operators.condensed import CondensedLog
 from fleetvitals.operators.feeds import SCHEDULER_MONITOR
 from fleetvitals.operators.figures import complete_figures
-from fleetvitals.operators.joins import join_lookup, join_skewed
+from fleetvitals.operators.joins import as_lookup, join_skewed
 from fleetvitals.operators.screening import LENIENT, InputPolicy
 from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 from fleetvitals.storage.history import (
@@ -87,7 +87,7 @@ def new_snapshots(
     )
     events = report.report_events(raw_events, None, date_to, include_xml)
     events = (
-        join_lookup(events, resume_points(stored), INSTANCE, "left")
+        join_skewed(events, as_lookup(resume_points(stored)), INSTANCE, "left")
         .where((round_event_time() >= start) | is_context)
         .withColumn("date_from", start)
     )

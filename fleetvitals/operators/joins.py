@@ -30,19 +30,12 @@ def join_skewed(
     return rows.join(other, same_key if where is None else same_key & where, how).drop("_key")
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    where: Column | None = None,
-) -> DataFrame:
-    """Join wide rows to a table that grows with the fleet, without shuffling them if it is small.
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Store and measure a table that grows with the fleet, for joining wide rows to it.
 
-    ``lookup`` is stored and measured during the call. It is broadcast if it is within
-    ``BROADCAST_BYTES``, and otherwise joined by :func:`join_skewed`.
+    Within ``BROADCAST_BYTES`` it is marked for broadcast, so that those rows stay where they are.
+    Beyond that it is marked for a shuffled join.
     """
-    lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    strategy = "broadcast" if size <= BROADCAST_BYTES else "merge"
-    return join_skewed(rows, lookup.hint(strategy), key, how, where)
+    table = materialize(table)
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return table.hint("broadcast" if size <= BROADCAST_BYTES else "merge")

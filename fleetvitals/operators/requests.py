@@ -22,7 +22,7 @@ from fleetvitals.operators.feeds import (
     SCHEDULER_MONITOR,
     select_feeds,
 )
-from fleetvitals.operators.joins import join_lookup, join_skewed
+from fleetvitals.operators.joins import as_lookup, join_skewed
 from fleetvitals.operators.screening import LENIENT, InputPolicy
 from fleetvitals.schemas import XML_COLUMNS
 from fleetvitals.sources.catalogue import (
@@ -37,7 +37,6 @@ _FILE = ["sql_instance", "session_name", "file_name"]
 _FILE_DAY = [*_FILE, "event_date"]
 _REQUEST = ["request_id", "date_from", "date_to", "include_xml"]
 
-_IS_READING = f"feed = '{SCHEDULER_MONITOR.name}'"
 _LEAD_START = f"date_from - INTERVAL {SCHEDULER_MONITOR.lead.seconds} SECONDS"
 
 
@@ -73,22 +72,24 @@ def rejected_requests(resolved: DataFrame) -> DataFrame:
 
 def events_in_files(events: DataFrame, picked: DataFrame) -> DataFrame:
     """The log rows that came from any of the ``picked`` files."""
-    return join_lookup(events, picked.select(*_FILE), _FILE, "left_semi")
+    return join_skewed(events, as_lookup(picked.select(*_FILE)), _FILE, "left_semi")
 
 
 def retrospective_report(
     raw_events: DataFrame, resolved: DataFrame, policy: InputPolicy = LENIENT
 ) -> DataFrame:
     """The health report of each resolved request; its XML columns are null if it wants none."""
-    picked = _picked_files(resolved)
-    events = _wanted_by_any(_with_day(report.report_events(raw_events)), picked)
-    # A malformed event matches no request, so it passes the outer join once, to be set aside.
+    events = _with_day(report.report_events(raw_events))
+    requests = _requests_by_day(events, resolved)
     is_needed = F.expr(
-        f"""reason IS NULL AND event_ts <= date_to
-            AND IF({_IS_READING}, include_xml, event_ts >= date_from)"""
+        f"""event_ts BETWEEN {_LEAD_START} AND date_to
+            AND IF(feed = '{SCHEDULER_MONITOR.name}', include_xml, event_ts >= date_from)"""
+    )
+    events = join_skewed(events, requests, _FILE_DAY, "left_semi", is_needed | F.isnull("event_ts"))
+    # A malformed event matches no request now, so it passes the outer join once, to be set aside.
+    parsed = join_skewed(
+        report.parse_for_report(events), requests, _FILE_DAY, "left", is_needed & F.isnull("reason")
     )
-    requests = _requests_by_day(events, picked)
-    parsed = join_lookup(report.parse_for_report(events), requests, _FILE_DAY, "left", is_needed)
     log = CondensedLog.store(
         report.clip_first_interval(parsed), policy, by=("request_id", "sql_instance", "include_xml")
     )
@@ -99,9 +100,9 @@ def retrospective_report(
 def availability_feeds(raw_events: DataFrame, resolved: DataFrame) -> DataFrame:
     """The replica, DDL and error events in each resolved request's files and window."""
     events = _with_day(select_feeds(raw_events, AVAILABILITY_FEEDS))
-    requests = _requests_by_day(events, _picked_files(resolved))
+    requests = _requests_by_day(events, resolved)
     in_window = F.expr("event_ts BETWEEN date_from AND date_to")
-    return join_lookup(events, requests, _FILE_DAY, where=in_window).select(
+    return join_skewed(events, requests, _FILE_DAY, where=in_window).select(
         "request_id", "sql_instance", "feed", "event_ts", "event_data"
     )
 
@@ -110,27 +111,13 @@ def _with_day(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date("event_ts"))
 
 
-def _picked_files(resolved: DataFrame) -> DataFrame:
-    picked = resolved.where("status = 'ok' AND date_from <= date_to")
-    return picked.select(*_FILE, *_REQUEST).distinct()
-
-
-def _wanted_by_any(events: DataFrame, picked: DataFrame) -> DataFrame:
-    """The events of picked files, within the span of all requests for the file or without time."""
-    spans = picked.groupBy(*_FILE).agg(
-        F.min(F.expr(_LEAD_START)).alias("wanted_from"),
-        F.max("date_to").alias("wanted_to"),
-        F.bool_or("include_xml").alias("wanted_xml"),
-    )
-    return (
-        join_lookup(events, spans, _FILE)
-        .where("(event_ts BETWEEN wanted_from AND wanted_to) IS NOT FALSE")
-        .where(f"wanted_xml OR NOT {_IS_READING}")
-        .select(*events.columns)
-    )
-
+def _requests_by_day(events: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each request under each of its files and the days of its window on which that has events.
 
-def _requests_by_day(events: DataFrame, picked: DataFrame) -> DataFrame:
-    """Each request under every day of its window on which one of its files has events."""
-    in_window = F.col("event_date").between(utc_date(_LEAD_START), utc_date("date_to"))
-    return join_skewed(picked, events.select(*_FILE_DAY).distinct(), _FILE, where=in_window)
+    If a file has events without a time, the request is also listed under a null day.
+    """
+    picked = resolved.where("status = 'ok' AND date_from <= date_to").select(*_FILE, *_REQUEST)
+    days = events.select(*_FILE_DAY).distinct()
+    day = F.col("event_date")
+    in_window = day.isNull() | day.between(utc_date(_LEAD_START), utc_date("date_to"))
+    return as_lookup(join_skewed(picked.distinct(), days, _FILE, where=in_window))

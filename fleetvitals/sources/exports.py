@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from fleetvitals.functions import markup
 from fleetvitals.functions.text import quote
 from fleetvitals.functions.time import parse_timestamp
-from fleetvitals.operators.feeds import with_event_ts
+from fleetvitals.operators.feeds import HEALTH_SESSION, with_event_ts
 from fleetvitals.storage import files
 
 Paths = str | Sequence[str]
 
 _TEXT_RECORD = "object_name string, event_ts string, event_data string"
-_SOURCE_FILE = "_metadata.file_path AS source_file"
+_SOURCE_FILE = """named_struct('path', _metadata.file_path, 'name', _metadata.file_name,
+                               'written_at', _metadata.file_modification_time) AS source_file"""
 _STRICT_JSON = "'allowSingleQuotes', 'false'"
 _EVENT_OR_ITS_START = r"<event (?>[^<]+|<(?!/event>))*+(?:</event>)?"
 
@@ -23,9 +24,10 @@ _EVENT_OR_ITS_START = r"<event (?>[^<]+|<(?!/event>))*+(?:</event>)?"
 def scan_event_log(spark: SparkSession, paths: Paths, file_format: str) -> DataFrame:
     """Read the records of export files at paths, folders or globs. A missing one is an error.
 
-    Each row has ``source_file``, ``object_name``, ``event_data`` and ``event_ts``, which is taken
-    from the XML if the record has none. Damaged records do not stop the load: they have a
-    ``reason``, and their ``event_data`` holds whatever could be read. It is null for good ones.
+    Each row has ``object_name``, ``event_data``, ``event_ts``, which is taken from the XML if the
+    record has none, and the ``path``, ``name`` and ``written_at`` of its ``source_file``. Damaged
+    records do not stop the load: they have a ``reason``, which is null for good ones, and their
+    ``event_data`` holds whatever could be read.
     """
     if file_format not in _READERS:
         raise ValueError(f"file_format must be one of {sorted(_READERS)}, not {file_format!r}")
@@ -39,6 +41,30 @@ def scan_event_log(spark: SparkSession, paths: Paths, file_format: str) -> DataF
     )
 
 
+def scan_server_exports(
+    spark: SparkSession,
+    paths: Paths,
+    file_format: str,
+    sql_instance: str,
+    session_name: str = HEALTH_SESSION,
+) -> DataFrame:
+    """Read one server's export files as log rows, with the ``reason`` of damaged ones.
+
+    A row takes the name of its file, and counts as exported when that was written.
+    """
+    return scan_event_log(spark, paths, file_format).select(
+        F.lit(sql_instance).alias("sql_instance"),
+        F.lit(session_name).alias("session_name"),
+        F.col("source_file.name").alias("file_name"),
+        "object_name",
+        "event_ts",
+        "event_data",
+        F.col("source_file.written_at").alias("exported_at"),
+        F.xxhash64("source_file.path").alias("export_id"),
+        "reason",
+    )
+
+
 def scan_export_table(export_files: DataFrame, folder: str) -> DataFrame:
     """Write each export's content to a file in the new ``folder`` and read the records from those.
 
@@ -59,7 +85,7 @@ def scan_export_table(export_files: DataFrame, folder: str) -> DataFrame:
         scans.append(scan_event_log(spark, path, file_format))
     records = reduce(DataFrame.unionByName, scans).selectExpr(
         "* EXCEPT (source_file)",
-        "bigint(regexp_extract(source_file, 'export_id=([^/]+)/[^/]+$', 1)) AS export_id",
+        "bigint(regexp_extract(source_file.path, 'export_id=([^/]+)/[^/]+$', 1)) AS export_id",
     )
     return records.join(export_files.drop("content"), "export_id")
 

@@ -11,10 +11,15 @@ from fleetvitals.storage import files
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table is kept in a data folder. It may be one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     schema = schemas.ddl(schemas.TABLES[name])
-    return spark.read.schema(schema).parquet(_path(data_dir, name))
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +40,7 @@ def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    sizes = list(islice(files.sizes(spark, _path(data_dir, name)), cores))
+    sizes = list(islice(files.sizes(spark, table_path(data_dir, name)), cores))
     if len(sizes) == cores or sum(sizes) >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(cores, "_metadata.row_index")
-
-
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"

@@ -86,6 +86,20 @@ def test_the_command_line_runs_a_job_with_options(spark, data, tmp_path):
     assert row["file_name"] == "system_health_0_10.xel"
 
 
+def test_the_command_line_loads_export_files_once_and_reports_on_them(spark, tmp_path, capsys):
+    events = [row["event_data"] for row in snapshot("10:00", cpu=77)]
+    # The file ends in the middle of an event on purpose.
+    (tmp_path / "today.xml").write_text("".join(events) + events[0][:50])
+    data = ["--data", f"{tmp_path}/fleet"]
+    for added in (4, 0):
+        main(["load", f"{tmp_path}/*.xml", "--format", "xml", "--server", "beta", *data])
+        assert f"added {added} events" in capsys.readouterr().out
+    [row] = rows_of(reports.health_report_compact(spark, f"{tmp_path}/fleet"))
+    assert (row["sql_instance"], row["sql_cpu_utilization"]) == ("beta", 77)
+    rejected = spark.read.parquet(f"{tmp_path}/fleet/rejected_records.parquet")
+    assert rejected.select("file_name", "reason").collect() == [("today.xml", "cut_short")]
+
+
 def test_the_command_line_prints_a_check(spark, data, capsys):
     main(["check", "--data", data, "--files", "*", "--from", "2024-01-20 08:30", "--no-xml"])
     assert capsys.readouterr().out.count("alpha") == 2

@@ -48,7 +48,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_it(rows, capsys):
 def test_a_lookup_is_broadcast_only_within_the_limit(rows, capsys, monkeypatch, limit, operator):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     lookup = rows.sparkSession.range(3).selectExpr("id AS key", "'known' AS label")
-    joined = joins.join_lookup(rows, lookup, ["key"], "left")
+    joined = joins.join_skewed(rows, joins.as_lookup(lookup), ["key"], "left")
     totals = joined.agg(F.count("label"), F.max("id"))
     assert operator in executed_plan(totals, capsys)
     assert totals.collect() == [(30_002, 89_999)]

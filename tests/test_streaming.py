@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,14 +10,17 @@ from pyspark.errors import StreamingQueryException
 
 from fleetvitals import health_report
 from fleetvitals.operators import feeds
+from fleetvitals.plans.defaults import NOW
+from fleetvitals.sources.tables import read_table
 from fleetvitals.storage.versioned import VersionedTable
 from fleetvitals.streaming.alerts import CpuAlertStream
-from fleetvitals.streaming.errors import WaitsBeforeErrorsStream
+from fleetvitals.streaming.errors import ErrorRateStream, WaitsBeforeErrorsStream
 from fleetvitals.streaming.history import HistoryStream
 from fleetvitals.streaming.replay import replay
 from fleetvitals.streaming.routing import FeedStream
-from fleetvitals.streaming.snapshots import SnapshotStream
+from fleetvitals.streaming.snapshots import SnapshotStream, WaitDeltaStream
 from fleetvitals.streaming.source import send_heartbeat
+from tests.brute_force import streams
 from tests.builders import arrow_table, at, fields, log_row, reading, snapshot, table, wait_list
 from tests.compare import assert_same_rows, column, rows_of
 
@@ -103,3 +107,20 @@ def test_history_survives_a_crash_between_storing_rows_and_carrying_state(
     assert deliver(job) == 0
     assert_same_rows(job.read(), health_report(table(spark, "raw_events", morning + evening)))
     assert sorted(column(job.rejected(), "reason")) == ["bad_xml", "late"]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "expected"),
+    [
+        (partial(HistoryStream, now=NOW), streams.stream_to_history),
+        (WaitDeltaStream, streams.stream_wait_deltas),
+        (CpuAlertStream, streams.stream_cpu_alerts),
+        (ErrorRateStream, streams.stream_error_rates),
+        (WaitsBeforeErrorsStream, streams.stream_waits_before_errors),
+    ],
+    ids=["history", "wait deltas", "alerts", "error rates", "waits before errors"],
+)
+def test_more_batches_give_the_same_result(spark, fleet, tmp_path, make_job, expected):
+    log = read_table(spark, fleet.folder, "raw_events")
+    result = replay(log, make_job(spark, f"{tmp_path}/job"), min_deliveries=5)
+    assert_same_rows(result, expected(fleet))
