@@ -1,10 +1,13 @@
 """The all-in-one call and the command line, on a server with three made-up log files."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from fleetvitals import Catalogue, HistoryTable, health_check, read_events
 from fleetvitals.cli import main
-from fleetvitals.plans import reports
+from fleetvitals.plans import all_jobs, reports
 from fleetvitals.sources.catalogue import select_explicit_file
 from tests.builders import at, element, snapshot, write_tables
 from tests.compare import column, rows_of
@@ -113,3 +116,10 @@ def test_the_command_line_explains_mistakes(data, capsys, arguments, message):
     with pytest.raises(SystemExit, match="1"):
         main(["run", *arguments, "--data", data])
     assert message in capsys.readouterr().err
+
+
+def test_every_job_is_listed_and_documented(capsys):
+    main(["list"])
+    listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line[0] != " "}
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert listed == set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == all_jobs().keys()
