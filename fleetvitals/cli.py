@@ -4,7 +4,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from fleetvitals.streaming.errors import ErrorRateStream, WaitsBeforeErrorsStrea
 from fleetvitals.streaming.history import HistoryStream
 from fleetvitals.streaming.routing import FeedStream
 from fleetvitals.streaming.snapshots import SnapshotStream, WaitDeltaStream
+from fleetvitals.streaming.source import DEFAULT_LATENESS
 
 STREAMS = {
     "history": HistoryStream,
@@ -52,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _list_jobs(args: argparse.Namespace) -> None:
     for name, job in sorted(all_jobs().items()):
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
-        if options := list(inspect.signature(job).parameters)[2:]:
+        if options := _option_names(job):
             print(f"{'':30}options: {', '.join(options)}")
 
 
@@ -65,11 +67,10 @@ def _load_exports(args: argparse.Namespace) -> None:
 
 
 def _run_job(args: argparse.Namespace) -> None:
-    job, options = all_jobs().get(args.job), dict(args.set)
+    job = all_jobs().get(args.job)
     if job is None:
         raise ValueError(f"there is no job called {args.job}; 'list' shows them all")
-    if unknown := options.keys() - list(inspect.signature(job).parameters)[2:]:
-        raise ValueError(f"{args.job} has no option {', '.join(sorted(unknown))}")
+    options = _checked_options(args.job, _option_names(job), args)
     _deliver(job(_session(args), args.data, **options), args)
 
 
@@ -91,7 +92,10 @@ def _run_check(args: argparse.Namespace) -> None:
 
 
 def _run_stream(args: argparse.Namespace) -> None:
-    job = STREAMS[args.stream](_session(args), args.folder)
+    stream = STREAMS[args.stream]
+    settable = [name for name in _option_names(stream) if name != "lateness"]
+    options = _checked_options(args.stream, settable, args)
+    job = stream(_session(args), args.folder, args.lateness, **options)
     if args.every:
         job.start(args.inbox, args.every).awaitTermination()
     else:
@@ -110,6 +114,24 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.show)
 
 
+def _option_names(job: Callable) -> list[str]:
+    """A job's parameters after the session and the folder."""
+    return list(inspect.signature(job).parameters)[2:]
+
+
+def _checked_options(job: str, known: Sequence[str], args: argparse.Namespace) -> dict[str, object]:
+    options = dict(args.set)
+    if unknown := options.keys() - known:
+        raise ValueError(f"{job} has no option {', '.join(sorted(unknown))}")
+    return options
+
+
+def _minutes(text: str) -> timedelta:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"expected a whole number of minutes, not {text!r}")
+    return timedelta(minutes=int(text))
+
+
 def _option(text: str) -> tuple[str, object]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -128,6 +150,8 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--data", required=True, help="folder with the input tables")
     batch.add_argument("--save", help="write the result as Parquet to this new folder")
     batch.add_argument("--show", type=int, default=20, help="rows to print without --save")
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE")
 
     parser = argparse.ArgumentParser(prog="fleetvitals")
     commands = parser.add_subparsers(required=True)
@@ -141,10 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--session", default=HEALTH_SESSION, help="their trace session")
     load.add_argument("--data", required=True, help="folder with the input tables")
 
-    run = commands.add_parser("run", parents=[batch], help="run a ready-made job")
+    run = commands.add_parser("run", parents=[batch, options], help="run a ready-made job")
     run.set_defaults(command=_run_job)
     run.add_argument("job")
-    run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE")
 
     check = commands.add_parser("check", parents=[batch], help="report on chosen log files")
     check.set_defaults(command=_run_check)
@@ -158,10 +181,16 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--quarantine", help="keep malformed events in the table at this path")
     check.add_argument("--strict", action="store_true", help="fail on a malformed event")
 
-    stream = commands.add_parser("stream", parents=[cluster], help="run a job on the live feed")
+    stream = commands.add_parser("stream", parents=[cluster, options], help="follow the live feed")
     stream.set_defaults(command=_run_stream)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder where log files land")
     stream.add_argument("--folder", required=True, help="folder for results and checkpoints")
     stream.add_argument("--every", help="keep running, with a batch this often, such as '1 minute'")
+    stream.add_argument(
+        "--lateness",
+        type=_minutes,
+        default=DEFAULT_LATENESS,
+        help="minutes after which a row is late and results are final (default: 60)",
+    )
     return parser

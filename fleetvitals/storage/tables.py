@@ -6,6 +6,7 @@ cannot wipe out someone's files.
 """
 
 import posixpath
+import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -47,12 +48,22 @@ def claim_table(spark: SparkSession, table: str) -> None:
     _claim(spark, table, marker=f"{table}/{_MARKER}")
 
 
+def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add ``rows`` to the table at ``path``.
+
+    A write that is killed leaves its finished tasks' files behind, and the next write with the same
+    attempt number would commit those along with its own. So each append takes a new number.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+    rows.write.mode("append").options(**attempt).partitionBy(*partition_by).parquet(path)
+
+
 def set_aside(rows: DataFrame, path: str) -> None:
     """Add rejected rows to the table at ``path``, except those that an earlier run put there."""
     spark = rows.sparkSession
     if files.exists(spark, path):
         rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(path))
-    rows.write.mode("append").parquet(path)
+    append_rows(rows, path)
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -127,14 +138,9 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as they are, in files of even size that are sorted by server and time."""
         partitions = (*self.above_date, "event_date")
-        (
-            self._with_date(rows)
-            .hint("rebalance", *partitions)
-            .sortWithinPartitions(*partitions, "sql_instance", self.time)
-            .write.mode("append")
-            .partitionBy(*partitions)
-            .parquet(self.path)
-        )
+        rows = self._with_date(rows).hint("rebalance", *partitions)
+        rows = rows.sortWithinPartitions(*partitions, "sql_instance", self.time)
+        append_rows(rows, self.path, partitions)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored. ``rows`` is read twice."""

@@ -140,3 +140,12 @@ def test_a_folder_of_other_files_is_never_purged(spark, tmp_path):
     with pytest.raises(FileExistsError):
         HistoryTable(spark, str(tmp_path)).purge(NOW)
     assert set(tmp_path.rglob("*")) == before
+
+
+def test_task_output_that_a_killed_append_left_behind_is_not_stored_twice(spark, history):
+    rows = table(spark, "snapshot_history", [history_row(DAYS[3])])
+    history.stage(rows)
+    # This is where a finished task keeps its files until the whole job commits.
+    rows.write.parquet(f"{history.path}/_temporary/0/task_1_0001_m_000000/event_date=2024-01-20")
+    history.publish()
+    assert times(history) == [at(DAYS[3])]
