@@ -4,8 +4,8 @@ A segment is cut where that lowers its sum of squared deviations most, and the h
 for as long as a cut gains more than a penalty. Cutting ``n`` values with sum ``total`` after the
 first ``k``, whose sum is ``left``, gains ``(left * n - total * k)**2 / (n * k * (n - k))``.
 
-A segment that fits a task is finished there. A longer one is cut by Spark, one level at a time,
-until its pieces fit.
+A segment that fits a task is finished there. A longer one is cut by Spark, with one pass over it
+for each level of cuts, until its pieces fit.
 """
 
 import sys
@@ -27,13 +27,16 @@ from fleetvitals.storage.workspace import materialize
 # The tasks get this module's code with them, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# About 32 MB of times and values: nearly four years of a server that is sampled every minute.
+ROWS_PER_TASK = 2_000_000
+
 _SEGMENT = ["sql_instance", "segment"]
 _RESULT = """sql_instance string, started_at timestamp, ended_at timestamp, snapshots bigint,
              mean_sql_cpu double"""
 
 
 def load_change_points(
-    history: DataFrame, penalty: int = 2500, min_length: int = 6, rows_per_task: int = 200_000
+    history: DataFrame, penalty: int = 2500, min_length: int = 6, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Split each server's CPU history into steady periods of at least ``min_length`` snapshots."""
 

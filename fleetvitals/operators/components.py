@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions import markup, xml
-from fleetvitals.functions.text import let, struct
+from fleetvitals.functions.text import let, quote, struct
 from fleetvitals.functions.time import round_event_time
 from fleetvitals.functions.xml import Repeated, Value
 from fleetvitals.operators.feeds import COMPONENT_RESULTS, select_feeds
@@ -191,20 +191,21 @@ def parse_events(events: DataFrame, components: Sequence[Component] = COMPONENTS
     malformed one; ``component``, the element name if the event is one of ``components``; and one
     struct column for each of them, filled on its own events.
     """
-    names = ", ".join(f"'{component.element}'" for component in components)
-    payloads = {c.column: f"IF(name = '{c.element}', {_payload(c)}, NULL)" for c in components}
+    # In the SQL below, "name" is the event's component, and "root" is the parsed event. That is
+    # null if the event is ill-formed, or is not wanted and so only needs to be checked.
+    name = f"IF({COMPONENT_RESULTS.condition}, {markup.component_name('event_data')}, '')"
+    wanted = ", ".join(quote(component.element) for component in components)
+    root = f"IF(name IN ({wanted}), {_parse(components)}, NULL)"
     reason = f"""CASE WHEN event_data IS NULL OR event_data = '' THEN 'no_data'
                       WHEN root IS NULL AND {xml.parse("event_data", "event", ENVELOPE)} IS NULL
                           THEN 'bad_xml'
                       WHEN event_ts IS NULL THEN 'no_time'
                       WHEN root IS NOT NULL AND {_has_bad_number(components)} THEN 'bad_number'
                  END"""
-    result = struct({"reason": reason, "component": "nvl2(root, name, NULL)", **payloads})
-    result = let("root", f"IF(name IN ({names}), {_parse(components)}, NULL)", result)
-    name = f"IF({COMPONENT_RESULTS.condition}, {markup.component_name('event_data')}, '')"
-    return with_struct_fields(events, let("name", name, result)).withColumn(
-        "event_time", round_event_time()
-    )
+    payloads = {c.column: f"IF(name = '{c.element}', {_payload(c)}, NULL)" for c in components}
+    columns = struct({"reason": reason, "component": "nvl2(root, name, NULL)", **payloads})
+    parsed = with_struct_fields(events, let("name", name, let("root", root, columns)))
+    return parsed.withColumn("event_time", round_event_time())
 
 
 def sound_components(events: DataFrame, components: Sequence[Component] = COMPONENTS) -> DataFrame:

@@ -48,10 +48,13 @@ def replay(raw_events: DataFrame, job: StreamJob, min_deliveries: int = 2) -> Da
 
 
 def _in_deliveries(rows: DataFrame, count: int, files_each: int) -> DataFrame:
-    """Cut the rows, in order of export, into ``count`` deliveries of equally large files."""
+    """Cut the rows, in order of export, into ``count`` deliveries of equally large files.
+
+    Rows that were exported at the same moment are told apart by the task that read them.
+    """
     return (
-        rows.withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(count * files_each, "exported_at", "_row")
+        rows.withColumn("_task", F.spark_partition_id())
+        .repartitionByRange(count * files_each, "exported_at", "_task")
         .select(*rows.columns, F.floor(F.spark_partition_id() / files_each).alias("delivery"))
     )
 
