@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.operators.feeds import MEMORY_BROKER
-from fleetvitals.operators.fields import distinct_events
+from fleetvitals.operators.fields import sound_events
 from fleetvitals.operators.series import Series
 
 
@@ -12,8 +12,9 @@ def memory_broker_summary(raw_events: DataFrame) -> DataFrame:
     """For each server and broker: shrinks, swings between growing and shrinking, and sizes."""
     fields = ("broker", "notification", "currently_allocated", "new_target")
     events = (
-        distinct_events(raw_events, [MEMORY_BROKER], *fields)
+        sound_events(raw_events, [MEMORY_BROKER], *fields)
         .where("broker IS NOT NULL")
+        .distinct()
         .selectExpr("*", "(notification IN ('GROW', 'SHRINK')) IS TRUE AS resizes")
     )
     series = Series(

@@ -96,12 +96,12 @@ def errors_with_server_state(raw_events: DataFrame, max_age_minutes: int = 15) -
             *SERVER_STATE,
         )
     )
-    errors = distinct_events(raw_events, ERROR_FEEDS, "error_number", "severity").drop("event_data")
+    errors = distinct_events(raw_events, ERROR_FEEDS, "error_number", "severity")
     is_latest = (floor_time("event_ts", MINUTE) == F.col("state_minute")) & F.expr(
         f"sql_instance = state_instance AND event_ts <= snapshot_time + {max_age}"
     )
-    return errors.join(states.hint("merge"), is_latest, "left").drop(
-        "state_instance", "state_minute"
+    return errors.join(states.hint("merge"), is_latest, "left").select(
+        *INSTANCE, "feed", "event_ts", "error_number", "severity", "snapshot_time", *SERVER_STATE
     )
 
 
@@ -141,7 +141,7 @@ def errors_after_ddl(raw_events: DataFrame, minutes: int = 10) -> DataFrame:
             F.max("max_severity").alias("max_severity"),
         )
         .selectExpr("sql_instance", "change.*", "* EXCEPT (sql_instance, change)")
-        .drop("event_data")
+        .drop("event_digest")
     )
 
 
@@ -149,12 +149,13 @@ def _errors_and_probes(raw_events: DataFrame, minutes: int) -> DataFrame:
     """The errors, totalled for each moment, and a probe on each ``side`` of every change."""
     fields = ("ddl_phase", "group_id", "ddl_action", "severity")
     is_change = f"feed = '{AVAILABILITY_DDL.name}'"
+    change = "struct(event_ts, group_id, ddl_action, event_digest)"
     return (
         distinct_events(raw_events, [AVAILABILITY_DDL, *ERROR_FEEDS], *fields)
         .where(f"NOT {is_change} OR ddl_phase = 'commit'")
         .selectExpr(
             "*",
-            f"IF({is_change}, struct(event_ts, group_id, ddl_action, event_data), NULL) AS change",
+            f"IF({is_change}, {change}, NULL) AS change",
             f"explode(IF({is_change}, array(-1, 0, 1), array(0))) AS side",
         )
         .selectExpr("*", f"event_ts + side * INTERVAL {minutes} MINUTES AS moment")

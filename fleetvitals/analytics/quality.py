@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.text import digest
 from fleetvitals.functions.time import seconds_between, utc_date
 from fleetvitals.operators.components import ALL_PRESENT, COMPONENTS, IS_COMPLETE
 from fleetvitals.operators.feeds import with_event_ts
@@ -38,6 +39,7 @@ def late_event_audit(raw_events: DataFrame, late_after_minutes: int = 60) -> Dat
     events = (
         with_event_ts(raw_events)
         .where("event_ts IS NOT NULL")
+        .withColumn("event_data", F.expr(digest("event_data")))
         .groupBy(*EVENT_IDENTITY)
         .agg(F.count("*").alias("copies"), F.min("exported_at").alias("arrived_at"))
         .withColumn("lag", seconds_between("event_ts", "arrived_at"))

@@ -39,7 +39,7 @@ class HealthCheck:
 
 def health_check(
     raw_events: DataFrame,
-    catalogue: Catalogue,
+    catalogue: Catalogue | None = None,
     *,
     health_files: Selector = None,
     availability_files: Selector = None,
@@ -55,12 +55,16 @@ def health_check(
 
     A selector is ``None`` or ``"Current"`` for the active file, ``"*"`` for all rollover files, a
     number for the n-th newest, or a path. A path that no server has raises ``FileNotFoundError``.
+    Without a ``catalogue`` the files are those named in the log, and the newest is the active one.
 
     With ``history``, the report is stored there and rows older than ``retention_days`` before
     ``now`` are purged. If ``date_from`` is not given then, each server resumes after its last
     stored snapshot.
     """
     selectors = {HEALTH_SESSION: health_files, AVAILABILITY_SESSION: availability_files}
+    if catalogue is None:
+        catalogue = Catalogue.of_log(raw_events)
+        selectors = {name: 1 if _is_current(value) else value for name, value in selectors.items()}
     events = events_in_files(raw_events, _pick_for_every_server(catalogue, selectors))
     options = {"include_xml": include_xml, "policy": policy}
     if history is None:
@@ -78,6 +82,10 @@ def health_check(
     return HealthCheck(report, feeds)
 
 
+def _is_current(selector: Selector) -> bool:
+    return selector is None or str(selector).lower() == "current"
+
+
 def _pick_for_every_server(catalogue: Catalogue, selectors: Mapping[str, Selector]) -> DataFrame:
     servers = catalogue.sessions.select("sql_instance").union(
         catalogue.log_files.select("sql_instance")

@@ -17,9 +17,10 @@ from fleetvitals.operators.ingestion import event_log_table, merge_exports
 from fleetvitals.operators.screening import InputPolicy
 from fleetvitals.plans import all_jobs
 from fleetvitals.session import build_session
-from fleetvitals.sources.catalogue import Catalogue
+from fleetvitals.sources.catalogue import CATALOGUE_TABLES, Catalogue
 from fleetvitals.sources.exports import scan_server_exports
 from fleetvitals.sources.tables import read_events, table_path
+from fleetvitals.storage import files
 from fleetvitals.storage.history import DEFAULT_RETENTION_DAYS, HistoryTable
 from fleetvitals.streaming.alerts import CpuAlertStream
 from fleetvitals.streaming.errors import ErrorRateStream, WaitsBeforeErrorsStream
@@ -76,9 +77,10 @@ def _run_job(args: argparse.Namespace) -> None:
 
 def _run_check(args: argparse.Namespace) -> None:
     spark = _session(args)
+    catalogued = any(files.exists(spark, table_path(args.data, name)) for name in CATALOGUE_TABLES)
     result = health_check(
         read_events(spark, args.data),
-        Catalogue.read(spark, args.data),
+        Catalogue.read(spark, args.data) if catalogued else None,
         health_files=args.files,
         date_from=args.date_from,
         date_to=args.date_to,

@@ -52,6 +52,11 @@ def trimmed(text: str) -> str:
     return rf"btrim({text}, ' \t\r\n')"
 
 
+def digest(text: str) -> str:
+    """The 32 bytes of the SHA-256 of ``text``, which stand in for it where it is only compared."""
+    return f"unhex(sha2({text}, 256))"
+
+
 def file_name(path: str) -> str:
     """What follows the last slash or backslash of ``path``."""
     return rf"substring_index(substring_index({path}, '/', -1), '\\', -1)"

@@ -11,7 +11,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.text import replace_all
+from fleetvitals.functions.text import digest, replace_all
 from fleetvitals.operators.feeds import ERROR_FEEDS
 from fleetvitals.operators.fields import distinct_events
 from fleetvitals.operators.joins import join_skewed
@@ -36,8 +36,8 @@ def error_message_templates(raw_events: DataFrame, min_variants: int = 3) -> Dat
     pattern = replace_all("coalesce(message, '')", _MASKS)
     errors = materialize(
         distinct_events(raw_events, ERROR_FEEDS, "error_number", "severity", "message")
-        .selectExpr("* EXCEPT (event_data)", f"{pattern} AS pattern")
-        .selectExpr("*", "sha2(pattern, 256) AS pattern_id")
+        .selectExpr("* EXCEPT (event_digest)", f"{pattern} AS pattern")
+        .selectExpr("*", f"{digest('pattern')} AS pattern_id")
     )
     patterns = errors.groupBy("pattern_id", "pattern").agg(
         F.count("*").alias("errors"), F.min("event_ts").alias("first_seen")
@@ -60,6 +60,7 @@ def learn_templates(patterns: DataFrame, min_variants: int) -> DataFrame:
     )
     slot = ["length", "place", "word"]
     fixed = f"transform(words, w -> IF(w.support * {min_variants} > usual, w.word, ''))"
+    signature = digest(f"array_join({fixed}, ' ')")
     signed = (
         join_skewed(words, words.groupBy(*slot).agg(F.count("*").alias("support")), slot)
         .groupBy("pattern_id")
@@ -67,7 +68,7 @@ def learn_templates(patterns: DataFrame, min_variants: int) -> DataFrame:
             F.expr("sort_array(collect_list(struct(place, word, support))) AS words"),
             F.median("support").alias("usual"),
         )
-        .selectExpr("pattern_id", "words", f"sha2(array_join({fixed}, ' '), 256) AS signature")
+        .selectExpr("pattern_id", "words", f"{signature} AS signature")
     )
     templates = (
         signed.selectExpr("signature", "inline(words)")

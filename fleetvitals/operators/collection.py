@@ -13,10 +13,12 @@ from fleetvitals.operators.components import (
     COUNTERS_AND_BLOCKING,
     IS_COMPLETE,
     QUERY_PROCESSING,
+    align_components,
     snapshots,
+    sound_components,
 )
 from fleetvitals.operators.condensed import CondensedLog
-from fleetvitals.operators.feeds import SCHEDULER_MONITOR
+from fleetvitals.operators.feeds import COMPONENT_RESULTS, SCHEDULER_MONITOR, select_feeds
 from fleetvitals.operators.figures import complete_figures
 from fleetvitals.operators.joins import as_lookup, join_skewed
 from fleetvitals.operators.screening import LENIENT, InputPolicy
@@ -146,10 +148,16 @@ def upsert_latest_status(raw_events: DataFrame, status: VersionedTable) -> None:
     """Merge each server's newest complete snapshot into the status table, if it is newer.
 
     ``change`` records what this merge did to the row: ``inserted``, ``updated`` or ``unchanged``.
+    Events that are no newer than their server's row are not parsed.
     """
-    logged = complete_figures(snapshots(raw_events, *COUNTERS_AND_BLOCKING), *STATUS_FIGURES)
+    stored = status.read()
+    known = as_lookup(stored.selectExpr("sql_instance", "event_time AS known_until"))
+    events = join_skewed(select_feeds(raw_events, [COMPONENT_RESULTS]), known, INSTANCE, "left")
+    events = events.where(F.isnull("known_until") | (round_event_time() > F.col("known_until")))
+    newer = align_components(sound_components(events, COUNTERS_AND_BLOCKING))
+    logged = complete_figures(newer, *STATUS_FIGURES)
     merged = (
-        _latest_per_server(status.read(), "old")
+        _latest_per_server(stored, "old")
         .join(_latest_per_server(logged, "new"), "sql_instance", "full")
         .selectExpr(
             "*",

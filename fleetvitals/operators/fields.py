@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetvitals.functions import xml
-from fleetvitals.functions.text import integer, let, struct, trimmed
+from fleetvitals.functions.text import digest, integer, let, struct, trimmed
 from fleetvitals.functions.xml import Repeated, Value
 from fleetvitals.operators.feeds import Feed, select_feeds
 from fleetvitals.operators.parsing import with_struct_fields
@@ -56,8 +56,13 @@ def sound_events(raw_events: DataFrame, feeds: Sequence[Feed], *names: str) -> D
 
 
 def distinct_events(raw_events: DataFrame, feeds: Sequence[Feed], *names: str) -> DataFrame:
-    """Like :func:`sound_events`, but with each event once, however often it was sent."""
-    return sound_events(raw_events, feeds, *names).distinct()
+    """Like :func:`sound_events`, but with each event once, however often it was sent.
+
+    The XML is not shuffled: ``event_digest`` takes the place of ``event_data``.
+    """
+    events = sound_events(raw_events, feeds, *names)
+    events = events.selectExpr("* EXCEPT (event_data)", f"{digest('event_data')} AS event_digest")
+    return events.distinct()
 
 
 def _field(name: str) -> str:

@@ -76,7 +76,7 @@ def assemble_report(
     To continue from earlier data, give its :func:`waits.last_samples` as ``earlier_waits`` and its
     :func:`scheduler.unassigned_events` as ``earlier_readings``.
     """
-    rows = _with_wait_figures(log.snapshots().where(IS_COMPLETE), log, earlier_waits)
+    rows = enrich_snapshots(log, earlier_waits)
     if log.include_xml:
         rows = _with_scheduler_events(rows, log, earlier_readings)
     if ordered:
@@ -93,19 +93,23 @@ def assemble_report(
     return rows.selectExpr(*log.by, *(name for name in columns if name not in log.by))
 
 
+def enrich_snapshots(log: CondensedLog, earlier_waits: DataFrame | None = None) -> DataFrame:
+    """The complete snapshots with their four wait figures, to which incomplete ones contribute."""
+    samples = waits.wait_details(log.snapshots(), log.by)
+    deltas = waits.wait_deltas(samples, earlier_waits, by=log.by, numbered=False)
+    return (
+        log.snapshots()
+        .where(IS_COMPLETE)
+        .join(waits.wait_summary(deltas, log.by).hint("merge"), [*log.by, "event_time"], "left")
+        .fillna(0, list(waits.WAIT_SUMMARY))
+    )
+
+
 def order_report(report: DataFrame) -> DataFrame:
     """Sort report rows by server and time."""
     return report.orderBy(*schemas.SNAPSHOT_KEY)
 
 
-def _with_wait_figures(rows: DataFrame, log: CondensedLog, earlier: DataFrame | None) -> DataFrame:
-    samples = waits.wait_details(log.snapshots(), log.by)
-    deltas = waits.wait_deltas(samples, earlier, by=log.by, numbered=False)
-    figures = waits.wait_summary(deltas, log.by)
-    rows = rows.join(figures.hint("merge"), [*log.by, "event_time"], "left")
-    return rows.fillna(0, list(waits.WAIT_SUMMARY))
-
-
 def _with_scheduler_events(
     rows: DataFrame, log: CondensedLog, earlier: DataFrame | None
 ) -> DataFrame:

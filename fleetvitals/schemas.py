@@ -84,6 +84,21 @@ XML_COLUMNS = (
     "blocked_process_report",
 )
 
+# The columns that a stored row must have a value for: its key and the ten summaries.
+REQUIRED_COLUMNS = (
+    *SNAPSHOT_KEY,
+    "long_pending_requests_count",
+    "long_pending_requests_total_duration",
+    "average_wait_time",
+    "average_wait_time_delta",
+    "max_wait_time",
+    "max_wait_time_delta",
+    "intensive_queries_count",
+    "intensive_queries_total_cpu_utilisation",
+    "intensive_queries_total_cpu_ms",
+    "blocking_tasks_list",
+)
+
 COMPACT_REPORT = {name: kind for name, kind in REPORT.items() if name not in XML_COLUMNS}
 
 RAW_EVENTS = {

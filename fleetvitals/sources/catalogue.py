@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetvitals import schemas
 from fleetvitals.functions import xml
 from fleetvitals.functions.text import file_name, let, quote
 from fleetvitals.functions.xml import Repeated, Value
@@ -22,7 +23,9 @@ from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.parsing import with_struct_fields
 from fleetvitals.operators.series import Series
 from fleetvitals.sources.tables import read_table
+from fleetvitals.storage.tables import no_rows
 
+CATALOGUE_TABLES = ("trace_sessions", "session_targets", "log_files")
 LOG_EXTENSION = ".xel"
 
 # The column of a request that holds the selector for each session.
@@ -49,8 +52,18 @@ class Catalogue:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Catalogue":
         """The catalogue tables of a data folder."""
-        tables = ("trace_sessions", "session_targets", "log_files")
-        return cls(*(read_table(spark, data_dir, name) for name in tables))
+        return cls(*(read_table(spark, data_dir, name) for name in CATALOGUE_TABLES))
+
+    @classmethod
+    def of_log(cls, raw_events: DataFrame) -> "Catalogue":
+        """A stand-in that lists the files named in the log and knows of no running session."""
+        spark = raw_events.sparkSession
+        names = raw_events.select(*_SESSION_KEY, "file_name").distinct()
+        return cls(
+            no_rows(spark, schemas.TABLES["trace_sessions"]),
+            no_rows(spark, schemas.TABLES["session_targets"]),
+            names.selectExpr("*", "file_name AS path", "1 AS depth", "true AS is_file"),
+        )
 
 
 def resolve_current_file(sessions: DataFrame, targets: DataFrame) -> DataFrame:

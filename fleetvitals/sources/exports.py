@@ -1,5 +1,6 @@
 """Readers for exported event files: JSON lines, CSV, XML and Parquet."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +11,7 @@ from fleetvitals.functions import markup
 from fleetvitals.functions.text import quote
 from fleetvitals.functions.time import parse_timestamp
 from fleetvitals.operators.feeds import HEALTH_SESSION, with_event_ts
+from fleetvitals.sources.catalogue import LOG_EXTENSION
 from fleetvitals.storage import files
 
 Paths = str | Sequence[str]
@@ -50,12 +52,14 @@ def scan_server_exports(
 ) -> DataFrame:
     """Read one server's export files as log rows, with the ``reason`` of damaged ones.
 
-    A row takes the name of its file, and counts as exported when that was written.
+    An export is taken to be named after its log file, as ``<name>.xml`` for ``<name>.xel``. Its
+    rows count as exported when it was written.
     """
+    stem = F.regexp_replace("source_file.name", rf"({re.escape(LOG_EXTENSION)})?\.\w+\z", "")
     return scan_event_log(spark, paths, file_format).select(
         F.lit(sql_instance).alias("sql_instance"),
         F.lit(session_name).alias("session_name"),
-        F.col("source_file.name").alias("file_name"),
+        F.concat(stem, F.lit(LOG_EXTENSION)).alias("file_name"),
         "object_name",
         "event_ts",
         "event_data",

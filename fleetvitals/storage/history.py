@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals import schemas
-from fleetvitals.functions.text import quote
+from fleetvitals.functions.text import aliased, quote
 from fleetvitals.functions.time import Instant, as_utc, instant
 from fleetvitals.storage import files
 from fleetvitals.storage.tables import DatedTable, claim_table, no_rows, replace_part, side_by_side
@@ -74,7 +74,7 @@ class HistoryTable:
         If this is cut off, inserting the same report again adds the rest.
         """
         self.publish()
-        new = materialize(self._table.missing(materialize(_all_columns(report))))
+        new = materialize(self._table.missing(materialize(_storable(report))))
         self._table.append(new)
         return self._table.matching(new)
 
@@ -86,7 +86,7 @@ class HistoryTable:
     def stage(self, report: DataFrame) -> DataFrame:
         """Set report rows aside for :meth:`publish`; from then on a crash cannot lose them."""
         self.publish()
-        replace_part(_all_columns(report), self.path, _PENDING)
+        replace_part(_storable(report), self.path, _PENDING)
         return self._staged()
 
     def publish(self) -> None:
@@ -136,9 +136,11 @@ class HistoryTable:
         files.touch(self.spark, f"{self._pending}/_PUBLISHED")
 
 
-def _all_columns(report: DataFrame) -> DataFrame:
-    """A report made without XML is stored with nulls in those columns."""
-    absent = set(schemas.XML_COLUMNS) - set(report.columns)
-    return report.selectExpr(
-        *(f"string(NULL) AS {name}" if name in absent else name for name in schemas.REPORT)
-    )
+def _storable(report: DataFrame) -> DataFrame:
+    """All 58 columns, with nulls for absent XML. A null in a required column fails the write."""
+    columns = {name: name for name in schemas.REPORT}
+    for name in set(schemas.XML_COLUMNS) - set(report.columns):
+        columns[name] = "string(NULL)"
+    for name in schemas.REQUIRED_COLUMNS:
+        columns[name] = f"coalesce({name}, raise_error('a history row needs {name}'))"
+    return report.selectExpr(*aliased(columns))

@@ -49,6 +49,12 @@ def test_selectors_pick_the_files_to_report_on(spark, data, selector, hours):
     assert spark.table("availability_errors").count() == 0
 
 
+@pytest.mark.parametrize(("selector", "hours"), [("current", [9]), ("system_health_0_8.xel", [8])])
+def test_without_a_catalogue_the_log_names_the_files(spark, data, selector, hours):
+    result = health_check(read_events(spark, data), health_files=selector, include_xml=False)
+    assert column(result.report, "event_hour") == hours
+
+
 @pytest.mark.parametrize("option", ["health_files", "availability_files"])
 def test_a_missing_file_is_an_error(spark, data, option):
     with pytest.raises(FileNotFoundError, match="/log/lost.xel"):
@@ -89,7 +95,7 @@ def test_the_command_line_runs_a_job_with_options(spark, data, tmp_path):
 def test_the_command_line_loads_export_files_once_and_reports_on_them(spark, tmp_path, capsys):
     events = [row["event_data"] for row in snapshot("10:00", cpu=77)]
     # The file ends in the middle of an event on purpose.
-    (tmp_path / "today.xml").write_text("".join(events) + events[0][:50])
+    (tmp_path / "system_health_0_1.xml").write_text("".join(events) + events[0][:50])
     data = ["--data", f"{tmp_path}/fleet"]
     for added in (4, 0):
         main(["load", f"{tmp_path}/*.xml", "--format", "xml", "--server", "beta", *data])
@@ -97,7 +103,10 @@ def test_the_command_line_loads_export_files_once_and_reports_on_them(spark, tmp
     [row] = rows_of(reports.health_report_compact(spark, f"{tmp_path}/fleet"))
     assert (row["sql_instance"], row["sql_cpu_utilization"]) == ("beta", 77)
     rejected = spark.read.parquet(f"{tmp_path}/fleet/rejected_records.parquet")
-    assert rejected.select("file_name", "reason").collect() == [("today.xml", "cut_short")]
+    [record] = rows_of(rejected)
+    assert (record["file_name"], record["reason"]) == ("system_health_0_1.xel", "cut_short")
+    main(["check", "--files", "*", "--no-xml", *data])
+    assert capsys.readouterr().out.count("beta") == 1
 
 
 def test_the_command_line_prints_a_check(spark, data, capsys):

@@ -149,3 +149,11 @@ def test_task_output_that_a_killed_append_left_behind_is_not_stored_twice(spark,
     rows.write.parquet(f"{history.path}/_temporary/0/task_1_0001_m_000000/event_date=2024-01-20")
     history.publish()
     assert times(history) == [at(DAYS[3])]
+
+
+def test_a_row_without_a_required_value_fails_the_whole_append(spark, history):
+    rows = [history_row(DAYS[0]), history_row(DAYS[1], max_wait_time=None)]
+    with pytest.raises(Exception, match="a history row needs max_wait_time"):
+        history.append(table(spark, "snapshot_history", rows))
+    history.publish()
+    assert times(history) == []

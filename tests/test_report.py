@@ -4,9 +4,10 @@ import pytest
 
 from fleetvitals import DuplicateComponentError, InputPolicy, MalformedEventError, health_report
 from fleetvitals.operators.condensed import each_copy
-from fleetvitals.schemas import COMPACT_REPORT, REPORT
-from tests.builders import at, component, reading, snapshot, table, wait_list
-from tests.compare import column, rows_of
+from fleetvitals.plans import details, reports
+from fleetvitals.schemas import COMPACT_REPORT, REPORT, SNAPSHOT_KEY
+from tests.builders import SUMMARIES, at, component, reading, snapshot, table, wait_list
+from tests.compare import assert_same_rows, column, rows_of
 
 WAIT_FIGURES = (
     "average_wait_time",
@@ -125,3 +126,19 @@ def test_copies_are_listed_one_by_one_however_they_are_counted_off(spark):
     counted = spark.range(1, 8).selectExpr("id", "id AS copies")
     expected = [n for n in range(1, 8) for _ in range(n)]
     assert sorted(column(each_copy(counted, batch=3), "id")) == expected
+
+
+def test_joining_the_detail_tables_gives_the_report(spark, fleet):
+    rows = details.align_components(spark, fleet.folder).drop("page_faults")
+    for detail in (
+        details.memory_pivot,
+        details.pending_io_summary,
+        details.cpu_request_summary,
+        details.blocking_summary,
+        details.wait_summary,
+        details.attach_xml_details,
+        details.scheduler_events_xml,
+    ):
+        rows = rows.join(detail(spark, fleet.folder), list(SNAPSHOT_KEY), "left")
+    report = reports.health_report(spark, fleet.folder)
+    assert_same_rows(rows.fillna(0, SUMMARIES), report.drop("event_hour"))
