@@ -18,7 +18,7 @@ _REST_OF_TAG = r"""(?=[\s/>])(?>[^>"']+|"[^"]*"|'[^']*')*+>"""
 # True just after a start tag that does not close itself.
 _HAS_CONTENT = r"(?<!/>)"
 # From after an element's name, over its other attributes, to the quote of its "name" attribute.
-_UP_TO_NAME = r"""(?>\s+(?!name[\s=])[^"'>]+(?:"[^"]*"|'[^']*'))*+\s+name\s*=\s*"""
+_UP_TO_NAME = r"""(?>\s++(?!name[\s=])[^"'>]+(?:"[^"]*"|'[^']*'))*+\s+name\s*=\s*"""
 _NAMED_DATA = rf"""(?={_UP_TO_NAME}.data["'])"""
 
 

@@ -58,7 +58,10 @@ def parse(xml: str, root: str, layout: Layout) -> str:
     schema = f"`{root}` array<{content}>, xs_any string, _VALUE string, _corrupt_record string"
     has_prolog = quote(rf"{_PROLOG}<{root}[\s/>]")
     undeclared = f"regexp_replace({xml}, {quote(_DECLARATION)}, '')"
-    body = f"""CASE WHEN startswith({xml}, '<{root} ') AND endswith({xml}, '>') THEN {xml}
+    # XML forbids these two characters, but the parser lets them through.
+    forbidden = rf"contains({xml}, '\uFFFE') OR contains({xml}, '\uFFFF')"
+    body = f"""CASE WHEN {forbidden} THEN NULL
+                    WHEN startswith({xml}, '<{root} ') AND endswith({xml}, '>') THEN {xml}
                     WHEN NOT endswith({trimmed(xml)}, '>') THEN NULL
                     WHEN {xml} RLIKE {has_prolog} THEN {undeclared}
                END"""

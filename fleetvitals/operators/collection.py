@@ -20,7 +20,7 @@ from fleetvitals.operators.components import (
 from fleetvitals.operators.condensed import CondensedLog
 from fleetvitals.operators.feeds import COMPONENT_RESULTS, SCHEDULER_MONITOR, select_feeds
 from fleetvitals.operators.figures import complete_figures
-from fleetvitals.operators.joins import as_lookup, join_skewed
+from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.screening import LENIENT, InputPolicy
 from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 from fleetvitals.storage.history import (
@@ -31,6 +31,7 @@ from fleetvitals.storage.history import (
     retention_cutoff,
 )
 from fleetvitals.storage.versioned import VersionedTable
+from fleetvitals.storage.workspace import as_lookup
 
 STATUS_FIGURES = (
     "sql_cpu_utilization",

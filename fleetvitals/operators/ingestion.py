@@ -92,12 +92,8 @@ def merge_exports(records: DataFrame, log: DatedTable, quarantine: str) -> DataF
         records.withColumn("reason", F.expr("nvl(reason, IF(event_ts IS NULL, 'no_time', NULL))"))
     )
     set_aside(records.where("reason IS NOT NULL"), quarantine)
-    new = materialize(
-        log.missing(records.where("reason IS NULL"))
-        .groupBy(*EVENT_IDENTITY)
-        .agg(F.expr("min(struct(exported_at, export_id, file_name)) AS first"))
-        .select(*EVENT_IDENTITY, "first.*")
-    )
+    good = records.where("reason IS NULL")
+    new = materialize(log.missing(good, first_by=["exported_at", "export_id"]))
     log.append(new)
     return log.matching(new)
 

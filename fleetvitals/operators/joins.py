@@ -5,11 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.storage.workspace import materialize
-
-# The largest lookup table that is sent to every executor, measured as uncompressed JSON.
-BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 def join_skewed(
     rows: DataFrame,
@@ -28,14 +23,3 @@ def join_skewed(
     same_key = packed == F.col("_key")
     other = other.withColumn("_key", packed).drop(*key)
     return rows.join(other, same_key if where is None else same_key & where, how).drop("_key")
-
-
-def as_lookup(table: DataFrame) -> DataFrame:
-    """Store and measure a table that grows with the fleet, for joining wide rows to it.
-
-    Within ``BROADCAST_BYTES`` it is marked for broadcast, so that those rows stay where they are.
-    Beyond that it is marked for a shuffled join.
-    """
-    table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return table.hint("broadcast" if size <= BROADCAST_BYTES else "merge")

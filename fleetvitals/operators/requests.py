@@ -22,7 +22,7 @@ from fleetvitals.operators.feeds import (
     SCHEDULER_MONITOR,
     select_feeds,
 )
-from fleetvitals.operators.joins import as_lookup, join_skewed
+from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.screening import LENIENT, InputPolicy
 from fleetvitals.schemas import XML_COLUMNS
 from fleetvitals.sources.catalogue import (
@@ -31,7 +31,7 @@ from fleetvitals.sources.catalogue import (
     resolve_current_file,
     resolve_request_files,
 )
-from fleetvitals.storage.workspace import materialize
+from fleetvitals.storage.workspace import as_lookup, materialize
 
 _FILE = ["sql_instance", "session_name", "file_name"]
 _FILE_DAY = [*_FILE, "event_date"]

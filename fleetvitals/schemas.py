@@ -6,7 +6,7 @@ INSTANCE = ("sql_instance",)
 SNAPSHOT_KEY = ("sql_instance", "event_time")
 
 # Rows that agree in these columns are the same event, however often it was exported.
-EVENT_IDENTITY = ("sql_instance", "session_name", "object_name", "event_ts", "event_data")
+EVENT_IDENTITY = ("event_ts", "sql_instance", "session_name", "object_name", "event_data")
 
 # The memory counters that get a report column. A server labels them with spaces for underscores.
 MEMORY_COUNTERS = (

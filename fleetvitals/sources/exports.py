@@ -16,6 +16,7 @@ from fleetvitals.storage import files
 
 Paths = str | Sequence[str]
 
+_FEWEST_SHELVES = 41
 _TEXT_RECORD = "object_name string, event_ts string, event_data string"
 _SOURCE_FILE = """named_struct('path', _metadata.file_path, 'name', _metadata.file_name,
                                'written_at', _metadata.file_modification_time) AS source_file"""
@@ -76,10 +77,13 @@ def scan_export_table(export_files: DataFrame, folder: str) -> DataFrame:
     Exports without content or in an unknown format give no records.
     """
     spark = export_files.sparkSession
+    # Spark lists subfolders in one task each, and stores limit the entries of a single folder.
+    shelves = max(_FEWEST_SHELVES, spark.sparkContext.defaultParallelism)
+    shelf = F.pmod("export_id", F.lit(shelves)).alias("shelf")
     (
         export_files.where(F.col("file_format").isin(*_TEXT_READERS) & (F.col("content") != ""))
-        .select("file_format", "export_id", "content")
-        .write.partitionBy("file_format", "export_id")
+        .select("file_format", shelf, "export_id", "content")
+        .write.partitionBy("file_format", "shelf", "export_id")
         .text(folder)
     )
     scans = []

@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals import schemas
+from fleetvitals.functions.text import digest
 from fleetvitals.functions.time import utc_date
 from fleetvitals.storage import files
+from fleetvitals.storage.workspace import as_lookup
 
 Result = TypeVar("Result")
 
@@ -142,17 +144,36 @@ class DatedTable:
         rows = rows.sortWithinPartitions(*partitions, "sql_instance", self.time)
         append_rows(rows, self.path, partitions)
 
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored. ``rows`` is read twice."""
+    def missing(self, rows: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
+        """Those of ``rows`` whose key is not stored. ``rows`` is read twice.
+
+        If ``rows`` can repeat a key, give ``first_by``: the row that is least in these is kept.
+        """
+        key = self._short_key
         stored = self._days_of(rows)
-        keys = (self.complete(stored) if self.complete else stored).select(*self.key)
+        stored = self._with_short_key(self.complete(stored) if self.complete else stored)
+        new = self._with_short_key(rows)
+        if first_by:
+            first = F.min_by(F.struct(*new.drop(*key).columns), F.struct(*first_by))
+            new = new.groupBy(*key).agg(first.alias("first")).select(*key, "first.*")
         # Copies of a key on this side of an anti-join could not be split over tasks.
-        return rows.join(keys.distinct().hint("merge"), list(self.key), "left_anti")
+        held = stored.select(*key).distinct()
+        return new.join(held.hint("merge"), key, "left_anti").selectExpr(*rows.columns)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``. ``rows`` is read twice."""
-        keys = rows.select(*self.key).hint("merge")
-        return self._days_of(rows).join(keys, list(self.key), "left_semi").selectExpr(*self.columns)
+        wanted = as_lookup(self._with_short_key(rows).select(*self._short_key))
+        stored = self._with_short_key(self._days_of(rows))
+        return stored.join(wanted, self._short_key, "left_semi").selectExpr(*self.columns)
+
+    @property
+    def _short_key(self) -> list[str]:
+        """The key with a digest in place of an event's XML, which then need not be shuffled."""
+        return ["_digest" if name == "event_data" else name for name in self.key]
+
+    def _with_short_key(self, rows: DataFrame) -> DataFrame:
+        has_xml = "event_data" in self.key
+        return rows.withColumn("_digest", F.expr(digest("event_data"))) if has_xml else rows
 
     @property
     def _stored_columns(self) -> Mapping[str, str]:

@@ -8,7 +8,7 @@ from fleetvitals.operators.ingestion import FEED_COLUMNS
 from fleetvitals.storage.tables import DatedTable
 from fleetvitals.streaming.job import TableJob
 
-_EVENT = ("feed", "sql_instance", "event_ts", "event_data")
+_EVENT = ("event_ts", "sql_instance", "feed", "event_data")
 
 
 class FeedStream(TableJob):
@@ -26,8 +26,7 @@ class FeedStream(TableJob):
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         table = self._table()
-        events = rows.groupBy(*_EVENT).agg(F.min("file_name").alias("file_name"))
-        table.append(table.missing(events))
+        table.append(table.missing(rows, first_by=["file_name"]))
 
     def read(self) -> DataFrame:
         return self._table().read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.operators import joins
 from fleetvitals.plans import all_jobs
+from fleetvitals.storage import workspace
 from tests.brute_force import reports
 from tests.compare import assert_same_rows
 
@@ -46,9 +47,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_it(rows, capsys):
 
 @pytest.mark.parametrize(("limit", "operator"), [(1000, "BroadcastHashJoin"), (10, "skew=true")])
 def test_a_lookup_is_broadcast_only_within_the_limit(rows, capsys, monkeypatch, limit, operator):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", limit)
     lookup = rows.sparkSession.range(3).selectExpr("id AS key", "'known' AS label")
-    joined = joins.join_skewed(rows, joins.as_lookup(lookup), ["key"], "left")
+    joined = joins.join_skewed(rows, workspace.as_lookup(lookup), ["key"], "left")
     totals = joined.agg(F.count("label"), F.max("id"))
     assert operator in executed_plan(totals, capsys)
     assert totals.collect() == [(30_002, 89_999)]
@@ -59,5 +60,5 @@ def test_a_lookup_is_broadcast_only_within_the_limit(rows, capsys, monkeypatch,
     ["availability_feeds", "collect_incremental", "current_file_report", "retrospective_report"],
 )
 def test_jobs_return_the_same_rows_without_any_broadcast(session, fleet, monkeypatch, job):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", -1)
     assert_same_rows(all_jobs()[job](session, fleet.folder), getattr(reports, job)(fleet))

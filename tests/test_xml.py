@@ -50,6 +50,12 @@ def test_markup_patterns_find_what_a_parser_finds(spark, texts):
         assert result["children"] == [child.source for e in first for child in e.children]
 
 
+def test_attributes_may_stand_on_lines_of_their_own(spark):
+    body = '<data\r\n    name="data"\r\n    type="xml"><value><system/></value></data>'
+    log = table(spark, "raw_events", [log_row(feeds.COMPONENT_RESULTS, "10:00", body)])
+    assert column(parse_events(log), "component") == ["system"]
+
+
 def test_long_and_deep_documents_do_not_exhaust_the_stack(spark):
     deep = "".join(f"<n{i}>" for i in range(200)) + "".join(f"</n{i}>" for i in range(199, -1, -1))
     wide = "<list>" + '<item a="1">text</item>' * 50_000 + "</list>"
@@ -98,6 +104,9 @@ def test_only_one_well_formed_event_element_is_sound(spark):
         "<events/>": "bad_xml",
         "<Event/>": "bad_xml",
         "<event><a></b></event>": "bad_xml",
+        "<event>\ufffd</event>": None,
+        "<event>\ufffe</event>": "bad_xml",
+        "<event a='\uffff'/>": "bad_xml",
         "<event><a>R&D</a></event>": "bad_xml",
         '<!DOCTYPE event [<!ENTITY a SYSTEM "file:///nowhere">]><event>&a;</event>': "bad_xml",
     }
