@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop store."""
 
+import posixpath
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -11,16 +12,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches the glob ``pattern``."""
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files and folders that match the glob ``pattern``."""
     store, location = _open(spark, pattern)
-    return bool(store.globStatus(location))
+    return [status.getPath().toString() for status in store.globStatus(location) or ()]
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names in ``folder`` that match the glob ``pattern``; none if there is no such folder."""
-    store, location = _open(spark, f"{folder}/{pattern}")
-    return [status.getPath().getName() for status in store.globStatus(location) or ()]
+    return [posixpath.basename(path) for path in matches(spark, f"{folder}/{pattern}")]
 
 
 def sizes(spark: SparkSession, path: str) -> Iterator[int]:

@@ -64,7 +64,6 @@ class HistoryTable:
 
     def initialize(self, rows: DataFrame) -> "HistoryTable":
         """Fill the table with ``rows``, unless it has been written before."""
-        claim_table(self.spark, self.path)
         self._table.initialize(rows)
         return self
 

@@ -46,7 +46,7 @@ def replace_part(rows: DataFrame, table: str, part: str) -> None:
 
 
 def claim_table(spark: SparkSession, table: str) -> None:
-    """Mark a new or empty folder as a table whose parts may be replaced. Refuses other folders."""
+    """Mark a new or empty folder as a table that may be changed. Refuses any other path."""
     _claim(spark, table, marker=f"{table}/{_MARKER}")
 
 
@@ -118,9 +118,10 @@ class DatedTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless a write to it has finished before."""
+        claim_table(self.spark, self.path)
         if files.exists(self.spark, f"{self.path}/_SUCCESS"):
             return
-        if files.matches_any(self.spark, self._folders_of("*")):
+        if self._folders_of("*"):
             rows = rows.select(*self.columns).exceptAll(self.read().select(*self.columns))
         self.append(rows)
 
@@ -131,14 +132,15 @@ class DatedTable:
 
     def read_days(self, days: Sequence[date]) -> DataFrame:
         """The rows of some days. The files of other days are not even listed."""
-        folders = self._folders_of("{" + ",".join(map(str, days)) + "}")
-        if not days or not files.matches_any(self.spark, folders):
+        folders = self._folders_of("{" + ",".join(map(str, days)) + "}") if days else []
+        if not folders:
             return no_rows(self.spark, self._stored_columns)
         reader = self.spark.read.schema(schemas.ddl(self._stored_columns))
-        return reader.option("basePath", self.path).parquet(folders)
+        return reader.option("basePath", self.path).parquet(*folders)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as they are, in files of even size that are sorted by server and time."""
+        claim_table(self.spark, self.path)
         partitions = (*self.above_date, "event_date")
         rows = self._with_date(rows).hint("rebalance", *partitions)
         rows = rows.sortWithinPartitions(*partitions, "sql_instance", self.time)
@@ -179,9 +181,10 @@ class DatedTable:
     def _stored_columns(self) -> Mapping[str, str]:
         return {**self.columns, "event_date": "date"}
 
-    def _folders_of(self, days: str) -> str:
+    def _folders_of(self, days: str) -> list[str]:
+        """The folders of the days that match the glob ``days``."""
         above = "".join(f"{name}=*/" for name in self.above_date)
-        return f"{self.path}/{above}event_date={days}"
+        return files.matches(self.spark, f"{self.path}/{above}event_date={days}")
 
     def _days_of(self, rows: DataFrame) -> DataFrame:
         """The partitions that ``rows`` fall in. There is one value to collect for each day."""

@@ -79,6 +79,14 @@ def test_merging_again_adds_nothing_and_leaves_existing_rows_as_they_are(spark,
     assert_same_rows(spark.read.parquet(f"{out}/log").drop("event_date"), held + added)
 
 
+def test_a_log_that_was_written_elsewhere_is_not_appended_to(spark, tmp_path):
+    rows = table(spark, "raw_events", ERRORS[:1])
+    rows.write.parquet(f"{tmp_path}/log")
+    with pytest.raises(FileExistsError):
+        ingestion.event_log_table(spark, f"{tmp_path}/log").append(rows)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/log"), rows)
+
+
 def test_landing_again_gives_the_same_log_and_quarantine(spark, tmp_path):
     log = table(spark, "raw_events", [ERRORS[0], ERRORS[0], ERRORS[0] | {"event_data": ""}])
     for _ in range(2):
