@@ -20,6 +20,15 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch uploads only what it changed, and a small store does not reserve disk space.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,3 +38,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def with_disk_state(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A copy of ``spark`` whose streams keep their state in RocksDB. ``spark`` is not changed."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    changed = {key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value}
+    for key, value in changed.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    for key, value in {**DISK_STATE_SETTINGS, **(settings or {})}.items():
+        session.conf.set(key, value)
+    return session

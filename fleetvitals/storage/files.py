@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,22 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that does not exist yet, and the folders above it."""
+    store, location = _open(spark, path)
+    stream = store.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its store's scheme, for the parts of Spark that would take it to be local."""
+    store, location = _open(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     store, location = _open(spark, path)
@@ -61,6 +78,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Create a new folder in ``parent`` that goes away at the end of the ``with`` block."""
+    path = make_temporary_folder(spark, parent, name)
+    store, location = _open(spark, path)
+    try:
+        yield path
+    finally:
+        store.delete(location, True)
+        store.cancelDeleteOnExit(location)
+
+
 def _open(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

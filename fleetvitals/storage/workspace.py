@@ -7,6 +7,9 @@ have to repeat the work behind it.
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,27 +41,48 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"scratch-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table, and return that table.
+@dataclass(frozen=True)
+class Scratch:
+    """A folder for the tables that a job writes between its steps."""
+
+    folder: str
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, into a table in this folder, and return that table.
+
+        For results that several steps read. Unlike a cache or a row checkpoint, Parquet lets each
+        step read only its own columns, and gives the planner a real size to choose joins by.
+        """
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """Store and measure a table that grows with the input, for joining wide rows to it.
 
-    For results that several steps read. Unlike a cache or a row checkpoint, Parquet lets each
-    step read only its own columns, and gives the planner a real size to choose joins by.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        Within ``BROADCAST_BYTES`` it is marked for broadcast, so that those rows stay where they
+        are. Beyond that it is marked for a shuffled join.
+        """
+        table = self.table(rows)
+        size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        return table.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """A new ``Scratch`` whose tables are deleted at the end of the ``with`` block."""
+    with files.temporary_folder(spark, shared_folder(spark), f"steps-{uuid.uuid4().hex}") as folder:
+        yield Scratch(folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``Scratch.table`` for a result that must last until the application ends."""
+    return Scratch(scratch_folder(rows.sparkSession)).table(rows)
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
-    """Store and measure a table that grows with the fleet, for joining wide rows to it.
-
-    Within ``BROADCAST_BYTES`` it is marked for broadcast, so that those rows stay where they are.
-    Beyond that it is marked for a shuffled join.
-    """
-    table = materialize(table)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return table.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+    """``Scratch.lookup`` for a table that must last until the application ends."""
+    return Scratch(scratch_folder(table.sparkSession)).lookup(table)
 
 
 @functools.cache
