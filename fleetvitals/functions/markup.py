@@ -1,25 +1,32 @@
 """The two things ``from_xml`` cannot tell: which element comes first, and its exact source text.
 
-Both are matched on an event's text. The patterns step over whole elements, so a look-alike tag in
-a comment, in CDATA or deeper in the tree is never picked. They do not backtrack, and they assume
-well-formed XML, which the parser establishes. The builders take and return SQL.
-"""
+Both are found in an event's text, by stepping over whole elements, so a look-alike tag in a
+comment, in CDATA or deeper in the tree is never picked. An element that has no descendant of its
+own name ends at the first end tag with that name, which one pattern finds. Where that does not
+settle the matter, the tags are listed and their depth is counted, to any depth.
 
-from fleetvitals.functions.text import quote
+The XML is assumed to be well-formed, which the parser establishes. The builders take and return
+SQL.
+"""
 
-# How often an element may be nested in elements of its own name. Other nesting is unlimited.
-_SELF_NESTING = 3
+from fleetvitals.functions.text import let, quote, struct
 
 # Text, CDATA, a comment or a processing instruction; and any number of those between two tags.
 _NOT_A_TAG = r"[^<]+|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
 _GAP = rf"(?>{_NOT_A_TAG})*+"
+_NAME = r"[^\s/>]++"
 # From after an element's name to the end of its start tag, whose attributes may hold a ">".
 _REST_OF_TAG = r"""(?=[\s/>])(?>[^>"']+|"[^"]*"|'[^']*')*+>"""
 # True just after a start tag that does not close itself.
 _HAS_CONTENT = r"(?<!/>)"
 # From after an element's name, over its other attributes, to the quote of its "name" attribute.
 _UP_TO_NAME = r"""(?>\s++(?!name[\s=])[^"'>]+(?:"[^"]*"|'[^']*'))*+\s+name\s*=\s*"""
-_NAMED_DATA = rf"""(?={_UP_TO_NAME}.data["'])"""
+_DATA_START = rf"""<data(?={_UP_TO_NAME}.data["'])"""
+_VALUE_START = r"<value(?=[\s/>])"
+
+# SQL about a "piece" of a document, which is a tag or what stands between two.
+_STARTS = "(startswith(piece, '<') AND substring(piece, 2, 1) NOT IN ('/', '!', '?'))"
+_DEPTH_CHANGE = f"IF(startswith(piece, '</'), -1, int({_STARTS} AND NOT endswith(piece, '/>')))"
 
 
 def event_name(event: str) -> str:
@@ -30,52 +37,98 @@ def event_name(event: str) -> str:
 
 def component_name(event: str) -> str:
     """The name of the first element in the event's ``data`` value; empty if there is none."""
-    pattern = rf"(?s){_up_to_component()}<(?<result>[^\s/>]+)"
-    return f"regexp_extract({event}, {quote(pattern)}, {_result_group(pattern)})"
+    pattern = rf"(?s){_up_to_component()}<(?<result>{_NAME})"
+    matched = f"regexp_extract({event}, {quote(pattern)}, {_result_group(pattern)})"
+    counted = f"regexp_extract({_from_component(event)}, {quote(f'<({_NAME})')}, 1)"
+    return let("matched", matched, f"IF(matched = '', {counted}, matched)")
 
 
 def component_children(event: str) -> str:
     """The source text of each child element of the event's component, in document order."""
-    return _children(event, rf"{_up_to_component()}<[^\s/>]++{_REST_OF_TAG}")
+    return _children(event, _up_to_component(), _from_component(event))
 
 
 def children(element: str) -> str:
     """The source text of each child element of ``element``, itself an element's source text."""
-    return _children(element, rf"\A<[^\s/>]++{_REST_OF_TAG}")
+    return _children(element, r"\A", element)
 
 
 def first_named(elements: str, name: str) -> str:
     """The first source text in the array ``elements`` that is an element called ``name``."""
     start = quote(rf"\A<{name}[\s/>]")
-    return f"get(filter({elements}, source -> source RLIKE {start}), 0)"
+    return f"get(filter({elements}, source -> left(source, {len(name) + 2}) RLIKE {start}), 0)"
 
 
-def _children(xml: str, parent_start: str) -> str:
+def _children(xml: str, up_to_parent: str, from_parent: str) -> str:
+    """The pattern matches child after child, and finally the empty text before the end tag."""
+    parent_start = rf"{up_to_parent}<{_NAME}{_REST_OF_TAG}{_HAS_CONTENT}"
     resume = r"\G(?!\A)"
-    pattern = rf"(?s)(?:{parent_start}{_HAS_CONTENT}|{resume}){_GAP}(?<result>{_element('child')})"
-    return f"regexp_extract_all({xml}, {quote(pattern)}, {_result_group(pattern)})"
+    pattern = rf"(?s)(?:{parent_start}|{resume}){_GAP}(?<result>{_flat_element('child')}|(?=</))"
+    matched = f"regexp_extract_all({xml}, {quote(pattern)}, {_result_group(pattern)})"
+    counted = let("parent", from_parent, _counted_children("parent"))
+    reached_end = "array_contains(matched, '') IS NOT FALSE"
+    return let("matched", matched, f"IF({reached_end}, array_remove(matched, ''), {counted})")
 
 
 def _up_to_component() -> str:
-    """From the start of an event to the first element in its first ``data[@name="data"]/value``."""
-    others = rf"(?>{_GAP}(?!{_up_to_value('peeked')}){_element('sibling')})*+"
-    value = _up_to_value("skipped")
-    return rf"\A{_GAP}<event{_REST_OF_TAG}{others}{_GAP}{value}{_HAS_CONTENT}{_GAP}"
-
-
-def _up_to_value(group: str) -> str:
-    others = rf"(?>{_GAP}(?!<value[\s/>]){_element(group)})*+"
-    return rf"<data{_NAMED_DATA}{_REST_OF_TAG}{_HAS_CONTENT}{others}{_GAP}<value{_REST_OF_TAG}"
-
-
-def _element(group: str) -> str:
-    """One whole element, whose name is remembered in the regex group ``group``."""
-    other_tag = rf"<(?!/?\k<{group}>[\s/>])"
-    rest = "(?!)"
-    for _ in range(_SELF_NESTING + 1):
-        content = rf"(?>{_NOT_A_TAG}|{other_tag}|<\k<{group}>{rest})*+"
-        rest = rf"{_REST_OF_TAG}(?>(?<=/>)|{content}</[^>]*>)"
-    return rf"<(?<{group}>[^\s/>]++){rest}"
+    """From the start of an event into the value of its first ``data[@name="data"]``."""
+    to_data = _up_to_child(_DATA_START, "sibling")
+    to_value = _up_to_child(_VALUE_START, "skipped")
+    return rf"\A{_GAP}<event{_REST_OF_TAG}{to_data}{to_value}{_GAP}"
+
+
+def _up_to_child(start: str, group: str) -> str:
+    others = rf"(?>{_GAP}(?!{start}){_flat_element(group)})*+"
+    return rf"{others}{_GAP}{start}{_REST_OF_TAG}{_HAS_CONTENT}"
+
+
+def _flat_element(group: str) -> str:
+    """An element without descendants of its own name, which the regex group ``group`` remembers."""
+    content = rf"(?>{_NOT_A_TAG}|<(?!/?\k<{group}>[\s/>]))*+"
+    return rf"<(?<{group}>{_NAME}){_REST_OF_TAG}(?>(?<=/>)|{content}</[^>]*>)"
+
+
+def _from_component(event: str) -> str:
+    """The event's text from the start of its component on; empty if there is none."""
+    is_data, is_value = (f"piece RLIKE {quote('^' + tag)}" for tag in (_DATA_START, _VALUE_START))
+    place = f"""CASE WHEN walk.place = 'value' THEN IF(startswith(piece, '</'), 'none', 'value')
+                     WHEN walk.depth = 1 THEN IF({is_data}, 'data', 'elsewhere')
+                     WHEN walk.depth = 2 AND walk.place = 'data' AND {is_value}
+                         THEN IF(endswith(piece, '/>'), 'none', 'value')
+                     ELSE walk.place
+                END"""
+    moved = f"struct(walk.depth + {_DEPTH_CHANGE}, walk.position + length(piece), {place})"
+    step = f"""CASE WHEN walk.place IN ('found', 'none') THEN walk
+                    WHEN walk.place = 'value' AND {_STARTS}
+                        THEN {_walk("struct(0, walk.position, 'found')")}
+                    ELSE {_walk(moved)}
+               END"""
+    rest = f"IF(walk.place = 'found', substring({event}, walk.position), '')"
+    return _fold_pieces(event, _walk("struct(0, 1, 'elsewhere')"), step, rest)
+
+
+def _walk(fields: str) -> str:
+    return f"CAST({fields} AS struct<depth: int, position: int, place: string>)"
+
+
+def _counted_children(parent: str) -> str:
+    """The children of the element with which the text ``parent`` starts."""
+    depth, end = f"walk.depth + {_DEPTH_CHANGE}", "walk.position + octet_length(piece)"
+    start = "IF(walk.depth = 1, walk.position, walk.start)"
+    ends_child = f"{depth} = 1 AND IF(walk.depth = 1, {_STARTS}, walk.depth = 2)"
+    child = f"string(substring(bytes, {start}, {end} - {start}))"
+    found = f"IF({ends_child}, concat(walk.found, array({child})), walk.found)"
+    moved = struct({"depth": depth, "position": end, "start": start, "found": found})
+    step = f"IF(walk.depth = 0 AND walk.position > 1, walk, {moved})"
+    nothing = "CAST(array() AS array<string>)"
+    outset = struct({"depth": "0", "position": "1", "start": "1", "found": nothing})
+    return let("bytes", f"binary({parent})", _fold_pieces(parent, outset, step, "walk.found"))
+
+
+def _fold_pieces(xml: str, outset: str, step: str, result: str) -> str:
+    pattern = quote(rf"(?s){_NOT_A_TAG}|</?{_NAME}{_REST_OF_TAG}|.+")
+    pieces = f"regexp_extract_all({xml}, {pattern}, 0)"
+    return f"aggregate({pieces}, {outset}, (walk, piece) -> {step}, walk -> {result})"
 
 
 def _result_group(pattern: str) -> int:

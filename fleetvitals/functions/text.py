@@ -47,6 +47,11 @@ def integer(text: str, kind: str = "bigint") -> str:
     return f"try_cast(regexp_extract({text}, {digits}, 0) AS {kind})"
 
 
+def clamped(value: str) -> str:
+    """The whole decimal ``value`` as a bigint, or the nearest bigint if it does not fit."""
+    return f"bigint(least(greatest({value}, {-(2**63)}), {2**63 - 1}))"
+
+
 def trimmed(text: str) -> str:
     """``text`` without the spaces, tabs and line breaks around it."""
     return rf"btrim({text}, ' \t\r\n')"

@@ -40,6 +40,11 @@ class Repeated:
 Layout = Mapping[str, Value | Repeated]
 
 _TEXT = "text()"
+# No element's name can begin like these, so none is mistaken for an attribute or for text.
+_TEXT_FIELD = "#text"
+_OPTIONS = (
+    f"'ignoreSurroundingSpaces', 'false', 'attributePrefix', '@', 'valueTag', '{_TEXT_FIELD}'"
+)
 _WRAPPER = "fleetvitals-document"
 _DECLARATION = r"\A\x{FEFF}?(?:<\?xml\s[^>]*\?>)?"
 _PROLOG = r"(?s)\A\x{FEFF}?(?>\s+|<\?.*?\?>|<!--.*?-->)*+"
@@ -55,7 +60,8 @@ def parse(xml: str, root: str, layout: Layout) -> str:
     to bring whatever follows the root into view. Text that is plainly cut short is not parsed.
     """
     content = _struct_type(_tree(layout, {}))
-    schema = f"`{root}` array<{content}>, xs_any string, _VALUE string, _corrupt_record string"
+    beside_root = f"xs_any string, `{_TEXT_FIELD}` string, _corrupt_record string"
+    schema = f"`{root}` array<{content}>, {beside_root}"
     has_prolog = quote(rf"{_PROLOG}<{root}[\s/>]")
     undeclared = f"regexp_replace({xml}, {quote(_DECLARATION)}, '')"
     # XML forbids these two characters, but the parser lets them through.
@@ -66,8 +72,8 @@ def parse(xml: str, root: str, layout: Layout) -> str:
                     WHEN {xml} RLIKE {has_prolog} THEN {undeclared}
                END"""
     wrapped = f"concat('<{_WRAPPER}>', {body}, '</{_WRAPPER}>')"
-    parsed = f"from_xml({wrapped}, {quote(schema)}, map('ignoreSurroundingSpaces', 'false'))"
-    stray = "coalesce(parsed._corrupt_record, parsed.xs_any, parsed._VALUE)"
+    parsed = f"from_xml({wrapped}, {quote(schema)}, map({_OPTIONS}))"
+    stray = f"coalesce(parsed._corrupt_record, parsed.xs_any, parsed.`{_TEXT_FIELD}`)"
     is_sound = f"{stray} IS NULL AND size(parsed.`{root}`) = 1"
     return let("parsed", parsed, f"IF({is_sound}, parsed.`{root}`[0], NULL)")
 
@@ -176,7 +182,7 @@ def _attribute_names(layout: Layout, kind: str) -> set[str]:
 
 
 def _field(step: str) -> str:
-    return "_VALUE" if step == _TEXT else step.replace("@", "_")
+    return _TEXT_FIELD if step == _TEXT else step
 
 
 def _tree(layout: Layout, tree: dict) -> dict:

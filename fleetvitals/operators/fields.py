@@ -1,11 +1,11 @@
 """Typed fields of the flat feeds: waits, errors, scheduler readings, brokers and replicas."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from fleetvitals.functions import xml
-from fleetvitals.functions.text import digest, integer, let, struct, trimmed
+from fleetvitals.functions.text import digest, integer, let, quote, struct, trimmed
 from fleetvitals.functions.xml import Repeated, Value
 from fleetvitals.operators.feeds import Feed, select_feeds
 from fleetvitals.operators.parsing import with_struct_fields
@@ -34,7 +34,7 @@ _FIELDS = {"data": Repeated("data", {**ENVELOPE, "text": Value("value/text()", "
 
 def data_value(root: str, name: str) -> str:
     """SQL for the first ``data[@name=...]/value`` of the parsed event ``root``."""
-    data = f"get(filter({root}.data, d -> d._name = '{name}' AND d.value IS NOT NULL), 0)"
+    data = f"get(filter({root}.data, d -> d.`@name` = '{name}' AND d.value IS NOT NULL), 0)"
     return xml.first(data, "value")
 
 
@@ -49,6 +49,24 @@ def with_fields(events: DataFrame, *names: str) -> DataFrame:
     return with_struct_fields(events, let("root", root, fields)).where("_sound").drop("_sound")
 
 
+def with_checked_fields(events: DataFrame, fields: Mapping[Feed, Sequence[str]]) -> DataFrame:
+    """Add each feed's ``fields``, null in other feeds, and the ``reason`` if a row is malformed."""
+    feeds_with = {}
+    for feed, names in fields.items():
+        for name in names:
+            feeds_with.setdefault(name, []).append(quote(feed.name))
+    columns = {
+        name: f"IF(feed IN ({', '.join(feeds)}), {_field(name)}, NULL)"
+        for name, feeds in feeds_with.items()
+    }
+    reason = """CASE WHEN event_data IS NULL OR event_data = '' THEN 'no_data'
+                     WHEN root IS NULL THEN 'bad_xml'
+                     WHEN event_ts IS NULL THEN 'no_time'
+                END"""
+    root = xml.parse("event_data", "event", _FIELDS)
+    return with_struct_fields(events, let("root", root, struct({"reason": reason, **columns})))
+
+
 def sound_events(raw_events: DataFrame, feeds: Sequence[Feed], *names: str) -> DataFrame:
     """The rows of ``feeds`` that are not malformed, with the named fields. Repeats stay."""
     events = with_fields(select_feeds(raw_events, feeds), *names)

@@ -22,7 +22,8 @@ from fleetvitals.operators.feeds import AVAILABILITY_SESSION, HEALTH_SESSION
 from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.parsing import with_struct_fields
 from fleetvitals.operators.series import Series
-from fleetvitals.sources.tables import read_table
+from fleetvitals.sources.tables import read_table, table_path
+from fleetvitals.storage import files
 from fleetvitals.storage.tables import no_rows
 
 CATALOGUE_TABLES = ("trace_sessions", "session_targets", "log_files")
@@ -54,6 +55,12 @@ class Catalogue:
         """The catalogue tables of a data folder."""
         return cls(*(read_table(spark, data_dir, name) for name in CATALOGUE_TABLES))
 
+    @classmethod
+    def find(cls, spark: SparkSession, data_dir: str) -> "Catalogue | None":
+        """The catalogue of a data folder, or None if that has none of its tables."""
+        present = any(files.exists(spark, table_path(data_dir, name)) for name in CATALOGUE_TABLES)
+        return cls.read(spark, data_dir) if present else None
+
     @classmethod
     def of_log(cls, raw_events: DataFrame) -> "Catalogue":
         """A stand-in that lists the files named in the log and knows of no running session."""
@@ -72,7 +79,7 @@ def resolve_current_file(sessions: DataFrame, targets: DataFrame) -> DataFrame:
     targets = targets.where("target_name = 'event_file'").selectExpr(
         "sql_instance", "event_session_address AS address", "target_data"
     )
-    names = xml.parse("target_data", "EventFileTarget", _TARGET) + ".File._name"
+    names = xml.parse("target_data", "EventFileTarget", _TARGET) + ".File.`@name`"
     first_name = f"get(array_compact({names}), 0)"
     path = let("path", first_name, "struct(IF(path = '', NULL, path) AS path)")
     rows = with_struct_fields(sessions.join(targets, ["sql_instance", "address"]), path)

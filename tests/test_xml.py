@@ -4,13 +4,15 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from fleetvitals import InputPolicy, health_report
 from fleetvitals.functions import markup
 from fleetvitals.operators import feeds
 from fleetvitals.operators.components import COMPONENTS, COUNTERS, parse_events
 from fleetvitals.operators.fields import with_fields
 from tests.brute_force.log import Event
-from tests.builders import component, log_row, table
-from tests.compare import column, rows_of
+from tests.brute_force.snapshots import report
+from tests.builders import component, log_row, snapshot, table
+from tests.compare import assert_same_rows, column, rows_of
 
 GAPS = st.sampled_from(
     ["", " ", "\r\n", "a &amp; b > c", "<!-- <a> -->", "<![CDATA[</a><b>]]>", "<?a <b?>"]
@@ -50,6 +52,33 @@ def test_markup_patterns_find_what_a_parser_finds(spark, texts):
         assert result["children"] == [child.source for e in first for child in e.children]
 
 
+@pytest.mark.parametrize("depth", [5, 50, 500])
+def test_elements_may_nest_in_their_own_name_to_any_depth(spark, depth):
+    def nest(tag):
+        return f"<{tag} a='é>'>" * depth + f"<!-- </{tag}> -->ü<{tag}/>" + f"</{tag}>" * depth
+
+    waits, blocking = f"<topWaits>{nest('topWaits')}</topWaits>", nest("blockingTasks")
+    rows = snapshot("10:00", nest("n"), waits, " ", "<pendingTasks/>", blocking)
+    rows += snapshot("10:05", waits, blocking)
+    payload = '<data name="data">'
+    for row, before in zip(
+        rows, [nest("n") + payload, payload + nest("n"), nest("data") + payload] * 3
+    ):
+        row["event_data"] = row["event_data"].replace(payload, before)
+    expected = report([Event(row) for row in rows])
+    assert [(r["top_waits_list"], r["blocked_process_report"]) for r in expected] == [
+        (waits, blocking)
+    ] * 2
+    strict = InputPolicy(on_malformed="fail")
+    assert_same_rows(health_report(table(spark, "raw_events", rows), policy=strict), expected)
+
+
+def test_a_child_element_is_not_taken_for_an_attribute(spark):
+    xml = "<system><_sqlCpuUtilization>7</_sqlCpuUtilization><_VALUE>8</_VALUE></system>"
+    parsed = parse_events(table(spark, "raw_events", [component("10:00", xml)]))
+    assert parsed.select("reason", "system.sql_cpu_utilization").collect() == [(None, None)]
+
+
 def test_attributes_may_stand_on_lines_of_their_own(spark):
     body = '<data\r\n    name="data"\r\n    type="xml"><value><system/></value></data>'
     log = table(spark, "raw_events", [log_row(feeds.COMPONENT_RESULTS, "10:00", body)])
