@@ -20,8 +20,7 @@ def incomplete_snapshots(snapshots: DataFrame) -> DataFrame:
     """
     series = Series(INSTANCE, "event_time")
     partial = snapshots.where(f"NOT {IS_COMPLETE}").select(*SNAPSHOT_KEY, "present")
-    partial = series.with_previous(partial, "event_time", "present")
-    partial = series.with_next(partial, "event_time", "present")
+    partial = series.with_previous_and_next(partial, "event_time", "present")
     absent = ", ".join(f"IF({c.is_present}, NULL, '{c.element}')" for c in COMPONENTS)
 
     def has_the_rest(neighbour: str, minutes: int) -> str:

@@ -51,8 +51,8 @@ def top_wait_types(snapshots: DataFrame, count: int = 5) -> DataFrame:
         .groupBy("sql_instance", "wait_type")
         .agg(
             F.count("*").alias("appearances"),
-            F.sum("added_waits").alias("added_waits"),
-            F.sum("added_wait_time").alias("added_wait_time"),
+            F.try_sum("added_waits").alias("added_waits"),
+            F.try_sum("added_wait_time").alias("added_wait_time"),
             F.max("max_wait_time").alias("max_wait_time"),
         )
     )
@@ -69,14 +69,14 @@ def wait_category_profile(snapshots: DataFrame) -> DataFrame:
         for category, prefixes in WAIT_CATEGORIES.items()
     )
     category = F.coalesce(*matches, F.lit("other")).alias("category")
-    days_total = F.sum("added_wait_time").over(Window.partitionBy("sql_instance", "event_date"))
+    days_total = F.try_sum("added_wait_time").over(Window.partitionBy("sql_instance", "event_date"))
     return (
         wait_growth(wait_details(snapshots))
         .where("added_wait_time > 0")
         .groupBy("sql_instance", utc_date("event_time").alias("event_date"), category)
         .agg(
-            F.sum("added_waits").alias("added_waits"),
-            F.sum("added_wait_time").alias("added_wait_time"),
+            F.try_sum("added_waits").alias("added_waits"),
+            F.try_sum("added_wait_time").alias("added_wait_time"),
         )
         .withColumn("time_share", F.col("added_wait_time") / days_total)
     )

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.text import aliased, struct
+from fleetvitals.functions.text import aliased, clamped, struct
 from fleetvitals.operators.components import (
     IO_SUBSYSTEM,
     IS_COMPLETE,
@@ -31,7 +31,8 @@ def _count(items: str) -> str:
 
 
 def _total(values: str) -> str:
-    return f"coalesce(aggregate({values}, 0L, (total, n) -> total + coalesce(n, 0)), 0)"
+    add = "(total, n) -> total + coalesce(n, 0)"
+    return f"coalesce(aggregate({values}, 0::decimal(38), {add}, total -> {clamped('total')}), 0)"
 
 
 WORKER_METRICS = _attributes(
@@ -40,7 +41,7 @@ WORKER_METRICS = _attributes(
 SYSTEM_METRICS = {
     "sql_cpu_utilization": "system.sql_cpu_utilization",
     # The two are sampled at slightly different moments, so the rest can be negative.
-    "os_cpu_utilization": "system.system_cpu_utilization - system.sql_cpu_utilization",
+    "os_cpu_utilization": "try_subtract(system.system_cpu_utilization, system.sql_cpu_utilization)",
     **_attributes(SYSTEM, "page_faults", "bad_pages_detected", "bad_pages_fixed"),
 }
 RESOURCE_METRICS = _attributes(RESOURCE, "out_of_memory_exceptions", "process_out_of_memory_period")

@@ -6,7 +6,7 @@ including its own. An event in a snapshot's own minute therefore belongs to the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.time import EARLIEST, Instant, instant, round_event_time
@@ -17,6 +17,9 @@ from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.series import Series
 from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 
+# An interval's events are gathered in one task and become one string, which has to fit in memory.
+MAX_INTERVAL_BYTES = 256 * 1024 * 1024
+
 # A distinct scheduler event under its own minute, and how often it was exported.
 COUNTED_EVENT = {
     "sql_instance": "string",
@@ -40,14 +43,16 @@ def interval_ends(snapshots: DataFrame, by: Sequence[str] = INSTANCE) -> DataFra
 
 
 def snapshot_intervals(snapshots: DataFrame, date_from: Instant | None = None) -> DataFrame:
-    """Number each server's intervals and find their starts; the first starts at ``date_from``."""
-    series = Series(INSTANCE, "event_time")
-    numbered = series.with_row_number(interval_ends(snapshots), "rn")
+    """Number each server's intervals and find their starts; the first starts at ``date_from``.
+
+    ``snapshots`` is read twice.
+    """
     start = F.coalesce("previous.event_time", round_event_time("date_from"))
     return (
-        series.with_previous(numbered, "event_time")
+        Series(INSTANCE, "event_time")
+        .with_totals(interval_ends(snapshots), {"rn": "1"}, previous=["event_time"])
         .withColumn("date_from", instant(date_from or EARLIEST))
-        .select(*SNAPSHOT_KEY, "rn", start.alias("prev_event_time"))
+        .select(*SNAPSHOT_KEY, F.col("rn").cast("int"), start.alias("prev_event_time"))
     )
 
 
@@ -87,12 +92,21 @@ def scheduler_events_xml(assigned: DataFrame, by: Sequence[str] = INSTANCE) -> D
     """Wrap the events of each interval, in order of time and text, into one XML document.
 
     ``assigned`` has each distinct event once, with its ``copies``, all of which are written out.
+    An interval is measured, in a window that can spill, before it is gathered. None is ever cut
+    short: one of over ``MAX_INTERVAL_BYTES`` fails the job with its server and minute.
     """
+    tags = len("<event_data></event_data>")
+    size = F.sum((F.octet_length("event_data") + tags) * F.col("copies"))
+    complaint = f"""concat('the scheduler events of ', sql_instance, ' up to ', event_time,
+                           ' take ', size, ' bytes, over the {MAX_INTERVAL_BYTES} that fit;',
+                           ' report without XML, or on a window that starts later')"""
+    measured = assigned.withColumn("size", size.over(Window.partitionBy(*by, "event_time")))
+    fitting = measured.where(f"IF(size > {MAX_INTERVAL_BYTES}, raise_error({complaint}), true)")
     wrapped = "repeat('<event_data>' || e.event_data || '</event_data>', int(e.copies))"
     content = f"array_join(transform(sort_array(events), e -> {wrapped}), '')"
     document = f"'<scheduler_monitor_events>' || {content} || '</scheduler_monitor_events>'"
     return (
-        assigned.groupBy(*by, "event_time")
+        fitting.groupBy(*by, "event_time")
         .agg(F.collect_list(F.struct("event_ts", "event_data", "copies")).alias("events"))
         .selectExpr(*by, "event_time", f"{document} AS scheduler_monitor_events")
     )

@@ -5,6 +5,8 @@ series is cut into blocks, and an operation takes two windows. The first works w
 For the second, every row gets a *lane*: inner rows stay in the lane of their block, and the rows
 at the edges of all blocks, at most two each, share one lane. There they carry values across the
 cuts. The results equal those of the plain window, and the input is read once.
+
+Rows that are cheap to read twice need only the first window: see :meth:`Series.with_totals`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -45,11 +47,46 @@ class Series:
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``: a struct of ``columns`` from the row before, null on the first row."""
-        return self._with_neighbour(rows, "previous", columns, backwards=False)
+        return self._with_neighbours(rows, columns, {"previous": F.lag})
 
     def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``next``: a struct of ``columns`` from the row after, null on the last row."""
-        return self._with_neighbour(rows, "next", columns, backwards=True)
+        return self._with_neighbours(rows, columns, {"next": F.lead})
+
+    def with_previous_and_next(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add both neighbours, for the shuffles of one."""
+        return self._with_neighbours(rows, columns, {"previous": F.lag, "next": F.lead})
+
+    def with_totals(
+        self, rows: DataFrame, totals: Mapping[str, str], previous: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add the running sums of the non-null SQL values in ``totals``, and ``previous`` if asked.
+
+        ``rows`` is read twice and shuffled once. The first reading reduces each block of time to
+        one row. Only those go through a window over the whole series, and are joined back.
+        """
+        if self.block_seconds is None:
+            raise ValueError("sampled blocks would differ between the two readings")
+        rows = self._with_block(rows).withColumn("_part", F.struct(*self.keys, "_block"))
+        order = (self.order, *self.ties)
+        in_block = Window.partitionBy("_part").orderBy(*order)
+        blocks = Window.partitionBy(*(f"_part.{key}" for key in self.keys)).orderBy("_part._block")
+        so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+
+        of_block, carried, added = [], [], {}
+        for name, value in totals.items():
+            total = F.sum(F.expr(value))
+            of_block.append(total.alias(name))
+            carried.append(F.sum(name).over(earlier).alias(f"_{name}"))
+            added[name] = total.over(so_far) + F.zeroifnull(f"_{name}")
+        if previous:
+            values = F.struct(*previous)
+            of_block.append(F.max_by(values, F.struct(*order)).alias("previous"))
+            carried.append(F.lag("previous").over(blocks).alias("_previous"))
+            added["previous"] = F.coalesce(F.lag(values).over(in_block), "_previous")
+        carries = rows.groupBy("_part").agg(*of_block).select("_part", *carried)
+        return rows.join(carries.hint("merge"), "_part").withColumns(added).drop(*carries.columns)
 
     def with_row_number(self, rows: DataFrame, name: str, backwards: bool = False) -> DataFrame:
         """Add the column ``name``, which numbers the rows of each series from 1."""
@@ -109,28 +146,27 @@ class Series:
         the start of a row with the end of ``previous``. ``merge`` gives each column's aggregate.
         """
         merge = {self.order: "min", **merge}
-        in_block = self._window("_block")
-        at_edge = F.lag("_block").over(in_block).isNull() | F.lead("_block").over(in_block).isNull()
-        rows = self._with_block(rows).withColumn("_edge", at_edge)
+        rows = self._with_block(rows).withColumn("_edge", self._at_edge())
         pieces = self._merge_runs(rows, "_block", continues, {**merge, "_edge": "max"})
         pieces = pieces.withColumn("_lane", _lane(F.col("_edge")))
         across_blocks = f"previous._block <> _block AND ({continues})"
         return self._merge_runs(pieces, "_lane", across_blocks, merge).drop("_lane")
 
-    def _with_neighbour(
-        self, rows: DataFrame, name: str, columns: Sequence[str], backwards: bool
+    def _with_neighbours(
+        self, rows: DataFrame, columns: Sequence[str], sides: Mapping[str, Callable]
     ) -> DataFrame:
-        neighbour = F.lag(F.struct(*columns))
-        in_block = self._window("_block", backwards)
-        in_lane = self._window("_lane", backwards)
-        is_last = F.lead("_block").over(in_block).isNull()
-        return (
-            self._with_block(rows)
-            .withColumns({"_near": neighbour.over(in_block), "_last": is_last})
-            .withColumn("_lane", _lane(F.isnull("_near") | F.col("_last")))
-            .withColumn(name, F.coalesce("_near", neighbour.over(in_lane)))
-            .drop("_near", "_last", "_lane")
-        )
+        values = F.struct(*columns)
+        in_block, in_lane = self._window("_block"), self._window("_lane")
+        near = {f"_{name}": side(values).over(in_block) for name, side in sides.items()}
+        found = {
+            name: F.coalesce(f"_{name}", side(values).over(in_lane)) for name, side in sides.items()
+        }
+        lanes = self._with_block(rows).withColumns({**near, "_lane": _lane(self._at_edge())})
+        return lanes.withColumns(found).drop(*near, "_lane")
+
+    def _at_edge(self) -> Column:
+        in_block = self._window("_block")
+        return F.lag("_block").over(in_block).isNull() | F.lead("_block").over(in_block).isNull()
 
     def _merge_runs(
         self, rows: DataFrame, lane: str, continues: str, merge: Mapping[str, Mergeable]

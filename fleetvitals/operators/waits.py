@@ -24,8 +24,10 @@ LAST_SAMPLE = {
 }
 
 WAIT_SUMMARY = {
-    "average_wait_time": "sum(average_wait_time) div nullif(count(average_wait_time), 0)",
-    "average_wait_time_delta": "sum(average_wait_time_delta) div count(*)",
+    "average_wait_time": (
+        "sum(average_wait_time::decimal(19)) div nullif(count(average_wait_time), 0)"
+    ),
+    "average_wait_time_delta": "sum(average_wait_time_delta::decimal(19)) div count(*)",
     "max_wait_time": "max(max_wait_time)",
     "max_wait_time_delta": "max(max_wait_time_delta)",
 }
@@ -47,8 +49,9 @@ def wait_details(snapshots: DataFrame, by: Sequence[str] = INSTANCE) -> DataFram
 
 
 def wait_sequence(waits: DataFrame) -> DataFrame:
-    """Number the appearances of each wait type from 1, as ``rn``."""
-    return _series(INSTANCE).with_row_number(waits, "rn").select(*waits.columns, "rn")
+    """Number the appearances of each wait type from 1, as ``rn``. ``waits`` is read twice."""
+    numbered = _series(INSTANCE).with_totals(waits, {"rn": "1"})
+    return numbered.selectExpr(*waits.columns, "int(rn) AS rn")
 
 
 def wait_deltas(
@@ -64,21 +67,20 @@ def wait_deltas(
     they rose since; a fall, as after a restart, counts as 0. First appearances give no row.
 
     ``seed`` holds the :func:`last_samples` of earlier data, so that the series continue from
-    there. Without ``numbered`` there is no ``rn``, which saves two shuffles.
+    there. For the ``rn`` that ``numbered`` adds, ``waits`` is read twice.
     """
     series = _series(by)
     samples = _samples(waits, seed, by)
     if numbered:
-        samples = series.with_running(samples, "rn", "sum", "appearances")
+        samples = series.with_totals(samples, {"rn": "appearances"}, previous=_LEVELS)
+    else:
+        samples = series.with_previous(samples, *_LEVELS)
     columns = {"rn": "int(rn)"} if numbered else {}
     for level in _LEVELS:
         columns[f"{level}_delta"] = _rise(level)
         columns[level] = f"previous.{level}"
-    return (
-        series.with_previous(samples, *_LEVELS)
-        .where("previous IS NOT NULL")
-        .selectExpr(*by, "event_time", "wait_type", *aliased(columns))
-    )
+    later = samples.where("previous IS NOT NULL")
+    return later.selectExpr(*by, "event_time", "wait_type", *aliased(columns))
 
 
 def wait_growth(waits: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def wait_growth(waits: DataFrame) -> DataFrame:
         _series(INSTANCE)
         .with_previous(waits.where("wait_type IS NOT NULL"), "waits")
         .selectExpr(*waits.columns, f"{_rise('waits')} AS added_waits")
-        .selectExpr("*", "added_waits * coalesce(average_wait_time, 0) AS added_wait_time")
+        .selectExpr("*", "try_multiply(added_waits, nvl(average_wait_time, 0)) AS added_wait_time")
     )
 
 
@@ -96,19 +98,22 @@ def wait_summary(deltas: DataFrame, by: Sequence[str] = INSTANCE) -> DataFrame:
     return deltas.groupBy(*by, "event_time").agg(*map(F.expr, aliased(WAIT_SUMMARY)))
 
 
-def last_samples(waits: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+def last_samples(
+    waits: DataFrame, seed: DataFrame | None = None, by: Sequence[str] = INSTANCE
+) -> DataFrame:
     """Each wait type's latest appearance in ``seed`` and ``waits``, and how many it has had."""
     latest = f"max(struct(event_time, list_position, {', '.join(_LEVELS)})) AS latest"
     return (
-        _samples(waits, seed, INSTANCE)
-        .groupBy(*INSTANCE, "wait_type")
+        _samples(waits, seed, by)
+        .groupBy(*by, "wait_type")
         .agg(F.expr(latest), F.expr("sum(appearances) AS appearances"))
-        .select(*INSTANCE, "wait_type", "latest.*", "appearances")
+        .select(*by, "wait_type", "latest.*", "appearances")
     )
 
 
 def _rise(column: str) -> str:
-    return f"IF({column} > previous.{column}, {column} - previous.{column}, 0)"
+    increase = f"coalesce(try_subtract({column}, previous.{column}), {2**63 - 1})"
+    return f"IF({column} > previous.{column}, {increase}, 0)"
 
 
 def _series(by: Sequence[str]) -> Series:

@@ -3,10 +3,22 @@
 import pytest
 
 from fleetvitals import DuplicateComponentError, InputPolicy, MalformedEventError, health_report
+from fleetvitals.operators import scheduler
 from fleetvitals.operators.condensed import each_copy
 from fleetvitals.plans import details, reports
 from fleetvitals.schemas import COMPACT_REPORT, REPORT, SNAPSHOT_KEY
-from tests.builders import SUMMARIES, at, component, reading, snapshot, table, wait_list
+from tests.builders import (
+    SUMMARIES,
+    at,
+    component,
+    element,
+    history_row,
+    reading,
+    snapshot,
+    table,
+    wait_list,
+    write_tables,
+)
 from tests.compare import assert_same_rows, column, rows_of
 
 WAIT_FIGURES = (
@@ -142,3 +154,34 @@ def test_joining_the_detail_tables_gives_the_report(spark, fleet):
         rows = rows.join(detail(spark, fleet.folder), list(SNAPSHOT_KEY), "left")
     report = reports.health_report(spark, fleet.folder)
     assert_same_rows(rows.fillna(0, SUMMARIES), report.drop("event_hour"))
+
+
+def test_extreme_values_on_one_server_leave_the_others_intact(spark):
+    most = 2**63 - 1
+    busy = element("cpuIntensiveRequests", *[element("request", cpuTimeMs=most)] * 2)
+    overflowing = element("system", systemCpuUtilization=most, sqlCpuUtilization=-1)
+    extreme = [
+        *snapshot("10:00", wait_list(A=(most, -most), B=(most, 0)), server="extreme"),
+        *snapshot("10:05", wait_list(A=(0, most), B=(0, 0)), busy, server="extreme"),
+        component("10:05:01", overflowing, server="extreme"),
+    ]
+    *others, _, last = rows_of(
+        health_report(table(spark, "raw_events", three_snapshots() + extreme))
+    )
+    assert others == rows_of(health_report(table(spark, "raw_events", three_snapshots())))
+    figures = ("average_wait_time", "max_wait_time_delta", "intensive_queries_total_cpu_ms")
+    assert (last["os_cpu_utilization"], *map(last.get, figures)) == (None, most, most, most)
+
+
+def test_an_oversized_scheduler_interval_is_named_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(scheduler, "MAX_INTERVAL_BYTES", 1000)
+    log = table(spark, "raw_events", [*snapshot("10:05"), *[reading("10:01")] * 10])
+    with pytest.raises(Exception, match="scheduler events of alpha up to 2024-01-20 .* bytes"):
+        health_report(log).collect()
+
+
+def test_the_stored_history_is_laid_out_by_server_and_time(spark, tmp_path):
+    keys = [(server, at(time)) for server in ("Beta", "alpha") for time in ("09:00", "10:00")]
+    stored = [history_row(time, server) for server, time in reversed(keys)]
+    laid_out = rows_of(reports.order_report(spark, write_tables(tmp_path, snapshot_history=stored)))
+    assert [(row["sql_instance"], row["event_time"]) for row in laid_out] == keys

@@ -58,6 +58,17 @@ def test_running_aggregates(points, series):
     assert_same_rows(actual.drop("_block"), expected)
 
 
+def test_totals_and_neighbours_from_one_shuffle(points, series):
+    actual = series.with_totals(points, {"n": "1", "ties": "tie"}, previous=["value"])
+    expected = points.selectExpr(
+        "*",
+        f"row_number() OVER ({PLAIN.format('ASC')}) AS n",
+        f"sum(tie) OVER ({PLAIN.format('ASC')}) AS ties",
+        f"lag(struct(value)) OVER ({PLAIN.format('ASC')}) AS previous",
+    )
+    assert_same_rows(actual.drop("_block"), expected)
+
+
 def test_runs(points, series):
     unique = points.groupBy("key", "time").min("value").toDF("key", "time", "value")
     runs = Series(["key"], "time", block_seconds=series.block_seconds).collapse_runs(
