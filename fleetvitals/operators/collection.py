@@ -1,7 +1,5 @@
 """Jobs that keep the stored history and the status table up to date with the event log."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +10,14 @@ from fleetvitals.operators.components import (
     COUNTERS,
     COUNTERS_AND_BLOCKING,
     IS_COMPLETE,
-    QUERY_PROCESSING,
     align_components,
     snapshots,
     sound_components,
 )
-from fleetvitals.operators.condensed import CondensedLog
-from fleetvitals.operators.feeds import COMPONENT_RESULTS, SCHEDULER_MONITOR, select_feeds
+from fleetvitals.operators.feeds import COMPONENT_RESULTS, select_feeds
 from fleetvitals.operators.figures import complete_figures
 from fleetvitals.operators.joins import join_skewed
+from fleetvitals.operators.log_index import LOG_INDEX, Increment
 from fleetvitals.operators.screening import LENIENT, InputPolicy
 from fleetvitals.schemas import INSTANCE, SNAPSHOT_KEY
 from fleetvitals.storage.history import (
@@ -30,6 +27,7 @@ from fleetvitals.storage.history import (
     resume_points,
     retention_cutoff,
 )
+from fleetvitals.storage.tables import side_by_side
 from fleetvitals.storage.versioned import VersionedTable
 from fleetvitals.storage.workspace import as_lookup
 
@@ -59,44 +57,30 @@ def collect_incremental(
 ) -> None:
     """Append each server's snapshots after its last stored one, then purge expired rows.
 
-    Wait deltas and scheduler intervals continue across the resume point. The job can be stopped
-    at any moment and run again; running it twice changes nothing.
+    Wait deltas and scheduler intervals continue across the resume point. An index of the log is
+    kept beside the table, so a run parses, and applies ``policy`` to, the rows that have arrived
+    since the last. The job can be stopped at any moment and run again; running it twice changes
+    nothing.
     """
     cutoff = retention_cutoff(retention_days, now)
     history.publish()
-    history.append(new_snapshots(raw_events, history.read(), date_to, include_xml, cutoff, policy))
-    history.purge(cutoff)
-
-
-def new_snapshots(
-    raw_events: DataFrame,
-    stored: DataFrame,
-    date_to: Instant | None = None,
-    include_xml: bool = True,
-    cutoff: datetime | None = None,
-    policy: InputPolicy = LENIENT,
-) -> DataFrame:
-    """The report rows from each server's resume point on, less those that expire at ``cutoff``.
-
-    Behind that point only the events that later rows build on are parsed: wait lists and scheduler
-    events.
-    """
-    start = F.coalesce("date_from", instant(FIRST_COLLECTION))
-    if cutoff:
-        start = F.greatest(start, instant(cutoff))
-    is_context = F.expr(
-        f"""event_ts IS NULL OR feed = '{SCHEDULER_MONITOR.name}'
-            OR {QUERY_PROCESSING.may_be_in_event}"""
+    index = VersionedTable(history.spark, f"{history.path.rstrip('/')}_log_index", LOG_INDEX)
+    version = index.version()
+    increment = Increment.read(
+        raw_events,
+        history.read(),
+        None if version is None else index.read(),
+        date_to=date_to,
+        include_xml=include_xml,
+        cutoff=cutoff,
+        policy=policy,
     )
-    events = report.report_events(raw_events, None, date_to, include_xml)
-    events = (
-        join_skewed(events, as_lookup(resume_points(stored)), INSTANCE, "left")
-        .where((round_event_time() >= start) | is_context)
-        .withColumn("date_from", start)
+    writes = (
+        lambda: history.append(increment.new_snapshots()),
+        lambda: index.write(increment.updated_index(), (version or 0) + 1),
     )
-    by = ("sql_instance", "date_from")
-    log = CondensedLog.store(report.parse_for_report(events), policy, by, include_xml)
-    return report.assemble_report(log).where("event_time >= date_from").drop("date_from")
+    side_by_side(history.spark, writes)
+    history.purge(cutoff)
 
 
 def backfill_history(

@@ -21,11 +21,15 @@ from fleetvitals.storage.workspace import materialize
 
 
 def condense(
-    parsed: DataFrame, by: Sequence[str] = INSTANCE, include_xml: bool = True
+    parsed: DataFrame,
+    by: Sequence[str] = INSTANCE,
+    include_xml: bool = True,
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Reduce parsed events to the rows of a :class:`CondensedLog`. Works on streams too.
 
     Of the components' XML, only that from which drill-downs are cut is kept, if ``include_xml``.
+    ``also`` lists further aggregates over the events that a row stands for.
     """
     is_rejected = F.col("reason").isNotNull()
     is_reading = F.expr(SCHEDULER_MONITOR.condition) & ~is_rejected
@@ -37,7 +41,7 @@ def condense(
             "rejected": F.when(is_rejected, rejected),
         }
     )
-    condensed = align_components(rows, [*by, "reading", "rejected"], also=["count(*) AS copies"])
+    condensed = align_components(rows, [*by, "reading", "rejected"], ["count(*) AS copies", *also])
     needed = [fragment.component for fragment in FRAGMENTS] if include_xml else []
     return condensed.drop(*(c.source_column for c in COMPONENTS if c not in needed))
 
@@ -57,10 +61,11 @@ class CondensedLog:
         policy: InputPolicy,
         by: Sequence[str] = INSTANCE,
         include_xml: bool = True,
+        also: Sequence[str] = (),
     ) -> "CondensedLog":
         """Run the parse, keep its condensed result as working data, and apply ``policy``."""
         parsed = policy.check_duplicates(parsed, by)
-        log = cls(materialize(condense(parsed, by, include_xml)), by, include_xml)
+        log = cls(materialize(condense(parsed, by, include_xml, also)), by, include_xml)
         policy.handle_malformed(log.rejected())
         return log
 

@@ -70,15 +70,17 @@ def assemble_report(
     ordered: bool = False,
     earlier_waits: DataFrame | None = None,
     earlier_readings: DataFrame | None = None,
+    earlier_ends: DataFrame | None = None,
 ) -> DataFrame:
     """The report on a condensed log, headed by the log's ``by`` columns.
 
     To continue from earlier data, give its :func:`waits.last_samples` as ``earlier_waits`` and its
-    :func:`scheduler.unassigned_events` as ``earlier_readings``.
+    :func:`scheduler.unassigned_events` as ``earlier_readings``. If its intervals may end among the
+    log's events, give its :func:`scheduler.interval_ends` as ``earlier_ends``.
     """
     rows = enrich_snapshots(log, earlier_waits)
     if log.include_xml:
-        rows = _with_scheduler_events(rows, log, earlier_readings)
+        rows = _with_scheduler_events(rows, log, earlier_readings, earlier_ends)
     if ordered:
         rows = order_report(rows)
     if log.include_xml:
@@ -111,12 +113,14 @@ def order_report(report: DataFrame) -> DataFrame:
 
 
 def _with_scheduler_events(
-    rows: DataFrame, log: CondensedLog, earlier: DataFrame | None
+    rows: DataFrame, log: CondensedLog, earlier: DataFrame | None, earlier_ends: DataFrame | None
 ) -> DataFrame:
     events = log.scheduler_events()
     if earlier is not None:
         events = events.unionByName(earlier)
     ends = scheduler.interval_ends(log.snapshots(), log.by)
+    if earlier_ends is not None:
+        ends = ends.unionByName(earlier_ends)
     assigned = scheduler.assign_scheduler_events(events, ends, log.by)
     documents = scheduler.scheduler_events_xml(assigned, log.by)
     return rows.join(documents.hint("merge"), [*log.by, "event_time"], "left")

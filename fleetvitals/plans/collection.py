@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetvitals.analytics.summaries import retention_audit
 from fleetvitals.functions.time import Instant, instant
 from fleetvitals.operators import collection
+from fleetvitals.operators.log_index import Increment
 from fleetvitals.operators.screening import InputPolicy, OnMalformed
 from fleetvitals.plans.defaults import COLLECTION_TIMES, NOW, WINDOW_END, WINDOW_START
 from fleetvitals.sources.tables import read_events, read_history
@@ -52,7 +53,7 @@ def collect_with_restarts(
 ) -> DataFrame:
     """Rebuild history, without XML, as collections at ``times`` would have stored it.
 
-    Each run sees the rows exported by its time and shares only the stored table with the others.
+    Each run sees the rows exported by its time and shares only what is stored with the others.
     As a recovery drill, the first stops once its rows are staged, and is then started again.
     """
     folder = output_folder(spark, output_dir, "collect_with_restarts")
@@ -61,7 +62,7 @@ def collect_with_restarts(
     runs = [log.where(log.exported_at <= instant(time)) for time in times]
 
     stopped = HistoryTable(spark, path)
-    stopped.stage(collection.new_snapshots(runs[0], stopped.read(), include_xml=False))
+    stopped.stage(Increment.read(runs[0], stopped.read(), include_xml=False).new_snapshots())
     for seen in runs:
         collection.collect_incremental(
             seen, HistoryTable(spark, path), include_xml=False, retention_days=None, policy=policy

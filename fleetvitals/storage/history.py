@@ -48,23 +48,41 @@ class HistoryTable:
         self.path = path
         self._table = DatedTable(spark, path, schemas.REPORT, schemas.SNAPSHOT_KEY, "event_time")
         self._pending = f"{path}/{_PENDING}"
+        self._names: set[str] = set()
+
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> "HistoryTable":
+        """The table called ``name`` in Spark's catalog, created in its database if it is absent."""
+        if spark.catalog.tableExists(name):
+            described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name})
+            path = described.where("col_name = 'Location'").first().data_type
+        else:
+            database, _, table = name.rpartition(".")
+            home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+            path = f"{home.locationUri}/{table.lower()}"
+        history = cls(spark, path)
+        history.register(name)
+        return history
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self._table.read().drop("event_date")
 
     def register(self, name: str) -> None:
-        """Offer the table in Spark's catalog as ``name``. Call it again to pick up new days."""
+        """Offer the table in Spark's catalog as ``name``. Later changes show there too."""
+        claim_table(self.spark, self.path)
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schemas.ddl(schemas.REPORT)})
                 USING parquet PARTITIONED BY (event_date date) LOCATION {quote(self.path)}""",
             {"name": name},
         )
-        self.spark.catalog.recoverPartitions(name)
+        self._names.add(name)
+        self._show_changes()
 
     def initialize(self, rows: DataFrame) -> "HistoryTable":
         """Fill the table with ``rows``, unless it has been written before."""
         self._table.initialize(rows)
+        self._show_changes()
         return self
 
     def insert(self, report: DataFrame) -> DataFrame:
@@ -75,6 +93,7 @@ class HistoryTable:
         self.publish()
         new = materialize(self._table.missing(materialize(_storable(report))))
         self._table.append(new)
+        self._show_changes()
         return self._table.matching(new)
 
     def append(self, report: DataFrame) -> None:
@@ -132,7 +151,14 @@ class HistoryTable:
         return self.spark.read.schema(schemas.ddl(schemas.REPORT)).parquet(self._pending)
 
     def _mark_published(self) -> None:
+        """Empty the staged rows, so that no copy of them outlives their retention."""
+        replace_part(no_rows(self.spark, schemas.REPORT), self.path, _PENDING)
         files.touch(self.spark, f"{self._pending}/_PUBLISHED")
+        self._show_changes()
+
+    def _show_changes(self) -> None:
+        for name in self._names:
+            self.spark.catalog.recoverPartitions(name)
 
 
 def _storable(report: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def select_explicit_file(fleet):
     return [row for row in resolve_request_files(fleet) if row["selector_kind"] == "path"]
 
 
-def _requested_events(fleet, session):
+def requested_events(fleet, session):
     logs = grouped(fleet.events, lambda event: _session_of(event.row))
     for request, _, found in _picks(fleet, session):
         names = {name for _, name in found}
@@ -136,7 +136,7 @@ def current_file_report(fleet):
 def retrospective_report(fleet):
     return [
         {"request_id": request["request_id"]} | row
-        for request, events, window in _requested_events(fleet, "system_health")
+        for request, events, window in requested_events(fleet, "system_health")
         for row in report(events, *window, include_xml=request["include_xml"] is not False)
     ]
 
@@ -150,7 +150,7 @@ def availability_feeds(fleet):
             "event_ts": e.time,
             "event_data": e.data,
         }
-        for request, events, (start, end) in _requested_events(fleet, "AlwaysOn_health")
+        for request, events, (start, end) in requested_events(fleet, "AlwaysOn_health")
         for e in events
         if e.feed and e.time and start <= e.time <= end
     ]
@@ -163,7 +163,7 @@ def _resume(stored):
     return lambda server: latest[server] + timedelta(seconds=1) if server in latest else first
 
 
-def _collect(stored, rows):
+def collect(stored, rows):
     resume = _resume(stored)
     return stored + [row for row in rows if row["event_time"] >= resume(row["sql_instance"])]
 
@@ -174,14 +174,14 @@ def _unstored(fleet, rows):
 
 
 def collect_incremental(fleet):
-    return [r for r in _collect(fleet.history, health_report(fleet)) if r["event_time"] >= CUTOFF]
+    return [r for r in collect(fleet.history, health_report(fleet)) if r["event_time"] >= CUTOFF]
 
 
 def collect_with_restarts(fleet):
     stored = []
     for time in (*WINDOW, NOW):
         seen = [event for event in fleet.events if event.row["exported_at"] <= time]
-        stored = _collect(stored, report(seen, include_xml=False))
+        stored = collect(stored, report(seen, include_xml=False))
     return stored
 
 

@@ -86,6 +86,16 @@ def test_a_purge_removes_expired_rows_from_every_file_and_leaves_later_days_alon
     assert {n for rows in on_disk for n in rows["sql_cpu_utilization"].to_pylist()} == {2, 3}
 
 
+def test_no_file_keeps_an_expired_row_when_the_cutoff_day_has_none(spark, history):
+    rows = [history_row("2024-01-01"), history_row("2024-01-20")]
+    history.append(table(spark, "snapshot_history", rows))
+    history.purge(at("2024-01-10"))
+    on_disk = (pq.read_table(file) for file in Path(history.path).rglob("*.parquet"))
+    assert [time for rows in on_disk for time in rows["event_time"].to_pylist()] == [
+        at("2024-01-20")
+    ]
+
+
 def test_a_purge_that_dies_with_the_cutoff_day_emptied_loses_no_row(filled, monkeypatch):
     def empty_the_day_then_crash(spark, writes):
         filled.read().limit(0).write.mode("overwrite").parquet(
