@@ -3,7 +3,8 @@
 An *incident* is a run of snapshots that each show a symptom. *Evidence* is anything logged during
 it or shortly before: waiting time, head blockers, slow files, memory pressure, errors and changes
 of availability. A cause is likely if there is much more of it than the same server has at other
-times, so a wait or an error that is always there does not rank high.
+times, so a wait or an error that is always there does not rank high. Only the times at which that
+kind of evidence could be seen count: history outlives the log, but knows only of memory pressure.
 """
 
 from functools import reduce
@@ -16,7 +17,13 @@ from fleetvitals.analytics.summaries import MEMORY_WARNINGS, UNDER_MEMORY_PRESSU
 from fleetvitals.functions.text import aliased, struct
 from fleetvitals.functions.time import round_event_time
 from fleetvitals.operators import feeds
-from fleetvitals.operators.components import COMPONENTS, IS_COMPLETE, snapshots
+from fleetvitals.operators.components import (
+    COMPONENTS,
+    IO_SUBSYSTEM,
+    IS_COMPLETE,
+    QUERY_PROCESSING,
+    snapshots,
+)
 from fleetvitals.operators.details import pending_io_details
 from fleetvitals.operators.fields import distinct_events
 from fleetvitals.operators.figures import FIGURES
@@ -48,9 +55,11 @@ _CAUSE = ["sql_instance", "cause_kind", "cause"]
 
 
 def incident_root_causes(
-    raw_events: DataFrame, history: DataFrame, causes: int = 5, lead_minutes: int = 10
+    raw_events: DataFrame, history: DataFrame, lead_minutes: int = 10, min_snapshots: int = 1
 ) -> DataFrame:
-    """The ``causes`` likeliest causes of each incident, from ``lead_minutes`` before it on.
+    """Rank all that stands out in each incident, from ``lead_minutes`` before it on.
+
+    Incidents of fewer than ``min_snapshots`` are left out.
 
     ``observed`` and ``expected`` are in the cause's own unit: milliseconds for waits and slow
     files, else a count. ``score`` is their Poisson log-likelihood ratio, counted in typical
@@ -59,7 +68,7 @@ def incident_root_causes(
     """
     logged = materialize(snapshots(raw_events).drop(*(c.source_column for c in COMPONENTS)))
     vitals = _vitals(logged, history)
-    incidents = materialize(find_incidents(vitals))
+    incidents = materialize(find_incidents(vitals, min_snapshots))
     evidence = materialize(_evidence(raw_events, logged, vitals))
 
     first_minute = round_event_time(f"started_at - INTERVAL {lead_minutes} MINUTES")
@@ -68,14 +77,10 @@ def incident_root_causes(
         incidents.select(*_INCIDENT, F.explode(minutes).alias("event_time"))
         .join(evidence, list(SNAPSHOT_KEY))
         .groupBy("started_at", *_CAUSE)
-        .agg(F.sum("amount").alias("observed"))
+        .agg(F.try_sum("amount").alias("observed"))
     )
     likeliest_first = Window.partitionBy(*_INCIDENT).orderBy(F.desc("score"), "cause_kind", "cause")
-    ranked = (
-        _score(during, evidence)
-        .withColumn("cause_rank", F.row_number().over(likeliest_first))
-        .where(F.col("cause_rank") <= causes)
-    )
+    ranked = _score(during, evidence).withColumn("cause_rank", F.row_number().over(likeliest_first))
     return incidents.join(ranked, _INCIDENT, "left").selectExpr(
         *incidents.columns,
         "coalesce(cause_rank, 1) AS cause_rank",
@@ -88,7 +93,7 @@ def incident_root_causes(
 
 
 def find_incidents(
-    vitals: DataFrame, min_snapshots: int = 2, max_gap_minutes: int = 10
+    vitals: DataFrame, min_snapshots: int = 1, max_gap_minutes: int = 10
 ) -> DataFrame:
     """The runs of snapshots with symptoms that are at most ``max_gap_minutes`` apart."""
     unwell = vitals.selectExpr(
@@ -121,9 +126,13 @@ def _vitals(logged: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _evidence(raw_events: DataFrame, logged: DataFrame, vitals: DataFrame) -> DataFrame:
-    """Amounts of each cause by server and minute. The kind ``snapshot`` measures observed time."""
+    """Amounts of each cause by server and minute.
+
+    A row without a cause says that its kind of evidence could be seen in that minute.
+    """
     fields = ("error_number", "ddl_action", "ddl_phase", "group_id", "sync_state")
     events = distinct_events(raw_events, [feeds.ERRORS, *feeds.AVAILABILITY_FEEDS], *fields)
+    events = materialize(events.withColumn("event_time", round_event_time()))
     is_error = f"feed IN {tuple(feed.name for feed in feeds.ERROR_FEEDS)}"
     event_cause = f"""CASE
         WHEN {is_error} THEN concat_ws(' ', 'error', error_number)
@@ -133,17 +142,11 @@ def _evidence(raw_events: DataFrame, logged: DataFrame, vitals: DataFrame) -> Da
     warnings = vitals.unpivot(list(SNAPSHOT_KEY), list(MEMORY_WARNINGS), "warning", "level")
     blocker = "coalesce('session ' || head_spid, 'lock cycle')"
     sources = (
-        (vitals, "'snapshot'", "''", "1"),
         (wait_growth(wait_details(logged)), "'wait'", "wait_type", "added_wait_time"),
         (blocking_chain_roots(logged), "'blocker'", blocker, "1"),
         (pending_io_details(logged), "'slow_file'", "file_path", "duration"),
         (warnings, "'memory_pressure'", "warning", "sign(level)"),
-        (
-            events.withColumn("event_time", round_event_time()),
-            f"IF({is_error}, 'error', 'availability_change')",
-            event_cause,
-            "1",
-        ),
+        (events, f"IF({is_error}, 'error', 'availability_change')", event_cause, "1"),
     )
     parts = (
         rows.selectExpr(
@@ -152,25 +155,41 @@ def _evidence(raw_events: DataFrame, logged: DataFrame, vitals: DataFrame) -> Da
         )
         for rows, kind, cause, amount in sources
     )
-    return reduce(DataFrame.unionByName, parts).where("cause IS NOT NULL AND amount > 0")
+    found = reduce(DataFrame.unionByName, parts).where("cause IS NOT NULL AND amount > 0")
+
+    anything_logged = logged.select(*SNAPSHOT_KEY).union(events.select(*SNAPSHOT_KEY)).distinct()
+    watched = (
+        (logged.where(QUERY_PROCESSING.is_present), "'wait', 'blocker'"),
+        (logged.where(IO_SUBSYSTEM.is_present), "'slow_file'"),
+        (vitals, "'memory_pressure'"),
+        (anything_logged, "'error', 'availability_change'"),
+    )
+    minutes = (
+        rows.selectExpr(*SNAPSHOT_KEY, f"explode(array({kinds}))", "NULL", "1")
+        for rows, kinds in watched
+    )
+    return reduce(DataFrame.union, minutes, found)
 
 
 def _score(during: DataFrame, evidence: DataFrame) -> DataFrame:
     """Keep the causes of which there was more than at the server's other times, and score them."""
-    is_time = "cause_kind = 'snapshot'"
-    totals = evidence.groupBy(*_CAUSE).agg(F.sum("amount").alias("overall"))
-    typical = evidence.groupBy("sql_instance", "cause_kind").agg(F.avg("amount").alias("typical"))
+    kind = ["sql_instance", "cause_kind"]
+    totals = evidence.groupBy(*_CAUSE).agg(F.try_sum("amount").alias("overall"))
+    typical = (
+        evidence.where("cause IS NOT NULL").groupBy(kind).agg(F.avg("amount").alias("typical"))
+    )
     compared = join_skewed(during, totals, _CAUSE)
-    # The ratio of time in the incident to time outside it, both counted in snapshots.
-    exposure = compared.where(is_time).selectExpr(
-        *_INCIDENT, "observed / (overall - observed + 1) AS exposure"
+    # The ratio of the watched minutes in the incident to those outside it.
+    exposure = compared.where("cause IS NULL").selectExpr(
+        *_INCIDENT, "cause_kind", "observed / (overall - observed + 1) AS exposure"
     )
     return (
-        join_skewed(compared.where(f"NOT {is_time}"), typical, ["sql_instance", "cause_kind"])
-        .join(exposure, _INCIDENT)
+        join_skewed(compared.where("cause IS NOT NULL"), typical, kind)
+        .join(exposure, [*_INCIDENT, "cause_kind"])
         .selectExpr("*", "(overall - observed + typical / 2) * exposure AS expected")
         .where("observed > expected")
         .selectExpr(
             "*", "(observed * ln(observed / expected) - observed + expected) / typical AS score"
         )
+        .where("score > 0")
     )

@@ -4,147 +4,194 @@ A segment is cut where that lowers its sum of squared deviations most, and the h
 for as long as a cut gains more than a penalty. Cutting ``n`` values with sum ``total`` after the
 first ``k``, whose sum is ``left``, gains ``(left * n - total * k)**2 / (n * k * (n - k))``.
 
-A segment that fits a task is finished there. A longer one is cut by Spark, with one pass over it
-for each level of cuts, until its pieces fit.
+So a cut can be judged from its row number and running sum alone. Those are computed once for a
+series that is too long for one task. Each level of cuts is then one scan of them, without a
+shuffle, in which every task offers its best cut of each long segment. Pieces that fit a task are
+finished there, by the same rule.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
+from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.series import Series
-from fleetvitals.storage.workspace import materialize
+from fleetvitals.schemas import INSTANCE
+from fleetvitals.storage.workspace import as_lookup, materialize
 
 # The tasks get this module's code with them, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# About 32 MB of times and values: nearly four years of a server that is sampled every minute.
-ROWS_PER_TASK = 2_000_000
+# About 4 MB of times and values: half a year of a server that is sampled every minute.
+ROWS_PER_TASK = 250_000
 
 _SEGMENT = ["sql_instance", "segment"]
 _RESULT = """sql_instance string, started_at timestamp, ended_at timestamp, snapshots bigint,
              mean_sql_cpu double"""
 
 
+class _Cut(NamedTuple):
+    """A place in a series: after ``k`` values, whose sum is ``left``."""
+
+    k: int
+    left: int
+
+
+class _Segment(NamedTuple):
+    start: _Cut
+    stop: _Cut
+
+    @property
+    def length(self) -> int:
+        return self.stop.k - self.start.k
+
+    def gain(self, cut: _Cut) -> Fraction:
+        n, k = self.length, cut.k - self.start.k
+        excess = (cut.left - self.start.left) * n - (self.stop.left - self.start.left) * k
+        return Fraction(excess**2, n * k * (n - k))
+
+
+class _Rule(NamedTuple):
+    penalty: int
+    min_length: int
+
+    def shortlist(self, segment: _Segment, places: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The indexes of the cuts that floating point cannot rule out as the segment's best."""
+        n, k = segment.length, places - segment.start.k
+        allowed = np.flatnonzero((k >= self.min_length) & (k <= n - self.min_length))
+        k, left = k[allowed], sums[allowed] - float(segment.start.left)
+        total = float(segment.stop.left - segment.start.left)
+        gains = (left * n - total * k) ** 2 / n / k / (n - k)
+        return allowed[gains >= gains.max(initial=self.penalty) * (1 - 1e-9)]
+
+    def best(self, segment: _Segment, cuts: Iterable[_Cut]) -> _Cut | None:
+        """The earliest cut with exactly the greatest gain, if that is over the penalty."""
+        cut = max(sorted(cuts), key=segment.gain, default=None)
+        return cut if cut and segment.gain(cut) > self.penalty else None
+
+
 def load_change_points(
     history: DataFrame, penalty: int = 2500, min_length: int = 6, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Split each server's CPU history into steady periods of at least ``min_length`` snapshots."""
-
-    def finish(segment: pa.Table) -> pa.Table:
-        segment = segment.sort_by("event_time")
-        times = segment["event_time"].cast(pa.timestamp("us", "UTC"))
-        values = segment["cpu"].to_pylist()
-        bounds = list(steady_periods(values, penalty, min_length))
-        starts, stops = np.array(bounds).T
-        means = [sum(values[start:stop]) / (stop - start) for start, stop in bounds]
-        return pa.table(
-            {
-                "sql_instance": segment["sql_instance"].take(starts),
-                "started_at": times.take(starts),
-                "ended_at": times.take(stops - 1),
-                "snapshots": stops - starts,
-                "mean_sql_cpu": means,
-            }
-        )
-
+    rule = _Rule(penalty, min_length)
     rows = history.where("sql_cpu_utilization IS NOT NULL").selectExpr(
         "sql_instance", "0L AS segment", "event_time", "sql_cpu_utilization AS cpu"
     )
-    short, steady = [], []
-    while not (long := _describe(rows).where(f"n > {rows_per_task}")).isEmpty():
-        long = materialize(long)
-        long = materialize(_with_best_cut(rows, long, penalty, min_length))
-        short.append(rows.join(long, _SEGMENT, "left_anti"))
-        steady.append(
-            long.where("cut IS NULL").selectExpr(
-                "sql_instance", "started_at", "ended_at", "n", "double(total) / n"
-            )
-        )
-        rows = materialize(
-            rows.join(long.where("cut IS NOT NULL"), _SEGMENT).selectExpr(
-                "sql_instance",
-                "segment + IF(event_time > cut.event_time, cut.k, 0) AS segment",
-                "event_time",
-                "cpu",
-            )
-        )
-    finished = reduce(DataFrame.union, short, rows).groupBy(*_SEGMENT).applyInArrow(finish, _RESULT)
-    return reduce(DataFrame.union, steady, finished)
+    # Of these there is at most one for each ``rows_per_task`` rows.
+    long = _describe(rows).where(f"n > {rows_per_task}").select("sql_instance", "n", "total")
+    whole = {name: [_Segment(_Cut(0, 0), _Cut(n, int(total)))] for name, n, total in long.collect()}
+    if not whole:
+        return _finished(rows, rule)
+
+    is_long = F.col("sql_instance").isin(*whole)
+    pieces = _cut_down(rows.where(is_long).drop("segment"), whole, rule, rows_per_task)
+    short = rows.where(~is_long).unionByName(pieces.where("fits").drop("fits"))
+    steady = _describe(pieces.where("NOT fits")).selectExpr(
+        "sql_instance", "started_at", "ended_at", "n", "double(total) / n"
+    )
+    return _finished(short, rule).union(steady)
 
 
 def steady_periods(
     values: Sequence[int], penalty: int, min_length: int
 ) -> Iterator[tuple[int, int]]:
     """The (start, stop) index ranges into which binary segmentation splits ``values``."""
-    sums = [0, *accumulate(values)]
-    rough_sums = np.array(sums, dtype=float)
-
-    def exact_gain(start: int, cut: int, stop: int) -> Fraction:
-        n, k = stop - start, cut - start
-        excess = (sums[cut] - sums[start]) * n - (sums[stop] - sums[start]) * k
-        return Fraction(excess**2, n * k * (n - k))
-
-    def best_cut(start: int, stop: int) -> int | None:
-        n, k = stop - start, np.arange(min_length, stop - start - min_length + 1)
-        left = rough_sums[start + k] - rough_sums[start]
-        total = rough_sums[stop] - rough_sums[start]
-        gains = (left * n - total * k) ** 2 / n / k / (n - k)
-        # Floating point only draws up a shortlist; ties and the penalty are decided exactly.
-        shortlist = start + k[gains >= gains.max(initial=penalty) * (1 - 1e-9)]
-        cut = max(shortlist.tolist(), key=lambda at: exact_gain(start, at, stop), default=None)
-        return cut if cut and exact_gain(start, cut, stop) > penalty else None
-
-    pending = [(0, len(values))]
+    rule, sums = _Rule(penalty, min_length), [0, *accumulate(values)]
+    places, rough_sums = np.arange(len(sums)), np.array(sums, dtype=float)
+    pending = [_Segment(_Cut(0, 0), _Cut(len(values), sums[-1]))]
     while pending:
-        start, stop = pending.pop()
-        if cut := best_cut(start, stop):
-            pending += [(cut, stop), (start, cut)]
+        start, stop = segment = pending.pop()
+        inside = slice(start.k, stop.k)
+        shortlist = start.k + rule.shortlist(segment, places[inside], rough_sums[inside])
+        if cut := rule.best(segment, (_Cut(k, sums[k]) for k in shortlist.tolist())):
+            pending += [_Segment(cut, stop), _Segment(start, cut)]
         else:
-            yield start, stop
+            yield start.k, stop.k
 
 
 def _describe(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_SEGMENT).agg(
         F.count("*").alias("n"),
-        F.sum("cpu").alias("total"),
+        F.expr("sum(cpu::decimal(19)) AS total"),
         F.min("event_time").alias("started_at"),
         F.max("event_time").alias("ended_at"),
     )
 
 
-def _with_best_cut(rows: DataFrame, long: DataFrame, penalty: int, min_length: int) -> DataFrame:
-    """Add to each long segment its ``cut``: the last row before it, or null if none gains enough.
-
-    ``n`` times the gain is compared as an exact whole part and a fraction, so that ties are ties.
-    """
-    series = Series(_SEGMENT, "event_time")
-    rows = series.with_running(join_skewed(rows, long, _SEGMENT), "k", "sum", "1")
-    rows = series.with_running(rows, "left_sum", "sum", "cpu")
-    cuts = (
-        rows.where(f"k BETWEEN {min_length} AND n - {min_length}")
-        .selectExpr(
-            "*",
-            "left_sum::decimal(19) * n - total::decimal(19) * k AS excess",
-            "nullif(k * (n - k), 0) AS pairs",
-        )
-        .selectExpr("*", "excess * excess % pairs AS remainder")
-        .selectExpr(
-            "*",
-            "(excess * excess - remainder) / pairs AS whole",
-            "double(remainder) / pairs AS fraction",
+def _finished(rows: DataFrame, rule: _Rule) -> DataFrame:
+    def finish(segment: pa.Table) -> pa.Table:
+        segment = segment.sort_by("event_time")
+        times = segment["event_time"].cast(pa.timestamp("us", "UTC"))
+        values = segment["cpu"].to_pylist()
+        bounds = list(steady_periods(values, *rule))
+        starts, stops = np.array(bounds).T
+        means = [sum(values[start:stop]) / (stop - start) for start, stop in bounds]
+        return pa.table(
+            {
+                "sql_instance": segment["sql_instance"].take(starts),
+                "started_at": times.take(starts),
+                "ended_at": times.take(stops - 1),
+                "snapshots": stops - starts,
+                "mean_sql_cpu": means,
+            }
         )
-        .where(f"whole + ceil(fraction) > {penalty} * n")
-        .groupBy(*_SEGMENT)
-        .agg(F.expr("max_by(struct(k, event_time), struct(whole, fraction, -k)) AS cut"))
-    )
-    return long.join(cuts, _SEGMENT, "left")
+
+    return rows.groupBy(*_SEGMENT).applyInArrow(finish, _RESULT)
+
+
+def _cut_down(
+    rows: DataFrame, long: Mapping[str, list[_Segment]], rule: _Rule, rows_per_task: int
+) -> DataFrame:
+    """Give each row its ``segment``, once every segment either ``fits`` a task or is steady."""
+    totals = {"k": "1L", "left_sum": "cpu::decimal(19)"}
+    rows = materialize(Series(INSTANCE, "event_time").with_totals(rows, totals))
+    points = rows.select("sql_instance", "k", "left_sum")
+    pieces = []
+    while long:
+        offers, still_long = {}, {}
+        offered = points.mapInArrow(partial(_offer, long, rule), points.schema)
+        for name, k, left in offered.collect():
+            offers.setdefault(name, []).append(_Cut(k, int(left)))
+        for name, segments in long.items():
+            for start, stop in segments:
+                inside = (cut for cut in offers.get(name, ()) if start.k < cut.k < stop.k)
+                cut = rule.best(_Segment(start, stop), inside)
+                if cut is None:
+                    pieces.append((name, start.k, stop.k, False))
+                    continue
+                for half in (_Segment(start, cut), _Segment(cut, stop)):
+                    if half.length > rows_per_task:
+                        still_long.setdefault(name, []).append(half)
+                    else:
+                        pieces.append((name, half.start.k, half.stop.k, True))
+        long = still_long
+    table = pa.table(list(zip(*pieces)), names=["server", "segment", "last_k", "fits"])
+    within = F.expr("sql_instance = server AND k > segment AND k <= last_k")
+    placed = rows.join(as_lookup(rows.sparkSession.createDataFrame(table)), within)
+    return placed.select(*_SEGMENT, "event_time", "cpu", "fits")
+
+
+def _offer(
+    long: Mapping[str, list[_Segment]], rule: _Rule, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The task's shortlisted cuts of the long segments."""
+    offered = []
+    for batch in batches:
+        points = pa.Table.from_batches([*offered, batch])
+        offered = []
+        for name in set(pc.unique(points["sql_instance"]).to_pylist()) & long.keys():
+            own = points.filter(pc.equal(points["sql_instance"], name))
+            places, sums = own["k"].to_numpy(), own["left_sum"].cast(pa.float64()).to_numpy()
+            for segment in long[name]:
+                offered += own.take(rule.shortlist(segment, places, sums)).to_batches()
+    yield from offered

@@ -149,7 +149,7 @@ def replica_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicas.replica_clusters(read_events(spark, data_dir))
 
 
-def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_root_causes(spark: SparkSession, data_dir: str, min_snapshots: int = 1) -> DataFrame:
     """The likeliest causes of each period of poor health."""
     log, history = read_events(spark, data_dir), read_history(spark, data_dir)
-    return incidents.incident_root_causes(log, history)
+    return incidents.incident_root_causes(log, history, min_snapshots=min_snapshots)

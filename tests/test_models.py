@@ -214,9 +214,12 @@ def test_an_incident_is_blamed_on_what_was_unusual_and_not_on_what_is_always_the
         xml = element("ioSubsystem", element("longestPendingRequests", *pending))
         log.append(component(every_five_minutes(step), xml))
         log.append(log_row(feeds.ERRORS, every_five_minutes(step), fields(error_number=1)))
-    causes = incident_root_causes(
-        table(spark, "raw_events", log), table(spark, "snapshot_history", history)
-    )
+    log = table(spark, "raw_events", log)
+    causes = incident_root_causes(log, table(spark, "snapshot_history", history))
+    for days in (1, 30):
+        healthy = [history_row(every_five_minutes(-step)) for step in range(1, 288 * days)]
+        longer = table(spark, "snapshot_history", healthy + history)
+        assert_same_rows(incident_root_causes(log, longer), causes)
     likeliest = causes.where("cause_rank = 1").orderBy("started_at")
     assert likeliest.select("snapshots", "symptoms", "cause_kind", "cause").collect() == [
         (4, "slow_io", "slow_file", "failing.mdf"),
@@ -224,6 +227,16 @@ def test_an_incident_is_blamed_on_what_was_unusual_and_not_on_what_is_always_the
     ]
 
 
+def test_a_single_bad_snapshot_is_an_incident_with_all_its_causes(spark):
+    history = [history_row(every_five_minutes(n), pending_tasks=int(n == 9)) for n in range(20)]
+    log = [component(every_five_minutes(n), "<system/>") for n in range(20)]
+    log += [log_row(feeds.ERRORS, every_five_minutes(9), fields(error_number=n)) for n in range(8)]
+    causes = incident_root_causes(
+        table(spark, "raw_events", log), table(spark, "snapshot_history", history)
+    )
+    assert sorted(column(causes, "cause")) == [f"error {n}" for n in range(8)]
+
+
 def test_each_incident_has_its_causes_ranked_by_score(spark, fleet):
     causes = investigations.incident_root_causes(spark, fleet.folder).orderBy("cause_rank")
     for rows in grouped(rows_of(causes), lambda r: (r["sql_instance"], r["started_at"])).values():
