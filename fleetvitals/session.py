@@ -44,7 +44,9 @@ def with_disk_state(spark: SparkSession, settings: Mapping[str, str] | None = No
     """A copy of ``spark`` whose streams keep their state in RocksDB. ``spark`` is not changed."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    changed = {key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value}
+    changed = {
+        key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value
+    }
     for key, value in changed.items():
         if session.conf.isModifiable(key):
             session.conf.set(key, value)

@@ -67,6 +67,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def set_modified(spark: SparkSession, path: str, seconds: int) -> None:
+    """Set a file's modification time, in seconds from 1970, on the stores that allow it."""
+    store, location = _open(spark, path)
+    store.setTimes(location, 1000 * seconds, -1)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a new folder in ``parent`` that goes away when the application ends."""
     path = f"{parent}/{name}"

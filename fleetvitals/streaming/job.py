@@ -6,14 +6,28 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from fleetvitals.operators.feeds import Feed
+from fleetvitals.session import with_disk_state
 from fleetvitals.storage.tables import replace_part
 from fleetvitals.streaming.source import DEFAULT_LATENESS, read_event_stream
 
+# A session setting: into how many parts a new stream divides its state. By default, one per core.
+STATE_PARTITIONS = "spark.fleetvitals.statePartitions"
+
+_POLL_SECONDS = 2
+
+
+class OutOfOrderError(ValueError):
+    """Files landed so far out of export order that the results for their rows were final."""
+
 
 class StreamJob(ABC):
-    """A job over the live feed. Given the same ``folder`` again, it goes on where it stopped."""
+    """A job over the live feed. Given the same ``folder`` again, it goes on where it stopped.
+
+    Its state is kept in RocksDB, by a session of its own, so the caller's settings do not change.
+    """
 
     feeds: Sequence[Feed]
 
@@ -38,16 +52,23 @@ class StreamJob(ABC):
         writer = self.transform(stream).writeStream
         return self._with_sink(writer.option("checkpointLocation", self.checkpoint))
 
-    def start(self, inbox: str, every: str = "1 minute") -> StreamingQuery:
-        """Follow the folder ``inbox`` until the returned query is stopped."""
-        writer = self.writer(read_event_stream(self.spark, inbox))
-        return writer.trigger(processingTime=every).start()
+    def follow(self, inbox: str, every: str = "1 minute") -> StreamingQuery:
+        """Follow the folder ``inbox`` until interrupted. Raises like :meth:`catch_up`."""
+        return _supervise(self._writer_on(inbox).trigger(processingTime=every).start())
 
     def catch_up(self, inbox: str) -> StreamingQuery:
-        """Process what is in the folder ``inbox`` now, then stop. Returns the finished query."""
-        query = self.writer(read_event_stream(self.spark, inbox)).trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
+        """Process what is in the folder ``inbox`` now, then stop. Returns the finished query.
+
+        Raises ``OutOfOrderError`` if rows that were exported on time landed too late to count.
+        """
+        return _supervise(self._writer_on(inbox).trigger(availableNow=True).start())
+
+    def _writer_on(self, inbox: str) -> DataStreamWriter:
+        # A stream opens a state store for every shuffle partition and cannot merge small ones.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        partitions = self.spark.conf.get(STATE_PARTITIONS, cores)
+        session = with_disk_state(self.spark, {"spark.sql.shuffle.partitions": partitions})
+        return self.writer(read_event_stream(session, inbox))
 
     @abstractmethod
     def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
@@ -80,3 +101,27 @@ class TableJob(StreamJob):
         rows = self.spark.read.schema(batch.schema.toDDL()).parquet(f"{self.folder}/_working/batch")
         if not rows.isEmpty():
             self.store(rows, batch_id)
+
+
+def _supervise(query: StreamingQuery) -> StreamingQuery:
+    """Wait for ``query`` to end, and stop it after a batch that lost rows to the watermark."""
+    checked, ended = None, False
+    try:
+        while not ended:
+            ended = query.awaitTermination(_POLL_SECONDS)
+            if (latest := query.lastProgress) and latest.timestamp != checked:
+                checked = latest.timestamp
+                for batch in query.recentProgress:
+                    _check_order(batch)
+    finally:
+        query.stop()
+    return query
+
+
+def _check_order(batch: StreamingQueryProgress) -> None:
+    if any(step.numRowsDroppedByWatermark for step in batch.stateOperators):
+        raise OutOfOrderError(
+            f"batch {batch.batchId} had on-time events from before {batch.eventTime['watermark']},"
+            " up to which results were final, so its files landed out of export order. Those events"
+            " are still in the inbox but not in the results: backfill them, then run the job again."
+        )

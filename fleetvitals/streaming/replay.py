@@ -1,71 +1,60 @@
 """Run a stored log through a streaming job, to rebuild its results or to try it out."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+import posixpath
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.time import LATEST
 from fleetvitals.operators.feeds import in_feeds
 from fleetvitals.storage import files
-from fleetvitals.storage.workspace import scratch_folder
+from fleetvitals.storage.workspace import scratch_space
 from fleetvitals.streaming.job import StreamJob
 from fleetvitals.streaming.source import send_heartbeat
 
-# A delivery sits in the state store until the next batch closes it, so its size is bounded.
-ROWS_PER_CORE = 100_000
+ROWS_PER_FILE = 100_000
 
 
-def replay(raw_events: DataFrame, job: StreamJob, min_deliveries: int = 2) -> DataFrame:
+def replay(raw_events: DataFrame, job: StreamJob, deliveries: int = 2) -> DataFrame:
     """Deliver the log to a new ``job`` in order of export, and return its final results.
 
-    The job is stopped after each delivery and restarted from its checkpoint for the next. The last
-    delivery ends with a heartbeat past every possible time, which closes the stream for good.
+    The job works off a delivery in batches of its usual size, stops, and is restarted from its
+    checkpoint for the next. The last delivery ends with a heartbeat past every possible time, which
+    closes the stream for good.
     """
     spark = raw_events.sparkSession
     if files.exists(spark, job.checkpoint):
         raise FileExistsError(f"a stream has already run in {job.folder}; replay into a new folder")
-    cores = spark.sparkContext.defaultParallelism
-    scratch = scratch_folder(spark)
-    waiting, inbox = f"{scratch}/waiting", f"{scratch}/inbox"
-
-    rows = raw_events.where(in_feeds(job.feeds))
-    count = max(min_deliveries, math.ceil(rows.count() / (cores * ROWS_PER_CORE)))
-    _in_deliveries(rows, count, cores).write.partitionBy("delivery").parquet(waiting)
-
-    files.make_folder(spark, inbox)
-    with _state_partitions(spark, cores):
-        for number in range(count):
-            if files.exists(spark, f"{waiting}/delivery={number}"):
-                files.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
-            if number == count - 1:
-                send_heartbeat(spark, f"{inbox}/end", LATEST + job.lateness + timedelta(days=1))
-            job.catch_up(inbox)
+    with scratch_space(spark) as scratch:
+        waiting, inbox = f"{scratch.folder}/waiting", f"{scratch.folder}/inbox"
+        _in_export_order(raw_events.where(in_feeds(job.feeds)), deliveries).write.parquet(waiting)
+        send_heartbeat(spark, f"{waiting}/end", LATEST + job.lateness + timedelta(days=1))
+        paths = sorted(files.matches(spark, f"{waiting}/part-*"), key=_part_number)
+        paths += files.matches(spark, f"{waiting}/end/part-*")
+
+        files.make_folder(spark, inbox)
+        each = math.ceil(len(paths) / deliveries)
+        for number, path in enumerate(paths, 1):
+            # A stream takes files in the order of their modification times.
+            files.set_modified(spark, path, seconds=number)
+            files.move(spark, path, f"{inbox}/{number:012}.parquet")
+            if number % each == 0 or number == len(paths):
+                job.catch_up(inbox)
     return job.read()
 
 
-def _in_deliveries(rows: DataFrame, count: int, files_each: int) -> DataFrame:
-    """Cut the rows, in order of export, into ``count`` deliveries of equally large files.
+def _in_export_order(rows: DataFrame, deliveries: int) -> DataFrame:
+    """Cut the rows into equal partitions by time of export, one per core and delivery at least.
 
     Rows that were exported at the same moment are told apart by the task that read them.
     """
-    return (
-        rows.withColumn("_task", F.spark_partition_id())
-        .repartitionByRange(count * files_each, "exported_at", "_task")
-        .select(*rows.columns, F.floor(F.spark_partition_id() / files_each).alias("delivery"))
-    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    count = max(deliveries * cores - 1, math.ceil(rows.count() / ROWS_PER_FILE), 1)
+    by_task = rows.withColumn("_task", F.spark_partition_id())
+    return by_task.repartitionByRange(count, "exported_at", "_task").drop("_task")
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream opens a state store for every shuffle partition and cannot merge small ones."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def _part_number(path: str) -> int:
+    return int(posixpath.basename(path).split("-")[1])

@@ -19,13 +19,22 @@ from fleetvitals.operators.parsing import stop_pushdown
 
 DEFAULT_LATENESS = timedelta(minutes=60)
 
+# Bytes of Parquet. The XML in them is some tens of times as large, and a batch is held as state.
+BATCH_BYTES_PER_CORE = 16 * 1024 * 1024
+
 _HEARTBEAT = "fleetvitals_heartbeat"
 
 
 def read_event_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The log rows that land anywhere below ``inbox``, as a stream."""
+    """The log rows that land anywhere below ``inbox``, as a stream.
+
+    A backlog is taken oldest file first, in batches of ``BATCH_BYTES_PER_CORE``. No file is passed
+    over for its age.
+    """
     reader = spark.readStream.schema(schemas.ddl(schemas.RAW_EVENTS))
-    return reader.option("recursiveFileLookup", True).parquet(inbox)
+    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=limit, maxFileAge="36500d")
+    return reader.parquet(inbox)
 
 
 def send_heartbeat(spark: SparkSession, folder: str, exported_at: Instant) -> None:

@@ -13,9 +13,11 @@ from fleetvitals.operators import feeds
 from fleetvitals.plans.defaults import NOW
 from fleetvitals.sources.tables import read_table
 from fleetvitals.storage.versioned import VersionedTable
+from fleetvitals.streaming import source
 from fleetvitals.streaming.alerts import CpuAlertStream
 from fleetvitals.streaming.errors import ErrorRateStream, WaitsBeforeErrorsStream
 from fleetvitals.streaming.history import HistoryStream
+from fleetvitals.streaming.job import OutOfOrderError
 from fleetvitals.streaming.replay import replay
 from fleetvitals.streaming.routing import FeedStream
 from fleetvitals.streaming.snapshots import SnapshotStream, WaitDeltaStream
@@ -54,6 +56,30 @@ def test_snapshots_are_emitted_once_final_whatever_other_clocks_say(spark, tmp_p
     assert column(job.read(), "sql_cpu_utilization") == [1]
 
 
+def test_a_file_that_lands_out_of_export_order_stops_the_job(spark, tmp_path, deliver):
+    job = SnapshotStream(spark, f"{tmp_path}/job")
+    deliver(job, snapshot("14:00"))
+    with pytest.raises(OutOfOrderError, match="before 2024-01-20T13:00"):
+        deliver(job, snapshot("10:00", server="slow uploader"))
+    deliver(job, heartbeat="16:00")
+    assert column(job.read(), "sql_instance") == ["alpha"]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_with_state_on_disk(
+    spark, fleet, tmp_path, monkeypatch
+):
+    runs, catch_up = [], SnapshotStream.catch_up
+    monkeypatch.setattr(source, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(SnapshotStream, "catch_up", lambda *given: runs.append(catch_up(*given)))
+    log, settings = read_table(spark, fleet.folder, "raw_events"), spark.conf.getAll
+    result = replay(log, SnapshotStream(spark, f"{tmp_path}/job"))
+    assert_same_rows(result, streams.stream_snapshots(fleet))
+    assert spark.conf.getAll == settings
+    if fleet.events:
+        assert len(runs) == 2 and all(len(run.recentProgress) >= 4 for run in runs)
+    assert "rocksdbGetCount" in runs[0].lastProgress.stateOperators[0].customMetrics
+
+
 def test_an_error_may_arrive_before_its_wait_and_both_are_then_forgotten(spark, tmp_path, deliver):
     job = WaitsBeforeErrorsStream(spark, f"{tmp_path}/job")
     deliver(job, [log_row(feeds.ERRORS, "10:01", fields(session_id=7))] * 2)
@@ -122,5 +148,5 @@ def test_history_survives_a_crash_between_storing_rows_and_carrying_state(
 )
 def test_more_batches_give_the_same_result(spark, fleet, tmp_path, make_job, expected):
     log = read_table(spark, fleet.folder, "raw_events")
-    result = replay(log, make_job(spark, f"{tmp_path}/job"), min_deliveries=5)
+    result = replay(log, make_job(spark, f"{tmp_path}/job"), deliveries=5)
     assert_same_rows(result, expected(fleet))
