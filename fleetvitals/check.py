@@ -1,40 +1,58 @@
 """The one call that does it all: choose files, report on a window, and optionally store it."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetvitals.functions.time import Instant
 from fleetvitals.operators import collection
-from fleetvitals.operators.feeds import (
-    ALL_FEEDS,
-    AVAILABILITY_SESSION,
-    HEALTH_SESSION,
-    select_feeds,
-)
+from fleetvitals.operators.components import snapshots
+from fleetvitals.operators.detail_tables import DETAIL_TABLES, detail_tables
+from fleetvitals.operators.excerpt import Excerpt
+from fleetvitals.operators.feeds import ALL_FEEDS, AVAILABILITY_SESSION, HEALTH_SESSION
 from fleetvitals.operators.report import health_report
-from fleetvitals.operators.requests import events_in_files
+from fleetvitals.operators.requests import Selector, events_of_selectors
+from fleetvitals.operators.scheduler import scheduler_events
 from fleetvitals.operators.screening import LENIENT, InputPolicy
-from fleetvitals.sources.catalogue import SELECTOR_COLUMNS, Catalogue, resolve_request_files
+from fleetvitals.sources.catalogue import Catalogue
 from fleetvitals.storage.history import DEFAULT_RETENTION_DAYS, HistoryTable, retention_cutoff
-from fleetvitals.storage.workspace import materialize
 
-Selector = str | int | None
+REPORT_VIEW = "health_report"
+VIEWS = (REPORT_VIEW, *(feed.name for feed in ALL_FEEDS), *DETAIL_TABLES)
 
 
 @dataclass(frozen=True)
 class HealthCheck:
-    """The report, or the whole history if it was stored, and the nine feeds of the same window."""
+    """The report, or the whole history if it was stored, and what there is to drill down into.
+
+    Feeds and details cover the same files and window, and cost nothing until they are queried.
+    """
 
     report: DataFrame
-    feeds: Mapping[str, DataFrame]
+    log: Excerpt
+
+    @cached_property
+    def feeds(self) -> dict[str, DataFrame]:
+        """The nine event feeds by name."""
+        return {feed.name: self.log.of_feeds(feed) for feed in ALL_FEEDS}
+
+    @cached_property
+    def details(self) -> dict[str, DataFrame]:
+        """The sixteen detail tables by name."""
+        events = self.log.report_feeds()
+        return detail_tables(snapshots(events), scheduler_events(events))
+
+    def table(self, name: str) -> DataFrame:
+        """One of the ``VIEWS``."""
+        if name == REPORT_VIEW:
+            return self.report
+        return self.details[name] if name in DETAIL_TABLES else self.feeds[name]
 
     def create_views(self) -> None:
-        """Offer ``health_report`` and each feed as a temporary view, for drilling down in SQL."""
-        for name, rows in {"health_report": self.report, **self.feeds}.items():
-            rows.createOrReplaceTempView(name)
+        """Offer the report, the feeds and the detail tables as temporary views, for SQL."""
+        for name in VIEWS:
+            self.table(name).createOrReplaceTempView(name)
 
 
 def health_check(
@@ -46,7 +64,7 @@ def health_check(
     date_from: Instant | None = None,
     date_to: Instant | None = None,
     include_xml: bool = True,
-    history: HistoryTable | None = None,
+    history: HistoryTable | str | None = None,
     retention_days: int | None = DEFAULT_RETENTION_DAYS,
     now: Instant | None = None,
     policy: InputPolicy = LENIENT,
@@ -57,15 +75,14 @@ def health_check(
     number for the n-th newest, or a path. A path that no server has raises ``FileNotFoundError``.
     Without a ``catalogue`` the files are those named in the log, and the newest is the active one.
 
-    With ``history``, the report is stored there and rows older than ``retention_days`` before
-    ``now`` are purged. If ``date_from`` is not given then, each server resumes after its last
-    stored snapshot.
+    With ``history``, a table or its name in Spark's catalog, the report is stored there and rows
+    older than ``retention_days`` before ``now`` are purged. If ``date_from`` is not given then,
+    each server resumes after its last stored snapshot.
     """
     selectors = {HEALTH_SESSION: health_files, AVAILABILITY_SESSION: availability_files}
-    if catalogue is None:
-        catalogue = Catalogue.of_log(raw_events)
-        selectors = {name: 1 if _is_current(value) else value for name, value in selectors.items()}
-    events = events_in_files(raw_events, _pick_for_every_server(catalogue, selectors))
+    events = events_of_selectors(raw_events, catalogue, selectors)
+    if isinstance(history, str):
+        history = HistoryTable.named(raw_events.sparkSession, history)
     options = {"include_xml": include_xml, "policy": policy}
     if history is None:
         report = health_report(events, date_from, date_to, **options)
@@ -78,25 +95,4 @@ def health_check(
         collection.backfill_history(events, history, date_from, date_to, **options)
         history.purge(retention_cutoff(retention_days, now))
         report = history.read()
-    feeds = {feed.name: select_feeds(events, [feed], date_from, date_to) for feed in ALL_FEEDS}
-    return HealthCheck(report, feeds)
-
-
-def _is_current(selector: Selector) -> bool:
-    return selector is None or str(selector).lower() == "current"
-
-
-def _pick_for_every_server(catalogue: Catalogue, selectors: Mapping[str, Selector]) -> DataFrame:
-    servers = catalogue.sessions.select("sql_instance").union(
-        catalogue.log_files.select("sql_instance")
-    )
-    requests = servers.distinct().withColumns(
-        {SELECTOR_COLUMNS[name]: F.lit(value).cast("string") for name, value in selectors.items()}
-    )
-    resolved = materialize(resolve_request_files(requests, catalogue))
-    outcomes = resolved.groupBy("session_name", "selector").agg(
-        F.expr("every(status = 'missing') AS nowhere")
-    )
-    if missing := outcomes.where("nowhere").first():
-        raise FileNotFoundError(f"no server has the {missing.session_name} file {missing.selector}")
-    return resolved.where("status = 'ok'")
+    return HealthCheck(report, Excerpt(events, date_from, date_to))

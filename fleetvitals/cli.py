@@ -10,17 +10,16 @@ from datetime import timedelta
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.check import health_check
+from fleetvitals.check import REPORT_VIEW, VIEWS, health_check
 from fleetvitals.functions.time import as_utc
 from fleetvitals.operators.feeds import HEALTH_SESSION
 from fleetvitals.operators.ingestion import event_log_table, merge_exports
 from fleetvitals.operators.screening import InputPolicy
 from fleetvitals.plans import all_jobs
 from fleetvitals.session import build_session
-from fleetvitals.sources.catalogue import CATALOGUE_TABLES, Catalogue
+from fleetvitals.sources.catalogue import Catalogue
 from fleetvitals.sources.exports import scan_server_exports
 from fleetvitals.sources.tables import read_events, table_path
-from fleetvitals.storage import files
 from fleetvitals.storage.history import DEFAULT_RETENTION_DAYS, HistoryTable
 from fleetvitals.streaming.alerts import CpuAlertStream
 from fleetvitals.streaming.errors import ErrorRateStream, WaitsBeforeErrorsStream
@@ -77,20 +76,20 @@ def _run_job(args: argparse.Namespace) -> None:
 
 def _run_check(args: argparse.Namespace) -> None:
     spark = _session(args)
-    catalogued = any(files.exists(spark, table_path(args.data, name)) for name in CATALOGUE_TABLES)
     result = health_check(
         read_events(spark, args.data),
-        Catalogue.read(spark, args.data) if catalogued else None,
+        Catalogue.find(spark, args.data),
         health_files=args.files,
+        availability_files=args.availability_files,
         date_from=args.date_from,
         date_to=args.date_to,
         include_xml=not args.no_xml,
-        history=HistoryTable(spark, args.history) if args.history else None,
+        history=HistoryTable(spark, args.history) if args.history else args.history_table,
         retention_days=args.retention_days,
         now=args.now,
         policy=InputPolicy(args.quarantine, "fail" if args.strict else "skip"),
     )
-    _deliver(result.report, args)
+    _deliver(result.table(args.table), args)
 
 
 def _run_stream(args: argparse.Namespace) -> None:
@@ -99,7 +98,7 @@ def _run_stream(args: argparse.Namespace) -> None:
     options = _checked_options(args.stream, settable, args)
     job = stream(_session(args), args.folder, args.lateness, **options)
     if args.every:
-        job.start(args.inbox, args.every).awaitTermination()
+        job.follow(args.inbox, args.every)
     else:
         job.catch_up(args.inbox)
 
@@ -174,10 +173,20 @@ def _parser() -> argparse.ArgumentParser:
     check = commands.add_parser("check", parents=[batch], help="report on chosen log files")
     check.set_defaults(command=_run_check)
     check.add_argument("--files", help="Current (the default), *, a number or a path")
+    check.add_argument("--availability-files", help="the same, for the availability session")
+    check.add_argument(
+        "--table",
+        choices=VIEWS,
+        default=REPORT_VIEW,
+        metavar="NAME",
+        help="what to show or save: %(choices)s",
+    )
     check.add_argument("--from", dest="date_from", type=as_utc, help="start of the window, in UTC")
     check.add_argument("--to", dest="date_to", type=as_utc, help="end of the window, in UTC")
     check.add_argument("--no-xml", action="store_true", help="leave out the six XML columns")
-    check.add_argument("--history", help="store the report in the history table at this path")
+    store = check.add_mutually_exclusive_group()
+    store.add_argument("--history", help="store the report in the history table at this path")
+    store.add_argument("--history-table", help="or in the one with this name in Spark's catalog")
     check.add_argument("--retention-days", type=int, default=DEFAULT_RETENTION_DAYS)
     check.add_argument("--now", type=as_utc, help="the time that retention counts back from")
     check.add_argument("--quarantine", help="keep malformed events in the table at this path")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetvitals import schemas
 from fleetvitals.functions.time import Instant, round_event_time, utc_date
-from fleetvitals.operators import details, figures, fragments, memory, waits
 from fleetvitals.operators.components import COUNTERS, parse_events
 from fleetvitals.operators.condensed import CondensedLog, each_copy
+from fleetvitals.operators.detail_tables import detail_tables
 from fleetvitals.operators.feeds import ALL_FEEDS, Feed, select_feeds, with_event_ts
 from fleetvitals.operators.report import report_events
 from fleetvitals.operators.screening import LENIENT, QUARANTINE, InputPolicy, as_exported
@@ -24,25 +24,6 @@ FEED_COLUMNS = {
     for name in ("sql_instance", "file_name", "event_ts", "event_data")
 }
 
-# The detail tables that derive from snapshots. The sixteenth is scheduler_events.
-SNAPSHOT_DETAIL_TABLES = {
-    "query_processing": figures.query_processing_metrics,
-    "system": figures.system_metrics,
-    "resource": figures.resource_metrics,
-    "io_subsystem": figures.io_subsystem_metrics,
-    "process_memory": memory.process_memory_entries,
-    "memory_manager": memory.memory_manager_entries,
-    "pending_io": details.pending_io_details,
-    "cpu_requests": details.cpu_request_details,
-    "waits": waits.wait_details,
-    "wait_deltas": lambda snapshots: waits.wait_deltas(waits.wait_details(snapshots)),
-    "pending_io_xml": partial(fragments.fragment_table, fragment=fragments.PENDING_IO),
-    "top_waits_xml": partial(fragments.fragment_table, fragment=fragments.TOP_WAITS),
-    "cpu_requests_xml": partial(fragments.fragment_table, fragment=fragments.CPU_REQUESTS),
-    "pending_tasks_xml": partial(fragments.fragment_table, fragment=fragments.PENDING_TASKS),
-    "blocking_tasks_xml": partial(fragments.fragment_table, fragment=fragments.BLOCKING_TASKS),
-}
-
 
 def land_event_log(raw_events: DataFrame, folder: str) -> DataFrame:
     """Store the log by day in ``folder/log``, with every time filled and each event only once.
@@ -137,13 +118,15 @@ def read_staged_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 
 def stage_detail_tables(
-    raw_events: DataFrame, folder: str, policy: InputPolicy = LENIENT
+    raw_events: DataFrame,
+    folder: str,
+    policy: InputPolicy = LENIENT,
+    date_from: Instant | None = None,
+    date_to: Instant | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the sixteen detail tables in ``folder``, from one parse; return them by name."""
-    log = CondensedLog.store(parse_events(report_events(raw_events)), policy)
-    snapshots = log.snapshots()
-    tables = {name: derive(snapshots) for name, derive in SNAPSHOT_DETAIL_TABLES.items()}
-    tables["scheduler_events"] = each_copy(log.scheduler_events())
+    log = CondensedLog.store(parse_events(report_events(raw_events, date_from, date_to)), policy)
+    tables = detail_tables(log.snapshots(), each_copy(log.scheduler_events()))
     writes = (partial(replace_table, rows, f"{folder}/{name}") for name, rows in tables.items())
     return dict(zip(tables, side_by_side(raw_events.sparkSession, writes)))
 

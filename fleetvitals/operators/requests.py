@@ -4,28 +4,33 @@ A request names a server, a file selector for each session, a time window and wh
 XML. Requests never affect each other, but an event that several of them need is parsed once.
 
 Events meet their requests by file and day. That spreads a file that many requests want over many
-tasks, and an event is never compared with a request for some other day.
+tasks, and an event is never compared with a request for some other day. Which days a file has is
+read from the log's small columns, and a log that is stored by day gives its XML for no other days.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.text import file_name
-from fleetvitals.functions.time import EARLIEST, LATEST, instant, utc_date
+from fleetvitals.functions.time import EARLIEST, LATEST, instant, round_event_time, utc_date
 from fleetvitals.operators import report
 from fleetvitals.operators.condensed import CondensedLog
 from fleetvitals.operators.feeds import (
     AVAILABILITY_FEEDS,
     HEALTH_SESSION,
+    REPORT_FEEDS,
     SCHEDULER_MONITOR,
+    Feed,
+    in_feeds,
     select_feeds,
 )
 from fleetvitals.operators.joins import join_skewed
 from fleetvitals.operators.screening import LENIENT, InputPolicy
 from fleetvitals.schemas import XML_COLUMNS
 from fleetvitals.sources.catalogue import (
+    SELECTOR_COLUMNS,
     SESSIONS,
     Catalogue,
     resolve_current_file,
@@ -33,11 +38,15 @@ from fleetvitals.sources.catalogue import (
 )
 from fleetvitals.storage.workspace import as_lookup, materialize
 
+Selector = str | int | None
+
 _FILE = ["sql_instance", "session_name", "file_name"]
-_FILE_DAY = [*_FILE, "event_date"]
+_FILE_DAY = [*_FILE, "day"]
 _REQUEST = ["request_id", "date_from", "date_to", "include_xml"]
 
 _LEAD_START = f"date_from - INTERVAL {SCHEDULER_MONITOR.lead.seconds} SECONDS"
+_IS_READING = f"feed = '{SCHEDULER_MONITOR.name}'"
+_IN_WINDOW = f"event_ts BETWEEN IF({_IS_READING}, {_LEAD_START}, date_from) AND date_to"
 
 
 def current_file_report(
@@ -72,52 +81,122 @@ def rejected_requests(resolved: DataFrame) -> DataFrame:
 
 def events_in_files(events: DataFrame, picked: DataFrame) -> DataFrame:
     """The log rows that came from any of the ``picked`` files."""
-    return join_skewed(events, as_lookup(picked.select(*_FILE)), _FILE, "left_semi")
+    events = join_skewed(events, as_lookup(picked.select(*_FILE)), _FILE, "left_semi")
+    return _on_days_of(events, _with_day(events))
+
+
+def events_of_selectors(
+    raw_events: DataFrame, catalogue: Catalogue | None, selectors: Mapping[str, Selector]
+) -> DataFrame:
+    """The log rows of the files that each named session's selector picks on every server.
+
+    A path that no server has raises ``FileNotFoundError``. Without a ``catalogue`` the files are
+    those named in the log, and the newest is the current one.
+    """
+    if catalogue is None:
+        catalogue = Catalogue.of_log(raw_events)
+        selectors = {name: 1 if _is_current(value) else value for name, value in selectors.items()}
+    servers = catalogue.sessions.select("sql_instance").union(
+        catalogue.log_files.select("sql_instance")
+    )
+    requests = servers.distinct().withColumns(
+        {SELECTOR_COLUMNS[name]: F.lit(value).cast("string") for name, value in selectors.items()}
+    )
+    resolved = materialize(resolve_request_files(requests, catalogue, list(selectors)))
+    outcomes = resolved.groupBy("session_name", "selector").agg(
+        F.expr("every(status = 'missing') AS nowhere")
+    )
+    if missing := outcomes.where("nowhere").first():
+        raise FileNotFoundError(f"no server has the {missing.session_name} file {missing.selector}")
+    return events_in_files(raw_events, resolved.where("status = 'ok'"))
 
 
 def retrospective_report(
     raw_events: DataFrame, resolved: DataFrame, policy: InputPolicy = LENIENT
 ) -> DataFrame:
     """The health report of each resolved request; its XML columns are null if it wants none."""
-    events = _with_day(report.report_events(raw_events))
-    requests = _requests_by_day(events, resolved)
-    is_needed = F.expr(
-        f"""event_ts BETWEEN {_LEAD_START} AND date_to
-            AND IF(feed = '{SCHEDULER_MONITOR.name}', include_xml, event_ts >= date_from)"""
-    )
+    log = condense_by_request(raw_events, resolved, report.parse_for_report, policy, "include_xml")
+    return report_by_request(log)
+
+
+def condense_by_request(
+    raw_events: DataFrame,
+    resolved: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    policy: InputPolicy = LENIENT,
+    wants_readings: str = "true",
+) -> CondensedLog:
+    """Each request's components, and its scheduler events if the SQL ``wants_readings`` holds."""
+    events, requests = _events_and_requests(raw_events, resolved, REPORT_FEEDS)
+    is_needed = F.expr(f"{_IN_WINDOW} AND (NOT {_IS_READING} OR {wants_readings})")
     events = join_skewed(events, requests, _FILE_DAY, "left_semi", is_needed | F.isnull("event_ts"))
     # A malformed event matches no request now, so it passes the outer join once, to be set aside.
-    parsed = join_skewed(
-        report.parse_for_report(events), requests, _FILE_DAY, "left", is_needed & F.isnull("reason")
-    )
-    log = CondensedLog.store(
-        report.clip_first_interval(parsed), policy, by=("request_id", "sql_instance", "include_xml")
-    )
+    parsed = join_skewed(parse(events), requests, _FILE_DAY, "left", is_needed & F.isnull("reason"))
+    by = ("request_id", "sql_instance", "include_xml", "date_from")
+    return CondensedLog.store(parsed, policy, by)
+
+
+def report_by_request(log: CondensedLog) -> DataFrame:
+    """The report on a log of :func:`condense_by_request` whose components are summarized."""
+    in_an_interval = log.rows.where(F.col("event_time") >= round_event_time("date_from"))
+    rows = report.assemble_report(CondensedLog(in_an_interval, log.by[:-1]))
     only_if_wanted = {name: F.when(F.col("include_xml"), F.col(name)) for name in XML_COLUMNS}
-    return report.assemble_report(log).withColumns(only_if_wanted).drop("include_xml")
+    return rows.withColumns(only_if_wanted).drop("include_xml")
+
+
+def requested_feeds(raw_events: DataFrame, resolved: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The rows of ``feeds`` in each resolved request's files and window, by ``request_id``."""
+    events, requests = _events_and_requests(raw_events, resolved, feeds)
+    return join_skewed(events, requests, _FILE_DAY, where=F.expr(_IN_WINDOW))
 
 
 def availability_feeds(raw_events: DataFrame, resolved: DataFrame) -> DataFrame:
     """The replica, DDL and error events in each resolved request's files and window."""
-    events = _with_day(select_feeds(raw_events, AVAILABILITY_FEEDS))
-    requests = _requests_by_day(events, resolved)
-    in_window = F.expr("event_ts BETWEEN date_from AND date_to")
-    return join_skewed(events, requests, _FILE_DAY, where=in_window).select(
+    return requested_feeds(raw_events, resolved, AVAILABILITY_FEEDS).select(
         "request_id", "sql_instance", "feed", "event_ts", "event_data"
     )
 
 
-def _with_day(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_date", utc_date("event_ts"))
+def _is_current(selector: Selector) -> bool:
+    return selector is None or str(selector).lower() == "current"
 
 
-def _requests_by_day(events: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Each request under each of its files and the days of its window on which that has events.
+def _events_and_requests(
+    raw_events: DataFrame, resolved: DataFrame, feeds: Sequence[Feed]
+) -> tuple[DataFrame, DataFrame]:
+    """The events of ``feeds`` that may be wanted, and the requests to join them to.
 
-    If a file has events without a time, the request is also listed under a null day.
+    Each request is listed under each of its files and the days of its window on which that has
+    events. If a file has events whose day is not stored, it is also listed under a null day.
     """
-    picked = resolved.where("status = 'ok' AND date_from <= date_to").select(*_FILE, *_REQUEST)
-    days = events.select(*_FILE_DAY).distinct()
-    day = F.col("event_date")
-    in_window = day.isNull() | day.between(utc_date(_LEAD_START), utc_date("date_to"))
-    return as_lookup(join_skewed(picked.distinct(), days, _FILE, where=in_window))
+    rows = _with_day(raw_events.where(in_feeds(feeds)))
+    picked = resolved.where(f"status = 'ok' AND {_LEAD_START} <= date_to").select(*_FILE, *_REQUEST)
+    rows = rows.where(_within(*map(F.lit, _overall_days(picked))))
+    days = rows.select(*_FILE_DAY).distinct()
+    in_window = _within(utc_date(_LEAD_START), utc_date("date_to"))
+    requests = as_lookup(join_skewed(picked.distinct(), days, _FILE, where=in_window))
+    return select_feeds(_on_days_of(rows, requests), feeds, keep_untimed=True), requests
+
+
+def _overall_days(requests: DataFrame) -> tuple:
+    return requests.agg(F.min(utc_date(_LEAD_START)), F.max(utc_date("date_to"))).first()
+
+
+def _within(first_day: Column, last_day: Column) -> Column:
+    return F.isnull("day") | F.col("day").between(first_day, last_day)
+
+
+def _with_day(raw_events: DataFrame) -> DataFrame:
+    """Add each row's ``day`` as far as it is known without reading XML, and else null."""
+    if "event_date" in raw_events.columns:
+        return raw_events.withColumn("day", F.col("event_date"))
+    is_usable = F.col("event_ts").between(instant(EARLIEST), instant(LATEST))
+    return raw_events.withColumn("day", F.when(is_usable, utc_date("event_ts")))
+
+
+def _on_days_of(events: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Prune a log that is stored by day to the days of ``wanted``, which are few."""
+    if "event_date" not in events.columns:
+        return events
+    (days,) = wanted.agg(F.collect_set("day")).first()
+    return events.where(F.isnull("event_date") | F.col("event_date").isin(days))

@@ -1,8 +1,13 @@
-"""The tables behind the report, each on its own. They include the incomplete snapshots."""
+"""The tables behind the report, each on its own. They include the incomplete snapshots.
 
-from pyspark.sql import DataFrame, SparkSession
+A table covers the whole log, unless it is given ``date_from``, ``date_to`` or a selector as
+``files``. Wait series and intervals then start afresh, as they do in the report.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.time import instant, round_event_time
 from fleetvitals.operators import components, details, figures, fragments, memory, scheduler, waits
 from fleetvitals.operators.components import (
     BLOCKED_REPORTS,
@@ -14,190 +19,227 @@ from fleetvitals.operators.components import (
     SYSTEM,
     WAITS,
 )
+from fleetvitals.operators.excerpt import Excerpt, on_excerpt
+from fleetvitals.operators.feeds import HEALTH_SESSION
 from fleetvitals.schemas import SNAPSHOT_KEY
-from fleetvitals.sources.tables import read_events
 from fleetvitals.storage.workspace import materialize
 
 
-def parse_components(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def parse_components(log: Excerpt) -> DataFrame:
     """The event that counts for each server, minute and component."""
-    return components.parse_components(read_events(spark, data_dir))
+    return components.parse_components(log.report_feeds())
 
 
-def component_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def component_metrics(log: Excerpt) -> DataFrame:
     """Worker, CPU, resource and I/O counters for every logged minute."""
-    return figures.component_metrics(_snapshots(spark, data_dir, *COUNTERS))
+    return figures.component_metrics(_snapshots(log, *COUNTERS))
 
 
-def align_components(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def align_components(log: Excerpt) -> DataFrame:
     """The four components' counters side by side, for the minutes that have all four."""
-    return figures.complete_figures(_snapshots(spark, data_dir, *COUNTERS), *figures.METRICS)
+    return figures.complete_figures(_snapshots(log, *COUNTERS), *figures.METRICS)
 
 
-def query_processing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def query_processing_metrics(log: Excerpt) -> DataFrame:
     """Worker threads and queued tasks."""
-    return figures.query_processing_metrics(_snapshots(spark, data_dir, QUERY_PROCESSING.reading()))
+    return figures.query_processing_metrics(_snapshots(log, QUERY_PROCESSING.reading()))
 
 
-def system_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def system_metrics(log: Excerpt) -> DataFrame:
     """CPU use, page faults and bad pages."""
-    return figures.system_metrics(_snapshots(spark, data_dir, SYSTEM))
+    return figures.system_metrics(_snapshots(log, SYSTEM))
 
 
-def resource_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def resource_metrics(log: Excerpt) -> DataFrame:
     """Out-of-memory counters."""
-    return figures.resource_metrics(_snapshots(spark, data_dir, RESOURCE.reading()))
+    return figures.resource_metrics(_snapshots(log, RESOURCE.reading()))
 
 
-def io_subsystem_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def io_subsystem_metrics(log: Excerpt) -> DataFrame:
     """Latch timeouts and long I/Os."""
-    return figures.io_subsystem_metrics(_snapshots(spark, data_dir, IO_SUBSYSTEM.reading()))
+    return figures.io_subsystem_metrics(_snapshots(log, IO_SUBSYSTEM.reading()))
 
 
-def memory_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def memory_entries(log: Excerpt) -> DataFrame:
     """Every counter of both memory reports, as rows."""
-    return memory.memory_entries(_snapshots(spark, data_dir, RESOURCE))
+    return memory.memory_entries(_snapshots(log, RESOURCE))
 
 
-def process_memory_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def process_memory_entries(log: Excerpt) -> DataFrame:
     """The memory counters of the operating system and the server process."""
-    return memory.process_memory_entries(_snapshots(spark, data_dir, RESOURCE))
+    return memory.process_memory_entries(_snapshots(log, RESOURCE))
 
 
-def memory_manager_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def memory_manager_entries(log: Excerpt) -> DataFrame:
     """The counters of the server's memory manager."""
-    return memory.memory_manager_entries(_snapshots(spark, data_dir, RESOURCE))
+    return memory.memory_manager_entries(_snapshots(log, RESOURCE))
 
 
-def memory_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def memory_pivot(log: Excerpt) -> DataFrame:
     """The 26 listed memory counters as columns."""
-    return memory.memory_pivot(_snapshots(spark, data_dir, RESOURCE))
+    return memory.memory_pivot(_snapshots(log, RESOURCE))
 
 
-def pending_io_details(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def pending_io_details(log: Excerpt) -> DataFrame:
     """Each long-pending I/O request."""
-    return details.pending_io_details(_snapshots(spark, data_dir, IO_SUBSYSTEM))
+    return details.pending_io_details(_snapshots(log, IO_SUBSYSTEM))
 
 
-def pending_io_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def pending_io_summary(log: Excerpt) -> DataFrame:
     """Each snapshot's number of long-pending I/O requests and their total duration."""
-    return figures.pending_io_summary(_snapshots(spark, data_dir, IO_SUBSYSTEM))
+    return figures.pending_io_summary(_snapshots(log, IO_SUBSYSTEM))
 
 
-def cpu_request_details(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def cpu_request_details(log: Excerpt) -> DataFrame:
     """Each CPU-intensive request."""
-    return details.cpu_request_details(_snapshots(spark, data_dir, CPU_REQUESTS))
+    return details.cpu_request_details(_snapshots(log, CPU_REQUESTS))
 
 
-def cpu_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def cpu_request_summary(log: Excerpt) -> DataFrame:
     """Each snapshot's number of CPU-intensive requests and their totals."""
-    return figures.cpu_request_summary(_snapshots(spark, data_dir, CPU_REQUESTS))
+    return figures.cpu_request_summary(_snapshots(log, CPU_REQUESTS))
 
 
-def blocking_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def blocking_pairs(log: Excerpt) -> DataFrame:
     """Each blocked session with the session that blocked it."""
-    return details.blocking_pairs(_snapshots(spark, data_dir, BLOCKED_REPORTS))
+    return details.blocking_pairs(_snapshots(log, BLOCKED_REPORTS))
 
 
-def blocking_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def blocking_summary(log: Excerpt) -> DataFrame:
     """Each snapshot's number of blocked-process reports."""
-    return figures.blocking_summary(_snapshots(spark, data_dir, BLOCKED_REPORTS))
+    return figures.blocking_summary(_snapshots(log, BLOCKED_REPORTS))
 
 
-def wait_details(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def wait_details(log: Excerpt) -> DataFrame:
     """Each wait type's counts and wait times, with its appearances numbered."""
-    return waits.wait_sequence(_waits(spark, data_dir))
+    return waits.wait_sequence(materialize(_waits(log)))
 
 
-def wait_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def wait_sequence(log: Excerpt) -> DataFrame:
     """When each wait type made its first, second and later appearances on a server."""
-    return wait_details(spark, data_dir).select("sql_instance", "wait_type", "rn", "event_time")
+    numbered = waits.wait_sequence(materialize(_waits(log)))
+    return numbered.select("sql_instance", "wait_type", "rn", "event_time")
 
 
-def wait_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def wait_deltas(log: Excerpt) -> DataFrame:
     """How each wait type's times rose since its previous appearance."""
-    return waits.wait_deltas(_waits(spark, data_dir))
+    return waits.wait_deltas(materialize(_waits(log)))
 
 
-def wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def wait_summary(log: Excerpt) -> DataFrame:
     """Each snapshot's mean and greatest wait times and their increases."""
-    return waits.wait_summary(waits.wait_deltas(_waits(spark, data_dir), numbered=False))
+    return waits.wait_summary(waits.wait_deltas(_waits(log), numbered=False))
 
 
-def snapshot_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def snapshot_intervals(log: Excerpt) -> DataFrame:
     """Each server's snapshots, numbered, with the period that each covers."""
-    return scheduler.snapshot_intervals(_snapshots(spark, data_dir, QUERY_PROCESSING.reading()))
+    minutes = _snapshots(log, QUERY_PROCESSING.reading()).select(*SNAPSHOT_KEY, "present")
+    return scheduler.snapshot_intervals(materialize(minutes), log.date_from)
 
 
-def scheduler_events(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def scheduler_events(log: Excerpt) -> DataFrame:
     """Each sound scheduler event under its own minute."""
-    return scheduler.scheduler_events(read_events(spark, data_dir))
+    return scheduler.scheduler_events(log.report_feeds())
 
 
-def assign_scheduler_events(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def assign_scheduler_events(log: Excerpt) -> DataFrame:
     """Each scheduler event under the snapshot whose interval holds it."""
-    assigned = _assign(spark, data_dir, scheduler_events(spark, data_dir))
+    assigned = _assign(log, scheduler.scheduler_events(log.report_feeds()))
     return assigned.select(*SNAPSHOT_KEY, "scheduler_time", "event_ts", "event_data")
 
 
-def scheduler_events_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def scheduler_events_xml(log: Excerpt) -> DataFrame:
     """The scheduler events of each snapshot's interval as one XML document."""
-    events = scheduler_events(spark, data_dir)
+    events = scheduler.scheduler_events(log.report_feeds())
     counted = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
-    return scheduler.scheduler_events_xml(_assign(spark, data_dir, counted))
+    return scheduler.scheduler_events_xml(_assign(log, counted))
 
 
-def drilldown_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def drilldown_fragments(log: Excerpt) -> DataFrame:
     """The five XML drill-downs of every snapshot, as rows."""
-    snapshots = _snapshots(spark, data_dir, IO_SUBSYSTEM.reading(), QUERY_PROCESSING.reading())
+    snapshots = _snapshots(log, IO_SUBSYSTEM.reading(), QUERY_PROCESSING.reading())
     return fragments.drilldown_fragments(snapshots)
 
 
-def attach_xml_details(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def attach_xml_details(log: Excerpt) -> DataFrame:
     """The five XML drill-downs of each complete snapshot, as columns."""
-    complete = _snapshots(spark, data_dir, *COUNTERS).where(components.IS_COMPLETE)
+    complete = _snapshots(log, *COUNTERS).where(components.IS_COMPLETE)
     columns = (fragment.column for fragment in fragments.FRAGMENTS)
     return fragments.attach_xml_details(complete).select(*SNAPSHOT_KEY, *columns)
 
 
-def pending_io_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def pending_io_xml(log: Excerpt) -> DataFrame:
     """The long-pending I/O requests as XML."""
-    return _fragment(spark, data_dir, fragments.PENDING_IO)
+    return _fragment(log, fragments.PENDING_IO)
 
 
-def top_waits_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def top_waits_xml(log: Excerpt) -> DataFrame:
     """All four wait lists as XML."""
-    return _fragment(spark, data_dir, fragments.TOP_WAITS)
+    return _fragment(log, fragments.TOP_WAITS)
 
 
-def cpu_requests_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def cpu_requests_xml(log: Excerpt) -> DataFrame:
     """The CPU-intensive requests as XML."""
-    return _fragment(spark, data_dir, fragments.CPU_REQUESTS)
+    return _fragment(log, fragments.CPU_REQUESTS)
 
 
-def pending_tasks_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def pending_tasks_xml(log: Excerpt) -> DataFrame:
     """The tasks that wait for a worker as XML."""
-    return _fragment(spark, data_dir, fragments.PENDING_TASKS)
+    return _fragment(log, fragments.PENDING_TASKS)
 
 
-def blocking_tasks_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(HEALTH_SESSION)
+def blocking_tasks_xml(log: Excerpt) -> DataFrame:
     """The blocked-process reports as XML."""
-    return _fragment(spark, data_dir, fragments.BLOCKING_TASKS)
+    return _fragment(log, fragments.BLOCKING_TASKS)
 
 
-def _snapshots(spark: SparkSession, data_dir: str, *wanted: components.Component) -> DataFrame:
-    return components.snapshots(read_events(spark, data_dir), *wanted)
+def _snapshots(log: Excerpt, *wanted: components.Component) -> DataFrame:
+    return components.snapshots(log.report_feeds(), *wanted)
 
 
-def _waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return waits.wait_details(_snapshots(spark, data_dir, WAITS))
+def _waits(log: Excerpt) -> DataFrame:
+    return waits.wait_details(_snapshots(log, WAITS))
 
 
-def _assign(spark: SparkSession, data_dir: str, events: DataFrame) -> DataFrame:
-    ends = scheduler.interval_ends(_snapshots(spark, data_dir, QUERY_PROCESSING.reading()))
+def _assign(log: Excerpt, events: DataFrame) -> DataFrame:
+    ends = scheduler.interval_ends(_snapshots(log, QUERY_PROCESSING.reading()))
+    if log.date_from:
+        events = events.withColumn("date_from", instant(log.date_from))
+        events = events.where(F.col("event_time") >= round_event_time("date_from"))
     return scheduler.assign_scheduler_events(materialize(events), ends)
 
 
-def _fragment(spark: SparkSession, data_dir: str, fragment: fragments.Fragment) -> DataFrame:
-    snapshots = _snapshots(spark, data_dir, fragment.component.reading())
-    return fragments.fragment_table(snapshots, fragment)
+def _fragment(log: Excerpt, fragment: fragments.Fragment) -> DataFrame:
+    return fragments.fragment_table(_snapshots(log, fragment.component.reading()), fragment)

@@ -1,4 +1,8 @@
-"""The event feeds of the whole log, and the times of its rows."""
+"""The event feeds, and the times of the log's rows.
+
+A feed covers the whole log, unless it is given ``date_from``, ``date_to`` or a selector as
+``files``.
+"""
 
 from collections.abc import Sequence
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.functions import time
 from fleetvitals.operators import feeds
+from fleetvitals.operators.excerpt import Excerpt, on_excerpt
 from fleetvitals.sources.tables import read_table
 
 RING_BUFFER_EVENTS = (feeds.CONNECTIVITY.object_name, feeds.SECURITY_ERRORS.object_name)
@@ -38,50 +43,55 @@ def filter_events(
     return feeds.filter_events(log, session_name, object_names, date_from, date_to)
 
 
-def feed_component_results(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(feeds.HEALTH_SESSION)
+def feed_component_results(log: Excerpt) -> DataFrame:
     """The diagnostic component events."""
-    return _feed(spark, data_dir, feeds.COMPONENT_RESULTS)
+    return log.of_feeds(feeds.COMPONENT_RESULTS)
 
 
-def feed_scheduler_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduler's CPU readings."""
-    return _feed(spark, data_dir, feeds.SCHEDULER_MONITOR)
+@on_excerpt(feeds.HEALTH_SESSION)
+def feed_scheduler_monitor(log: Excerpt) -> DataFrame:
+    """The scheduler's CPU readings, from six minutes before the window."""
+    return log.of_feeds(feeds.SCHEDULER_MONITOR)
 
 
-def feed_wait_info(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(feeds.HEALTH_SESSION)
+def feed_wait_info(log: Excerpt) -> DataFrame:
     """Long waits inside the database engine."""
-    return _feed(spark, data_dir, feeds.WAIT_INFO)
+    return log.of_feeds(feeds.WAIT_INFO)
 
 
-def feed_wait_info_external(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(feeds.HEALTH_SESSION)
+def feed_wait_info_external(log: Excerpt) -> DataFrame:
     """Long waits on calls outside the database engine."""
-    return _feed(spark, data_dir, feeds.WAIT_INFO_EXTERNAL)
+    return log.of_feeds(feeds.WAIT_INFO_EXTERNAL)
 
 
-def feed_memory_broker(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(feeds.HEALTH_SESSION)
+def feed_memory_broker(log: Excerpt) -> DataFrame:
     """The memory brokers' notifications."""
-    return _feed(spark, data_dir, feeds.MEMORY_BROKER)
+    return log.of_feeds(feeds.MEMORY_BROKER)
 
 
-def feed_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(feeds.HEALTH_SESSION)
+def feed_errors(log: Excerpt) -> DataFrame:
     """Errors reported in the health session."""
-    return _feed(spark, data_dir, feeds.ERRORS)
+    return log.of_feeds(feeds.ERRORS)
 
 
-def feed_replica_sync_state(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(feeds.AVAILABILITY_SESSION)
+def feed_replica_sync_state(log: Excerpt) -> DataFrame:
     """Changes of a replica's synchronization state."""
-    return _feed(spark, data_dir, feeds.REPLICA_SYNC_STATE)
+    return log.of_feeds(feeds.REPLICA_SYNC_STATE)
 
 
-def feed_availability_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(feeds.AVAILABILITY_SESSION)
+def feed_availability_ddl(log: Excerpt) -> DataFrame:
     """Statements that change an availability group."""
-    return _feed(spark, data_dir, feeds.AVAILABILITY_DDL)
+    return log.of_feeds(feeds.AVAILABILITY_DDL)
 
 
-def feed_availability_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+@on_excerpt(feeds.AVAILABILITY_SESSION)
+def feed_availability_errors(log: Excerpt) -> DataFrame:
     """Errors reported in the availability session."""
-    return _feed(spark, data_dir, feeds.AVAILABILITY_ERRORS)
-
-
-def _feed(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
-    return feeds.select_feeds(read_table(spark, data_dir, "raw_events"), [feed]).drop("feed")
+    return log.of_feeds(feeds.AVAILABILITY_ERRORS)

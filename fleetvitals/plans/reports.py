@@ -7,11 +7,12 @@ instead, and ``on_duplicate`` to ``"fail"`` to stop at a component logged twice
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.functions.time import Instant
-from fleetvitals.operators import report, requests
+from fleetvitals.operators import drilldown, report, requests
 from fleetvitals.operators.feeds import AVAILABILITY_SESSION, HEALTH_SESSION
 from fleetvitals.operators.screening import InputPolicy, OnDuplicate, OnMalformed
 from fleetvitals.sources.catalogue import Catalogue
 from fleetvitals.sources.tables import read_events, read_history, read_table
+from fleetvitals.storage.history import HistoryTable
 from fleetvitals.storage.tables import replace_table
 from fleetvitals.storage.workspace import output_folder
 
@@ -95,9 +96,33 @@ def availability_feeds(
     return requests.availability_feeds(read_table(spark, data_dir, "raw_events"), resolved)
 
 
-def _resolve(spark: SparkSession, data_dir: str, folder: str, session: str) -> DataFrame:
+def health_check_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    history_table: str | None = None,
+    on_malformed: OnMalformed = "skip",
+) -> DataFrame:
+    """Store each request's report, nine feeds and sixteen detail tables, and count their rows.
+
+    The 26 tables are left as temporary views under their names. With ``history_table``, the name of
+    a table in Spark's catalog, the snapshots that it lacks are added to it.
+    """
+    folder = output_folder(spark, output_dir, "health_check_drilldown")
+    resolved = _resolve(spark, data_dir, folder, HEALTH_SESSION, AVAILABILITY_SESSION)
+    policy = InputPolicy.quarantining_in(folder, on_malformed)
+    tables = drilldown.store_drilldowns(read_events(spark, data_dir), resolved, folder, policy)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    if history_table:
+        snapshots = drilldown.one_row_per_snapshot(tables["report"])
+        HistoryTable.named(spark, history_table).insert(snapshots)
+    return drilldown.describe_drilldowns(resolved, tables)
+
+
+def _resolve(spark: SparkSession, data_dir: str, folder: str, *sessions: str) -> DataFrame:
     resolved = requests.resolve_requests(
-        read_table(spark, data_dir, "report_requests"), Catalogue.read(spark, data_dir), [session]
+        read_table(spark, data_dir, "report_requests"), Catalogue.read(spark, data_dir), sessions
     )
     replace_table(requests.rejected_requests(resolved), f"{folder}/rejected_requests")
     return resolved

@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.functions import markup
-from fleetvitals.functions.text import quote
+from fleetvitals.functions import markup, xml
 from fleetvitals.functions.time import parse_timestamp
 from fleetvitals.operators.feeds import HEALTH_SESSION, with_event_ts
+from fleetvitals.operators.fields import ENVELOPE
+from fleetvitals.operators.parsing import stop_pushdown
 from fleetvitals.sources.catalogue import LOG_EXTENSION
 from fleetvitals.storage import files
+from fleetvitals.storage.workspace import as_lookup, materialize
 
 Paths = str | Sequence[str]
 
@@ -21,7 +23,8 @@ _TEXT_RECORD = "object_name string, event_ts string, event_data string"
 _SOURCE_FILE = """named_struct('path', _metadata.file_path, 'name', _metadata.file_name,
                                'written_at', _metadata.file_modification_time) AS source_file"""
 _STRICT_JSON = "'allowSingleQuotes', 'false'"
-_EVENT_OR_ITS_START = r"<event (?>[^<]+|<(?!/event>))*+(?:</event>)?"
+_EVENT_END = "</event>"
+_BYTE_ORDER_MARK_BYTES = 3
 
 
 def scan_event_log(spark: SparkSession, paths: Paths, file_format: str) -> DataFrame:
@@ -116,13 +119,14 @@ def _read_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     reader = spark.read.schema("a string, b string, c string")
     rows = reader.options(multiLine=True, escape='"', lineSep="\n").csv(paths)
     is_header = "sort_array(cells) <=> array('event_data', 'event_ts', 'object_name')"
-    header = f"min(IF({is_header}, cells, NULL)) OVER (PARTITION BY source_file)"
+    rows = rows.selectExpr(_SOURCE_FILE, r"array(a, b, rtrim('\r', c)) AS cells")
+    headers = rows.where(is_header).groupBy("source_file").agg(F.min("cells").alias("header"))
     return (
-        rows.selectExpr(_SOURCE_FILE, r"array(a, b, rtrim('\r', c)) AS cells")
+        rows.where(f"NOT {is_header}")
+        .join(as_lookup(headers), "source_file", "left")
         .selectExpr(
-            "*", "concat_ws(',', cells) AS value", f"map_from_arrays({header}, cells) AS record"
+            "*", "concat_ws(',', cells) AS value", "map_from_arrays(header, cells) AS record"
         )
-        .where(f"NOT {is_header}")
         .transform(_text_records)
     )
 
@@ -139,10 +143,24 @@ def _text_records(rows: DataFrame) -> DataFrame:
 
 def _read_xml(spark: SparkSession, paths: list[str]) -> DataFrame:
     # The XML source would hand back parsed values, but the log keeps each event's exact text.
-    events = f"regexp_extract_all(value, {quote(_EVENT_OR_ITS_START)}, 0)"
+    pieces = materialize(
+        spark.read.text(paths, lineSep=_EVENT_END).selectExpr(
+            _SOURCE_FILE,
+            "value",
+            "octet_length(value) AS size",
+            "_metadata.file_size",
+            "struct(_metadata.file_block_start, monotonically_increasing_id() AS number) AS place",
+        )
+    )
+    text = "substring(value, instr(value, '<event '))"
+    whole = f"concat({text}, '{_EVENT_END}')"
+    is_whole = f"coalesce(ends_with_tag, {xml.parse(whole, 'event', ENVELOPE)} IS NOT NULL)"
+    event = f"IF(place <> last_place OR {is_whole}, {whole}, {text})"
     return (
-        spark.read.text(paths, wholetext=True)
-        .selectExpr(_SOURCE_FILE, f"explode({events}) AS event_data")
+        pieces.where("contains(value, '<event ')")
+        .join(as_lookup(_file_endings(pieces)), "source_file")
+        .selectExpr("source_file", f"{event} AS event_data")
+        .transform(stop_pushdown, "event_data")
         .selectExpr(
             "source_file",
             f"{markup.event_name('event_data')} AS object_name",
@@ -152,6 +170,22 @@ def _read_xml(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
+def _file_endings(pieces: DataFrame) -> DataFrame:
+    """Each file's last piece, and whether the end tag that the reader strips stood after it.
+
+    It did if the pieces and their tags add up to the file's size. That cannot be told of a
+    compressed file, whose last event therefore counts as whole if the tag makes it well-formed.
+    """
+    unread = f"max(file_size) - sum(size + {len(_EVENT_END)})"
+    at_start = f"(0, {_BYTE_ORDER_MARK_BYTES})"
+    ends_with_tag = f"""CASE WHEN {unread} IN {at_start} THEN true
+                             WHEN {unread} + {len(_EVENT_END)} IN {at_start} THEN false
+                        END"""
+    return pieces.groupBy("source_file").agg(
+        F.max("place").alias("last_place"), F.expr(ends_with_tag).alias("ends_with_tag")
+    )
+
+
 def _read_parquet(spark: SparkSession, paths: list[str]) -> DataFrame:
     reader = spark.read.schema("object_name string, event_ts timestamp, event_data string")
     return reader.parquet(*paths).selectExpr(_SOURCE_FILE, "object_name", "event_ts", "event_data")

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetvitals import schemas
 from fleetvitals.storage import files
 
+# A session setting, off unless set to "true": see read_on_all_cores.
+SPREAD_SMALL_TABLES = "spark.fleetvitals.spreadSmallTables"
+
 # Spark does not cut a scan into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -33,12 +36,14 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, and deal it out if its files are too small to give each core a split.
+    """Read a table of XML, which is parsed where it is read, without a shuffle.
 
-    XML compresses so well that a few megabytes on disk are seconds of parsing. A larger table is
-    returned as it is and is parsed where it is read, without a shuffle.
+    XML compresses so well that a few megabytes on disk are seconds of parsing. So a session may set
+    ``SPREAD_SMALL_TABLES`` to have a table dealt out if it is too small to give each core a split.
     """
     rows = read_table(spark, data_dir, name)
+    if spark.conf.get(SPREAD_SMALL_TABLES, "false") != "true":
+        return rows
     cores = spark.sparkContext.defaultParallelism
     sizes = list(islice(files.sizes(spark, table_path(data_dir, name)), cores))
     if len(sizes) == cores or sum(sizes) >= cores * _SMALLEST_SPLIT_BYTES:

@@ -4,9 +4,12 @@ import csv
 import io
 import json
 import re
+from types import SimpleNamespace
 
 from tests.brute_force import details
-from tests.brute_force.log import Event, grouped, read_time, without
+from tests.brute_force.log import FEEDS, MINUTE, Event, grouped, once, read_time, without
+from tests.brute_force.reports import SELECTORS, requested_events
+from tests.brute_force.snapshots import report
 
 csv.field_size_limit(2**30)
 
@@ -29,6 +32,20 @@ DETAIL_TABLES = {
     "scheduler_events": details.scheduler_events,
 }
 
+# Each flat feed's fields. Those marked # are integers.
+_WAIT = "wait_type duration# signal_duration# wait_resource session_id# sql_text"
+_ERROR = "error_number# severity# session_id# message"
+FIELDS = {
+    "scheduler_monitor": "process_utilization# system_idle#",
+    "wait_info": _WAIT,
+    "wait_info_external": _WAIT,
+    "memory_broker": "broker currently_allocated# new_target# notification",
+    "errors": _ERROR,
+    "replica_sync_state": "group_id database_id# sync_state",
+    "availability_ddl": "group_id ddl_action ddl_phase statement",
+    "availability_errors": _ERROR,
+}
+
 
 def _records(file_format, content):
     if file_format == "csv":
@@ -89,6 +106,78 @@ def stage_detail_tables(fleet):
     ]
 
 
+def health_check_drilldown(fleet):
+    logs = zip(*(requested_events(fleet, session) for session in SELECTORS))
+    rows = []
+    for (request, health, (start, end)), (_, availability, _) in logs:
+        events = [
+            e
+            for e in health + availability
+            if e.time and start - 6 * MINUTE * (e.feed == "scheduler_monitor") <= e.time <= end
+        ]
+        times = {feed: [e.time for e in events if e.feed == feed] for feed in FEEDS.values()}
+        tables = {
+            name: table(SimpleNamespace(events=events)) for name, table in DETAIL_TABLES.items()
+        }
+        for name, table in (tables | {"report": report(health, start, end)}).items():
+            times[name] = [row["event_time"] for row in table]
+        rows += [
+            {
+                "request_id": request["request_id"],
+                "table_name": name,
+                "row_count": len(found),
+                "first_time": min(found, default=None),
+                "last_time": max(found, default=None),
+            }
+            for name, found in times.items()
+        ]
+    return rows
+
+
+def shred_event_fields(fleet):
+    nothing = {name.rstrip("#"): None for names in FIELDS.values() for name in names.split()}
+    return [
+        {"feed": e.feed, "sql_instance": e.instance, "event_ts": e.time}
+        | nothing
+        | {
+            name.rstrip("#"): e.number(name[:-1]) if name.endswith("#") else e.text(name)
+            for name in FIELDS[e.feed].split()
+        }
+        for e in once(fleet.events, *FIELDS)
+    ]
+
+
+def _paths(element, path):
+    yield path
+    yield from (f"{path}/@{name}" for name in element.attributes if not re.match(r"xmlns\b", name))
+    for child in element.children:
+        label = "" if child.get("name") is None else f"[{child.get('name')}]"
+        yield from _paths(child, f"{path}/{child.tag}{label}")
+
+
+def event_schema_inventory(fleet):
+    distinct = {e.identity: e for e in fleet.events if not e.reason}.values()
+    rows = []
+    for (session, name), events in grouped(distinct, lambda e: e.identity[1:3]).items():
+        found = ((path, event) for event in events for path in _paths(event.root, "event"))
+        for path, pairs in grouped(found, lambda pair: pair[0]).items():
+            having = {event for _, event in pairs}
+            rows.append(
+                {
+                    "session_name": session,
+                    "object_name": name,
+                    "path": path,
+                    "occurrences": len(pairs),
+                    "events": len(having),
+                    "instances": len({event.instance for event in having}),
+                    "first_ts": min(event.time for event in having),
+                    "last_ts": max(event.time for event in having),
+                    "event_share": len(having) / len(events),
+                }
+            )
+    return rows
+
+
 def extract_event_timestamp(fleet):
     rows = [event.row | {"xml_ts": event.xml_time} for event in fleet.events]
     return without(rows, "file_name", "event_data", "exported_at")

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from fleetvitals.session import build_session
+from fleetvitals.storage.workspace import Scratch
 from tests.awkward_fleet import write_awkward_fleet
 from tests.brute_force.log import Fleet
 from tests.builders import write_tables
@@ -54,6 +55,19 @@ def fleet(request, tmp_path_factory):
     return _sample(request.param)
 
 
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The frames that a job computes into working tables, which its result's plan does not show."""
+    frames, store = [], Scratch.table
+
+    def noting(scratch, rows):
+        frames.append(rows)
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "table", noting)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def small_sample():
     return _sample("sf0.01")
@@ -65,4 +79,6 @@ def large_sample():
 
 
 def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Fleet(f"{os.environ['TEST_DATA_DIR']}/{name}")

@@ -4,9 +4,9 @@ import pytest
 
 from fleetvitals import Catalogue, HistoryTable, health_check, read_events
 from fleetvitals.cli import main
-from fleetvitals.plans import all_jobs, reports
+from fleetvitals.plans import all_jobs, details, feeds, reports
 from fleetvitals.sources.catalogue import select_explicit_file
-from tests.builders import at, element, snapshot, write_tables
+from tests.builders import at, element, reading, snapshot, write_tables
 from tests.compare import column, rows_of
 
 SESSION = {"sql_instance": "alpha", "session_name": "system_health"}
@@ -47,6 +47,7 @@ def test_selectors_pick_the_files_to_report_on(spark, data, selector, hours):
     assert column(spark.table("health_report"), "event_hour") == hours
     assert spark.table("component_results").count() == 4 * len(hours)
     assert spark.table("availability_errors").count() == 0
+    assert spark.table("system").count() == len(hours)
 
 
 @pytest.mark.parametrize(("selector", "hours"), [("current", [9]), ("system_health_0_8.xel", [8])])
@@ -78,6 +79,48 @@ def test_storing_takes_a_window_or_resumes_and_then_purges(spark, data, tmp_path
     assert column(stored.report, "event_hour") == [10]
 
 
+def test_a_history_given_by_name_shows_new_rows_at_once(spark, data, tmp_path):
+    check(spark, data, health_files=2, history="kept_reports", retention_days=None)
+    assert column(spark.table("kept_reports"), "event_hour") == [8]
+    for _ in range(2):
+        reports.health_check_drilldown(spark, data, str(tmp_path), history_table="kept_reports")
+        assert sorted(column(spark.table("kept_reports"), "event_hour")) == [8, 10]
+        assert (
+            spark.table("system").select("request_id", "sql_cpu_utilization").collect() == [(2, 40)]
+        )
+
+
+def test_feeds_and_detail_tables_take_a_window_and_files(spark, data, tmp_path):
+    since_nine = details.system_metrics(spark, data, date_from=at("09:00"))
+    assert sorted(column(since_nine, "event_time")) == [at("09:00"), at("10:00")]
+    assert column(details.system_metrics(spark, data, files=2), "event_time") == [at("08:00")]
+
+    readings = map(reading, ("09:53:59.999", "09:54", "10:01", "10:05:00.001"))
+    other = write_tables(tmp_path, raw_events=[*readings, *snapshot("10:05")])
+    window = {"date_from": at("10:00"), "date_to": at("10:05")}
+    with_lead = feeds.feed_scheduler_monitor(spark, other, **window)
+    assert sorted(column(with_lead, "event_ts")) == [at("09:54"), at("10:01")]
+    assert column(details.assign_scheduler_events(spark, other, **window), "event_ts") == [
+        at("10:01")
+    ]
+
+
+def test_the_command_line_shows_any_table_and_takes_both_selectors(spark, data, capsys):
+    main([
+        "check",
+        "--data",
+        data,
+        "--no-xml",
+        "--availability-files",
+        "*",
+        "--table",
+        "component_results",
+    ])
+    assert capsys.readouterr().out.count("alpha") == 4
+    with pytest.raises(SystemExit, match="1"):
+        main(["check", "--data", data, "--availability-files", "/log/gone.xel"])
+
+
 @pytest.mark.parametrize(
     ("job", "rejected"), [(reports.retrospective_report, 1), (reports.availability_feeds, 2)]
 )

@@ -1,14 +1,17 @@
 """Readers and ingestion jobs. The records are made up, and some are damaged on purpose."""
 
 import csv
+import gzip
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from fleetvitals import MalformedEventError
-from fleetvitals.operators import feeds, ingestion
+from fleetvitals import InputPolicy, MalformedEventError
+from fleetvitals.analytics.inventory import event_schema_inventory
+from fleetvitals.operators import feeds, ingestion, shredding
 from fleetvitals.plans import ingestion as jobs
 from fleetvitals.sources.exports import scan_event_log
 from tests.builders import arrow_table, at, fields, log_row, reading, stamp, table, write_tables
@@ -45,6 +48,57 @@ def test_every_format_returns_the_events_exactly(spark, tmp_path, file_format):
     assert scan_event_log(spark, f"{tmp_path}/0.{file_format}", file_format).count() == 1
 
 
+@pytest.mark.parametrize("cut", [0, 1, len("</event>")])
+def test_one_large_xml_file_is_read_by_several_tasks(spark, tmp_path, stored_steps, cut):
+    events = [reading("10:00", cpu)["event_data"] for cpu in range(500)]
+    events[-1] = events[-1][: len(events[-1]) - cut]
+    (tmp_path / "large.xml").write_text("\ufeff<events>" + "\n".join(events), encoding="utf-8")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 9_999)
+    records = scan_event_log(session, f"{tmp_path}/large.xml", "xml").select("event_data", "reason")
+    reasons = [None] * 499 + ["cut_short" if cut else None]
+    assert sorted(map(tuple, records.collect())) == sorted(zip(events, reasons))
+    assert stored_steps[0].rdd.getNumPartitions() > 5
+
+
+def test_a_compressed_xml_file_keeps_its_last_event(spark, tmp_path):
+    (tmp_path / "a.xml.gz").write_bytes(gzip.compress(ERRORS[1]["event_data"].encode() * 2))
+    assert column(scan_event_log(spark, str(tmp_path), "xml"), "reason") == [None, None]
+
+
+def test_csv_records_find_their_header_without_a_shuffle(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("event_data,object_name,event_ts\n<event ></event>,a,\n")
+    records = scan_event_log(spark, str(tmp_path), "csv")
+    records.explain()
+    assert not re.search("Window|hashpartitioning", capsys.readouterr().out)
+    assert records.select("object_name", "reason").collect() == [("a", None)]
+
+
+def test_typed_feeds_are_replaced_and_each_can_be_read_alone(spark, tmp_path):
+    log = table(
+        spark, "raw_events", [ERRORS[0], reading("10:00", 7), reading("10:01", event_data="<")]
+    )
+    policy = InputPolicy.quarantining_in(str(tmp_path))
+    for events in (log, log.where("object_name <> 'error_reported'")):
+        shredding.shred_event_fields(events, str(tmp_path), policy)
+    assert shredding.read_typed_feed(spark, str(tmp_path), feeds.ERRORS).count() == 0
+    [row] = rows_of(shredding.read_typed_feed(spark, str(tmp_path), feeds.SCHEDULER_MONITOR))
+    assert list(row.values()) == ["alpha", at("10:00"), 7, None]
+    assert column(spark.read.parquet(policy.quarantine), "reason") == ["bad_xml"]
+
+
+def test_the_inventory_names_paths_as_they_are_written(spark):
+    body = '<p:A xmlns:p="u" xmlns="v" p:x="1" name="a&amp;b">'
+    body += "<p:A/><!-- <c/> --><![CDATA[<d/>]]></p:A>"
+    rows = [log_row(feeds.ERRORS, "10:00", body * 2)] * 2 + [log_row(feeds.ERRORS, "10:01", "x")]
+    found = rows_of(event_schema_inventory(table(spark, "raw_events", rows)))
+    in_first = ("", "/@p:x", "/@name", "/p:A")
+    assert {row["path"]: (row["occurrences"], row["event_share"]) for row in found} == {
+        **{f"event{rest}": (2, 1) for rest in ("", "/@name", "/@timestamp")},
+        **{f"event/p:A[a&b]{rest}": (2, 0.5) for rest in in_first},
+    }
+
+
 def test_a_missing_path_or_an_unknown_format_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         scan_event_log(spark, f"{tmp_path}/absent.csv", "csv")

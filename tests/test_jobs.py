@@ -44,3 +44,8 @@ def expectation(job):
 @pytest.mark.parametrize("job", [name for name in JOBS if name not in NOT_EXACT])
 def test_job_returns_the_expected_rows(spark, fleet, job):
     assert_same_rows(JOBS[job](spark, fleet.folder), expectation(job)(fleet))
+
+
+@pytest.mark.parametrize("job", ["collect_incremental", "health_check_drilldown", "health_report"])
+def test_the_reports_on_a_sample_fleet_too(spark, small_sample, job):
+    assert_same_rows(JOBS[job](spark, small_sample.folder), expectation(job)(small_sample))

@@ -5,11 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from fleetvitals import health_report
 from fleetvitals.functions.text import quote
 from fleetvitals.operators import feeds
+from fleetvitals.operators.ingestion import event_log_table
 from fleetvitals.operators.series import Series
 from fleetvitals.plans import all_jobs, ingestion
-from fleetvitals.sources.tables import read_table
+from fleetvitals.sources.catalogue import CATALOGUE_TABLES
+from fleetvitals.sources.tables import SPREAD_SMALL_TABLES, read_events, read_table
+from tests.brute_force import reports
+from tests.compare import assert_same_rows
 
 JOBS = all_jobs()
 
@@ -24,6 +29,10 @@ def operators(plan, name):
     return re.findall(rf"^\(\d+\) {name}\b.*?(?=\n\n)", plan, re.MULTILINE | re.DOTALL)
 
 
+def scans_of_log(plan):
+    return [scan for scan in operators(plan, "Scan parquet") if "raw_events.parquet" in scan]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -31,6 +40,7 @@ def operators(plan, name):
         "contended_resources",
         "drilldown_fragments",
         "errors_after_ddl",
+        "health_report",
         "incomplete_snapshots",
         "long_running_cpu_requests",
         "memory_broker_summary",
@@ -41,15 +51,54 @@ def operators(plan, name):
     ],
 )
 def test_the_log_is_filtered_in_the_scan_and_parsed_once_in_the_jvm(
-    spark, small_sample, capsys, job
+    spark, small_sample, capsys, stored_steps, job
 ):
-    plan = plan_of(JOBS[job](spark, small_sample.folder), capsys)
-    [scan] = operators(plan, "Scan parquet")
+    result = JOBS[job](spark, small_sample.folder)
+    plan = "".join(plan_of(step, capsys) for step in (*stored_steps, result))
+    [scan] = scans_of_log(plan)
     assert "EqualTo(object_name," in scan and "exported_at" not in scan
     assert sum("from_xml" in step for step in operators(plan, r"\w+")) == 1
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.fixture(scope="module")
+def landed_folder(spark, small_sample, tmp_path_factory):
+    """The sample's tables, with its log stored by day."""
+    folder = tmp_path_factory.mktemp("landed")
+    for name in (*CATALOGUE_TABLES, "report_requests"):
+        (folder / f"{name}.parquet").symlink_to(f"{small_sample.folder}/{name}.parquet")
+    log = read_table(spark, small_sample.folder, "raw_events")
+    event_log_table(spark, f"{folder}/raw_events.parquet").initialize(log)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job", ["availability_feeds", "current_file_report", "retrospective_report"]
+)
+def test_chosen_files_are_read_once_and_only_on_their_days(
+    spark, small_sample, landed_folder, capsys, stored_steps, job
+):
+    result = JOBS[job](spark, landed_folder)
+    plan = "".join(plan_of(step, capsys) for step in (*stored_steps, result))
+    [scan] = [scan for scan in scans_of_log(plan) if "event_data" in scan]
+    assert re.search(r"PartitionFilters: .*event_date#\d+ IN", scan)
+    assert_same_rows(result, getattr(reports, job)(small_sample))
+
+
+@pytest.mark.parametrize("job", ["snapshot_intervals", "wait_deltas", "wait_details"])
+def test_numbering_a_series_moves_its_rows_once(spark, small_sample, capsys, job):
+    exchanges = operators(plan_of(JOBS[job](spark, small_sample.folder), capsys), "Exchange")
+    assert sum("event_time#" in exchange for exchange in exchanges) == 1
+
+
+def test_a_small_log_is_dealt_out_only_on_request(spark, small_sample, capsys):
+    spreading = spark.newSession()
+    spreading.conf.set(SPREAD_SMALL_TABLES, "true")
+    plain, spread = (read_events(session, small_sample.folder) for session in (spark, spreading))
+    assert "Exchange" not in plan_of(plain, capsys) and "Exchange" in plan_of(spread, capsys)
+    assert_same_rows(health_report(spread), reports.health_report(small_sample))
+
+
 def test_the_report_shuffles_each_branch_by_minute_just_once(spark, small_sample, capsys):
     plan = plan_of(JOBS["health_report"](spark, small_sample.folder), capsys)
     by_minute = r"hashpartitioning\(sql_instance#\d+, event_time#\d+, \d+\)"
