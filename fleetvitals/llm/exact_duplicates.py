@@ -51,7 +51,9 @@ class DedupStream:
         """Take in the files that are new since the last call, also if that call was cut short."""
         for name in _TABLES:
             files.make_folder(self.spark, self._path(name))
-        session = with_disk_state(self.spark, {"spark.sql.streaming.stateStore.unloadOnCommit": "true"})
+        session = with_disk_state(
+            self.spark, {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+        )
         self._drain("fingerprints", self._fingerprints(session))
         self._drain("state", self._state_updates(session))
         with scratch_space(self.spark) as scratch:
@@ -118,20 +120,26 @@ class DedupStream:
             .select("locator", "first")
             .join(self._table("comparisons"), ["locator", "first"], "left_anti")
         )
-        wanted = scratch.lookup(hits.selectExpr("explode(array(locator, first)) AS locator").distinct())
+        wanted = scratch.lookup(
+            hits.selectExpr("explode(array(locator, first)) AS locator").distinct()
+        )
         paths = _files_of(wanted)
         if not paths:
             return
         stored = self.spark.read.schema(_SOURCE).parquet(*paths)
         texts = stored.select(_locator(), text_or_empty().alias("text"))
         texts = scratch.table(texts.join(wanted, "locator", "left_semi"))
-        both = join_skewed(hits.join(texts, "locator"), texts.toDF("first", "first_text"), ["first"])
+        both = join_skewed(
+            hits.join(texts, "locator"), texts.toDF("first", "first_text"), ["first"]
+        )
         compared = both.selectExpr("locator", "first", "nullif(text, first_text) AS other_text")
         compared.write.mode("append").parquet(self._path("comparisons"))
 
     def _state(self) -> DataFrame:
         latest = F.max(F.struct("copies", "keeper", "first")).alias("latest")
-        return self._table("state_changes").groupBy("digest").agg(latest).select("digest", "latest.*")
+        return (
+            self._table("state_changes").groupBy("digest").agg(latest).select("digest", "latest.*")
+        )
 
     def _arrivals_with_state(self, state: DataFrame) -> DataFrame:
         arrivals = self._table("arrivals").withColumn("digest", self._digest())
@@ -141,9 +149,9 @@ class DedupStream:
         return F.substring("sha256", 1, self.digest_bytes)
 
     def _follow(self, session: SparkSession, path: str, schema: str) -> DataFrame:
-        reader = session.readStream.schema(schema).option("maxBytesPerTrigger", self.bytes_per_batch)
         # By default a file that is copied in with an old modification time would be passed over.
-        return reader.option("maxFileAge", "36500d").parquet(path)
+        options = {"maxBytesPerTrigger": self.bytes_per_batch, "maxFileAge": "36500d"}
+        return session.readStream.schema(schema).options(**options).parquet(path)
 
     def _drain(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self._path(f"checkpoints/{name}"))

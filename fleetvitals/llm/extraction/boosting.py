@@ -83,7 +83,8 @@ def _best_splits(
             for part in weights
         )
         left = slopes**2 / (curvatures + _LEAF_PENALTY)
-        right = (slopes[..., -1:] - slopes) ** 2 / (curvatures[..., -1:] - curvatures + _LEAF_PENALTY)
+        slopes, curvatures = slopes[..., -1:] - slopes, curvatures[..., -1:] - curvatures
+        right = slopes**2 / (curvatures + _LEAF_PENALTY)
         feature, last_bin = divmod(int((left + right).sum(axis=0).argmax()), _BINS)
         splits.append((feature, last_bin))
         leaves = 2 * leaves + (bins[:, feature] > last_bin)

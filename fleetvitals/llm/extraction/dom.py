@@ -53,11 +53,11 @@ TOKENS = {
     Trait.HEADER_TOKEN: "hdr head header logo masthead top topbar",
     Trait.FURNITURE_TOKEN: (
         "ad ads adsense advert advertisement advertising alert aside banner bottom breadcrumb "
-        "breadcrumbs colophon complementary consent contentinfo cookie cookies copyright cta dialog "
-        "disclaimer foot footer gdpr legal links login menu modal nav navbar navigation newsletter "
-        "notice overlay pager pagination paywall popular popup promo promoted rail recommended "
-        "related search share sharing side sidebar signup social sponsor sponsored subscribe tags "
-        "teaser toolbar trending widget"
+        "breadcrumbs colophon complementary consent contentinfo cookie cookies copyright cta "
+        "dialog disclaimer foot footer gdpr legal links login menu modal nav navbar navigation "
+        "newsletter notice overlay pager pagination paywall popular popup promo promoted rail "
+        "recommended related search share sharing side sidebar signup social sponsor sponsored "
+        "subscribe tags teaser toolbar trending widget"
     ),
     Trait.COMMENT_TOKEN: (
         "comment commentlist comments discussion feedback reactions replies reply respond responses"
@@ -116,7 +116,7 @@ class Forest:
     roots: list[int] = field(default_factory=list)
 
     def add(self, parent: int, traits: int) -> int:
-        """Append a node and return its number. Its subtree reaches up to ``ends`` at that number."""
+        """Append a node and return its number. Its subtree stops at its entry in ``ends``."""
         self.parents.append(parent)
         self.traits.append(traits)
         self.ends.append(len(self.parents))

@@ -4,6 +4,10 @@ import numpy as np
 
 from fleetvitals.llm.extraction.dom import Forest, Trait
 
+_SUSPECT = (
+    Trait.HEADER | Trait.FORM | Trait.HEADER_TOKEN | Trait.FURNITURE_TOKEN | Trait.COMMENT_TOKEN
+)
+
 
 class _Shape:
     """Sums and maxima along the relations of a forest whose nodes are in document order."""
@@ -65,8 +69,7 @@ def node_features(forest: Forest) -> np.ndarray:
     # A wrapper named after the sidebar that it makes room for holds the article too.
     headlines = shape.below(has[Trait.HEADLINE])
     landmarks = shape.below(has[Trait.ARTICLE] + has[Trait.MAIN])
-    named = has[Trait.FURNITURE_TOKEN] | has[Trait.HEADER_TOKEN] | has[Trait.HEADER] | has[Trait.FORM]
-    suspect = has[Trait.FURNITURE] | (named | has[Trait.COMMENT_TOKEN]) & (headlines == 0)
+    suspect = has[Trait.FURNITURE] | (traits & _SUSPECT.value > 0) & (headlines == 0)
     suspects = shape.above(suspect)
     controls = shape.below(has[Trait.HAS_CONTROL])
     markup = [*has.values(), suspects, headlines, landmarks, controls, controls[parent]]

@@ -53,7 +53,8 @@ class _Site:
             middle = f"<table><tr><td>{columns[0]}</td><td>{columns[1]}</td></tr></table>"
         top = self.some(self.notice, self.advert) + self.some(self.header, self.menu, share=2)
         bottom = self.some(self.footer, share=3) + self.some(self.notice, self.advert, share=0.5)
-        return f"<html><head></head><body>{self.wrapped(top + self.wrapped(middle) + bottom)}</body>"
+        body = self.wrapped(top + self.wrapped(middle) + bottom)
+        return f"<html><head></head><body>{body}</body></html>"
 
     def article(self) -> str:
         recognizable = self.semantic == 1 or self.named == 1
@@ -131,7 +132,9 @@ class _Site:
 
     def related(self) -> str:
         inner = self.links(7) if self.chance(0.6) else self.several(self.teaser)
-        return self.furniture(self.random.choice(["aside", "div"]), f"<h3>{self.words(2)}</h3>{inner}")
+        return self.furniture(
+            self.random.choice(["aside", "div"]), f"<h3>{self.words(2)}</h3>{inner}"
+        )
 
     def teaser(self) -> str:
         tag = "article" if self.chance(0.4 * self.semantic) else "div"
@@ -139,7 +142,9 @@ class _Site:
 
     def sidebar(self) -> str:
         about = f"<h3>{self.words(2)}</h3>{self.blurb(self.random.choice([10, 40, 90]))}"
-        inner = self.some(lambda: about, lambda: self.links(3), self.related, self.advert, self.form)
+        inner = self.some(
+            lambda: about, lambda: self.links(3), self.related, self.advert, self.form
+        )
         return self.furniture("aside", inner or about)
 
     def form(self) -> str:

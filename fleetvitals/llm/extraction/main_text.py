@@ -27,7 +27,9 @@ def train_extractor(labelled_pages: DataFrame, max_nodes: int = 100_000) -> list
     """
     pages = labelled_pages.select(readable_text("html").alias("html"))
     with scratch_space(pages.sparkSession) as scratch:
-        nodes = scratch.table(map_slices(pages, _examples, "features binary, label boolean", "html"))
+        nodes = scratch.table(
+            map_slices(pages, _examples, "features binary, label boolean", "html")
+        )
         sample = bounded_sample(nodes, max_nodes).toArrow()
     if not pc.any(sample["label"]).as_py():
         raise ValueError('no page has text that is marked with data-main="1"')
@@ -44,7 +46,9 @@ def extract_main_text(pages: DataFrame, trees: list[Tree]) -> DataFrame:
     null, and repeated rows stay repeated. Other columns are ignored, and no rows give no rows.
     """
     sources = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), readable_text("html").alias("html")
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        readable_text("html").alias("html"),
     )
     schema = "page_id long, url string, text string"
     return map_slices(sources, partial(_extract, trees), schema, "html")

@@ -112,7 +112,9 @@ def infer_automaton(examples: Iterable[bytes], significance: float = 0.05) -> Au
     number = {state: index for index, state in enumerate(settled)}
     return Automaton(
         np.array([state.log_chances() for state in settled]),
-        np.array([[number[state.next.get(kind, busiest)] for kind in _CLASS_OF] for state in settled]),
+        np.array(
+            [[number[state.next.get(kind, busiest)] for kind in _CLASS_OF] for state in settled]
+        ),
     )
 
 

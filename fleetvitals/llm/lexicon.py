@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import ahocorasick
 
-# Each Latin letter with the lower-case Cyrillic and Greek letters, digits and signs that pass for it.
+# Each Latin letter with the small Cyrillic and Greek letters, digits and signs that pass for it.
 _LOOKALIKES = {
     "a": "аαɑ4@",
     "b": "вьβ8",

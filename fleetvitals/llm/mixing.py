@@ -61,11 +61,15 @@ class Mix:
     def targets(self, sizes: Mapping[str | None, int]) -> dict[str | None, Fraction]:
         """The number of words to take from sources of these sizes."""
         sources = sorted(sizes, key=lambda source: (source is None, source))
-        given = dict(zip(sources, self.weights(sources))) if callable(self.weights) else self.weights
-        weights = {source: Fraction(given[source]) for source in sources if given.get(source, 0) > 0}
+        given = self.weights
+        if callable(given):
+            given = dict(zip(sources, given(sources)))
+        weights = {
+            source: Fraction(given[source]) for source in sources if given.get(source, 0) > 0
+        }
         targets = dict.fromkeys(sources, Fraction(0))
         words_left, weight_left = Fraction(self.scale) * sum(sizes.values()), sum(weights.values())
-        # The sources that run out soonest go first, so that what they leave raises all later shares.
+        # The sources that run out soonest go first, so what they leave raises all later shares.
         for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
             share = words_left * weights[source] / weight_left
             targets[source] = min(share, Fraction(self.max_epochs * sizes[source]))
@@ -147,4 +151,5 @@ def _with_source(keyed: DataFrame, by_source: DataFrame) -> DataFrame:
 
 
 def _with_copies(keyed: DataFrame, plan: DataFrame) -> DataFrame:
-    return _with_source(keyed, plan).withColumn("copies", F.expr("epochs + IF(key <= last_key, 1, 0)"))
+    copies = F.expr("epochs + IF(key <= last_key, 1, 0)")
+    return _with_source(keyed, plan).withColumn("copies", copies)

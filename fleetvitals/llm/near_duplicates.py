@@ -194,7 +194,9 @@ def _unsettled_nodes(members: DataFrame, groups: DataFrame) -> DataFrame:
 def _spanning_groups(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that occur in more than one component, and their ``frequency``."""
     spans = (F.min("component") < F.max("component")).alias("spans")
-    return rows.groupBy(key).agg(F.count("*").alias("frequency"), spans).where("spans").drop("spans")
+    return (
+        rows.groupBy(key).agg(F.count("*").alias("frequency"), spans).where("spans").drop("spans")
+    )
 
 
 def _pairs_between_groups(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:

@@ -75,7 +75,7 @@ class PositionalIndex:
         return cls(spark.read.schema(_SCHEMA).parquet(path))
 
     def documents(self) -> DataFrame:
-        """Each indexed row's ``row_key`` and ``n_words``, under its ``segment`` and ``document``."""
+        """Each indexed row's ``row_key`` and ``n_words``, by ``segment`` and ``document``."""
         entries = F.posexplode(F.arrays_zip("row_keys", "word_counts")).alias("document", "entry")
         listed = self.rows.where("row_keys IS NOT NULL").select("segment", entries)
         return listed.selectExpr(
@@ -88,7 +88,8 @@ class PositionalIndex:
         A match has the terms in order within one document, with at most ``slop`` other words among
         them. Returns ``segment``, ``document``, ``phrase_id``, the word range ``start`` to ``end``
         (exclusive) and ``gaps``, the number of other words. Every exact occurrence is returned,
-        with ``gaps`` 0. Of proximity matches, it is the tightest around each use of the rarest term.
+        with ``gaps`` 0. Of proximity matches, it is the tightest around each use of the rarest
+        term.
         """
         ship_library(phrases.sparkSession)
         id_type = phrases.schema["phrase_id"].dataType.simpleString()
@@ -165,7 +166,9 @@ class _Postings:
         """How far each term next occurs from a position, going up (1) or down (-1); else huge."""
         keys = _keys(terms, positions)
         down = way < 0
-        return np.minimum(abs(self._keys[self._keys.searchsorted(keys + down) - down] - keys), 2**31)
+        return np.minimum(
+            abs(self._keys[self._keys.searchsorted(keys + down) - down] - keys), 2**31
+        )
 
 
 def _search_segment(held: pa.Table, sought: pa.Table, slop: int) -> pa.Table:
@@ -211,7 +214,8 @@ def _matches(postings: _Postings, phrases: np.ndarray, slop: int) -> Iterator[tu
             near = postings.distance(phrases[phrase, offset], at + shift, np.sign(shift)) <= slop
             phrase, at = phrase[near], at[near]
         first, last = (
-            _reach(postings, phrases, phrase, by_rarity[phrase, 0], at, way, slop) for way in (-1, 1)
+            _reach(postings, phrases, phrase, by_rarity[phrase, 0], at, way, slop)
+            for way in (-1, 1)
         )
         tight = last + 1 - first <= phrases.shape[1] + slop
         yield phrase[tight], first[tight], last[tight]

@@ -22,7 +22,9 @@ def bucket_starts(rows: DataFrame, group: str, value: Column) -> DataFrame:
     """For each ``group`` and ``bucket``: ``bucket_start``, the sum of ``value`` before it."""
     totals = rows.groupBy(group, "bucket").agg(F.sum(value).alias("total"))
     through = F.sum("total").over(Window.partitionBy(group).orderBy("bucket"))
-    return as_lookup(totals.select(group, "bucket", (through - F.col("total")).alias("bucket_start")))
+    return as_lookup(
+        totals.select(group, "bucket", (through - F.col("total")).alias("bucket_start"))
+    )
 
 
 def with_total_before(

@@ -116,7 +116,8 @@ def learn_formats(labelled: DataFrame, max_examples: int = 2_000, max_bytes: int
             least_fit[label] = float(np.quantile(fits, 0.05)) - _FIT_MARGIN
 
     # Credentials that nobody recognized pass for ordinary, and must not teach what is ordinary.
-    verdicts = zip(ordinary, *Formats(credentials, least_fit, infer_automaton(ordinary)).judge(ordinary))
+    provisional = Formats(credentials, least_fit, infer_automaton(ordinary))
+    verdicts = zip(ordinary, *provisional.judge(ordinary))
     innocent = [value for value, name, score in verdicts if name is None or score <= 0]
     return Formats(credentials, least_fit, infer_automaton(innocent or ordinary))
 
@@ -195,5 +196,6 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, start, end) for start, end in spans)
     for token in _CANDIDATE.finditer(text):
         start, end = token.span()
-        if not ruled or not any(a <= start and end <= b for _, a, b in _overlapping(ruled, start, end)):
+        around = _overlapping(ruled, start, end) if ruled else ()
+        if not any(first <= start and end <= last for _, first, last in around):
             yield LEARNED, start, end

@@ -51,7 +51,9 @@ def assign_shards(
         starts = bucket_starts(tree.locate(points), "leaf", F.lit(1))
 
     located = tree.locate(_as_points(rows, copies))
-    kept = [F.col("document")[name].alias(name) for name in docs.drop("size", "shard", "slot").columns]
+    kept = [
+        F.col("document")[name].alias(name) for name in docs.drop("size", "shard", "slot").columns
+    ]
     return with_total_before(located, starts, "leaf", "row_hash", F.lit(1)).select(
         *kept,
         F.col("weight").alias("size"),
@@ -61,7 +63,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write what ``assign_shards`` returns to a new table with a folder per shard, in slot order."""
+    """Write the rows of ``assign_shards`` to a new table: a folder per shard, in slot order."""
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

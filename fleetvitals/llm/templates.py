@@ -1,14 +1,14 @@
 """A small, sandboxed language for chat templates, compiled to Python closures.
 
-``{{ expression }}`` writes a value. ``{% if %}``, ``{% elif %}``, ``{% else %}`` and ``{% endif %}``
-choose. ``{% for message in messages %}`` repeats up to ``{% endfor %}``, once in a template.
-``{% generation %}`` puts what follows, up to ``{% endgeneration %}``, under
-the loss mask. ``{# ... #}`` is a comment, and a ``-`` inside a delimiter eats the space beside it.
+``{{ expression }}`` writes a value. ``{% if %}``, ``{% elif %}``, ``{% else %}`` and
+``{% endif %}`` choose. ``{% for message in messages %}`` repeats up to ``{% endfor %}``, once in a
+template. ``{% generation %}`` puts what follows, up to ``{% endgeneration %}``, under the loss
+mask. ``{# ... #}`` is a comment, and a ``-`` inside a delimiter eats the space beside it.
 
 Expressions have literals, named constants, ``message.role``, ``message.content``, ``loop.index``,
 ``loop.first``, ``loop.last``, comparisons, ``and``, ``or``, ``not``, ``a if test else b``, ``+`` to
-join texts, and the functions ``trim``, ``lower`` and ``upper``. Nothing else compiles, so a template
-cannot reach any Python object or run for longer than its messages take.
+join texts, and the functions ``trim``, ``lower`` and ``upper``. Nothing else compiles, so a
+template cannot reach any Python object or run for longer than its messages take.
 """
 
 import ast
@@ -208,8 +208,8 @@ class _Parser:
                 return Call(lambda *values: values, self._convert_all(*items))
             case ast.Call(func=ast.Name(id=name), args=[value], keywords=[]) if name in _FUNCTIONS:
                 return Call(_FUNCTIONS[name], self._convert_all(value))
-            case ast.Compare(left=left, ops=[how], comparators=[right]) if type(how) in _COMPARISONS:
-                return Call(_COMPARISONS[type(how)], self._convert_all(left, right))
+            case ast.Compare(left=left, ops=[op], comparators=[right]) if type(op) in _COMPARISONS:
+                return Call(_COMPARISONS[type(op)], self._convert_all(left, right))
             case ast.UnaryOp(op=ast.Not(), operand=operand):
                 return Call(operator.not_, self._convert_all(operand))
             case ast.BinOp(left=left, op=ast.Add(), right=right):
@@ -254,7 +254,9 @@ def _statement(node: Node, escape: Callable, masked: bool) -> Callable[[dict], I
             steps = [_statement(part, escape, masked) for part in parts]
             return lambda scope: chain.from_iterable(step(scope) for step in steps)
         case Choice(test, then, otherwise):
-            return _chooser(_value(test), *(_statement(n, escape, masked) for n in (then, otherwise)))
+            return _chooser(
+                _value(test), *(_statement(n, escape, masked) for n in (then, otherwise))
+            )
         case Generation(body):
             return _statement(body, escape, masked=True)
         case Loop(body):

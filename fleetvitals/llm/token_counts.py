@@ -38,7 +38,10 @@ _RESULT = pa.schema(
 
 
 def count_tokens(
-    docs: DataFrame, edits: str | None = None, tree: str | None = None, vocabulary: str | None = None
+    docs: DataFrame,
+    edits: str | None = None,
+    tree: str | None = None,
+    vocabulary: str | None = None,
 ) -> DataFrame:
     """Count the tokens of each row's ``text``, before and after the edits in the column ``edits``.
 
@@ -65,7 +68,9 @@ def count_tokens(
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         counter = _counter(ranks.value)
-        return pa.RecordBatch.from_pylist([counter.apply(**row) for row in batch.to_pylist()], _RESULT)
+        return pa.RecordBatch.from_pylist(
+            [counter.apply(**row) for row in batch.to_pylist()], _RESULT
+        )
 
     return map_slices(rows, count, from_arrow_schema(_RESULT).toDDL())
 
@@ -83,7 +88,10 @@ class _Counter:
     def apply(self, doc_id: int | None, text: str, edits: list | None, tree: bytes | None) -> dict:
         seal = self._seal(text)
         reused = tree is not None and tree.startswith(seal)
-        sums = TokenTree.from_bytes(tree[len(seal) :]) if reused else TokenTree.of_text(text, self._count)
+        if reused:
+            sums = TokenTree.from_bytes(tree.removeprefix(seal))
+        else:
+            sums = TokenTree.of_text(text, self._count)
         before, reencoded = sums.total, 0
         edits = [edit for edit in edits or () if edit and edit["start"] is not None]
         for edit in edits:

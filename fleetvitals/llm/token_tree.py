@@ -10,7 +10,9 @@ from array import array
 from collections.abc import Callable
 
 # The pre-tokens of the public byte-level vocabularies that come as rank files.
-PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRE_TOKEN_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 
 # A character after which that pattern ends a pre-token, whatever lies beyond it and the next one.
 _LAST_OF_PRE_TOKEN = re.compile(r"\S(?=[ \t\r\n])|[^\W_](?=[-,./:;、。，])")
@@ -60,14 +62,17 @@ class TokenTree:
         region = text[left:start] + new + text[end : right + self._chars[last]]
         slots = last + 1 - first
         length = max(LEAF_CHARS, math.ceil(len(region) / slots))
-        measured = _measure(region, length if length <= _STRETCH * LEAF_CHARS else LEAF_CHARS, count)
+        if length > _STRETCH * LEAF_CHARS:
+            length = LEAF_CHARS
+        measured = _measure(region, length, count)
         if len(measured[0]) <= slots:
             for sums, leaves in zip((self._chars, self._tokens), measured):
                 for node, value in enumerate(leaves + [0] * (slots - len(leaves)), first):
                     _update(sums, node, value)
         else:
+            width = len(self._chars) // 2
             self._chars, self._tokens = (
-                _summed([n for n in (*sums[len(sums) // 2 : first], *leaves, *sums[last + 1 :]) if n])
+                _summed([n for n in (*sums[width:first], *leaves, *sums[last + 1 :]) if n])
                 for sums, leaves in zip((self._chars, self._tokens), measured)
             )
         return len(region)

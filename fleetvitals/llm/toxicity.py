@@ -160,7 +160,9 @@ def _typical_terms(words: DataFrame, limit: int) -> list[str]:
     if not toxic_total or not clean_total:
         return []
     length = F.length("word")
-    stems = [F.when(length >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in _STEM_LENGTHS]
+    stems = [
+        F.when(length >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in _STEM_LENGTHS
+    ]
     forms = F.array_compact(F.array(F.when(length <= _LONGEST_TERM, F.col("word")), *stems))
     terms = _summed(words.withColumn("term", F.explode(forms)), "term")
 
@@ -200,7 +202,9 @@ def _fitted(lexicon: Lexicon, examples: pa.Table) -> Lexicon:
     rows = pc.list_parent_indices(examples["terms"].combine_chunks()).to_numpy()
     terms, counts = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "counts"))
     columns = [(np.arange(len(labels)), np.ones(len(labels)))]
-    columns += [(rows[terms == term], counts[terms == term]) for term in range(len(lexicon.weights))]
+    columns += [
+        (rows[terms == term], counts[terms == term]) for term in range(len(lexicon.weights))
+    ]
 
     prior = np.array([lexicon.bias, *lexicon.weights.values()])
     fitted = prior.copy()

@@ -28,7 +28,8 @@ CLASHING = (
 def prose(seed, words):
     random = Random(seed)
     return " ".join(
-        "".join(random.choices(string.ascii_lowercase, k=random.randint(3, 8))) for _ in range(words)
+        "".join(random.choices(string.ascii_lowercase, k=random.randint(3, 8)))
+        for _ in range(words)
     )
 
 

@@ -10,7 +10,9 @@ from fleetvitals.llm.chat import INSTRUCT, ChatFormat, format_conversations, rea
 from fleetvitals.llm.templates import Constant, TemplateError, compile_template, fold, parse
 from tests.llm.corpus import bag, frame, prose
 
-TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+TURNS = pa.schema(
+    {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+)
 
 # Every chat turn in this file is made up for the tests.
 MESSAGES = [("user", " Hi "), ("assistant", "Hello"), ("tool", "42")]
@@ -32,10 +34,19 @@ def loop(body):
     ("source", "expected"),
     [
         (loop("{{ loop.index }}{{ '.' if loop.last else ',' }}"), "1,2,3."),
-        (loop("{{ upper(message.role) + ':' + trim(message.content) }} "), "USER:Hi ASSISTANT:Hello TOOL:42 "),
-        (loop("{% if loop.first %}a{% elif message.role in ['tool'] %}b{% else %}c{% endif %}"), "acb"),
+        (
+            loop("{{ upper(message.role) + ':' + trim(message.content) }} "),
+            "USER:Hi ASSISTANT:Hello TOOL:42 ",
+        ),
+        (
+            loop("{% if loop.first %}a{% elif message.role in ['tool'] %}b{% else %}c{% endif %}"),
+            "acb",
+        ),
         (loop("{% if not loop.first and loop.index < 3 or False %}x{% endif %}"), "x"),
-        (loop("{% generation %}{{ message.role }}{% endgeneration %};"), "«user»;«assistant»;«tool»;"),
+        (
+            loop("{% generation %}{{ message.role }}{% endgeneration %};"),
+            "«user»;«assistant»;«tool»;",
+        ),
         ("a  {#- note -#}\n b {{ 'c' }} d", "ab c d"),
     ],
 )
@@ -44,7 +55,9 @@ def test_the_language(source, expected):
 
 
 def test_what_does_not_depend_on_messages_is_folded_away():
-    source = "{{ bos + upper('x') }}{% if short and 1 < 2 %}-{% else %}" + loop("y") + "{% endif %}!"
+    source = (
+        "{{ bos + upper('x') }}{% if short and 1 < 2 %}-{% else %}" + loop("y") + "{% endif %}!"
+    )
     assert fold(parse(source, {"bos": "<s>", "short": True})) == Constant("<s>X-!")
 
 

@@ -79,4 +79,6 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     assert drop_contaminated(frame(spark, []), frame(spark, [(1, "a")], BENCHMARK)).count() == 0
-    assert drop_contaminated(frame(spark, [document(1, "")]), frame(spark, [], BENCHMARK)).count() == 1
+    assert (
+        drop_contaminated(frame(spark, [document(1, "")]), frame(spark, [], BENCHMARK)).count() == 1
+    )

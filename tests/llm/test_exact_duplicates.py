@@ -24,7 +24,9 @@ def decisions(stream):
 
 def test_the_job_equals_its_sql_without_python_on_the_executors(spark, sample_corpus):
     result = jobs.exact_duplicates(spark, sample_corpus)
-    assert bag(result.collect()) == bag(run_sql(sample_corpus, jobs.equivalent_sql("exact_duplicates")))
+    assert bag(result.collect()) == bag(
+        run_sql(sample_corpus, jobs.equivalent_sql("exact_duplicates"))
+    )
     assert "Python" not in result._jdf.queryExecution().toString()
 
 

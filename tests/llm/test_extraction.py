@@ -16,23 +16,26 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
 
 # Made-up pages, written without the layout generator. Capitals in braces are the article's blocks.
 BLOCKS = {"T": prose(1, 6), "A": prose(2, 70), "B": prose(3, 3), "C": prose(4, 45)}
-OTHER = {"menu": '<a href="/">Home</a> <a href="/a">About</a>', "x": prose(5, 14), "y": prose(6, 60)}
+OTHER = {
+    "menu": '<a href="/">Home</a> <a href="/a">About</a>', "x": prose(5, 14), "y": prose(6, 60)
+}
 SITES = [
     "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><h1>{T}</h1><p>{A}<p>{B}"
     "<aside>{x}</aside><p>{C}</article><section id=comments><h2>Comments</h2><article><p>{y}</p>"
     "</article><article><p>{y}</p></article></section></main><footer><p>{x}</footer>",
     '<div id="top">{menu}</div><div class="cookieNotice">{x}<button>OK</button></div><div id=wrap>'
-    '<div class="sidebar"><p>{y}</p></div><div class="post"><h2>{T}</h2><p>{A}</p><div class="ad-slot">'
-    '{x}</div><ul><li>{B}</ul><p>{C}</p></div><div class="comments"><p>{y}<p>{y}</div></div>'
-    '<div class="footer">{x}</div>',
+    '<div class="sidebar"><p>{y}</p></div><div class="post"><h2>{T}</h2><p>{A}</p>'
+    '<div class="ad-slot">{x}</div><ul><li>{B}</ul><p>{C}</p></div><div class="comments"><p>{y}'
+    '<p>{y}</div></div><div class="footer">{x}</div>',
     "<div><div>{menu}</div><div><h1>{T}</h1><div>{A}</div><div>{B}</div><div>{C}</div></div>"
     "<div>{menu} {x}</div></div>",
     "<table><tr><td>{menu}<td><h1>{T}</h1><p>{A}<p>{B}<p>{C}<tr><td colspan=2>{menu}</table>",
-    '<body class="has-sidebar"><form><div role="navigation">{menu}</div><div role="main"><h1>{T}</h1>'
-    '<p>{A}</p><h3>{B}</h3><p hidden>{x}</p><blockquote>{C}</blockquote></div><div role="contentinfo">'
-    "{x}</div></form>",
-    "<article><h1>{T}</h1><p>{A}</p><form><p>{x}</p><input></form><p>{B}</p><script>'<p>{x}'</script>"
-    '<p>{C}</p><div class="share">{menu}</div><footer>{x}</footer><div id=comments><p>{y}</div></article>',
+    '<body class="has-sidebar"><form><div role="navigation">{menu}</div><div role="main">'
+    "<h1>{T}</h1><p>{A}</p><h3>{B}</h3><p hidden>{x}</p><blockquote>{C}</blockquote></div>"
+    '<div role="contentinfo">{x}</div></form>',
+    "<article><h1>{T}</h1><p>{A}</p><form><p>{x}</p><input></form><p>{B}</p>"
+    "<script>'<p>{x}'</script><p>{C}</p><div class=share>{menu}</div><footer>{x}</footer>"
+    "<div id=comments><p>{y}</div></article>",
 ]
 
 
@@ -54,14 +57,18 @@ def test_hand_written_sites(spark, trees):
 def test_layouts_that_were_not_trained_on(spark, trees):
     pages = [layout_page(seed) for seed in range(10**6, 10**6 + 300)]
     unlabelled = [re.sub(r' data-main="\d"', "", page) for page in pages]
-    expected = ["\n\n".join(b.text for b in parse_pages([page]).blocks if b.is_main) for page in pages]
+    expected = [
+        "\n\n".join(b.text for b in parse_pages([page]).blocks if b.is_main) for page in pages
+    ]
     assert np.mean(np.array(extracted(spark, trees, unlabelled)) == expected) > 0.9
 
 
 def test_the_job_returns_exactly_the_articles_of_the_sample(spark, sample_corpus):
     def expected(page):
         article = re.search(r"<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (re.sub(r"<[^>]*>", "", part) for part in article.replace("<br>", " ").split("<p>"))
+        blocks = (
+            re.sub(r"<[^>]*>", "", part) for part in article.replace("<br>", " ").split("<p>")
+        )
         text = "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         return page["page_id"], page["url"], text, len(text)
 

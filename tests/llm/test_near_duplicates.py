@@ -63,7 +63,9 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent):
 
 def test_the_job_equals_all_pairs_on_the_sample(spark, sample_corpus):
     rows = [(row["doc_id"], row["text"]) for row in read(sample_corpus, "documents")]
-    assert bag(jobs.near_duplicates(spark, sample_corpus).collect()) == bag(brute_force(rows, 3, 85))
+    assert bag(jobs.near_duplicates(spark, sample_corpus).collect()) == bag(
+        brute_force(rows, 3, 85)
+    )
 
 
 def test_large_groups_and_common_passages_cost_few_comparisons(spark, monkeypatch):

@@ -26,7 +26,9 @@ def brute_force_leaves(points, leaves, full_widths, first=0):
     points = sorted(points, key=lambda row: (row[0][widest], row[2]))
     left = leaves // 2
     goal = sum(row[1] for row in points) * left / leaves
-    cut = min(range(len(points), -1, -1), key=lambda n: abs(sum(row[1] for row in points[:n]) - goal))
+    cut = min(
+        range(len(points), -1, -1), key=lambda n: abs(sum(row[1] for row in points[:n]) - goal)
+    )
     return brute_force_leaves(points[:cut], left, full_widths, first) | brute_force_leaves(
         points[cut:], leaves - left, full_widths, first + left
     )
@@ -66,7 +68,9 @@ def test_odd_rows(spark):
     docs = frame(spark, odd_documents(), clashing=True)
     sharded = assign_shards(docs, 8)
     rows = sharded.collect()
-    assert sorted(sharded.columns) == sorted(docs.columns) and {row.leaf for row in rows} == {"leaf"}
+    assert sorted(sharded.columns) == sorted(docs.columns) and {row.leaf for row in rows} == {
+        "leaf"
+    }
     assert bag(row[:5] for row in rows) == bag(odd_documents())
     assert set(shard_bytes(rows)) <= set(range(8))
     assert all(row.size == len((row.text or "").encode()) + 1 for row in rows)

@@ -11,7 +11,25 @@ from fleetvitals.llm.token_counts import EDITS_TYPE, count_tokens
 from fleetvitals.llm.token_tree import TokenTree
 from tests.llm.corpus import bag, document, frame, odd_documents, prose
 
-PIECES = ["the", " ", "  ", "\n", "'", "s", "'ll", "é", "42", ".", ",", "-", "_", "字", "。", "\xa0", "\x1f"]
+PIECES = [
+    "the",
+    " ",
+    "  ",
+    "\n",
+    "'",
+    "s",
+    "'ll",
+    "é",
+    "42",
+    ".",
+    ",",
+    "-",
+    "_",
+    "字",
+    "。",
+    "\xa0",
+    "\x1f",
+]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
 
 
@@ -40,7 +58,9 @@ def test_the_tree_follows_any_edits_exactly(count, text, edits):
 
 def test_a_stored_tree_spares_all_but_the_edited_region(spark, count, tmp_path):
     text = prose(0, 5000)
-    count_tokens(frame(spark, [document(1, text), document(2, text)])).write.parquet(f"{tmp_path}/t")
+    count_tokens(frame(spark, [document(1, text), document(2, text)])).write.parquet(
+        f"{tmp_path}/t"
+    )
     edited = spark.read.parquet(f"{tmp_path}/t").withColumns(
         {
             "edits": F.expr("array(struct(900, 920, '<|endoftext|>'))"),
