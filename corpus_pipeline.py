@@ -36,12 +36,12 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document up to three times, under its own id. Null is a source like the others."""
+    """Return each document up to three times, under its own id. Null is a source too."""
     return mixed_documents(docs, TIERED_MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``size``, ``shard`` and ``slot``. Every row, and every repeat of it, gets its own slot."""
+    """Add ``size``, ``shard`` and ``slot``. Every row, repeated or not, gets its own slot."""
     return assign_shards(docs, SHARDS)
 
 
