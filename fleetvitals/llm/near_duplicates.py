@@ -78,7 +78,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts = docs.select(row_key().alias("row_key"), text_or_empty().alias("text"))
     with scratch_space(docs.sparkSession) as scratch:
         sketches = _sketches(texts, similarity, scratch)
-        nodes = sketches.where("node = row_id")
+        nodes = sketches.where("node = row_id AND size > 0")
         members = _bucket_members(nodes, scratch)
         sets = _full_sets(texts, nodes.join(members, "node", "left_semi"), similarity, scratch)
 
