@@ -1,6 +1,7 @@
 """Every job with an exact result, against its DuckDB SQL or its brute-force version."""
 
 from functools import partial
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from fleetvitals import schemas
 from fleetvitals.plans import all_jobs, equivalent_sql
 from tests.brute_force import analyses, details, ingestion, reports, streams
+from tests.brute_force.log import Fleet
 from tests.compare import assert_same_rows
 
 JOBS = all_jobs()
@@ -49,3 +51,11 @@ def test_job_returns_the_expected_rows(spark, fleet, job):
 @pytest.mark.parametrize("job", ["collect_incremental", "health_check_drilldown", "health_report"])
 def test_the_reports_on_a_sample_fleet_too(spark, small_sample, job):
     assert_same_rows(JOBS[job](spark, small_sample.folder), expectation(job)(small_sample))
+
+
+@pytest.mark.parametrize("job", ["current_file_report", "health_report", "retrospective_report"])
+def test_the_reports_on_the_sample_with_nulls_and_repeats(spark, small_sample, job):
+    odd = Fleet(Path(small_sample.folder).with_name("odd"))
+    if not Path(odd.folder).is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder called odd")
+    assert_same_rows(JOBS[job](spark, odd.folder), expectation(job)(odd))
