@@ -37,8 +37,9 @@ class _Site:
         self.random = Random(seed)
         # How often a part has its semantic tag, and how often one without has a telling name.
         self.semantic, self.named = self.random.choice(
-            [(1, 1), (1, 1), (1, 0.6), (0.6, 0.9), (0, 1), (0, 1), (0, 0.7), (0, 0)]
+            [(1, 1), (1, 1), (1, 0.6), (0.6, 0.9), (0, 1), (0, 1), (0, 0.7), (0, 0), (0, 0)]
         )
+        self.uses_tables = not self.semantic and self.chance(0.15)
         self.clutter = self.random.choice([0.25, 0.5, 0.8])
 
     def page(self) -> str:
@@ -49,7 +50,7 @@ class _Site:
         columns = [column, self.some(self.sidebar)]
         self.random.shuffle(columns)
         middle = "".join(columns)
-        if not self.semantic and self.chance(0.15):
+        if self.uses_tables:
             middle = f"<table><tr><td>{columns[0]}</td><td>{columns[1]}</td></tr></table>"
         top = self.some(self.notice, self.advert) + self.some(self.header, self.menu, share=2)
         bottom = self.some(self.footer, share=3) + self.some(self.notice, self.advert, share=0.5)
@@ -58,7 +59,7 @@ class _Site:
 
     def article(self) -> str:
         recognizable = self.semantic == 1 or self.named == 1
-        count = self.random.choice([0, 1, 1, 2, 3, 5, 9, 20] if recognizable else [3, 5, 9, 14])
+        count = self.random.choice([0, 1, 1, 2, 3, 5, 9, 20] if recognizable else [2, 3, 5, 9, 14])
         tag = "div" if self.chance(0.12) else "p"
         lengths = [1, 4, 12, 30, 60, 120, 400] if recognizable else [6, 30, 60, 60, 120, 200]
         blocks = []
@@ -154,12 +155,14 @@ class _Site:
     def comments(self) -> str:
         tag = self.random.choice(["div", "div", "li", "article" if self.semantic else "p"])
         name = self.random.choice(["", ' class="comment"']) if self.named else ""
-        signed, length = self.chance(0.7) and tag != "p", self.random.choice([10, 40, 120])
+        length = self.random.choice([10, 40, 120])
+        signature = self.random.choice(["", "<div>{}</div>", "<h4>{}</h4>", "<b>{}</b>"])
+        reply = self.random.choice(["", "", self.link(1), f"<div>{self.link(1)}</div>"])
 
         def comment() -> str:
-            author = f"<div>{self.random.choice([self.link(2), self.words(3)])}</div>" * signed
-            text = self.words(length) if tag == "p" else self.blurb(length)
-            return f"<{tag}{name}>{author}{text}</{tag}>"
+            author = signature.format(self.random.choice([self.link(2), self.words(3)]))
+            text = self.words(length) if tag == "p" else author + self.blurb(length) + reply
+            return f"<{tag}{name}>{text}</{tag}>"
 
         inner = self.some(lambda: f"<h3>{self.words(2)}</h3>", share=2) + self.several(comment)
         return self.part("div", Trait.COMMENT_TOKEN, inner + self.some(self.form), _NOT_MAIN)
@@ -182,6 +185,8 @@ class _Site:
     def part(self, tag: str, trait: Trait, inner: str, label: str = "") -> str:
         tag = tag if self.chance(self.semantic) else "div"
         name = self.name(trait) if self.chance(self.named if tag == "div" else 0.3) else ""
+        if self.uses_tables and self.chance(0.5):
+            return f'<table><tr><td class="{name}"{label}>{inner}</td></tr></table>'
         return f'<{tag} class="{name}"{label}>{inner}</{tag}>'
 
     def name(self, trait: Trait) -> str:
