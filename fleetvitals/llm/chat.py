@@ -9,14 +9,17 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetvitals.llm.batches import SLICE_BYTES, Batches, map_batches, slices
 from fleetvitals.llm.columns import readable_text
-from fleetvitals.llm.templates import Piece, compile_template
+from fleetvitals.llm.templates import Piece, Renderer, compile_template
+from fleetvitals.operators.joins import join_skewed
+from fleetvitals.storage.workspace import as_lookup
 
+BLOCK_TURNS = 10_000
 PART_CHARS = 1_000_000
 
 
@@ -33,7 +36,7 @@ class ChatFormat:
             raise ValueError("a control string needs two characters or more, and no backslash")
         self.compile()
 
-    def compile(self) -> Callable[[Iterable[tuple[str, str]]], Iterator[Piece]]:
+    def compile(self) -> Renderer:
         """The renderer. It escapes what comes from messages, in a way that ``unescape`` undoes.
 
         A backslash follows each backslash, and the first character of each control string. So does
@@ -80,7 +83,9 @@ _INSTRUCT_CONTROL = re.compile(f"({'|'.join(map(re.escape, INSTRUCT.control_stri
 _PARTS = pa.schema(
     {
         "conv_id": pa.int64(),
+        "block": pa.int64(),
         "part": pa.int64(),
+        "is_whole": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
@@ -98,69 +103,88 @@ _SUMMARY = pa.schema(
 
 
 def format_conversations(
-    turns: DataFrame, chat_format: ChatFormat = INSTRUCT, part_chars: int = PART_CHARS
+    turns: DataFrame,
+    chat_format: ChatFormat = INSTRUCT,
+    block_turns: int = BLOCK_TURNS,
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training text.
 
-    Returns ``conv_id``, ``part``, ``text`` and ``loss_spans`` in code points. A conversation is one
-    row, unless it outgrows ``part_chars``: then it goes on in further parts, and no message is cut.
-    Turns stream through a sort that can spill, so no conversation has to fit in memory.
+    Returns ``conv_id``, ``text`` and ``loss_spans`` in code points. A conversation is one row that
+    ``is_whole``, unless it is very long. Then each ``block`` of ``block_turns`` turn numbers is
+    rendered by a task of its own, and starts a new ``part`` after ``part_chars``. In that order the
+    rows join up to the whole text. No message is cut.
 
     A null text or role is empty. Null turns come last, equal turns go by role and then text, and
     repeated rows are all rendered. Rows with a null id are one conversation. Other columns are
     ignored, and no rows give no rows.
     """
+    rows = turns.select(
+        F.col("conv_id").cast("long"),
+        F.expr(f"coalesce(turn div {block_turns}, {2**63 - 1}) AS block"),
+        "turn",
+        readable_text("role").alias("role"),
+        readable_text().alias("text"),
+    )
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            "turn",
-            readable_text("role").alias("role"),
-            readable_text().alias("text"),
-        )
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
+        join_skewed(rows, as_lookup(_blocks_with_neighbours(rows)), ["conv_id", "block"], "left")
+        .repartition("conv_id", "block")
+        .sortWithinPartitions("conv_id", "block", "turn", "role", "text")
     )
 
     def render_all(batches: Batches) -> Iterator[tuple]:
         render = chat_format.compile()
-        for conv_id, rows in _conversations(batches):
-            pieces = render(map(itemgetter("role", "text"), rows))
-            for part, (text, spans) in enumerate(_parts(pieces, part_chars)):
-                yield conv_id, part, text, spans
+        for key, run in _runs(batches, "conv_id", "block", "before", "more"):
+            conv_id, block, before, more = key
+            pieces = render(map(itemgetter("role", "text"), run), before or 0, bool(more))
+            for part, (text, spans, is_last) in enumerate(_parts(pieces, part_chars)):
+                yield conv_id, block, part, before is None and part == 0 and is_last, text, spans
 
     return _map_to_rows(ordered, render_all, _PARTS)
 
 
-def read_back(parts: DataFrame) -> DataFrame:
-    """Parse text in the ``INSTRUCT`` format, to prove that it holds the turns that it should.
+def read_back(formatted: DataFrame) -> DataFrame:
+    """Parse what ``format_conversations`` wrote as ``INSTRUCT``, to prove that it holds the turns.
 
-    ``parts`` must be in the order that ``format_conversations`` returns. For each ``conv_id`` this
-    gives ``n_turns``, ``turns_sha256`` (of role, newline, text, newline for each turn), the length
-    and digest of the unescaped text under the loss mask, and ``formatted_chars``.
+    For each ``conv_id`` this gives ``n_turns``, ``turns_sha256`` (of role, newline, text, newline
+    for each turn), the length and digest of the unescaped text under the loss mask, and
+    ``formatted_chars``. A digest cannot be computed in pieces, so the parts of a long conversation
+    stream through one task, in order and one at a time.
     """
 
     def summarize_all(batches: Batches) -> Iterator[tuple]:
-        return ((conv_id, *_summary(rows)) for conv_id, rows in _conversations(batches))
+        return ((conv_id, *_summary(parts)) for conv_id, parts in _runs(batches, "conv_id"))
+
+    split = formatted.where("NOT is_whole").repartition("conv_id")
+    rows = formatted.where("is_whole").union(split.sortWithinPartitions("conv_id", "block", "part"))
+    return _map_to_rows(rows, summarize_all, _SUMMARY)
+
 
-    return _map_to_rows(parts.select("conv_id", "text", "loss_spans"), summarize_all, _SUMMARY)
+def _blocks_with_neighbours(rows: DataFrame) -> DataFrame:
+    """Each block that is not alone, with the turns ``before`` it and whether there are ``more``."""
+    in_order = Window.partitionBy("conv_id").orderBy("block")
+    before = F.sum("count").over(in_order) - F.col("count")
+    more = F.lead("block").over(in_order).isNotNull()
+    blocks = rows.groupBy("conv_id", "block").count().withColumns({"before": before, "more": more})
+    return blocks.where("before > 0 OR more").drop("count")
 
 
-def _conversations(batches: Batches) -> Iterator[tuple[int | None, Iterator[dict]]]:
+def _runs(batches: Batches, *key: str) -> Iterator[tuple[object, Iterator[dict]]]:
     rows = (row for batch in slices(batches, "text") for row in batch.to_pylist())
-    return groupby(rows, itemgetter("conv_id"))
+    return groupby(rows, itemgetter(*key))
 
 
-def _parts(pieces: Iterable[Piece], part_chars: int) -> Iterator[tuple[str, list]]:
+def _parts(pieces: Iterable[Piece], part_chars: int) -> Iterator[tuple[str, list, bool]]:
     texts, spans, length = [], [], 0
     for text, masked in pieces:
         if text and length >= part_chars:
-            yield "".join(texts), spans
+            yield "".join(texts), spans, False
             texts, spans, length = [], [], 0
         if masked:
             spans.append((length, length + len(text)))
         texts.append(text)
         length += len(text)
-    yield "".join(texts), spans
+    yield "".join(texts), spans, True
 
 
 def _summary(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:

@@ -22,6 +22,7 @@ Message = tuple[str, str]
 
 # A stretch of output, and whether it is under the loss mask.
 Piece = tuple[str, bool]
+Renderer = Callable[..., Iterator[Piece]]
 
 
 class TemplateError(ValueError):
@@ -104,10 +105,28 @@ _COMPARISONS = {
 
 def compile_template(
     source: str, constants: Mapping[str, object], escape: Callable[[str], str]
-) -> Callable[[Iterable[Message]], Iterator[Piece]]:
-    """A function that renders (role, content) pairs piece by piece, looking one message ahead."""
-    render = _statement(fold(parse(source, constants)), escape, masked=False)
-    return lambda messages: render({"messages": messages})
+) -> Renderer:
+    """A function that renders (role, content) pairs piece by piece, looking one message ahead.
+
+    It can render a stretch of a conversation too, given how many messages come ``before`` it and
+    whether there are ``more``. The stretches then join up to what the whole would give.
+    """
+    write = _statement(fold(parse(source, constants)), escape, masked=False)
+
+    def render(messages: Iterable[Message], before: int = 0, more: bool = False) -> Iterator[Piece]:
+        wanted = before == 0
+
+        def scopes() -> Iterator[dict]:
+            nonlocal wanted
+            wanted = True
+            for index, (message, following) in enumerate(pairwise(chain(messages, [None])), before):
+                is_last = following is None and not more
+                yield dict(zip(_VARIABLES, (*message, index + 1, index == 0, is_last)))
+            wanted = not more
+
+        return (piece for piece in write({"messages": scopes()}) if wanted)
+
+    return render
 
 
 def parse(source: str, constants: Mapping[str, object]) -> Node:
@@ -261,7 +280,7 @@ def _statement(node: Node, escape: Callable, masked: bool) -> Callable[[dict], I
             return _statement(body, escape, masked=True)
         case Loop(body):
             step = _statement(body, escape, masked)
-            return lambda scope: chain.from_iterable(map(step, _scopes(scope["messages"])))
+            return lambda scope: chain.from_iterable(map(step, scope["messages"]))
     value = _value(node)
     return lambda scope: ((escape(str(value(scope))), masked),)
 
@@ -283,8 +302,3 @@ def _value(node: Node) -> Callable[[dict], object]:
 
 def _chooser(test: Callable, then: Callable, otherwise: Callable) -> Callable:
     return lambda scope: then(scope) if test(scope) else otherwise(scope)
-
-
-def _scopes(messages: Iterable[Message]) -> Iterator[dict]:
-    for index, (message, following) in enumerate(pairwise(chain(messages, [None])), 1):
-        yield dict(zip(_VARIABLES, (*message, index, index == 1, following is None)))

@@ -54,6 +54,12 @@ def test_the_language(source, expected):
     assert render(source) == expected
 
 
+def test_stretches_of_a_conversation_join_up():
+    write = compile_template("<" + loop("{{ loop.index }}{{ loop.last }}") + ">", {}, str)
+    stretches = [write(MESSAGES[n : n + 1], before=n, more=n < 2) for n in range(3)]
+    assert [piece for pieces in stretches for piece in pieces] == list(write(MESSAGES))
+
+
 def test_what_does_not_depend_on_messages_is_folded_away():
     source = (
         "{{ bos + upper('x') }}{% if short and 1 < 2 %}-{% else %}" + loop("y") + "{% endif %}!"
@@ -122,8 +128,12 @@ def test_odd_rows_and_a_long_conversation_survive_the_round_trip(spark):
         (2, 2, "assistant", None),
         (3, 0, "assistant", prose(0, 200_000)),
     ]
-    parts = format_conversations(frame(spark, rows, TURNS, clashing=True), part_chars=1000)
-    assert parts.where("conv_id = 1").count() > 100
+    turns = frame(spark, rows, TURNS, clashing=True)
+    parts = format_conversations(turns, block_turns=700, part_chars=1000)
+    long = sorted(parts.where("conv_id = 1").collect())
+    assert len(long) > 100 and len({row.block for row in long}) == 5
+    (whole,) = format_conversations(turns.where("conv_id = 1")).collect()
+    assert whole.is_whole and whole.text == "".join(row.text for row in long)
     assert bag(row[:5] for row in read_back(parts).collect()) == bag(summaries(rows))
 
 
