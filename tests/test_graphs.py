@@ -4,9 +4,11 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fleetvitals.analytics.blocking import trace_chains
+from fleetvitals.analytics.blocking import blocked_statement_shapes, trace_chains
+from fleetvitals.operators.components import BLOCKED_STATEMENTS, snapshots
 from fleetvitals.operators.graph import connected_components
 from tests.brute_force.analyses import follow_links
+from tests.builders import element, snapshot, table
 
 
 @given(st.lists(st.tuples(st.integers(-2, 9), st.integers(-2, 9)), max_size=25))
@@ -27,3 +29,18 @@ def test_components_of_a_long_path_a_hub_and_a_loop(spark):
     labels = dict(connected_components(frame).collect())
     expected = dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1100), 2000], 1000)
     assert labels == expected
+
+
+def test_blocked_statements_are_grouped_by_shape_and_not_merged(spark):
+    def blocked(statement):
+        process = element("process", element("inputbuf", statement))
+        return element("blocked-process-report", element("blocked-process", process))
+
+    # The statements are made up.
+    statements = ["UPDATE a SET b = 1", "update a set b = 22", "UPDATE c SET b = 1", "DELETE a"]
+    rows = snapshot("10:00", element("blockingTasks", *map(blocked, statements)))
+    shapes = blocked_statement_shapes(
+        snapshots(table(spark, "raw_events", rows), BLOCKED_STATEMENTS)
+    )
+    counts = dict(shapes.select("shape", "times_blocked").collect())
+    assert counts == {"update a set b = ?": 2, "update c set b = ?": 1, "delete a": 1}
