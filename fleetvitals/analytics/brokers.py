@@ -3,17 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.text import digest
 from fleetvitals.operators.feeds import MEMORY_BROKER
 from fleetvitals.operators.fields import sound_events
 from fleetvitals.operators.series import Series
+from fleetvitals.storage.workspace import as_lookup, materialize
 
 
 def memory_broker_summary(raw_events: DataFrame) -> DataFrame:
-    """For each server and broker: shrinks, swings between growing and shrinking, and sizes."""
+    """For each server and broker: shrinks, swings between growing and shrinking, and sizes.
+
+    Different events of one moment go by their text, so only those take it through the shuffles.
+    """
     fields = ("broker", "notification", "currently_allocated", "new_target")
-    events = (
+    moment = ["sql_instance", "broker", "event_ts"]
+    stored = materialize(
         sound_events(raw_events, [MEMORY_BROKER], *fields)
         .where("broker IS NOT NULL")
+        .withColumn("digest", F.expr(digest("event_data")))
+    )
+    ties = stored.groupBy(moment).agg(F.expr("min(digest) < max(digest) AS tied")).where("tied")
+    events = (
+        stored.join(as_lookup(ties), moment, "left")
+        .withColumn("event_data", F.expr("IF(tied, event_data, NULL)"))
+        .drop("digest", "tied")
         .distinct()
         .selectExpr("*", "(notification IN ('GROW', 'SHRINK')) IS TRUE AS resizes")
     )

@@ -74,9 +74,7 @@ def assign_scheduler_events(
         .groupBy(*key)
         .agg(F.min("event_time").alias("interval_end"))
     )
-    owners = Series(by, "scheduler_time").with_running(
-        timeline, "event_time", "min", "interval_end", backwards=True
-    )
+    owners = Series(by, "scheduler_time").with_upcoming(timeline, "event_time", "interval_end")
     owners = owners.where("event_time IS NOT NULL").select(*key, "event_time")
     return events.join(owners.hint("merge"), key)
 

@@ -57,6 +57,25 @@ class Series:
         """Add both neighbours, for the shuffles of one."""
         return self._with_neighbours(rows, columns, {"previous": F.lag, "next": F.lead})
 
+    def with_upcoming(self, rows: DataFrame, name: str, column: str) -> DataFrame:
+        """Add ``name``: the first value of ``column`` that is not null, from each row on.
+
+        Besides the first row of each block, those that find none in their block share a lane.
+        """
+
+        def upcoming(value: str, lane: str) -> Column:
+            later = self._window(lane, backwards=True).rowsBetween(Window.unboundedPreceding, 0)
+            return F.last(value, ignorenulls=True).over(later)
+
+        near = upcoming(column, "_block")
+        is_first = F.lead("_block").over(self._window("_block", backwards=True)).isNull()
+        return (
+            self._with_block(rows)
+            .withColumns({"_near": near, "_lane": _lane(is_first | near.isNull())})
+            .withColumn(name, upcoming("_near", "_lane"))
+            .drop("_near", "_lane")
+        )
+
     def with_totals(
         self, rows: DataFrame, totals: Mapping[str, str], previous: Sequence[str] = ()
     ) -> DataFrame:

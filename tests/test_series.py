@@ -69,6 +69,13 @@ def test_totals_and_neighbours_from_one_shuffle(points, series):
     assert_same_rows(actual.drop("_block"), expected)
 
 
+def test_upcoming_values(points, series):
+    sparse = points.selectExpr("*", "IF(value = 2, tie, NULL) AS rare")
+    plain = f"last(rare, true) OVER ({PLAIN.format('DESC')}) AS found"
+    actual = series.with_upcoming(sparse, "found", "rare")
+    assert_same_rows(actual.drop("_block"), sparse.selectExpr("*", plain))
+
+
 def test_runs(points, series):
     unique = points.groupBy("key", "time").min("value").toDF("key", "time", "value")
     runs = Series(["key"], "time", block_seconds=series.block_seconds).collapse_runs(
