@@ -4,7 +4,8 @@ No step lists the pairs within a bucket, so a text with millions of variants, or
 millions of documents quote, costs about as much as that many unrelated documents:
 
 1. Documents with equal shingle sets become one *node*.
-2. Each node is verified against the most central member of each bucket that it is in.
+2. Each bucket's most central member is its *centre*. A node is verified against the few centres
+   that it shares the most buckets with.
 3. A bucket whose members are then all in one group is settled. The members of the other buckets
    go through a prefix filter, which finds every link left between their groups.
 """
@@ -26,6 +27,9 @@ from fleetvitals.llm.union_find import group_links
 from fleetvitals.operators.joins import join_skewed
 from fleetvitals.storage.workspace import Scratch, as_lookup, materialize, scratch_space
 
+# The centres that a node is verified against at first. The prefix filter covers all others.
+_FIRST_TRIES = 3
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -139,7 +143,8 @@ def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """The nodes of each bucket that has several, beside the bucket's centre as ``other``.
 
     The centre is the member with the most company over all its buckets. Among variants of one text
-    that is the least altered one, which the most of them are linked to.
+    that is the least altered one, which the most of them are linked to. ``tried`` says whether the
+    node is verified against it.
     """
     banded = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").count().where("count > 1")
@@ -147,7 +152,14 @@ def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     members = scratch.table(join_skewed(banded, shared, ["bucket"]).withColumn("company", company))
     centres = members.groupBy("bucket").agg(F.max(F.struct("company", "node", "size")).alias("top"))
     centres = centres.selectExpr("bucket", "top.node AS other", "top.size AS other_size")
-    return scratch.table(join_skewed(members.select("bucket", "node", "size"), centres, ["bucket"]))
+    likeliest_first = Window.partitionBy("node").orderBy(F.desc("meetings"), "other")
+    meetings = F.count_if(F.expr("node <> other")).over(Window.partitionBy("node", "other"))
+    return scratch.table(
+        join_skewed(members.select("bucket", "node", "size"), centres, ["bucket"])
+        .repartition("node")
+        .withColumn("meetings", meetings)
+        .withColumn("tried", F.dense_rank().over(likeliest_first) <= _FIRST_TRIES)
+    )
 
 
 def _full_sets(
@@ -167,7 +179,8 @@ def _shingle(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _pairs_with_centres(members: DataFrame, similarity: Similarity) -> DataFrame:
-    possible = members.where("node <> other").where(similarity.links(F.least("size", "other_size")))
+    tried = members.where("tried AND node <> other")
+    possible = tried.where(similarity.links(F.least("size", "other_size")))
     return possible.select("node", "other").distinct()
 
 
@@ -186,7 +199,8 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _unsettled_nodes(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The nodes that share a bucket with one of another group, and were not compared with it."""
-    rim = _with_component(members.where("node <> other").select("bucket", "node"), groups)
+    uncompared = F.expr("explode(IF(tried, array(node), array(node, other))) AS node")
+    rim = _with_component(members.where("node <> other").select("bucket", uncompared), groups)
     mixed = _spanning_groups(rim, "bucket")
     return join_skewed(rim, mixed, ["bucket"]).select("node", "component").distinct()
 
@@ -224,7 +238,7 @@ def _pairs_between_groups(sets: DataFrame, similarity: Similarity, scratch: Scra
     asking = join_skewed(prefixes, largest, ["shingle"]).where("component <> largest")
     answering = prefixes.toDF("shingle", "other", "other_size", "other_component", "other_left")
     return (
-        join_skewed(asking, answering, ["shingle"])
+        answering.join(scratch.lookup(asking), "shingle")
         .where("other_component = largest OR other_component < component")
         .where(similarity.links(F.least("left", "other_left")))
         .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
