@@ -49,7 +49,7 @@ def signatures(elements: np.ndarray, sizes: np.ndarray, slots: int) -> np.ndarra
     with independent hashes. All elements take step j together, and a set stops early once its
     slots are filled, since later steps offer only greater values.
     """
-    least = np.full((len(sizes), slots), _UNFILLED)
+    least = np.full((len(sizes), slots), _UNFILLED, np.uint64)
     unfinished = np.flatnonzero(sizes)
     cells = np.repeat(unfinished * slots, sizes[unfinished])
     swaps = np.empty((0, len(elements)), np.int16)
@@ -81,7 +81,11 @@ def band_keys(signature_rows: np.ndarray, band_size: int) -> np.ndarray:
 
 def _slot_at(position: np.ndarray, swaps: np.ndarray) -> np.ndarray:
     """Which slot earlier Fisher-Yates ``swaps`` left at ``position``, found by undoing them."""
-    position = position.copy()
-    for rank in reversed(range(len(swaps))):
-        position[position == swaps[rank]] = rank
+    position, moving = position.copy(), np.arange(len(position))
+    ranks = np.arange(1, len(swaps) + 1, dtype=np.int16)[:, None]
+    while swaps.size:
+        last_swap = ((swaps == position[moving]) * ranks).max(axis=0)
+        moved = np.flatnonzero(last_swap)
+        moving, swaps = moving[moved], swaps.take(moved, axis=1)
+        position[moving] = last_swap[moved] - 1
     return position
