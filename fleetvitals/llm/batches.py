@@ -23,13 +23,18 @@ SLICE_BYTES = 1024 * 1024
 # Makes a slice of very short texts end too, since working arrays also grow with the row count.
 _ROW_OVERHEAD_BYTES = 128
 
+# A batch is held outside the heap by both the executor and its Python worker, and by default it may
+# have 64 MB of long texts.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "7m"
+
 _LIBRARY = __name__.partition(".")[0]
 _shipped_to = weakref.WeakSet()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this library on the executors."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -72,8 +77,10 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return items, np.arange(len(items)) - offsets(sizes)[items]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on executors that do not have it installed."""
+def prepare_session(spark: SparkSession) -> None:
+    """Make the library importable on executors, and Arrow batches small by default."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     context = spark.sparkContext
     if context in _shipped_to:
         return

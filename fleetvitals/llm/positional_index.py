@@ -23,8 +23,8 @@ from fleetvitals.llm.batches import (
     expand,
     map_batches,
     offsets,
+    prepare_session,
     runs_within,
-    ship_library,
     slices,
 )
 from fleetvitals.llm.columns import ROW_KEY_TYPE, readable_text, row_key
@@ -91,7 +91,7 @@ class PositionalIndex:
         with ``gaps`` 0. Of proximity matches, it is the tightest around each use of the rarest
         term.
         """
-        ship_library(phrases.sparkSession)
+        prepare_session(phrases.sparkSession)
         id_type = phrases.schema["phrase_id"].dataType.simpleString()
         schema = f"segment long, document int, phrase_id {id_type}, start long, end long, gaps long"
         with scratch_space(phrases.sparkSession) as scratch:

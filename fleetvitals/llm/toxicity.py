@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.batches import map_slices, ship_library
+from fleetvitals.llm.batches import map_slices, prepare_session
 from fleetvitals.llm.columns import readable_text
 from fleetvitals.llm.lexicon import Matcher, folded_words
 from fleetvitals.llm.sampling import bounded_sample
@@ -97,7 +97,7 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
             ]
             yield pa.array(_logistic(lexicon.bias + np.array(evidence, float)))
 
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     return docs.withColumn("score", score(readable_text()))
 
 
