@@ -1,7 +1,8 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, document, frame, odd_documents, prose, write
+from fleetvitals.storage import workspace
+from tests.llm.corpus import DOCUMENTS, bag, document, frame, odd_documents, prose, write
 from tests.llm.test_decontamination import BENCHMARK
 from tests.llm.test_sharding import shard_bytes
 from tests.llm.test_toxicity import LABELS
@@ -46,6 +47,14 @@ def test_the_whole_run_ends_in_shards_of_the_mix(spark, folder):
     assert taken == pytest.approx([37.5, 15, 7.5], abs=0.5)
 
 
+def test_the_result_is_the_same_when_nothing_is_small_enough_to_broadcast(
+    spark, folder, monkeypatch
+):
+    expected = bag(corpus_pipeline.run(spark, folder).collect())
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", -1)
+    assert bag(corpus_pipeline.run(spark, folder).collect()) == expected
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, []), folder).collect() == []
