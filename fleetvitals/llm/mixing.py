@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fleetvitals.llm.columns import row_key, text_or_empty, unit_hash, word_count
 from fleetvitals.llm.prefix_sums import bucket_of, bucket_starts, with_total_before
-from fleetvitals.storage.workspace import materialize
+from fleetvitals.llm.repeats import with_repeats_apart
+from fleetvitals.storage.workspace import Scratch, materialize, scratch_folder
 
 # Budgets are worked out in one place and broadcast, so a column with more sources is refused.
 MAX_SOURCES = 200_000
@@ -85,33 +86,38 @@ def mix_decisions(docs: DataFrame, mix: Mix) -> DataFrame:
     ``copies`` and ``taken``. Documents are taken whole, however long, so a source misses its target
     by half a document at most. The result depends on the rows and the seed alone.
 
-    Null is a source of its own, and null or empty texts have size 0. Rows that are equal in id,
-    null or not, and in text have one key and are taken together. Other columns are ignored, and no
-    rows give no rows.
+    Null is a source of its own, and null or empty texts have size 0. Up to eight rows that are
+    equal in id, null or not, and in text and source count as one document and are taken together;
+    more are drawn one by one. Other columns are ignored, and no rows give no rows.
     """
-    keyed = materialize(_keyed(docs, mix).drop("document"))
-    return _with_copies(keyed, _plan(keyed, mix)).selectExpr(
+    _, narrow = _keyed(docs, mix)
+    return _with_copies(narrow, _plan(narrow, mix)).selectExpr(
         "doc_id", "source", "size", "source_size", "target", "copies", "size * copies AS taken"
     )
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row, with all its columns, as often as ``mix_decisions`` says. No text is shuffled."""
-    keyed = _keyed(docs, mix)
-    plan = _plan(materialize(keyed.select("source", "size", "key")), mix)
+    keyed, narrow = _keyed(docs, mix)
+    plan = _plan(narrow, mix)
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
     return _with_copies(keyed, plan).select("document", each_copy).select("document.*")
 
 
-def _keyed(docs: DataFrame, mix: Mix) -> DataFrame:
+def _keyed(docs: DataFrame, mix: Mix) -> tuple[DataFrame, DataFrame]:
+    """Each ``document`` with its ``key``, and a stored table of all but the documents."""
     quality = F.greatest(F.nanvl(mix.quality().cast("double"), F.lit(0.0)), F.lit(LOWEST_QUALITY))
-    return docs.select(
+    rows = docs.select(
         F.struct("*").alias("document"),
         "doc_id",
         F.make_valid_utf8(F.col("source").cast("string")).alias("source"),
         word_count().alias("size"),
-        (-F.log(unit_hash(row_key(), F.lit(mix.seed))) / F.least(quality, F.lit(1.0))).alias("key"),
+        F.least(quality, F.lit(1.0)).alias("quality"),
+        F.xxhash64(row_key(), "source").alias("row_hash"),
     )
+    rows, narrow = with_repeats_apart(rows, Scratch(scratch_folder(docs.sparkSession)))
+    key = -F.log(unit_hash("row_hash", F.lit(mix.seed))) / F.col("quality")
+    return rows.withColumn("key", key), narrow.withColumn("key", key)
 
 
 def _plan(keyed: DataFrame, mix: Mix) -> DataFrame:

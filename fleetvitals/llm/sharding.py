@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType
 from fleetvitals.llm.columns import row_key, text_or_empty, unit_hash
 from fleetvitals.llm.kd_tree import KdTree
 from fleetvitals.llm.prefix_sums import bucket_of, bucket_starts, with_total_before
+from fleetvitals.llm.repeats import with_repeats_apart
 from fleetvitals.storage.workspace import as_lookup, scratch_space
 
 TARGET_BYTES = 1024**3
@@ -31,8 +32,9 @@ def assign_shards(
 
     Equal texts share a shard unless together they would overfill it. Ties in the metadata, such as
     one source that holds most rows, are split by hash. Null is a value of its own in a text
-    dimension and 0 in a numeric one. Rows with null or repeated ids get slots of their own. With
-    fewer rows than shards some stay empty, and no rows give no rows.
+    dimension and 0 in a numeric one. Rows with null or repeated ids get slots of their own, and
+    up to eight that are equal in id and text always share a shard. With fewer rows than shards
+    some stay empty, and no rows give no rows.
     """
     rows = docs.select(
         F.struct("*").alias("document"),
@@ -42,7 +44,7 @@ def assign_shards(
         F.xxhash64(row_key()).alias("row_hash"),
     )
     with scratch_space(docs.sparkSession) as scratch:
-        narrow = scratch.table(rows.drop("document"))
+        rows, narrow = with_repeats_apart(rows, scratch)
         total = narrow.agg(F.sum("weight")).first()[0] or 0
         shards = shards or max(1, math.ceil(total / target_bytes))
         copies = as_lookup(_groups_of_copies(narrow, total / shards))

@@ -21,7 +21,7 @@ DOCUMENTS = pa.schema(
 # Names that the operators use for their own columns.
 CLASHING = (
     "before bucket component copies count digest document edits kept key leaf locator name node "
-    "point row_key score shard size slot spans target term tie toxic tree weight"
+    "point quality row_hash row_key score shard size slot spans target term tie toxic tree weight"
 ).split()
 
 

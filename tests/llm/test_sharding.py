@@ -64,6 +64,14 @@ def test_a_hot_source_and_a_hot_text_are_split_down_to_the_target(spark, tmp_pat
     assert bag(row[:5] for row in stored) == bag(rows)
 
 
+def test_one_row_that_is_repeated_very_often_is_split_alike_on_any_partitioning(spark):
+    pile = [document(None, "copy " * 10)] * 1000
+    rows = pile + [document(n, prose(n, 20)[:50]) for n in range(2000)]
+    one, other = (assign_shards(frame(spark, rows).repartition(n), 5).collect() for n in (1, 7))
+    assert shard_bytes(one) == dict.fromkeys(range(5), 51 * 600)
+    assert bag(row[:5] for row in one) == bag(rows) and bag(one) == bag(other)
+
+
 def test_odd_rows(spark):
     docs = frame(spark, odd_documents(), clashing=True)
     sharded = assign_shards(docs, 8)
