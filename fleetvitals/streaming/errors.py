@@ -15,6 +15,9 @@ from fleetvitals.streaming.source import expiring_by, on_time_events
 SEVERE = 20
 MATCH_SECONDS = 60
 
+# The waits of one session and minute are divided among this many tasks.
+WAIT_LANES = 8
+
 
 def distinct_live_events(
     stream: DataFrame, feeds: Sequence[Feed], lateness: timedelta, *names: str
@@ -53,7 +56,8 @@ class WaitsBeforeErrorsStream(AppendingJob):
     """Each error with the long waits of the same session in the minute up to it.
 
     The time bounds of the join let Spark forget events that can no longer match. The minute is
-    part of its key, so that a busy session is spread out and each error meets only nearby waits.
+    part of its key, so that each error meets only nearby waits. So is a lane, which spreads even a
+    single busy minute: a wait is held in one lane, and an error visits them all.
     """
 
     feeds = (ERRORS, *WAIT_FEEDS)
@@ -67,22 +71,24 @@ class WaitsBeforeErrorsStream(AppendingJob):
             "session_id",
             F.col("event_ts").alias("error_ts"),
             "error_number",
-            slot.alias("slot"),
+            F.explode(F.array(slot - 1, slot)).alias("slot"),
         )
+        errors = errors.withColumn("lane", F.explode(F.lit(list(range(WAIT_LANES)))))
         waits = distinct_live_events(
             stream, WAIT_FEEDS, self.lateness, "session_id", "wait_type", "duration"
         ).select(
             F.col("sql_instance").alias("wait_instance"),
             F.col("session_id").alias("wait_session"),
-            F.explode(F.array(slot, slot + 1)).alias("wait_slot"),
+            slot.alias("wait_slot"),
+            F.pmod(F.hash("event_ts", "event_data"), F.lit(WAIT_LANES)).alias("wait_lane"),
             F.col("event_ts").alias("wait_ts"),
             "wait_type",
             "duration",
         )
         follows = F.expr(
             f"""sql_instance = wait_instance AND session_id = wait_session AND slot = wait_slot
-                AND error_ts >= wait_ts
+                AND lane = wait_lane AND error_ts >= wait_ts
                 AND error_ts <= wait_ts + INTERVAL {MATCH_SECONDS} SECONDS"""
         )
         pairs = errors.join(waits, follows)
-        return pairs.drop("slot", "wait_instance", "wait_session", "wait_slot")
+        return pairs.drop("slot", "lane", "wait_instance", "wait_session", "wait_slot", "wait_lane")
