@@ -21,7 +21,7 @@ from fleetvitals import schemas
 from fleetvitals.functions.text import digest
 from fleetvitals.functions.time import utc_date
 from fleetvitals.storage import files
-from fleetvitals.storage.workspace import as_lookup
+from fleetvitals.storage.workspace import as_lookup, scratch_space
 
 Result = TypeVar("Result")
 
@@ -61,11 +61,23 @@ def append_rows(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def set_aside(rows: DataFrame, path: str) -> None:
-    """Add rejected rows to the table at ``path``, except those that an earlier run put there."""
+    """Add rejected rows to the table at ``path``, except those that an earlier run put there.
+
+    The table is read only if there are rows to add, and only its rows that hash like one of those
+    are compared with them.
+    """
     spark = rows.sparkSession
-    if files.exists(spark, path):
-        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(path))
-    append_rows(rows, path)
+    if not files.exists(spark, path):
+        append_rows(rows, path)
+        return
+    with scratch_space(spark) as scratch:
+        rows = scratch.table(rows)
+        if rows.isEmpty():
+            return
+        row_hash = F.xxhash64(*rows.columns).alias("_hash")
+        stored = spark.read.schema(rows.schema).parquet(path).select("*", row_hash)
+        alike = stored.join(scratch.lookup(rows.select(row_hash).distinct()), "_hash", "left_semi")
+        append_rows(rows.exceptAll(alike.select(rows.columns)), path)
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:

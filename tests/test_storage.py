@@ -1,8 +1,9 @@
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
-from fleetvitals.storage.tables import BatchTable, replace_table
+from fleetvitals.storage.tables import BatchTable, replace_table, set_aside
 from fleetvitals.storage.versioned import VersionedTable
 from fleetvitals.storage.workspace import materialize, shared_folder
 from tests.compare import column
@@ -31,6 +32,16 @@ def test_only_a_table_that_the_library_wrote_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes" / "keep.txt").read_text() == "mine"
 
 
+def test_rejected_rows_are_set_aside_once_with_their_repeats_and_nulls(spark, tmp_path):
+    path = f"{tmp_path}/rejected"
+    # The first two hash alike, since a hash passes over nulls.
+    one, mirrored, blank = ("a", None), (None, "a"), (None, None)
+    for rows in ([one, blank], [], [one, one, mirrored, blank], [mirrored]):
+        set_aside(spark.createDataFrame(rows, "name string, reason string"), path)
+    stored = Counter(map(tuple, spark.read.parquet(path).collect()))
+    assert stored == {one: 2, mirrored: 1, blank: 1}
+
+
 def test_a_version_can_be_computed_again_from_the_one_before(spark, tmp_path):
     versions = VersionedTable(spark, str(tmp_path), NUMBERS)
     for version in (0, 3, 3, 4, 9, 9):
