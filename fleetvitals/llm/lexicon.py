@@ -34,9 +34,12 @@ _LOOKALIKES = {
 }
 _LETTER_OF = {alike: letter for letter, alikes in _LOOKALIKES.items() for alike in alikes}
 
+# Greek capitals that pass for another Latin letter than their small forms do.
+_LETTER_OF_CAPITAL = {"Ζ": "Z", "Η": "H", "Ν": "N", "Υ": "Y"}
+
 # A long row of signs is decoration and not a spelling.
 _DECORATION = re.compile(r"[@$][@$][@$]+")
-_BANG_FOR_I = re.compile(r"!(?=[a-z])(?<=[a-z]!)")
+_BANG_FOR_I = re.compile(r"!(?:(?=[a-z])(?<=[a-z]!)|(?=[A-Z](?![a-z]))(?<=[A-Z]!))")
 
 
 class _FoldingTable(dict):
@@ -54,7 +57,10 @@ _FOLDING = _FoldingTable()
 
 def folded_words(text: str) -> list[str]:
     """The words of ``text`` in lower case, with homoglyphs and digits read as Latin letters."""
-    text = _BANG_FOR_I.sub("i", unicodedata.normalize("NFKC", text))
+    text = unicodedata.normalize("NFKC", text)
+    for capital, letter in _LETTER_OF_CAPITAL.items():
+        text = text.replace(capital, letter)
+    text = _BANG_FOR_I.sub("i", text)
     return _DECORATION.sub(" ", text).lower().translate(_FOLDING).split()
 
 

@@ -20,6 +20,8 @@ LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
         ("1d10t, id!ot and 1oser", ["idiot", "idiot", "loser"]),
         ("іdіоt ｌｏｓｅｒ id​iot", ["idiot", "loser", "idiot"]),
         ("tr@$h idiot$$$", ["trash", "idiot"]),
+        ("ΤRΑSΗ, GΟ ΑWΑΥ", ["trash", "go away"]),
+        ("ID!OT LOSER!Go away", ["idiot", "loser", "go away"]),
         ("closer idiots", []),
         ("the trash\ncan is trash", ["trash"]),
         ("grumblers go away", ["grumbl*", "go away"]),
