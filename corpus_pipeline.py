@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 What each does with nulls, repeated rows and the like is stated by the operator that it calls.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.llm.decontamination import drop_contaminated
@@ -14,7 +16,7 @@ from fleetvitals.llm.near_duplicates import drop_near_duplicates
 from fleetvitals.llm.sharding import assign_shards
 from fleetvitals.llm.tables import read_corpus_table
 from fleetvitals.llm.toxicity import drop_toxic
-from fleetvitals.storage.workspace import materialize
+from fleetvitals.storage.workspace import materialize, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each reading the Parquet table of the last."""
+    """Apply the stages to the folder's documents, each reading the Parquet table of the last.
+
+    A stage's table is deleted once the next is written, so no more than two are stored at a time.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as previous:
+        for stage in earlier:
+            with ExitStack() as current:
+                docs = current.enter_context(scratch_space(spark)).table(stage(spark, docs, sf_dir))
+                previous.close()
+                previous.push(current.pop_all())
+        return materialize(last(spark, docs, sf_dir))
