@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
@@ -55,6 +58,20 @@ def test_the_result_is_the_same_when_nothing_is_small_enough_to_broadcast(
     assert bag(corpus_pipeline.run(spark, folder).collect()) == expected
 
 
+def test_a_stage_table_is_kept_only_until_the_next_is_written(spark, folder, monkeypatch):
+    inputs, stored = [], []
+
+    def pass_on(spark, docs, folder):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        stored.append([n for n, file in enumerate(inputs) if file.exists()])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pass on", pass_on)] * 4)
+    assert bag(corpus_pipeline.run(spark, folder).collect()) == bag(CLEAN + PLANTED)
+    assert stored == [[0], [0, 1], [0, 2], [0, 3]]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+
+
 def test_every_stage_takes_an_empty_table(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, frame(spark, []), folder).collect() == []
