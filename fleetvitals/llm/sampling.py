@@ -1,16 +1,22 @@
 """Repeatable samples of a bounded size, for fitting models."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetvitals.llm.columns import unit_hash
 
+# So many more rows pass the threshold, lest a very small sample come out short by chance.
+_SPARE_ROWS = 100
+
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` distinct rows, chosen by hash. ``rows`` is read twice.
 
     A threshold on the hash comes before the ranking, so the tasks together hand on a number of
-    rows that does not grow with the input.
+    rows that does not grow with the input. It is set by the number of distinct rows, so that
+    repeats, however many, do not thin out the sample.
     """
     draw = unit_hash(*rows.columns)
-    share = 2 * limit / max(rows.count(), 1)
+    distinct_rows = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    share = (2 * limit + _SPARE_ROWS) / max(distinct_rows, 1)
     return rows.where(draw < share).distinct().orderBy(draw).limit(limit)
