@@ -83,7 +83,15 @@ class Generation:
 
 Node = Constant | Variable | Call | Choice | Concatenation | Loop | Generation
 
-_TAG = re.compile(r"(?:\s*\{([{%#])-|\{([{%#]))(.*?)(?:-[}%#]\}\s*|[}%#]\})", re.DOTALL)
+# A tag ends at its own closing delimiter, and not at one inside a quoted text.
+_CODE = r"""(?:'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|[^'"])*?"""
+_TAG = re.compile(
+    r"(?:\s*\{\{-|\{\{)(?P<output>" + _CODE + r")(?:-\}\}\s*|\}\})"
+    r"|(?:\s*\{%-|\{%)(?P<statement>" + _CODE + r")(?:-%\}\s*|%\})"
+    r"|(?:\s*\{#-|\{#)(?P<comment>.*?)(?:-#\}\s*|#\})"
+    r"|(?P<unclosed>\{[{%#])",
+    re.DOTALL,
+)
 _LOOP_HEAD = "message in messages"
 _VARIABLES = ("message.role", "message.content", "loop.index", "loop.first", "loop.last")
 _FUNCTIONS = {
@@ -251,15 +259,15 @@ class _Parser:
         position = 0
         for tag in _TAG.finditer(source):
             yield "<text>", source[position : tag.start()]
-            kind, content = tag[1] or tag[2], tag[3].strip()
-            if kind == "{":
+            kind, content = tag.lastgroup, tag[tag.lastgroup].strip()
+            if kind == "unclosed":
+                raise TemplateError("a tag is not closed")
+            if kind == "output":
                 yield "<output>", content
-            elif kind == "%":
+            elif kind == "statement":
                 keyword, *argument = content.split(maxsplit=1) or ["<nothing>"]
                 yield keyword, "".join(argument)
             position = tag.end()
-        if re.search(r"\{[{%#]", source[position:]):
-            raise TemplateError("a tag is not closed")
         yield "<text>", source[position:]
         yield "", ""
 

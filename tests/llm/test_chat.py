@@ -16,6 +16,7 @@ TURNS = pa.schema(
 
 # Every chat turn in this file is made up for the tests.
 MESSAGES = [("user", " Hi "), ("assistant", "Hello"), ("tool", "42")]
+JSON = '{"call": {"id": 1}}'
 HOSTILE = st.lists(
     st.sampled_from([*INSTRUCT.control_strings, "\\", "[", "<", "/s>", "[IN", "ST]", "a", "\n"])
 ).map("".join)
@@ -48,6 +49,8 @@ def loop(body):
             "«user»;«assistant»;«tool»;",
         ),
         ("a  {#- note -#}\n b {{ 'c' }} d", "ab c d"),
+        ("a{# it's off: {% if x %}{{ y }} #}b", "ab"),
+        ("""{{ '{"call": {"id": 1}}' }}{% if "%}" %}{{ '\\'}}' }}{% endif %}""", JSON + "'}}"),
     ],
 )
 def test_the_language(source, expected):
@@ -72,6 +75,8 @@ def test_what_does_not_depend_on_messages_is_folded_away():
     [
         "{{ __import__('os') }}",
         "{{ ''.__class__ }}",
+        "{{ 'a' %}",
+        "{# never closed {{ 'a' }}",
         "{{ 'a' * 9999999999 }}",
         "{{ [x for x in 'ab'] }}",
         "{{ message.role }}",
