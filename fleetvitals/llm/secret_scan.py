@@ -50,9 +50,12 @@ _SPAN = pa.struct(
         "end": pa.int64(),
         "format": pa.string(),
         "score": pa.float64(),
+        "match_start": pa.int64(),
     }
 )
-_SPAN_TYPE = "struct<kind: string, start: long, end: long, format: string, score: double>"
+_SPAN_TYPE = (
+    "struct<kind: string, start: long, end: long, format: string, score: double, match_start: long>"
+)
 
 
 @dataclass(frozen=True)
@@ -128,7 +131,8 @@ def find_secrets(docs: DataFrame, formats: Formats, least_score: float = 20.0) -
     A span has a ``kind``, the secret's code points from ``start`` to ``end`` (exclusive), and the
     ``format`` and ``score`` of ``Formats.judge``. All matches of the rules are spans. So is any
     other token of 12 or more characters that fits a format with at least ``least_score``, such as
-    a key pasted without a name before it; its kind is ``LEARNED``.
+    a key pasted without a name before it; its kind is ``LEARNED``. A rule's whole match runs from
+    ``match_start`` to ``end``: in an assignment, it begins at the name before the secret.
 
     Texts of any length are scanned whole, and a null or empty one has no spans. Each row is scanned
     by itself, whatever its id. Other columns are ignored, and no rows give no rows.
@@ -142,12 +146,15 @@ def _per_character(log_likelihoods: np.ndarray, strings: Sequence[bytes]) -> np.
     return log_likelihoods / (1 + np.array([len(text) for text in strings]))
 
 
-def _rule_spans(text: str) -> dict[str, list[tuple[int, int]]]:
-    """The spans of each kind that has any. Within a kind they ascend and do not overlap."""
+def _rule_spans(text: str) -> dict[str, list[tuple[int, int, int]]]:
+    """The spans of each kind that has any, as start, end and the start of the whole match.
+
+    Within a kind they ascend and do not overlap.
+    """
     return {
-        kind: spans
+        kind: [(*match.span(1), match.start()) for match in matches]
         for kind, (pattern, least) in RULES.items()
-        if (spans := [match.span(1) for match in pattern.finditer(text) if len(match[1]) >= least])
+        if (matches := [match for match in pattern.finditer(text) if len(match[1]) >= least])
     }
 
 
@@ -156,7 +163,7 @@ def _overlapping(ruled: Mapping[str, list], start: int, end: int) -> Iterator[tu
     for kind, spans in ruled.items():
         before_end = bisect_left(spans, (end, 0))
         if before_end and spans[before_end - 1][1] > start:
-            yield kind, *spans[before_end - 1]
+            yield kind, *spans[before_end - 1][:2]
 
 
 def _label(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -176,26 +183,26 @@ def _label(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _scan(formats: Formats, least_score: float, batch: pa.RecordBatch) -> pa.RecordBatch:
     places, strings = [], []
     for row, text in enumerate(batch["text"].to_pylist()):
-        for kind, start, end in _candidates(text):
-            places.append((row, kind, start, end))
+        for kind, start, end, match_start in _candidates(text):
+            places.append((row, kind, start, end, match_start))
             strings.append(text[start:end].encode())
 
     found = [[] for _ in range(len(batch))]
     names, scores = formats.judge(strings)
-    for (row, kind, start, end), name, score in zip(places, names, scores.tolist()):
+    for (row, kind, start, end, match_start), name, score in zip(places, names, scores.tolist()):
         if kind != LEARNED or (name is not None and score >= least_score):
-            found[row].append((kind, start, end, name, score))
+            found[row].append((kind, start, end, name, score, match_start))
     spans = [sorted(of_row, key=lambda span: span[1]) for of_row in found]
     return pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))})
 
 
-def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
+def _candidates(text: str) -> Iterator[tuple[str, int, int, int]]:
     """The spans of the rules, and then the long tokens that lie within none of them."""
     ruled = _rule_spans(text)
     for kind, spans in ruled.items():
-        yield from ((kind, start, end) for start, end in spans)
+        yield from ((kind, *span) for span in spans)
     for token in _CANDIDATE.finditer(text):
         start, end = token.span()
         around = _overlapping(ruled, start, end) if ruled else ()
         if not any(first <= start and end <= last for _, first, last in around):
-            yield LEARNED, start, end
+            yield LEARNED, start, end, start
