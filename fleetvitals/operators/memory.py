@@ -15,7 +15,7 @@ MEMORY_REPORTS = (PROCESS_REPORT, MANAGER_REPORT)
 
 # Each counter's value, as SQL for use inside with_counters.
 MEMORY_FIGURES = {
-    name: f"get(counters, int(array_position(numbers, {number}L)) - 1).value"
+    name: f"try_element_at(counters, {number})"
     for number, name in enumerate(MEMORY_COUNTERS, start=1)
 }
 
@@ -48,15 +48,16 @@ def with_counters(expression: str) -> str:
     """SQL for ``expression``, which may use any of the ``MEMORY_FIGURES``.
 
     Each entry gets the number of its label among the listed counters. The greatest values come
-    first, so the first match of a repeated counter is its maximum. All entries of an event are in
+    first, so the first entry of a repeated counter is its maximum. All entries of an event are in
     one row, which is why pivoting them needs no shuffle.
     """
-    labels = ", ".join(quote(name.replace("_", " ")) for name in MEMORY_COUNTERS)
-    number = f"array_position(array({labels}), lower(e.description))"
+    labels = quote(",".join(MEMORY_COUNTERS).replace("_", " "))
+    number = f"find_in_set(lower(e.description), {labels})"
     entries = f"flatten({_reports(MEMORY_REPORTS)}.entries)"
-    counters = f"transform({entries}, e -> struct(e.value AS value, {number} AS number))"
-    indexed = let("numbers", "counters.number", expression)
-    return let("counters", f"sort_array({counters}, false)", indexed)
+    numbered = f"transform({entries}, e -> struct({number} AS number, e.value AS value))"
+    is_first = "c.number > 0 AND c.number IS DISTINCT FROM get(ranked, i - 1).number"
+    kept = let("ranked", f"sort_array({numbered}, false)", f"filter(ranked, (c, i) -> {is_first})")
+    return let("counters", f"map_from_entries({kept})", expression)
 
 
 def _reports(names: Sequence[str]) -> str:

@@ -16,6 +16,9 @@ from fleetvitals.streaming.source import send_heartbeat
 
 ROWS_PER_FILE = 100_000
 
+# Tasks can share a file only by whole row groups.
+ROW_GROUP_BYTES = 1024 * 1024
+
 
 def replay(raw_events: DataFrame, job: StreamJob, deliveries: int = 2) -> DataFrame:
     """Deliver the log to a new ``job`` in order of export, and return its final results.
@@ -29,7 +32,8 @@ def replay(raw_events: DataFrame, job: StreamJob, deliveries: int = 2) -> DataFr
         raise FileExistsError(f"a stream has already run in {job.folder}; replay into a new folder")
     with scratch_space(spark) as scratch:
         waiting, inbox = f"{scratch.folder}/waiting", f"{scratch.folder}/inbox"
-        _in_export_order(raw_events.where(in_feeds(job.feeds)), deliveries).write.parquet(waiting)
+        ordered = _in_export_order(raw_events.where(in_feeds(job.feeds)), deliveries)
+        ordered.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(waiting)
         send_heartbeat(spark, f"{waiting}/end", LATEST + job.lateness + timedelta(days=1))
         paths = sorted(files.matches(spark, f"{waiting}/part-*"), key=_part_number)
         paths += files.matches(spark, f"{waiting}/end/part-*")

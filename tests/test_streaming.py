@@ -17,7 +17,7 @@ from fleetvitals.streaming import source
 from fleetvitals.streaming.alerts import CpuAlertStream
 from fleetvitals.streaming.errors import ErrorRateStream, WaitsBeforeErrorsStream
 from fleetvitals.streaming.history import HistoryStream
-from fleetvitals.streaming.job import OutOfOrderError
+from fleetvitals.streaming.job import AppendingJob, OutOfOrderError
 from fleetvitals.streaming.replay import replay
 from fleetvitals.streaming.routing import FeedStream
 from fleetvitals.streaming.snapshots import SnapshotStream, WaitDeltaStream
@@ -80,6 +80,26 @@ def test_a_backlog_is_worked_off_in_bounded_batches_with_state_on_disk(
     assert "rocksdbGetCount" in runs[0].lastProgress.stateOperators[0].customMetrics
 
 
+def test_several_tasks_share_each_large_file_of_a_replay(spark, tmp_path):
+    class Readers(AppendingJob):
+        feeds = (feeds.ERRORS,)
+
+        def transform(self, stream):
+            events = stream.where("event_data IS NOT NULL")
+            return events.selectExpr("input_file_name() AS file", "spark_partition_id() AS task")
+
+    # The events are made up for the test: digests, so that they do not compress.
+    log = spark.range(16_000).selectExpr(
+        f"'{feeds.ERRORS.session_name}' AS session_name",
+        f"'{feeds.ERRORS.object_name}' AS object_name",
+        "array_join(transform(sequence(1, 32), n -> sha2(id || ':' || n, 512)), '') AS event_data",
+        "timestamp_seconds(id) AS exported_at",
+    )
+    read = replay(log, Readers(spark, f"{tmp_path}/job"))
+    assert read.count() == 16_000
+    assert min(column(read.distinct().groupBy("file").count(), "count")) > 1
+
+
 def test_an_error_may_arrive_before_its_wait_and_both_are_then_forgotten(spark, tmp_path, deliver):
     job = WaitsBeforeErrorsStream(spark, f"{tmp_path}/job")
     deliver(job, [log_row(feeds.ERRORS, "10:01", fields(session_id=7))] * 2)
