@@ -56,3 +56,9 @@ def test_detail_tables_are_parsed_in_small_tasks(spark, long_log, most_tasks):
     described = ingestion.stage_detail_tables(spark, long_log)
     assert most_tasks() >= FILES / 4
     assert column(described.where("detail_table = 'system'"), "row_count") == [1] * (FILES // 2)
+
+
+def test_the_log_is_landed_in_small_tasks_whose_copies_add_up(spark, long_log, most_tasks):
+    landed = ingestion.land_event_log(spark, long_log)
+    assert most_tasks() >= FILES / 4
+    assert column(landed, "copies") == [2] * (2 * FILES)
