@@ -7,6 +7,7 @@ import pytest
 
 from fleetvitals.plans import ingestion
 from fleetvitals.sources.tables import read_table
+from fleetvitals.storage.tables import replace_table
 from tests.builders import arrow_table, snapshot
 from tests.compare import column
 
@@ -62,3 +63,22 @@ def test_the_log_is_landed_in_small_tasks_whose_copies_add_up(spark, long_log, m
     landed = ingestion.land_event_log(spark, long_log)
     assert most_tasks() >= FILES / 4
     assert column(landed, "copies") == [2] * (2 * FILES)
+
+
+def test_events_are_written_by_verdict_without_a_sort(spark, long_log, tmp_path, monkeypatch):
+    plans, settings = [], spark.conf.getAll
+
+    def explaining(rows, path, partition_by):
+        session = rows.sparkSession
+        rows.limit(0).write.partitionBy(*partition_by).saveAsTable("verdicts")
+        plans.extend(session.sql("EXPLAIN INSERT INTO verdicts TABLE {rows}", rows=rows).first())
+        session.sql("DROP TABLE verdicts")
+        return replace_table(rows, path, partition_by)
+
+    monkeypatch.setattr("fleetvitals.operators.ingestion.replace_table", explaining)
+    malformed = ingestion.quarantine_malformed_events(spark, long_log, str(tmp_path))
+    [plan] = plans
+    assert "WriteFiles" in plan and "Sort [" not in plan
+    assert malformed.sparkSession is spark and spark.conf.getAll == settings
+    assert malformed.count() == 0
+    assert spark.read.parquet(f"{tmp_path}/events/verdict=clean").count() == 4 * FILES
