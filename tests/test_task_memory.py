@@ -5,10 +5,11 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from fleetvitals.operators import feeds
 from fleetvitals.plans import ingestion
 from fleetvitals.sources.tables import read_table
 from fleetvitals.storage.tables import replace_table
-from tests.builders import arrow_table, snapshot
+from tests.builders import arrow_table, fields, log_row, snapshot, write_tables
 from tests.compare import column
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -16,6 +17,8 @@ SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 # Spark counts 4 MiB for opening a file, so these weigh as much as 256 MiB of log.
 FILES = 64
 
+SMALL_TASK_BYTES = 64 * 1024
+
 
 @pytest.fixture(scope="module")
 def long_log(tmp_path_factory):
@@ -43,6 +46,18 @@ def most_tasks(spark):
     context.setLocalProperty("spark.jobGroup.id", None)
 
 
+@pytest.fixture(params=[500, 1500])
+def storm(request, monkeypatch):
+    """Different errors of one server at one instant, with XML for many small tasks."""
+    monkeypatch.setattr("fleetvitals.session.TASK_BYTES", SMALL_TASK_BYTES)
+    bodies = (fields(error_number=number, message="x" * 1000) for number in range(request.param))
+    return [log_row(feeds.ERRORS, "10:00", body) for body in bodies]
+
+
+def xml_bytes(rows):
+    return sum(len(row["event_data"]) for row in rows)
+
+
 @pytest.mark.parametrize(("size", "splits"), [("1g", 16), ("134217728b", 16), ("8MB", 32)])
 def test_the_log_has_small_splits_and_the_session_keeps_its_own(spark, long_log, size, splits):
     session = spark.newSession()
@@ -65,6 +80,24 @@ def test_the_log_is_landed_in_small_tasks_whose_copies_add_up(spark, long_log, m
     assert column(landed, "copies") == [2] * (2 * FILES)
 
 
+def test_a_longer_day_is_landed_by_more_tasks_and_not_larger_ones(spark, storm, tmp_path):
+    settings = spark.conf.getAll
+    data = write_tables(tmp_path, raw_events=storm + storm[:1] * 99)
+    landed = ingestion.land_event_log(spark, data, f"{tmp_path}/out")
+    written = [pq.read_table(file).to_pylist() for file in tmp_path.glob("out/log/*/*.parquet")]
+    assert max(map(xml_bytes, written)) <= SMALL_TASK_BYTES
+    assert sorted(column(landed, "copies")) == [1] * (len(storm) - 1) + [100]
+    assert landed.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_the_inventory_takes_more_tasks_for_a_longer_log(spark, storm, tmp_path, most_tasks):
+    data = write_tables(tmp_path, raw_events=storm + storm[:1] * 99)
+    paths = ingestion.event_schema_inventory(spark, data)
+    assert most_tasks() >= xml_bytes(storm) / SMALL_TASK_BYTES
+    assert column(paths.where("path = 'event'"), "events") == [len(storm)]
+    assert paths.sparkSession is spark
+
+
 def test_events_are_written_by_verdict_without_a_sort(spark, long_log, tmp_path, monkeypatch):
     plans, settings = [], spark.conf.getAll
 
