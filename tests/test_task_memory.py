@@ -1,16 +1,19 @@
 """A longer log takes more tasks, so that what one task holds does not grow with it."""
 
+import re
 import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fleetvitals.operators import feeds
+from fleetvitals.operators.resends import dealt_out
 from fleetvitals.plans import ingestion
 from fleetvitals.sources.tables import read_table
 from fleetvitals.storage.tables import replace_table
-from tests.builders import arrow_table, fields, log_row, snapshot, write_tables
-from tests.compare import column
+from tests.builders import arrow_table, at, fields, log_row, snapshot, table, write_tables
+from tests.compare import assert_same_rows, column
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
@@ -19,6 +22,8 @@ FILES = 64
 
 SMALL_TASK_BYTES = 64 * 1024
 
+ROW_BY_ROW = {"Scan", "Filter", "Project", "Generate"}
+
 
 @pytest.fixture(scope="module")
 def long_log(tmp_path_factory):
@@ -58,6 +63,13 @@ def xml_bytes(rows):
     return sum(len(row["event_data"]) for row in rows)
 
 
+def steps_of_reading_tasks(rows, capsys):
+    """The operators of a plan from its scan up to its first shuffle."""
+    rows.explain("formatted")
+    steps = re.findall(r"^\(\d+\) (\w+)", capsys.readouterr().out, re.MULTILINE)
+    return set(steps[: steps.index("Exchange")])
+
+
 @pytest.mark.parametrize(("size", "splits"), [("1g", 16), ("134217728b", 16), ("8MB", 32)])
 def test_the_log_has_small_splits_and_the_session_keeps_its_own(spark, long_log, size, splits):
     session = spark.newSession()
@@ -98,6 +110,47 @@ def test_the_inventory_takes_more_tasks_for_a_longer_log(spark, storm, tmp_path,
     assert paths.sparkSession is spark
 
 
+def test_landing_holds_no_rows_in_the_tasks_that_read_them(spark, long_log, monkeypatch, capsys):
+    written = []
+
+    def noting(rows, *where):
+        written.append(rows)
+        return replace_table(rows, *where)
+
+    monkeypatch.setattr("fleetvitals.operators.ingestion.replace_table", noting)
+    ingestion.land_event_log(spark, long_log)
+    assert steps_of_reading_tasks(written[-1], capsys) <= ROW_BY_ROW
+
+
+def test_the_inventory_holds_no_rows_in_the_tasks_that_read_them(
+    spark, long_log, stored_steps, capsys
+):
+    ingestion.event_schema_inventory(spark, long_log)
+    assert steps_of_reading_tasks(stored_steps[0], capsys) <= ROW_BY_ROW
+
+
+def test_the_copies_of_one_event_are_dealt_to_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    copies = table(session, "raw_events", [log_row(feeds.ERRORS, "10:00", "")] * 640)
+    tasks = dealt_out(copies.repartition(FILES)).groupBy(F.spark_partition_id()).count()
+    sizes = column(tasks, "count")
+    assert sum(sizes) == 640 and max(sizes) < 320
+
+
+def test_an_event_keeps_its_first_export_among_all_splits(spark, tmp_path):
+    event = log_row(feeds.ERRORS, "10:00", fields(error_number=1))
+    splits = [{"a": "10:09", "d": "10:02"}, {"c": "10:02", "e": "10:02"}, {"b": "10:05"}]
+    (tmp_path / "raw_events.parquet").mkdir()
+    for number, exports in enumerate(splits):
+        rows = (event | {"file_name": name, "exported_at": at(t)} for name, t in exports.items())
+        file = tmp_path / "raw_events.parquet" / f"{number}.parquet"
+        pq.write_table(arrow_table("raw_events", rows), file)
+    assert read_table(spark, str(tmp_path), "raw_events").rdd.getNumPartitions() == len(splits)
+    landed = ingestion.land_event_log(spark, str(tmp_path)).drop("event_time", "event_date")
+    assert_same_rows(landed, [event | {"file_name": "c", "exported_at": at("10:02"), "copies": 5}])
+
+
 def test_events_are_written_by_verdict_without_a_sort(spark, long_log, tmp_path, monkeypatch):
     plans, settings = [], spark.conf.getAll
 
